@@ -87,7 +87,7 @@ def _used_centres(points: DataFrame, count: int) -> Centres:
 
     K-means can leave a cluster empty. The point that fits worst then founds a new one.
     """
-    kmeans = KMeans(k=count, seed=0, maxIter=30, tol=0.02, featuresCol="point")
+    kmeans = KMeans(k=count, seed=0, maxIter=30, tol=0.02, solver="row", featuresCol="point")
     fitted = kmeans.fit(points.withColumn("point", array_to_vector("point")))
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:

@@ -23,10 +23,10 @@ MAX_SHARED_CHARACTERS = 2_000_000
 _EDIT_KEYS = """explode(transform(
     concat(
         array(array({name})),
+        transform(sequence(1, length({name})),
+                  i -> array(left({name}, i - 1), substr({name}, i + 1))),
         transform(sequence(0, length({name})),
-                  i -> array(left({name}, i), substr({name}, i + 1))),
-        transform(sequence(0, length({name})),
-                  i -> array(left({name}, i), substr({name}, i + 2)))),
+                  i -> array(left({name}, i), substr({name}, i + 1)))),
     parts -> unhex(md5(to_json(parts)))
 )) AS _edit_key"""
 
@@ -34,7 +34,7 @@ _EDIT_KEYS = """explode(transform(
 def closest_within_one_edit(
     names: DataFrame, name: str, candidates: DataFrame, candidate: str, rank_by: str, count: int
 ) -> DataFrame:
-    """For each distinct name, the best candidates that are equal to it or one edit away.
+    """For each distinct non-empty name, the best candidates that equal it or are one edit away.
 
     Candidates rank by ``distance``, then by the unique column ``rank_by``; ``choice`` numbers them.
     Two texts are within one edit exactly when they share a key. A candidate that is not among the
