@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paperkite.functions.evaluation import using
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,8 +29,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
         whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
         return F.when(whole, F.get(parsed["items"], 0))
 
-    # Passing the document through a lambda parses it once, however often it is looked at.
-    return F.get(F.transform(F.array(document), only_item), 0)
+    return using(document, only_item)
 
 
 def undefined_as_null(script: Column | str) -> Column:

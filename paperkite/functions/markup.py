@@ -11,9 +11,13 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paperkite.functions.evaluation import using
+from paperkite.functions.text import matching_part
+
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_ATTRIBUTES = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+{_VALUE})?+"
+_ATTRIBUTES = rf"[^>=]*+(?:{_VALUE}[^>=]*+)*+"
 
 
 def _raw_text_element(name: str) -> str:
@@ -58,15 +62,18 @@ def attribute(source: Column, name: str) -> Column:
     named = rf"[\s/]*+{name}(?![^\s/>=])"
     value = r"""\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
     pattern = rf"(?i)\A\w++(?:(?!{named}){_ATTRIBUTE})*+{named}(?:{value})?"
-    return F.get(F.regexp_extract_all(source, F.lit(pattern), 1), 0)
+    return matching_part(source, pattern, group=1)
+
 
+def _numbered_character(piece: Column) -> Column:
+    decimal = matching_part(piece, r"\A&#0*([0-9]{1,7});", group=1)
+    hexadecimal = F.conv(matching_part(piece, r"\A&#[xX]0*(\p{XDigit}{1,6});", group=1), 16, 10)
 
-def _numbered_character(entity: Column) -> Column:
-    decimal = F.regexp_extract(entity, r"\A#0*([0-9]{1,7});", 1)
-    hexadecimal = F.conv(F.regexp_extract(entity, r"\A#[xX]0*(\p{XDigit}{1,6});", 1), 16, 10)
-    code = F.coalesce(hexadecimal, decimal).try_cast("int")
-    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    def character(code: Column) -> Column:
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+
+    return using(F.coalesce(hexadecimal, decimal).cast("int"), character)
 
 
 def decode_entities(text: Column) -> Column:
@@ -74,14 +81,15 @@ def decode_entities(text: Column) -> Column:
     named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
 
     def decoded(piece: Column) -> Column:
-        entity = F.regexp_extract(piece, r"\A&(#?\w++;)", 1)
-        character = F.when(entity.startswith("#"), _numbered_character(entity)).when(
-            entity != "", F.try_element_at(named, entity)
-        )
+        name = matching_part(piece, r"\A&(\w++;)", group=1)
+        character = F.coalesce(F.try_element_at(named, name), _numbered_character(piece))
         return F.coalesce(F.concat(character, F.regexp_replace(piece, r"\A[^;]*+;", "")), piece)
 
-    pieces = F.transform(F.split(text, "(?=&)"), decoded)
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+    def whole(value: Column) -> Column:
+        pieces = F.transform(F.split(value, "(?=&)"), decoded)
+        return F.when(value.contains("&"), F.array_join(pieces, "")).otherwise(value)
+
+    return using(text, whole)
 
 
 def meta_tags(found: Column) -> Column:

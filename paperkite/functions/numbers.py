@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paperkite.functions.text import matching_part
+
 WAN = 10_000
 
 
@@ -15,12 +17,12 @@ def number_characters(text: Column | str) -> Column:
 
 def claimed_count(text: Column | str) -> Column:
     """A count typed into a form: '1,234' is 1234; null or no whole number ('1.2万') is 0."""
-    return F.coalesce(number_characters(text).try_cast("bigint"), F.lit(0))
+    return F.coalesce(plain_integer(number_characters(text)), F.lit(0))
 
 
 def plain_integer(text: Column | str) -> Column:
     """Optionally signed ASCII digits as a 64-bit number, else null."""
-    return F.regexp_extract(text, r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
+    return matching_part(text, r"\A[+-]?[0-9]+\z").try_cast("bigint")
 
 
 def plain_decimal(text: Column | str) -> Column:
@@ -28,14 +30,14 @@ def plain_decimal(text: Column | str) -> Column:
 
     A bare cast would also take 'NaN', '1e9' and '1d', and pay the top rate for them.
     """
-    return F.regexp_extract(text, r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z", 0).try_cast("double")
+    return matching_part(text, r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z").try_cast("double")
 
 
 def displayed_count(text: Column | str) -> Column:
     """A counter as a page shows it ('34', '10+', '1.2万') as an exact number, else null."""
     shown = r"\A(?:[0-9]+(?=\+?\z)|[0-9]+(?:\.[0-9]{1,4})?(?=万\+?\z))"
     unit = F.when(F.contains(text, F.lit("万")), WAN).otherwise(1)
-    return (F.regexp_extract(text, shown, 0).try_cast("decimal(23,4)") * unit).try_cast("bigint")
+    return (matching_part(text, shown).try_cast("decimal(23,4)") * unit).try_cast("bigint")
 
 
 def round_half_even(value: Column, digits: int) -> Column:

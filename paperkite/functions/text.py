@@ -31,6 +31,14 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def matching_part(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """The first match of a pattern, or a group of it; null, not '', if there is none.
+
+    Casting the null is free, whereas a failed cast of '' raises and catches an exception per row.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def words(text: Column | str) -> Column:
     """The distinct, non-empty pieces of a text between ASCII spaces."""
     return F.array_distinct(F.array_remove(F.split(text, " "), ""))

@@ -5,21 +5,22 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paperkite.functions.text import trim
+from paperkite.functions.text import matching_part
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _ISO_DATE = _YEAR + r"-[0-9]{2}-[0-9]{2}"
 _API_TIME = _ISO_DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_FORM_TIME = _YEAR + r"([-/])[0-9]{1,2}\1[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?"
+_FORM_TIME = _YEAR + r"(?:(?:-[0-9]{1,2}){2}|(?:/[0-9]{1,2}){2}) [0-9]{1,2}(?::[0-9]{1,2}){1,2}"
 
 
 def _if_shaped(text: Column | str, shape: str) -> Column:
-    return F.regexp_extract(text, rf"\A{shape}\z", 0)
+    return matching_part(text, rf"\A{shape}\z")
 
 
 def form_time(text: Column | str) -> Column:
     """A time as forms export it ('2025-08-02 09:05:00', '2025/8/2 9:05'), else null."""
-    return F.translate(_if_shaped(trim(text), _FORM_TIME), "/", "-").try_cast("timestamp_ntz")
+    shaped = matching_part(text, rf"(?U)\A\s*({_FORM_TIME})\s*\z", group=1)
+    return F.replace(shaped, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
 def api_time(text: Column | str) -> Column:
@@ -34,7 +35,7 @@ def iso_date(text: Column | str) -> Column:
 
 def leading_date(text: Column | str) -> Column:
     """The 'yyyy-MM-dd' date that a text begins with, else null."""
-    return F.regexp_extract(text, rf"\A{_ISO_DATE}", 0).try_cast("date")
+    return matching_part(text, rf"\A{_ISO_DATE}").try_cast("date")
 
 
 def month_label(time: Column | str) -> Column:

@@ -3,20 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paperkite.functions.text import is_filled
+from paperkite.functions.text import is_filled, matching_part
 from paperkite.settings import Site
 
 CREATOR_ID = "[a-z0-9]{24}"
 PROFILE_PATH = "user/profile/"
 
 
-def _first_match(text: Column | str, pattern: str) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
-
-
 def first_url(text: Column | str) -> Column:
     """The first http or https link in a text, up to white space; null if there is none."""
-    return _first_match(text, r"(?U)(https?://\S+)")
+    return matching_part(text, r"(?U)https?://\S+")
 
 
 def _without_trailing_slashes(url: Column) -> Column:
@@ -35,7 +31,7 @@ def canonical_url(url: Column | str) -> Column:
 
 def profile_id(url: Column | str) -> Column:
     """The creator id in a profile link, else null."""
-    return _first_match(url, f"{PROFILE_PATH}({CREATOR_ID})")
+    return matching_part(url, f"{PROFILE_PATH}({CREATOR_ID})", group=1)
 
 
 def _link_to(prefix: str, user_id: Column | str) -> Column:

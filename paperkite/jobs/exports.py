@@ -86,7 +86,7 @@ def build_creator_catalogue(
 ) -> Report:
     """Write the creators found by searches; report rejected captures and skipped pages."""
     pages = _read_pages(spark, api_pages, "search")
-    heads = materialize(page_heads(pages, paging))
+    heads = page_heads(pages, paging)
     with deliver(spark, output) as delivery:
         found = creators.catalogue(pages, paging, site)
         delivery.workbooks("creators", found, creators.CATALOGUE_HEADERS, creators.SEARCH_PLACE)

@@ -26,10 +26,11 @@ Order = Sequence[Column | str]
 MIN_SLICE_ROWS_SETTING = "spark.paperkite.minSliceRows"
 MIN_SLICE_ROWS = 100_000
 # Bounds the sample, the list of cuts and the broadcast table of carried values.
-MAX_SLICES = 20_000
+MAX_SLICES = 16_384
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+_IS_CUT = "_is_cut"
 _SLICE = "_slice"
 _POINT = "_point"
 
@@ -55,7 +56,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self._rows.drop(_SLICE, _POINT)
+        return self._rows.drop(_IS_CUT, _SLICE, _POINT)
 
     def position(self, name: str, start: int = 1) -> "OrderedGroups":
         """Number each group's rows without gaps."""
@@ -118,7 +119,7 @@ class OrderedGroups:
         """Add what other slices hand on. Only cut groups take part: two rows per cut at most."""
         slice_key = [*self._keys, _SLICE]
         slices = (
-            self._rows.where(F.isnotnull(_SLICE))
+            self._rows.where(_IS_CUT)
             .groupBy(*slice_key)
             .agg(summary.alias("_summary"))
             .select(*slice_key, carried.alias("_carried"))
@@ -130,10 +131,15 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Ordere
     """Group rows by keys (nulls together; no keys for one group) and order each group."""
     fields = [part for index, key in enumerate(order) for part in (F.lit(f"key_{index}"), key)]
     pointed = rows.withColumn(_POINT, F.named_struct(*fields))
-    slice_number = _slice_number(pointed, F.xxhash64(F.lit(0), *keys))
-    has_cuts = slice_number is not None
-    sliced = pointed.withColumn(_SLICE, slice_number if has_cuts else F.lit(None).cast("int"))
-    return OrderedGroups(sliced, tuple(keys), has_cuts)
+    place = F.struct(F.xxhash64(F.lit(0), *keys).alias("group"), F.col(_POINT).alias("point"))
+    cut_groups, cuts = _choose_cuts(pointed.select(place.alias("place")))
+    is_cut = place["group"].isin(set(cut_groups))
+    sliced = pointed.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0)})
+    # A row's slice is the number of cuts before it, found by a binary search in generated code.
+    for power in reversed(range(len(cut_groups).bit_length())):
+        beyond = F.get(cuts, F.col(_SLICE) + (2**power - 1)) < place
+        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(beyond, 2**power).otherwise(0))
+    return OrderedGroups(sliced, tuple(keys), bool(cut_groups))
 
 
 def with_position(
@@ -143,38 +149,26 @@ def with_position(
     return ordered_groups(rows, keys, order).position(name, start).rows
 
 
-def _slice_number(rows: DataFrame, group: Column) -> Column | None:
-    """A number that rises along each large group and is null elsewhere; None if none is large."""
-    spark = rows.sparkSession
-    row_count = rows.count()
+def _choose_cuts(places: DataFrame) -> tuple[list[int], Column | None]:
+    """Where to cut large groups: the group of each cut, and a sorted array of the places."""
+    spark = places.sparkSession
+    row_count = places.count()
     slice_count = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     slice_rows = max(smallest, math.ceil(row_count / slice_count))
     if row_count <= slice_rows:
-        return None
+        return [], None
 
-    place = F.struct(group.alias("group"), F.col(_POINT).alias("point"))
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sample = rows.sample(fraction=fraction, seed=0).select(place.alias("place"))
     in_group = Window.partitionBy("place.group").orderBy("place")
     ends_slice = F.row_number().over(in_group) % _SAMPLES_PER_SLICE == 0
     enough_follow = F.isnotnull(F.lead("place", _SAMPLES_PER_SLICE // 2).over(in_group))
-    found = (
-        sample.withColumn("is_cut", ends_slice & enough_follow)
+    groups, text = (
+        places.sample(fraction=min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
+        .withColumn("is_cut", ends_slice & enough_follow)
         .where("is_cut")
         .agg(F.sort_array(F.collect_list("place")).alias("cuts"))
-        .select(F.to_json("cuts").alias("text"), F.col("cuts.group").alias("groups"))
+        .select("cuts.group", F.to_json("cuts"))
         .first()
     )
-    if not found.groups:
-        return None
-
-    # A binary search for the number of cuts that lie before the row.
-    cuts = F.from_json(F.lit(found.text), ArrayType(sample.schema["place"].dataType))
-    steps = [2**power for power in reversed(range(len(found.groups).bit_length()))]
-    cuts_before = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step - 1) < place, low + step).otherwise(low),
-    )
-    return F.when(group.isin(set(found.groups)), cuts_before)
+    # As a constant, the cuts are the same for every task and every retry.
+    return groups, F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType))

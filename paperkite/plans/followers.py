@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.functions.numbers import WAN, number_characters, round_half_even
-from paperkite.functions.text import trim
+from paperkite.functions.text import matching_part, trim
 from paperkite.operators.ordering import with_position
 
 # Each issue, and the remark that staff see for it. {raw} stands for the trimmed entry.
@@ -25,13 +25,14 @@ PERSONS_FROM = 100
 LARGE_ABOVE_WAN = 10
 
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+_SEPARATOR = "; "
 _UNIT = "[wW万]"
 # Slightly more than the strict rule can lose by rounding to four decimals.
 _AGREEMENT = 0.00006
 
 
 def with_followers(rows: DataFrame, column: str = "fans") -> DataFrame:
-    """Read a follower text by the strict rule, adding ``wan`` and an array of ``issues``.
+    """Read a follower text by the strict rule, adding ``wan`` and its ``issues``, joined by '; '.
 
     A number with a unit or a decimal point is in wan already. A lone comma between digits is a
     decimal point, so '1,2W' is 1.2 and '12,000' is 12. Text that cannot be read has null wan.
@@ -48,19 +49,19 @@ def with_followers(rows: DataFrame, column: str = "fans") -> DataFrame:
     has_unit = compact.rlike(_UNIT)
     bare = ~has_unit & ~compact.contains(".")
     readable = F.isnull("_unreadable")
-    warnings = F.array(
+    warnings = F.concat_ws(
+        _SEPARATOR,
         F.when(~has_unit & entry.rlike("[0-9]{9}"), "long_digits"),
         F.when(bare & (number < PERSONS_FROM), "small_integer"),
         F.when(value > LARGE_ABOVE_WAN, "very_large"),
     )
-    issues = F.when(readable, F.array_compact(warnings)).otherwise(F.array("_unreadable"))
     in_wan = F.when(bare & (number >= PERSONS_FROM), number / WAN).otherwise(number)
     return (
         rows.withColumn("_entry", F.translate(trim(column), "０１２３４５６７８９", "0123456789"))
         .withColumns({"_compact": F.replace(pointed, F.lit(",")), "_unreadable": unreadable})
-        .withColumn("_number", F.regexp_extract(compact, _NUMBER, 0).try_cast("double"))
+        .withColumn("_number", matching_part(compact, _NUMBER).try_cast("double"))
         .withColumn("_value", F.when(readable, in_wan))
-        .withColumns({"wan": round_half_even(value, 4), "issues": issues})
+        .withColumns({"wan": round_half_even(value, 4), "issues": F.nvl("_unreadable", warnings)})
         .drop("_entry", "_compact", "_unreadable", "_number", "_value")
     )
 
@@ -71,7 +72,7 @@ def lenient_wan(text: Column | str) -> Column:
     It takes the number before '万', or else whatever digits there are: as persons from 10,000 on,
     and as wan below. Text without a number is 0.
     """
-    with_unit = F.regexp_extract(text, rf"(?U)({_NUMBER})\s*万", 1).try_cast("double")
+    with_unit = matching_part(text, rf"(?U)({_NUMBER})\s*万", group=1).try_cast("double")
     bare = number_characters(text).try_cast("double")
     return F.coalesce(with_unit, F.when(bare >= WAN, bare / WAN).otherwise(bare), F.lit(0.0))
 
@@ -79,8 +80,8 @@ def lenient_wan(text: Column | str) -> Column:
 def issue_remark(issues: Column | str, raw: Column | str) -> Column:
     """An entry's issues in words; '' without any."""
     remarks = F.create_map(*(F.lit(part) for item in ISSUE_REMARKS.items() for part in item))
-    worded = F.array_join(F.transform(issues, lambda issue: remarks[issue]), "; ")
-    return F.replace(worded, F.lit("{raw}"), F.coalesce(trim(raw), F.lit("")))
+    worded = F.transform(F.split(issues, _SEPARATOR), lambda issue: remarks[issue])
+    return F.replace(F.array_join(worded, _SEPARATOR), F.lit("{raw}"), F.nvl(trim(raw), F.lit("")))
 
 
 def follower_report(submissions: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def follower_report(submissions: DataFrame) -> DataFrame:
         "position",
         "raw_value",
         "wan",
-        F.array_join("issues", "; ").alias("issues"),
+        "issues",
         issue_remark("issues", "raw_value").alias("remark"),
     )
 
@@ -101,7 +102,7 @@ def follower_report(submissions: DataFrame) -> DataFrame:
 def issue_summary(submissions: DataFrame, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """How many follower entries need a human check, and for which issues."""
     per_issue = {
-        "empty_text" if issue == "empty" else issue: F.count_if(F.array_contains("issues", issue))
+        "empty_text" if issue == "empty" else issue: F.count_if(F.col("issues").contains(issue))
         for issue in ISSUE_REMARKS
     }
     return (
@@ -109,7 +110,7 @@ def issue_summary(submissions: DataFrame, by: Sequence[str] = ("campaign_id",))
         .groupBy(*by)
         .agg(
             F.count("*").alias("entries"),
-            F.count_if(F.size("issues") > 0).alias("with_issues"),
+            F.count_if(F.col("issues") != "").alias("with_issues"),
             F.count_if(F.isnull("wan")).alias("unrecognised"),
             *(count.alias(name) for name, count in per_issue.items()),
         )

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from paperkite.functions.numbers import claimed_count, plain_decimal, tier
 from paperkite.functions.text import trim
 from paperkite.functions.times import form_time
-from paperkite.operators.columns import drop_blank, require_columns, trim_strings
+from paperkite.operators.columns import (
+    drop_blank,
+    require_columns,
+    trim_strings,
+    with_costly_columns,
+)
 from paperkite.operators.joins import lookup
 from paperkite.operators.ordering import descending, with_position
 from paperkite.plans.payees import current_payees
@@ -70,7 +75,7 @@ def clean_posts(submissions: DataFrame) -> DataFrame:
 
 def with_submission_time(rows: DataFrame) -> DataFrame:
     """The rows whose submission time parses, with that time as ``submitted_at``."""
-    timed = rows.withColumn("submitted_at", form_time("submission_time"))
+    timed = with_costly_columns(rows, {"submitted_at": form_time("submission_time")})
     return timed.where(F.isnotnull("submitted_at"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from paperkite.functions.json_text import parse_object
 from paperkite.operators.columns import with_costly_columns
 from paperkite.operators.joins import lookup
+from paperkite.session import materialize
 
 # Each endpoint, and the key under "data" that holds its records.
 RECORD_LISTS = {"search": "kols", "tasks": "list", "heat": "list"}
@@ -77,7 +78,7 @@ def page_heads(pages: DataFrame, paging: SearchPaging = SearchPaging()) -> DataF
                aggregate(envelope.data.list, 0L, (n, task) -> n + nvl(array_size(task.orderVos), 0))
            END, 0) AS order_rows""",
     )
-    return heads.groupBy(*heads.columns).agg(F.count("*").alias("copies"))
+    return materialize(heads.groupBy(*heads.columns).agg(F.count("*").alias("copies")))
 
 
 def capture_verdicts(heads: DataFrame) -> DataFrame:

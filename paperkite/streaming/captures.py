@@ -38,7 +38,7 @@ def release_task_captures(
 def _take_pages(store: Store, pages: DataFrame, label: str) -> None:
     """Judge the captures that got new pages; release, drop or keep holding their pages."""
     new_pages = materialize(store.unseen("heads", pages.dropDuplicates(_PAGE), *_PAGE))
-    new_heads = materialize(page_heads(new_pages))
+    new_heads = page_heads(new_pages)
     touched = new_heads.select("capture_id").distinct()
     old_heads = lookup(store.read("heads", new_heads.schema), touched, "capture_id", "left_semi")
     statuses = materialize(_statuses(old_heads.unionByName(new_heads)))
