@@ -43,6 +43,13 @@ class FileSystem:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def temporary_folder(self, parent: str) -> str:
+        """Make a new folder in ``parent`` that is removed when the application ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """Name a new hidden folder in ``parent``, and remove what is left of it afterwards."""

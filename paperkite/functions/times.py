@@ -45,7 +45,7 @@ def month_label(time: Column | str) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """The hours from one time to another, with fractions."""
-    return (end - start).cast("decimal(19,6)").cast("double") / 3600
+    return (end - start).cast("decimal(18,6)").cast("double") / 3600
 
 
 def time_literal(text: str) -> Column:

@@ -4,27 +4,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.functions.text import trim
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import broadcast_if_few, lookup
 from paperkite.plans.orders import CANCELLED
 from paperkite.session import materialize
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_TABLE = 7
 
 
-def _alternate(
-    links: DataFrame, start: DataFrame, sides: tuple[str, str], scores: dict[str, Column], steps: int
-) -> DataFrame:
-    """Pass ``score`` from the first side to the second and back, for a number of steps.
+def _alternate(links: DataFrame, scores: dict[str, Column], start: float, steps: int) -> DataFrame:
+    """Pass ``score`` from one side of the links to the other and back, for a number of steps.
 
-    ``scores`` gives, for each side, the aggregate over a node's links that is its new score.
+    ``scores`` names the two sides, each with the aggregate over a node's links that is its new
+    score. All nodes of the first side begin with ``start``.
     """
-    current, (source, target) = start, sides
+    sides = list(scores)
+    sizes = links.agg(*(F.count_distinct(side).alias(side) for side in sides)).first()
+    scored_links = links.withColumn("score", F.lit(start))
     for step in range(1, steps + 1):
-        current = lookup(links, current, source).groupBy(target).agg(scores[target].alias("score"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            current = materialize(current)
-        source, target = target, source
-    return current
+        side = sides[step % 2]
+        nodes = scored_links.groupBy(side).agg(scores[side].alias("score"))
+        if step % _STEPS_PER_TABLE == 0:
+            nodes = materialize(nodes)
+        scored_links = lookup(links, broadcast_if_few(nodes, sizes[side]), side)
+    return nodes
 
 
 def market_rank(orders: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
@@ -48,10 +50,10 @@ def market_rank(orders: DataFrame, iterations: int = 15, damping: float = 0.85)
     def received(sender_orders: str) -> Column:
         return (1 - damping) + damping * F.sum(F.expr(f"score * orders / {sender_orders}"))
 
-    sides = ("brand_id", "kol_id") if iterations % 2 else ("kol_id", "brand_id")
-    start = pairs.select(sides[0]).distinct().withColumn("score", F.lit(1.0))
-    scores = {"kol_id": received("brand_orders"), "brand_id": received("order_count")}
-    return creators.join(_alternate(links, start, sides, scores, iterations), "kol_id")
+    scores = {"brand_id": received("order_count"), "kol_id": received("brand_orders")}
+    if iterations % 2 == 0:
+        scores = dict(reversed(scores.items()))
+    return creators.join(_alternate(links, scores, 1.0, iterations), "kol_id")
 
 
 def performance_effects(
@@ -72,9 +74,8 @@ def performance_effects(
     unexplained = F.col("log_likes") - F.col("posts") * (mean + F.col("score"))
     effect = F.sum(unexplained) / (F.sum("posts") + shrinkage)
 
-    sides = ("campaign_id", "account_name")
-    start = pairs.select("campaign_id").distinct().withColumn("score", F.lit(0.0))
-    effects = _alternate(pairs, start, sides, dict.fromkeys(sides, effect), 2 * iterations - 1)
+    scores = {"campaign_id": effect, "account_name": effect}
+    effects = _alternate(pairs, scores, 0.0, 2 * iterations - 1)
     creators = pairs.groupBy("account_name").agg(
         F.sum("posts").alias("posts"), F.count("*").alias("campaigns")
     )

@@ -9,11 +9,11 @@ many passes, and no step gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import broadcast_if_few, lookup
 from paperkite.session import materialize
 
 # How many merges in a row are followed within one pass.
-_HOPS = 3
+_HOPS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are linked only to themselves are left out.
     """
     edges = _simple_graph(edges.toDF("left", "right"))
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
+    passes: list[tuple[DataFrame, int]] = []
+    while edge_count := edges.count():
         merges = _merge_targets(edges, seed=len(passes))
-        passes.append(merges)
+        passes.append((merges, 2 * edge_count))
         edges = _simple_graph(_follow(_follow(edges, "left", merges), "right", merges))
-    components = passes.pop() if passes else edges
-    for merges in reversed(passes):
-        components = _follow(merges, "target", components)
+    components = edges.limit(0)
+    for merges, max_nodes in reversed(passes):
+        components = _follow(merges, "target", broadcast_if_few(components, max_nodes))
     return components.toDF("node", "component")
 
 

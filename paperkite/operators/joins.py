@@ -1,10 +1,26 @@
-"""An equi-join whose hot keys Spark can always split."""
+"""Equi-joins that stay parallel: hot keys can be split, and only counted rows are broadcast."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS_SETTING = "spark.paperkite.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether this many narrow rows, such as an id and a number each, may go to every executor."""
+    return row_count <= int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows if a known bound on their number allows it.
+
+    Left to itself, Spark would shuffle the other side first and only then find this one small.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, at_most) else rows
+
 
 def lookup(
     rows: DataFrame,

@@ -7,11 +7,11 @@ from paperkite.functions.numbers import claimed_count
 from paperkite.functions.times import hours_between
 from paperkite.functions.urls import canonical_url, first_url
 from paperkite.operators.joins import lookup
-from paperkite.operators.ordering import descending
 from paperkite.operators.selection import latest_per_key
 from paperkite.operators.timelines import join_surrounding
 from paperkite.plans.notes import failing_links
 from paperkite.plans.payouts import bonus, with_submission_time
+from paperkite.session import materialize
 from paperkite.settings import PayoutRules
 
 # How far from a submission a visit may lie and still say something about it.
@@ -40,23 +40,28 @@ def claimed_against_captured(
     counted = notes.select("url", "fetched_at", "fetch_id", "likes").dropna()
     visits = latest_per_key(counted, ["url", "fetched_at"], ["fetch_id"])
     around = join_surrounding(claims(submissions), visits, ["url"], "submitted_at", "fetched_at")
-    candidates = F.transform(
-        F.array_compact(F.array("before", "after")),
-        lambda visit: F.struct(
-            F.abs(hours_between(F.col("submitted_at"), visit["fetched_at"])).alias("hours"),
-            descending(visit["fetch_id"]).alias("tie_break"),
-            visit.alias("visit"),
-        ),
+    submitted = F.col("submitted_at")
+    gaps = {
+        "since": hours_between(F.col("before.fetched_at"), submitted),
+        "until": hours_between(submitted, F.col("after.fetched_at")),
+    }
+    nearest = F.expr(
+        """CASE
+               WHEN until IS NULL OR since < until THEN before
+               WHEN since = until AND before.fetch_id > after.fetch_id THEN before
+               ELSE after
+           END"""
     )
-    captured_likes = F.col("nearest.visit.likes")
+    captured_likes = F.col("nearest.likes")
     return (
-        around.withColumn("nearest", F.array_min(candidates))
-        .where(F.col("nearest.hours") <= hours)
+        around.withColumns(gaps)
+        .where(F.least("since", "until") <= hours)
+        .withColumn("nearest", nearest)
         .select(
             "submission_id",
             "campaign_id",
             "url",
-            "nearest.visit.fetch_id",
+            "nearest.fetch_id",
             "claimed_likes",
             captured_likes.alias("captured_likes"),
             bonus(F.col("claimed_likes"), rules).alias("claimed_bonus"),
@@ -78,10 +83,19 @@ def taken_down_posts(amounts: DataFrame, notes: DataFrame) -> DataFrame:
 
 def duplicate_claims(posts: DataFrame, rules: PayoutRules = PayoutRules()) -> DataFrame:
     """Links claimed more than once, who claimed first, and the bonus paid on the other claims."""
-    earned = bonus(F.col("like_number"), rules)
+    linked = materialize(
+        posts.select(
+            "submission_id",
+            "campaign_id",
+            "nickname",
+            canonical_url(first_url("note_url")).alias("url"),
+            bonus(F.col("like_number"), rules).alias("bonus"),
+        )
+    )
+    # Most links are claimed once. Counting first spares them the costly distinct counts.
+    repeated = linked.groupBy("url").count().where("count > 1")
     return (
-        posts.withColumn("url", canonical_url(first_url("note_url")))
-        .where(F.isnotnull("url"))
+        lookup(linked, repeated, "url", "left_semi")
         .groupBy("url")
         .agg(
             F.count("*").alias("claims"),
@@ -89,7 +103,6 @@ def duplicate_claims(posts: DataFrame, rules: PayoutRules = PayoutRules()) -> Da
             F.count_distinct("campaign_id").alias("campaigns"),
             F.min("submission_id").alias("first_submission_id"),
             F.min_by("nickname", "submission_id").alias("first_nickname"),
-            (F.sum(earned) - F.min_by(earned, "submission_id")).alias("repeat_bonus"),
+            (F.sum("bonus") - F.min_by("bonus", "submission_id")).alias("repeat_bonus"),
         )
-        .where("claims > 1")
     )

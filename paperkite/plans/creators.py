@@ -19,23 +19,23 @@ from paperkite.settings import Site
 from paperkite.sources.captures import SearchPaging, accepted_pages, page_records
 from paperkite.sources.link_lists import listed_links
 
-# The keys of a creator record: the type of each, and its value if the key is absent.
+# The keys of a creator record: the type of each, and in SQL its value if the key is absent.
 _FIELDS = {
     "userId": ("string", "''"),
     "name": ("string", "''"),
     "redId": ("string", "''"),
     "location": ("string", "''"),
     "personalTags": ("array<string>", "array()"),
-    "picturePrice": ("double", None),
-    "videoPrice": ("double", None),
-    "businessNoteCount": ("bigint", None),
+    "picturePrice": ("double", "NULL"),
+    "videoPrice": ("double", "NULL"),
+    "businessNoteCount": ("bigint", "NULL"),
     "contentTags": ("array<string>", "array()"),
     "featureTags": ("array<string>", "array()"),
-    "gender": ("string", None),
+    "gender": ("string", "NULL"),
     "tradeType": ("string", "''"),
-    "fansNum": ("bigint", None),
-    "clickMidNum": ("bigint", None),
-    "videoClickMidNum": ("bigint", None),
+    "fansNum": ("bigint", "NULL"),
+    "clickMidNum": ("bigint", "NULL"),
+    "videoClickMidNum": ("bigint", "NULL"),
 }
 
 CREATOR_COLUMNS = tuple(map(snake_case, _FIELDS))
@@ -58,16 +58,12 @@ NO_LIMIT = -1
 def _with_creator_columns(rows: DataFrame) -> DataFrame:
     """Replace a JSON ``record`` by columns. Defaults stand in for absent keys, not for nulls."""
     record_type = struct_type({key: kind for key, (kind, _) in _FIELDS.items()})
-    parsed = with_costly_columns(
-        rows, {"fields": F.from_json("record", record_type), "keys": F.json_object_keys("record")}
-    )
-    columns = [
-        f"if(array_contains(keys, '{key}'), fields.{key}, {absent}) AS {snake_case(key)}"
-        if absent
-        else f"fields.{key} AS {snake_case(key)}"
-        for key, (_, absent) in _FIELDS.items()
-    ]
-    return parsed.selectExpr("* EXCEPT (record, fields, keys)", *columns)
+    parsed = with_costly_columns(rows, {"fields": F.from_json("record", record_type)})
+    columns = []
+    for key, (_, if_absent) in _FIELDS.items():
+        default = f"if(array_contains(json_object_keys(record), '{key}'), NULL, {if_absent})"
+        columns.append(f"coalesce(fields.{key}, {default}) AS {snake_case(key)}")
+    return parsed.selectExpr("* EXCEPT (record, fields)", *columns)
 
 
 def _with_home_urls(creators: DataFrame, site: Site) -> DataFrame:

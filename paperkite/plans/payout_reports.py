@@ -107,7 +107,7 @@ def follower_corrections(
             "base_reward",
             "clean_reward",
             "clean_reward - base_reward AS difference",
-            "size(issues) > 0 AS needs_review",
+            "issues != '' AS needs_review",
         )
     )
 

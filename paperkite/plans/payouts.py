@@ -16,6 +16,7 @@ from paperkite.functions.numbers import claimed_count, plain_decimal, tier
 from paperkite.functions.text import trim
 from paperkite.functions.times import form_time
 from paperkite.operators.columns import (
+    concat_batches,
     drop_blank,
     require_columns,
     trim_strings,
@@ -24,6 +25,7 @@ from paperkite.operators.columns import (
 from paperkite.operators.joins import lookup
 from paperkite.operators.ordering import descending, with_position
 from paperkite.plans.payees import current_payees
+from paperkite.session import materialize
 from paperkite.settings import PayoutRules
 from paperkite.sources.layouts import SUBMISSIONS
 
@@ -120,11 +122,13 @@ def attach_payees(
 ) -> DataFrame:
     """Add payment details and ``is_member``. A nickname on several accounts repeats its posts.
 
-    The two small sides are combined first, so that the posts take part in just one join.
+    Payees and members are combined first, so that the posts take part in just one join.
     """
     if members is None:
         return lookup(posts, payees, on).withColumn("is_member", F.lit(1))
-    return lookup(posts, payees.dropna(subset=list(on)).join(members, list(on), "full"), on)
+    payees = materialize(payees)
+    unregistered = members.join(payees.select(*on).distinct(), list(on), "left_anti")
+    return lookup(posts, concat_batches(lookup(payees, members, on), unregistered), on)
 
 
 def with_rewards(ranked: DataFrame, is_mcn: Column, rules: PayoutRules) -> DataFrame:

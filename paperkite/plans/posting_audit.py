@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, Window
@@ -67,11 +68,10 @@ def audited_links(lines: DataFrame) -> DataFrame:
 
 def audited_profiles(links: DataFrame, captures: DataFrame) -> DataFrame:
     """The feed of each audited profile link whose latest visit is usable."""
-    latest = web_pages.latest_visits(web_pages.profile_feeds(captures)).where("status = 'ok'")
-    profiles = latest.selectExpr(
-        "url AS profile_url", "nickname", "fans_by_type", "feed", "pinned_ids"
-    )
-    return materialize(profiles.join(links.select("profile_url").distinct(), "profile_url"))
+    latest = web_pages.parse_latest(captures, links.select("profile_url"), web_pages.profile_feeds)
+    usable = latest.where("status = 'ok'").withColumnRenamed("url", "profile_url")
+    feeds = usable.select("profile_url", "nickname", "fans_by_type", "feed", "pinned_ids")
+    return materialize(feeds)
 
 
 def recent_items(
@@ -83,12 +83,10 @@ def recent_items(
     Notes that cannot be seen are listed, but neither count nor end the walk.
     """
     contents = {column: F.col(f"{tag}.content") for column, (tag, _) in _NOTE_TEXTS.items()}
-    explored = captures.where(F.col("url").startswith(f"{site.host}/explore/"))
-    visits = web_pages.note_tags(explored, site).withColumns(contents)
-    pages = web_pages.latest_visits(
-        visits.select(*web_pages.VISIT, "fetch_status", "note_times", *contents)
-    )
     items = web_pages.feed_items(profiles, site).where("NOT pinned")
+    read_tags = partial(web_pages.note_tags, site=site)
+    tags = web_pages.parse_latest(captures, items.select("note_url"), read_tags)
+    pages = tags.withColumns(contents).select("url", "fetch_status", "note_times", *contents)
 
     complete = " AND ".join(f"{column} IS NOT NULL" for column in contents)
     published = F.when(

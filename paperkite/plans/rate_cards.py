@@ -44,13 +44,14 @@ def _reward(tier: Column) -> Column:
 
 def _price_in_place(values: DataFrame, rate_cards: DataFrame) -> DataFrame:
     """Price each post where it lies, from a list of all cards that every task receives."""
-    tiers = F.collect_list(F.struct("threshold", "reward", "basis")).alias("tiers")
+    tiers = F.sort_array(F.collect_list(F.struct("threshold", "reward", "basis"))).alias("tiers")
     cards = rate_cards.groupBy("card").agg(tiers).agg(F.collect_list(F.struct("card", "tiers")))
 
     def highest_reached(basis: str) -> Column:
-        return F.array_max(
-            F.filter("tiers", lambda t: (t["basis"] == basis) & (t["threshold"] <= F.col(basis)))
-        )
+        def is_reached(tier: Column) -> Column:
+            return (tier["basis"] == basis) & (tier["threshold"] <= F.col(basis))
+
+        return F.try_element_at(F.filter("tiers", is_reached), F.lit(-1))
 
     paired = values.select("*", F.inline(cards.scalar()))
     return paired.withColumns({f"{name}_reward": _reward(highest_reached(name)) for name in _BASES})

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperkite.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -43,18 +45,24 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="paperkite-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="paperkite-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once and keep them in the shared folder until the application ends.
+
+    There they outlive any executor. Unlike a checkpoint, a written table can be read by column and
+    tells the optimizer its true size, where estimates would compound from one step to the next.
+    """
+    spark = rows.sparkSession
+    parent = shared_folder(spark)
+    table = f"{FileSystem(spark, parent).temporary_folder(parent)}/rows"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)

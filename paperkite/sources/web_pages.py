@@ -1,4 +1,6 @@
-"""Captured note and profile pages turned into typed rows. The HTML is gone before any join."""
+"""Captured note and profile pages turned into typed rows. No join shuffles the HTML."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,9 @@ from paperkite.functions import markup, urls
 from paperkite.functions.json_text import parse_object, undefined_as_null
 from paperkite.functions.numbers import displayed_count
 from paperkite.operators.columns import with_costly_columns
+from paperkite.operators.joins import fits_broadcast
 from paperkite.operators.selection import latest_per_key
+from paperkite.session import materialize
 from paperkite.settings import Site
 from paperkite.sources.pinned_notes import pinned_note_ids
 
@@ -38,6 +42,21 @@ def latest_visits(visits: DataFrame, key: str = "url") -> DataFrame:
     return latest_per_key(visits.where(F.isnotnull(key)), [key], VISIT_ORDER)
 
 
+def parse_latest(
+    captures: DataFrame, links: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Parse the last visit to each of the links in a one-column table.
+
+    The visits are chosen without reading any HTML. If they are few, only they are parsed. If not,
+    all are parsed where they lie and chosen afterwards, which is cheaper than shuffling pages.
+    """
+    latest = latest_visits(captures.select(*VISIT)).join(links.toDF("url").distinct(), "url")
+    chosen = materialize(latest.select("fetch_id"))
+    if fits_broadcast(captures.sparkSession, chosen.count()):
+        return parse(captures.join(F.broadcast(chosen), "fetch_id", "left_semi"))
+    return parse(captures).join(chosen, "fetch_id")
+
+
 def note_tags(captures: DataFrame, site: Site = Site()) -> DataFrame:
     """Read every capture as a note page, leaving values as the page has them.
 

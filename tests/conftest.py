@@ -3,15 +3,27 @@ from pathlib import Path
 
 import pytest
 
+from paperkite.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from paperkite.operators.ordering import MIN_SLICE_ROWS_SETTING
 from paperkite.session import start_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A session zone with daylight saving shows up any result that leans on it.
+    "spark.sql.session.timeZone": "America/Denver",
+    # The tests run thousands of tiny stages, for which optimising compilers do not pay.
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A session zone with daylight saving shows up any result that leans on it.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Denver"}
-    session = start_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    session = start_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -40,17 +52,17 @@ def configure(spark):
 
 
 @pytest.fixture
-def small_slices(configure):
-    """Make small groups count as hot, so that the code for large ones runs."""
-    configure({MIN_SLICE_ROWS_SETTING: "1"})
+def as_if_large(configure):
+    """Make small groups count as hot and few rows as many, so that the code for scale runs."""
+    configure({MIN_SLICE_ROWS_SETTING: "1", MAX_BROADCAST_ROWS_SETTING: "0"})
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def data_dir(request, data_root) -> str:
-    """A data folder. The one full of nulls and repeats also runs with hot groups cut up."""
+    """A data folder. The one full of nulls and repeats is treated as if it were large."""
     folder = data_root / request.param
     if request.param == "odd":
         if not folder.exists():
             pytest.skip("this copy of the test data has no odd tables")
-        request.getfixturevalue("small_slices")
+        request.getfixturevalue("as_if_large")
     return str(folder)

@@ -23,7 +23,7 @@ from tests.plain_python import components_of, edit_distance
 @pytest.fixture(params=["whole groups", "cut groups"])
 def either_slicing(request):
     if request.param == "cut groups":
-        request.getfixturevalue("small_slices")
+        request.getfixturevalue("as_if_large")
 
 
 def skewed_rows(count=1500):
@@ -65,7 +65,7 @@ def test_ordered_groups_equal_a_walk_through_each_group(spark, either_slicing):
     assert_same_rows(records(result.rows), expected)
 
 
-def test_a_hot_group_is_spread_over_tasks(spark, small_slices, configure):
+def test_a_hot_group_is_spread_over_tasks(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id * id AS id")
     hot = with_position(rows, ["key"], ["id"]).withColumn("task", F.spark_partition_id())

@@ -174,6 +174,6 @@ def test_ledger_entries_and_their_order(spark):
     ]
 
 
-def test_identical_ledger_entries_take_consecutive_positions(spark, small_slices):
+def test_identical_ledger_entries_take_consecutive_positions(spark, as_if_large):
     ledger = costs.ledger(table(spark, layouts.COST_SHEET, [{"likes": 1}] * 500))
     assert tuples(ledger, "position") == list(zip(range(1, 501)))
