@@ -54,6 +54,7 @@ JOBS = (
     learning.predict_viral_posts,
     learning.detect_inflated_claims,
     learning.segment_creators,
+    learning.place_creators,
     learning.recommend_creators,
     submissions.accrue_payouts,
     submissions.track_kpi_progress,

@@ -11,6 +11,7 @@ _YEAR = r"(?!0000)[0-9]{4}"
 _ISO_DATE = _YEAR + r"-[0-9]{2}-[0-9]{2}"
 _API_TIME = _ISO_DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FORM_TIME = _YEAR + r"(?:(?:-[0-9]{1,2}){2}|(?:/[0-9]{1,2}){2}) [0-9]{1,2}(?::[0-9]{1,2}){1,2}"
+_EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _if_shaped(text: Column | str, shape: str) -> Column:
@@ -53,9 +54,10 @@ def time_literal(text: str) -> Column:
     return F.lit(datetime.fromisoformat(text).isoformat(" ")).cast("timestamp_ntz")
 
 
-def local_time(epoch_millis: Column | str, time_zone: str) -> Column:
-    """What the clock in a zone showed at an instant."""
-    in_utc = F.timestamp_add("MILLISECOND", epoch_millis, time_literal("1970-01-01"))
+def local_time(epoch_millis: Column, time_zone: str) -> Column:
+    """What the clock in a zone showed at an instant; null outside the years 1 to 9999."""
+    millis = F.when(epoch_millis.between(*_EPOCH_MILLIS_RANGE), epoch_millis)
+    in_utc = F.timestamp_add("MILLISECOND", millis, time_literal("1970-01-01"))
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc)
 
 

@@ -36,7 +36,7 @@ def _current_creators(spark: SparkSession, api_pages: str, creator_details: str)
 def predict_prices(
     spark: SparkSession, api_pages: str, creator_details: str, output: str, cutoff: str
 ) -> Report:
-    """Learn fair picture prices from creators last seen before a cutoff, and judge the others."""
+    """Learn fair picture prices from creators last seen before a cutoff, and price the others."""
     inputs = pricing.price_inputs(_current_creators(spark, api_pages, creator_details))
     past, recent = _split(inputs, "last_seen", cutoff)
     priced = past.where("picture_price > 0")
@@ -98,6 +98,16 @@ def segment_creators(
     return delivery.report
 
 
+def place_creators(
+    spark: SparkSession, api_pages: str, creator_details: str, model: str, output: str
+) -> Report:
+    """Put creators into the segments that an earlier run saved in its folder 'model'."""
+    known = _current_creators(spark, api_pages, creator_details)
+    with deliver(spark, output) as delivery:
+        delivery.table("scores", audiences.place_in_segments(known, model))
+    return delivery.report
+
+
 def recommend_creators(
     spark: SparkSession,
     api_pages: str,

@@ -57,7 +57,8 @@ class PostClassifier:
         """Add the chance that the saved model gives each post."""
         model = LogisticRegressionModel.load(f"{model_folder}/regression")
         inputs = self._with_features(posts, model_folder, own_signal="0", own_posts=0)
-        chance = vector_to_array(F.col("probability"))[1]
+        # Further digits would only show the order in which tasks happened to add things up.
+        chance = F.round(vector_to_array(F.col("probability"))[1], 6)
         return model.transform(inputs).select(*posts.columns, chance.alias(name))
 
     def quality(self, scored: DataFrame, name: str) -> Mapping[str, float | None]:

@@ -40,7 +40,8 @@ def observed_notes(notes: DataFrame, promotions: DataFrame, creators: DataFrame)
         fans_tier().cast("string").alias("fans_tier"),
         _doublings(F.col("click_mid_num")).alias("reads_band"),
     )
-    age = hours_between(local_time("published_ms", LOCAL_TIME_ZONE), F.col("fetched_at")) / 24
+    published = local_time(F.col("published_ms"), LOCAL_TIME_ZONE)
+    age = hours_between(published, F.col("fetched_at")) / 24
     last_visits = latest_notes(counted, "author_id", "published_ms", "likes")
     return (
         lookup(last_visits.join(promoted, "note_id", "left"), authors, "author_id")

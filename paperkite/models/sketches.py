@@ -83,7 +83,7 @@ def price_benchmarks(creators: DataFrame) -> DataFrame:
 def trending_keywords(notes: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The keyword tags with about ``min_share`` or more of a publishing month's tag uses."""
     tags = F.array_remove(F.array_distinct(F.transform(F.split("keywords", ","), trim)), "")
-    month = month_label(local_time("published_ms", LOCAL_TIME_ZONE))
+    month = month_label(local_time(F.col("published_ms"), LOCAL_TIME_ZONE))
     room = 2 * int(1 / min_share)
     return (
         latest_notes(notes, "published_ms", "keywords")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from paperkite.functions.numbers import money, ratio
 from paperkite.functions.times import month_label
-from paperkite.operators.columns import require_columns
+from paperkite.functions.urls import canonical_url, first_url
+from paperkite.operators.columns import concat_batches, require_columns, with_costly_columns
 from paperkite.operators.selection import first_per_group
 from paperkite.plans.costs import ledger_entries, ledger_totals
-from paperkite.plans.payouts import with_submission_time
+from paperkite.plans.payouts import VIRAL_LIKES, with_submission_time
 from paperkite.settings import KpiTargets
 from paperkite.sources.layouts import PUBLISHED_POSTS
 
@@ -83,6 +84,33 @@ def target_dates(posts: DataFrame, targets: KpiTargets = KpiTargets()) -> DataFr
     return report.join(milestones, ["campaign_id", "metric", "target"], "left")
 
 
+def tracking_gaps(posts: DataFrame, published: DataFrame) -> DataFrame:
+    """How well each campaign's tracking sheet, on which KPIs rest, covers the posts it pays for.
+
+    Counts the distinct links that are in both, that only creators submitted, and that only staff
+    tracked. ``untracked_viral`` are the missed ones that claim enough likes for a bonus.
+    """
+    sightings = concat_batches(
+        posts.selectExpr("campaign_id", "note_url AS link", "like_number AS claimed_likes"),
+        published.selectExpr("campaign_id", "post_link AS link", "true AS tracked"),
+    )
+    submitted, tracked = F.isnotnull("claimed_likes"), F.isnotnull("tracked")
+    return (
+        with_costly_columns(sightings, {"url": canonical_url(first_url("link"))})
+        .where(F.isnotnull("url"))
+        .groupBy("campaign_id", "url")
+        .agg(F.max("claimed_likes").alias("claimed_likes"), F.max("tracked").alias("tracked"))
+        .groupBy("campaign_id")
+        .agg(
+            F.count_if(submitted & tracked).alias("matched_links"),
+            F.count_if(~tracked).alias("untracked_links"),
+            F.count_if(~submitted).alias("unclaimed_links"),
+            F.count_if(~tracked & (F.col("claimed_likes") >= VIRAL_LIKES)).alias("untracked_viral"),
+            ratio(F.count_if(submitted & tracked), F.count_if(submitted)).alias("coverage"),
+        )
+    )
+
+
 def spend_summary(
     campaigns: DataFrame, earnings: DataFrame, cost_sheet: DataFrame, kpis: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paperkite.functions.numbers import total
 from paperkite.operators.ordering import ordered_groups
 from paperkite.operators.ranges import expand_range
-from paperkite.sources.captures import CAPTURE, PAGE, capture_verdicts, judge_pages
+from paperkite.sources.captures import CAPTURE, PAGE, capture_verdicts, assess_pages
 
 
 def capture_audit(heads: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def capture_audit(heads: DataFrame) -> DataFrame:
     )
     counts = ("pages_landed", "repeated_rows")
     return (
-        judge_pages(heads)
+        assess_pages(heads)
         .groupBy(*CAPTURE, "bound", "fatal_page")
         .agg(
             F.count("*").alias("pages_landed"),
@@ -34,7 +34,7 @@ def capture_audit(heads: DataFrame) -> DataFrame:
 
 def page_progress(heads: DataFrame) -> DataFrame:
     """The records on each accepted page, and their running total through the capture."""
-    pages = judge_pages(heads).where("accepted").select(*PAGE, "bound", "records")
+    pages = assess_pages(heads).where("accepted").select(*PAGE, "bound", "records")
     in_order = ordered_groups(pages, CAPTURE, ["page_num"])
     return in_order.running_sum("records", "running_records").rows
 
@@ -62,5 +62,5 @@ def rejected_captures(heads: DataFrame) -> DataFrame:
 
 def skipped_pages(heads: DataFrame) -> DataFrame:
     """The refused pages of searches that were accepted without them."""
-    skipped = judge_pages(heads).where("fatal_page IS NULL AND in_bound AND NOT good")
+    skipped = assess_pages(heads).where("fatal_page IS NULL AND in_bound AND NOT good")
     return skipped.select(*PAGE, "code", "msg")

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from paperkite.functions.text import remove_white_space, trim
 from paperkite.functions.times import form_time
 from paperkite.operators.columns import require_columns
-from paperkite.operators.ordering import descending
+from paperkite.operators.ordering import Order, descending, ordered_groups
 from paperkite.operators.selection import latest_per_key
 from paperkite.sources.layouts import PAYEE_REGISTRATIONS
 
 PAYMENT_DETAILS = ("cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number")
 
 
+def _oldest_first() -> Order:
+    return ["registered_at", descending("registration_id")]
+
+
 def latest_registrations(registrations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each account's latest registration, unchanged; of two at the same time, the first entered.
 
@@ -24,11 +28,7 @@ def latest_registrations(registrations: DataFrame, scope: Sequence[str] = ()) ->
     """
     require_columns(registrations, PAYEE_REGISTRATIONS.types, "payee registrations")
     timed = registrations.withColumn("registered_at", form_time("submitted_at"))
-    return latest_per_key(
-        timed.where(F.isnotnull("registered_at")),
-        [*scope, "red_id"],
-        ["registered_at", descending("registration_id")],
-    )
+    return latest_per_key(timed.dropna(subset="registered_at"), [*scope, "red_id"], _oldest_first())
 
 
 def untimed_registrations(registrations: DataFrame) -> DataFrame:
@@ -46,3 +46,28 @@ def tidy_payees(latest: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def current_payees(registrations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per account with its current payment details. Nicknames need not be unique."""
     return tidy_payees(latest_registrations(registrations, scope), scope)
+
+
+def card_changes(registrations: DataFrame) -> DataFrame:
+    """The registrations that send an account's money to another card than the one before.
+
+    Anyone can fill in the form for any account, so these are worth confirming before a transfer,
+    most of all when the payee's name changes too.
+    """
+    cards = registrations.select(
+        "registration_id",
+        "red_id",
+        form_time("submitted_at").alias("registered_at"),
+        remove_white_space("cloud_bank_number").alias("card"),
+        trim("cloud_name").alias("name"),
+    ).where("red_id IS NOT NULL AND registered_at IS NOT NULL AND card RLIKE '[0-9]'")
+    history = ordered_groups(cards, ["red_id"], _oldest_first())
+    changed = history.previous(F.struct("card", "name"), "old").rows.where("card != old.card")
+    return changed.selectExpr(
+        "registration_id",
+        "red_id",
+        "registered_at",
+        "old.card AS old_card",
+        "card AS new_card",
+        "name IS DISTINCT FROM old.name AS name_changed",
+    )

@@ -1,6 +1,6 @@
 """Paid promotion ("heat"): the exported report, each promotion's totals, and what they buy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperkite.functions.numbers import money, ratio
@@ -61,6 +61,28 @@ def current_promotions(sightings: DataFrame) -> DataFrame:
     return latest_per_key(identified, ["heat_id"], ["fetched_at", *RECORD_PLACE])
 
 
+def daily_spend(sightings: DataFrame) -> DataFrame:
+    """What each promotion spent and gained since its previous export day, out of running totals.
+
+    A day's last sighting counts, and the first day covers everything before it. A negative amount
+    means that the platform corrected its totals.
+    """
+    totals = ("spend", "impressions", "engagements")
+    order = ("fetched_at", *RECORD_PLACE)
+    measured = sightings.select("heat_id", F.to_date("fetched_at").alias("day"), *order, *totals)
+    days = latest_per_key(measured.dropna(), ["heat_id", "day"], order)
+    # A promotion has one row per calendar day by now, however often it was exported.
+    by_day = Window.partitionBy("heat_id").orderBy("day")
+    gains = {name: F.col(name) - F.lag(name, default=0).over(by_day) for name in totals}
+    gains["spend"] = money(gains["spend"])
+    return days.select(
+        "heat_id",
+        "day",
+        F.lag("day").over(by_day).alias("previous_day"),
+        *(gain.alias(name) for name, gain in gains.items()),
+    )
+
+
 def promotion_efficiency(promotions: DataFrame, creators: DataFrame) -> DataFrame:
     """The cost of impressions and engagements by the creator's category and follower tier."""
     measured = promotions.dropna(subset=["spend", "impressions", "engagements"])

@@ -17,6 +17,12 @@ def kpi_target_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.target_dates(DataFolder(spark, data_dir).posts())
 
 
+def tracking_sheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many paid posts each campaign's tracking sheet misses, and how many nobody claimed."""
+    data = DataFolder(spark, data_dir)
+    return campaigns.tracking_gaps(data.posts(), data.table(PUBLISHED_POSTS))
+
+
 def campaign_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's payouts, fees and results, with its cost per engagement."""
     data = DataFolder(spark, data_dir)

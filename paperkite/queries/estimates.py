@@ -15,7 +15,7 @@ from paperkite.sources.layouts import (
     WEB_CAPTURES,
 )
 
-# Each model learns from what lies before its cutoff and is judged on the rest.
+# Each model learns from what lies before its cutoff and is tested on the rest.
 PRICE_CUTOFF = "2025-11-15"
 VIRAL_CUTOFF = "2025-11-01"
 CLAIM_CUTOFF = "2025-10-01"
@@ -62,7 +62,7 @@ def _scores(spark: SparkSession, report: Report) -> DataFrame:
 
 
 def predict_creator_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair picture price for recently seen creators, to judge their quotes."""
+    """A fair picture price for recently seen creators, to check their quotes against."""
     data = DataFolder(spark, data_dir)
     inputs = data.path(API_PAGES), data.path(CREATOR_DETAILS)
     output = scratch_folder(spark, "price-model")
@@ -70,7 +70,7 @@ def predict_creator_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_viral_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recent post's chance of reaching 1,000 likes, judged without its counts."""
+    """Each recent post's chance of reaching 1,000 likes, predicted without its counts."""
     submissions = DataFolder(spark, data_dir).path(SUBMISSIONS)
     output = scratch_folder(spark, "viral-model")
     return _scores(spark, learning.predict_viral_posts(spark, submissions, output, VIRAL_CUTOFF))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paperkite.jobs.merges import merge_payees
-from paperkite.plans import payee_identity, transfers
+from paperkite.plans import payee_identity, payees, transfers
 from paperkite.queries.data_folder import DataFolder
 from paperkite.session import scratch_folder
 from paperkite.sources.layouts import PAYEE_REGISTRATIONS
@@ -15,6 +15,11 @@ def current_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_payees(spark, registrations, scratch_folder(spark, "payees"))
 
 
+def payee_card_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations that redirect an account's money to another card, to confirm before paying."""
+    return payees.card_changes(DataFolder(spark, data_dir).table(PAYEE_REGISTRATIONS))
+
+
 def payee_transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank transfer list: one total per card, without doubtful matches."""
     data = DataFolder(spark, data_dir)

@@ -32,6 +32,12 @@ def heat_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_profile(records, "record", promotions.RECORD_PLACE, "fetched_at")
 
 
+def promotion_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each promotion's running totals turned into amounts per export day, which can be added up."""
+    records = DataFolder(spark, data_dir).heat_records()
+    return promotions.daily_spend(promotions.promotion_sightings(records))
+
+
 def promotion_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """What paid promotion buys, by creator category and follower tier."""
     data = DataFolder(spark, data_dir)

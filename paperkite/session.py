@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +14,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TABLE_SCOPE: ContextVar[ExitStack | None] = ContextVar("table_scope", default=None)
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,6 +66,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     parent = shared_folder(spark)
-    table = f"{FileSystem(spark, parent).temporary_folder(parent)}/rows"
+    files, scope = FileSystem(spark, parent), _TABLE_SCOPE.get()
+    if scope is None:
+        folder = files.temporary_folder(parent)
+    else:
+        folder = scope.enter_context(files.work_folder(parent))
+    table = f"{folder}/rows"
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what is materialized within the block at its end, as a job that never ends must."""
+    with ExitStack() as scope:
+        scope.callback(_TABLE_SCOPE.reset, _TABLE_SCOPE.set(scope))
+        yield

@@ -23,6 +23,11 @@ def last_commit_wins(*keys: str) -> Merge:
     return lambda rows: latest_per_key(rows, keys, [_COMMIT])
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge for tables that only grow, but are read often enough to be worth compacting."""
+    return rows
+
+
 class Store:
     """A few tables at one location. A commit changes all of them or, if it stops midway, none.
 

@@ -110,7 +110,7 @@ def capture_verdicts(heads: DataFrame) -> DataFrame:
     )
 
 
-def judge_pages(heads: DataFrame) -> DataFrame:
+def assess_pages(heads: DataFrame) -> DataFrame:
     """Page heads with their capture's verdict, and whether the page's records are accepted."""
     return lookup(heads, capture_verdicts(heads), CAPTURE).selectExpr(
         "*",
@@ -129,7 +129,7 @@ def accepted_pages(
     """
     own = pages.where(F.col("endpoint") == endpoint)
     page_key = ["capture_id", "page_num"]
-    wanted = judge_pages(page_heads(own, paging)).where("accepted").select(*page_key)
+    wanted = assess_pages(page_heads(own, paging)).where("accepted").select(*page_key)
     return own.dropDuplicates(page_key).join(wanted, page_key)
 
 

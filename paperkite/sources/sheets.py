@@ -35,14 +35,20 @@ def file_suffix(file_name: Column | str) -> Column:
     return F.lower(F.regexp_extract(file_name, r"\.[^.]*\z", 0))
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or glob as rows of file_id (from 1, by path), file_name and file_bytes."""
-    files = spark.read.format("binaryFile").load(path)
-    ids = with_position(files.select("path"), [], ["path"], "file_id")
-    return files.join(ids, "path").select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file, folder or glob as rows of file_id (from 1, by path), file_name, path and length."""
+    found = spark.read.format("binaryFile").load(path).select("path", "length")
+    named = found.withColumn("file_name", F.substring_index("path", "/", -1))
+    return with_position(named, [], ["path"], "file_id")
+
+
+def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """The file_id, file_name and file_bytes of all files, or of those up to a size."""
+    contents = spark.read.format("binaryFile").load(path)
+    if max_bytes is not None:
+        contents = contents.where(F.col("length") <= max_bytes)
+    return contents.join(list_files(spark, path), "path").select(
+        "file_id", "file_name", F.col("content").alias("file_bytes")
     )
 
 
@@ -124,12 +130,13 @@ def _chunks(file_name: str, content: bytes) -> Iterator[dict]:
         yield {"chunk_num": 0, "read_error": str(error), "encoding": encoding}
         return
     filled = [(number, [cell or None for cell in cells]) for number, cells in records if any(cells)]
-    facts = {"encoding": encoding, "headers": _number_repeats(header), "data_rows": len(filled)}
+    facts = {"encoding": encoding, "headers": number_repeats(header), "data_rows": len(filled)}
     for chunk_num, start in enumerate(range(0, len(filled) or 1, _CHUNK_RECORDS)):
         yield {**facts, "chunk_num": chunk_num, "records": filled[start : start + _CHUNK_RECORDS]}
 
 
-def _number_repeats(header: Sequence[str | None]) -> list[str | None]:
+def number_repeats(header: Sequence[str | None]) -> list[str | None]:
+    """A header row in which the second and later uses of a name end in '_1', '_2' and so on."""
     uses: Counter = Counter()
     numbered = []
     for name in header:

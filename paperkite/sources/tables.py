@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from paperkite.filesystem import FileSystem
 from paperkite.functions.numbers import plain_decimal, plain_integer
 from paperkite.functions.times import iso_date
-from paperkite.operators.columns import MissingColumnsError, require_columns
+from paperkite.operators.columns import MissingColumnsError, concat_batches, require_columns
 from paperkite.operators.ordering import with_position
 from paperkite.session import materialize
 from paperkite.settings import Site
 from paperkite.sources import sheets
+from paperkite.sources.large_csv import read_large_csv
 from paperkite.sources.layouts import WEB_CAPTURES, Layout
 
+# A larger CSV file is not decoded by a single task.
+MAX_CSV_BYTES_SETTING = "spark.paperkite.maxCsvBytes"
+MAX_CSV_BYTES = 64 * 2**20
+
 _CELL_READERS = {"bigint": plain_integer, "double": plain_decimal, "date": iso_date}
 _JSON_SUFFIXES = (".json", ".jsonl")
 _TABLE_SUFFIXES = ("", ".parquet", *_JSON_SUFFIXES)
@@ -77,7 +82,7 @@ def read_sheets(spark: SparkSession, path: str, site: Site = Site()) -> DataFram
         raise ValueError(f"{path} is in the old binary format; save it as .xlsx or .csv")
     if suffix not in sheets.SHEET_SUFFIXES and "*" not in suffix:
         path = posixpath.splitext(path)[0] + ".csv"
-    chunks = sheets.decode_sheets(sheets.read_files(spark, path))
+    chunks = _decode_any_size(spark, path)
     own_name, usual_name = F.lit(site.platform), F.lit(Site.platform)
     neutral = F.transform("headers", lambda header: F.replace(header, own_name, usual_name))
     return materialize(chunks.withColumn("headers", neutral))
@@ -101,6 +106,20 @@ def typed_rows(chunks: DataFrame, keep: Sequence[str], layout: Layout) -> DataFr
     )
 
 
+def _decode_any_size(spark: SparkSession, path: str) -> DataFrame:
+    """Give each file to one task, except for large CSV files, which are read in parallel."""
+    limit = int(spark.conf.get(MAX_CSV_BYTES_SETTING, str(MAX_CSV_BYTES)))
+    parts = [sheets.decode_sheets(sheets.read_files(spark, path, max_bytes=limit))]
+    for file in sheets.list_files(spark, path).where(F.col("length") > limit).collect():
+        if _suffix(file.path) in sheets.CSV_SUFFIXES:
+            chunks = read_large_csv(spark, file.path)
+        else:
+            chunks = sheets.decode_sheets(sheets.read_files(spark, file.path))
+        labels = {"file_id": F.lit(file.file_id), "file_name": F.lit(file.file_name)}
+        parts.append(chunks.withColumns(labels))
+    return concat_batches(*parts)
+
+
 def _suffix(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1].lower()
 

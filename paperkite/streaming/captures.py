@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from paperkite.operators.joins import lookup
 from paperkite.plans.orders import order_sightings
 from paperkite.session import materialize
-from paperkite.sinks.store import Store, last_commit_wins
-from paperkite.sources.captures import judge_pages, page_heads
+from paperkite.sinks.store import Store, keep_all, last_commit_wins
+from paperkite.sources.captures import assess_pages, page_heads
 from paperkite.sources.layouts import API_PAGES
 from paperkite.sources.tables import read_arrivals
 from paperkite.streaming.sinks import Pace, into_store, run
@@ -24,7 +24,7 @@ def release_task_captures(
     Returns each capture's status: 'waiting', 'released' or 'failed'. Waiting pages are held in a
     table and not in the stream's state, so a capture of any length stays spread over all tasks.
     """
-    store = Store(spark, location, {"captures": last_commit_wins("capture_id")})
+    store = Store(spark, location, {"captures": last_commit_wins("capture_id"), "heads": keep_all})
     arrivals = read_arrivals(spark, api_pages, API_PAGES, pace.files_per_batch)
     tasks = arrivals.where("endpoint = 'tasks'")
     run(pace, into_store(tasks, store, lambda pages, label: _take_pages(store, pages, label)))
@@ -36,7 +36,7 @@ def release_task_captures(
 
 
 def _take_pages(store: Store, pages: DataFrame, label: str) -> None:
-    """Judge the captures that got new pages; release, drop or keep holding their pages."""
+    """Assess the captures that got new pages; release, drop or keep holding their pages."""
     new_pages = materialize(store.unseen("heads", pages.dropDuplicates(_PAGE), *_PAGE))
     new_heads = page_heads(new_pages)
     touched = new_heads.select("capture_id").distinct()
@@ -44,9 +44,9 @@ def _take_pages(store: Store, pages: DataFrame, label: str) -> None:
     statuses = materialize(_statuses(old_heads.unionByName(new_heads)))
 
     pending = store.read("held", new_pages.schema).unionByName(new_pages)
-    judged = lookup(pending, statuses, "capture_id")
-    ready = judged.where("status = 'released' AND page_num BETWEEN 1 AND bound")
-    held = judged.where("status IS NULL OR status = 'waiting'").select(*pending.columns)
+    assessed = lookup(pending, statuses, "capture_id")
+    ready = assessed.where("status = 'released' AND page_num BETWEEN 1 AND bound")
+    held = assessed.where("status IS NULL OR status = 'waiting'").select(*pending.columns)
     orders = order_sightings(ready).drop("fetched_at")
     store.commit(
         {"heads": new_heads, "captures": statuses, "orders": orders},
@@ -64,7 +64,7 @@ def _statuses(heads: DataFrame) -> DataFrame:
            END AS status"""
     )
     return (
-        judge_pages(heads)
+        assess_pages(heads)
         .groupBy("capture_id")
         .agg(status, F.max("bound").alias("bound"), F.count("*").alias("pages_arrived"))
     )

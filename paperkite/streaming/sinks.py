@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from paperkite.session import short_lived_tables
 from paperkite.sinks.store import Store
 
 
@@ -35,7 +36,8 @@ def into_store(
             # The stream's state only moves on when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, label)
+            with short_lived_tables():
+                commit(batch, label)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_once)
     return writer.option("checkpointLocation", f"{store.location}/progress/store")

@@ -35,8 +35,8 @@ def detail(detail_id, hours, **creator):
     return {**facts, "body": json.dumps({"data": creator})}
 
 
-def visit(url, html, hours=0, fetch_status="ok", **columns):
-    return {"url": url, "html": html, "fetched_at": at(hours), "fetch_status": fetch_status} | columns
+def visit(url, html, hours=0, fetch_status="ok"):
+    return {"url": url, "html": html, "fetched_at": at(hours), "fetch_status": fetch_status}
 
 
 def _html(head, content, state):

@@ -3,19 +3,16 @@ from pathlib import Path
 
 import pytest
 
-from paperkite.operators.joins import MAX_BROADCAST_ROWS_SETTING
-from paperkite.operators.ordering import MIN_SLICE_ROWS_SETTING
 from paperkite.session import start_session
+from tests.helpers import AS_IF_LARGE
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
     # A session zone with daylight saving shows up any result that leans on it.
     "spark.sql.session.timeZone": "America/Denver",
-    # The tests run thousands of tiny stages, for which optimising compilers do not pay.
-    "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }
@@ -53,8 +50,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small groups count as hot and few rows as many, so that the code for scale runs."""
-    configure({MIN_SLICE_ROWS_SETTING: "1", MAX_BROADCAST_ROWS_SETTING: "0"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["sf0.01", "odd"])

@@ -11,18 +11,25 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from paperkite.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from paperkite.operators.ordering import MIN_SLICE_ROWS_SETTING
 from paperkite.queries import sql
 from paperkite.sources import workbook_files
 
+# Small groups count as hot and few rows as many, so that the code for large data runs.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "1", MAX_BROADCAST_ROWS_SETTING: "0"}
+
 
 def _arrow_table(layout, rows):
     """Rows given as dicts; the row id counts from 1 and the campaign is 1 unless they say."""
-    filled = [{layout.row_id: number, "campaign_id": 1, **row} for number, row in enumerate(rows, 1)]
+    filled = [{layout.row_id: n, "campaign_id": 1, **row} for n, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(filled, to_arrow_schema(DataType.fromDDL(layout.schema)))
 
 
 def table(spark, layout, rows):
-    return spark.createDataFrame(_arrow_table(layout, rows), DataType.fromDDL(layout.schema))
+    """Coalescing keeps Spark from evaluating local rows while planning, as it never does files."""
+    schema = DataType.fromDDL(layout.schema)
+    return spark.createDataFrame(_arrow_table(layout, rows), schema).coalesce(1)
 
 
 def save(path, layout, rows):
@@ -41,7 +48,7 @@ def frame(spark, schema, rows):
 
 def evaluate(spark, function, values, kind="string"):
     """What a column function gives for each value."""
-    inputs = frame(spark, f"value {kind}", [(value,) for value in values])
+    inputs = frame(spark, f"value {kind}", [(value,) for value in values]).coalesce(1)
     return inputs.select(function(inputs.value).alias("result")).toArrow()["result"].to_pylist()
 
 
@@ -55,6 +62,10 @@ def tuples(rows, *columns):
     return sorted((tuple(row.values()) for row in records(picked)), key=_sort_key)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def stored(data_dir, layout):
     return pq.read_table(f"{data_dir}/{layout.name}.parquet").to_pylist()
 

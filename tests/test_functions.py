@@ -2,7 +2,6 @@
 
 import json
 import random
-import re
 from datetime import date, datetime
 
 import pytest

@@ -16,7 +16,7 @@ from paperkite.settings import KpiTargets, Site
 from paperkite.sources import layouts
 from paperkite.sources.link_lists import read_lines
 from paperkite.sources.rosters import read_roster
-from paperkite.sources.tables import read_table
+from paperkite.sources.tables import MAX_CSV_BYTES_SETTING, read_table
 from tests import builders
 from tests.builders import REFUSED, body, note_link, page, profile_link, single_page, visit
 from tests.helpers import read_csv, read_json, read_json_text, read_workbooks, save, tuples
@@ -75,7 +75,8 @@ def forms(tmp_path):
 def test_payout_sheet_from_the_command_line(spark, forms, tmp_path, output, capsys):
     roster = write_text(tmp_path / "roster.csv", "昵称,账号昵称\nbo,安\n")
     inputs = ["--submissions", forms[0], "--registrations", forms[1], "--roster", roster]
-    assert cli.main(["settle-payouts", *inputs, "--bonuses", "[[1000, 7]]", "--output", output]) == 0
+    options = ["--bonuses", "[[1000, 7]]", "--output", output]
+    assert cli.main(["settle-payouts", *inputs, *options]) == 0
     report = json.loads(capsys.readouterr().out)
     assert report["figures"] == {
         "payouts": 2,
@@ -129,6 +130,32 @@ def test_reading_goes_by_suffix(spark, tmp_path):
         read_table(spark, f"{tmp_path}/a.xls", layout)
 
 
+@pytest.fixture
+def split_files(configure):
+    configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+
+
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "gb18030"])
+def test_a_large_csv_is_read_in_parallel(spark, tmp_path, split_files, configure, encoding):
+    configure({MAX_CSV_BYTES_SETTING: "1000"})
+    names = ['𠮷 "a",\r\n\nb\n', " pad\\ ", None, "#"] * 75
+    rows = [{"nickname": name, "comment_1": str(n)} for n, name in enumerate(names)]
+    write_sheet(tmp_path / "a.csv", layouts.SUBMISSIONS, [{"nickname": "small"}])
+    write_sheet(tmp_path / "b.csv", layouts.SUBMISSIONS, [{}, *rows], encoding)
+    read = read_table(spark, f"{tmp_path}/*.csv", layouts.SUBMISSIONS)
+    assert tuples(read, "submission_id", "campaign_id", "nickname", "comment_1") == [
+        (1, 1, "small", None),
+        *((n + 2, 2, name, str(n)) for n, name in enumerate(names)),
+    ]
+
+
+@pytest.mark.parametrize("text, fault", [('a\n"x', "unclosed quote"), ("a\n\n1,2", "longer than")])
+def test_a_damaged_large_csv_is_refused(spark, tmp_path, configure, text, fault):
+    configure({MAX_CSV_BYTES_SETTING: "0"})
+    with pytest.raises(ValueError, match=fault):
+        read_table(spark, write_text(tmp_path / "a.csv", text), layouts.SUBMISSIONS)
+
+
 def test_roster_sheets(spark, tmp_path):
     def roster(name, text):
         return read_roster(spark, write_text(tmp_path / f"{name}.csv", text), "own")
@@ -228,7 +255,8 @@ TASKS = [
 
 def test_order_export(spark, tmp_path, output):
     landed = [single_page("tasks", 1, TASKS), page("tasks", 2, 1, REFUSED)]
-    report = exports.export_task_orders(spark, save(tmp_path / "p", layouts.API_PAGES, landed), output)
+    landed = save(tmp_path / "p", layouts.API_PAGES, landed)
+    report = exports.export_task_orders(spark, landed, output)
     assert report.figures == {"tasks": 2, "orders": 2, "rejected_captures": 1}
     assert [line["task"] for line in read_json(f"{report.folder}/tasks")] == TASKS
     assert "探店😀" in read_json_text(f"{report.folder}/tasks")
@@ -292,8 +320,7 @@ def test_invitations_are_written_with_all_thirteen_fields(spark, tmp_path, outpu
     assert [line["line_id"] for line in read_json(f"{report.folder}/lines_left_out")] == [3]
 
 
-def test_text_lists_keep_their_order_when_split_across_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+def test_text_lists_keep_their_order_when_split_across_tasks(spark, tmp_path, split_files):
     texts = [f"行 {number}" for number in range(500)]
     (tmp_path / "b.txt").write_text("\r\n".join(texts), "utf-8-sig")
     write_text(tmp_path / "a.txt", "first\n\n")

@@ -49,7 +49,7 @@ def test_a_late_record_splits_a_stored_price_version(spark, tmp_path):
     no_pages = save(tmp_path / "pages", layouts.API_PAGES, [])
 
     def merge(*sightings):
-        rows = [detail(h, h, userId="a", picturePrice=price, videoPrice=0) for h, price in sightings]
+        rows = [detail(h, h, userId="a", picturePrice=p, videoPrice=0) for h, p in sightings]
         details = save(tmp_path / f"details-{len(rows)}", layouts.CREATOR_DETAILS, rows)
         history = merges.merge_price_history(spark, no_pages, details, str(tmp_path / "store"))
         return tuples(history, "version", "picture_price", "valid_from", "valid_to", "sightings")

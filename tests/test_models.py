@@ -147,7 +147,8 @@ def test_reach_is_within_five_percent(spark, large_dir):
 
 
 def test_like_percentiles_are_near_their_ranks(spark, large_dir):
-    wan = {row["submission_id"]: row["wan"] for row in exact(large_dir, "normalize_follower_counts")}
+    followers = exact(large_dir, "normalize_follower_counts")
+    wan = {row["submission_id"]: row["wan"] for row in followers}
 
     def tier(post):
         fans = wan[post["submission_id"]]
@@ -228,10 +229,11 @@ def test_lookalikes_in_small_and_cut_categories(spark, data_dir):
     assert check_lookalikes(spark, data_dir) >= 0.95
 
 
-def test_segments_are_tight_and_can_place_creators_again(spark, large_dir, tmp_path):
-    report = learning.segment_creators(spark, *creator_inputs(large_dir), str(tmp_path))
+def test_segments_are_tight_and_can_place_creators_again(spark, data_dir, tmp_path):
+    inputs = creator_inputs(data_dir)
+    report = learning.segment_creators(spark, *inputs, str(tmp_path))
     placed = {row["user_id"]: row for row in scores(spark, report)}
-    creators, points = log_points(exact(large_dir, "upsert_creator_master"))
+    creators, points = log_points(exact(data_dir, "upsert_creator_master"))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([placed[row["user_id"]]["segment"] for row in creators])
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(6)])
@@ -243,9 +245,9 @@ def test_segments_are_tight_and_can_place_creators_again(spark, large_dir, tmp_p
     by_size = np.array_split(points[points[:, 0].argsort()], 6)
     assert (own**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in by_size)
 
-    figures = frame(spark, CREATOR_FIGURES, map(itemgetter("user_id", *audiences.AXES), creators))
-    again = audiences.place_in_segments(figures, f"{report.folder}/model")
-    assert [row["segment"] for row in records(again)] == distances.argmin(axis=1).tolist()
+    again = learning.place_creators(spark, *inputs, f"{report.folder}/model", str(tmp_path))
+    nearest = {row["user_id"]: row["segment"] for row in scores(spark, again)}
+    assert [nearest[row["user_id"]] for row in creators] == distances.argmin(axis=1).tolist()
 
 
 @pytest.mark.parametrize("sizes", [[], [7], [1, 2, 2], [9] * 300 + [10, 11, 12, 13, 10**9]])

@@ -16,7 +16,7 @@ from paperkite.operators.ranges import expand_range
 from paperkite.operators.records import field_profile, records_to_table
 from paperkite.operators.selection import first_per_group, latest_per_key
 from paperkite.operators.timelines import join_as_of, join_surrounding
-from tests.helpers import assert_same_rows, frame, records, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, records, tuples
 from tests.plain_python import components_of, edit_distance
 
 
@@ -61,7 +61,8 @@ def test_ordered_groups_equal_a_walk_through_each_group(spark, either_slicing):
 
     shuffled = frame(spark, SKEWED, rows).repartition(5, "id")
     groups = ordered_groups(shuffled, ["key"], [descending("size"), "id"])
-    result = groups.position("n").running_sum("size", "s").previous("mark", "b").following("mark", "a")
+    counted = groups.position("n").running_sum("size", "so_far")
+    result = counted.previous("mark", "before").following("mark", "after")
     assert_same_rows(records(result.rows), expected)
 
 
@@ -116,7 +117,7 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, configure
     sizes = rows.groupBy("key").count()
     joined = lookup(rows, sizes, "key").groupBy("key").agg(F.max("x"), F.max("count"))
     assert len(joined.collect()) == 60_001
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_joins_along_a_timeline(spark, either_slicing):
@@ -131,7 +132,10 @@ def test_joins_along_a_timeline(spark, either_slicing):
         before = [at for at in times if time is not None and at <= time]
         return max(before, default=None), min(set(times) - set(before), default=None)
 
-    inputs = frame(spark, "key string, time int", probes), frame(spark, "key string, at int", events)
+    inputs = (
+        frame(spark, "key string, time int", probes),
+        frame(spark, "key string, at int", events),
+    )
     expected = [(*probe, *around(*probe)) for probe in probes]
     both = join_surrounding(*inputs, ["key"], "time", "at")
     assert_same_rows(records(both.selectExpr("key", "time", "before.at b", "after.at a")), expected)
@@ -172,7 +176,8 @@ def test_no_candidate_within_one_edit_is_missed(spark):
         close = sorted((edit_distance(asked, offer), number) for number, offer in offers)
         best = [candidate for candidate in close if candidate[0] <= 1][:3]
         expected += [(asked, choice, *candidate) for choice, candidate in enumerate(best, 1)]
-    asking, offered = frame(spark, "name string", zip(names)), frame(spark, "id int, t string", offers)
+    asking = frame(spark, "name string", zip(names))
+    offered = frame(spark, "id int, t string", offers)
     found = closest_within_one_edit(asking, "name", offered, "t", "id", 3)
     assert_same_rows(tuples(found, "name", "choice", "distance", "id"), expected)
 

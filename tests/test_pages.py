@@ -57,9 +57,8 @@ class PlainReader(HTMLParser):
 def assert_read_like_the_standard_parser(spark, pages):
     def read(html):
         found = markup.elements(html)
-        return F.struct(
-            markup.meta_tags(found), markup.link_of_class(found, "name"), markup.body_script(found, 1)
-        )
+        link = markup.link_of_class(found, "name")
+        return F.struct(markup.meta_tags(found), link, markup.body_script(found, 1))
 
     for html, result in zip(pages, evaluate(spark, read, pages)):
         plain = PlainReader(html)
@@ -191,7 +190,8 @@ def audit(spark, window):
             if kind != "X"
         ]
     captures = table(spark, WEB_CAPTURES, captures)
-    links = posting_audit.audited_links(lines(spark, "profile", map(profile_link, [*FEEDS, "gone"])))
+    listed = lines(spark, "profile", map(profile_link, [*FEEDS, "gone"]))
+    links = posting_audit.audited_links(listed)
     profiles = posting_audit.audited_profiles(links, captures)
     return links, profiles, posting_audit.recent_items(profiles, captures, window)
 
@@ -225,7 +225,7 @@ def test_an_invalid_start_is_rejected(start):
 
 def test_claims_meet_the_nearest_visit_within_three_days(spark):
     link = note_link("n")
-    captures = [visit(link, note_html("n", likes=likes), hours) for hours, likes in [(2, 9), (0, 1000)]]
+    captures = [visit(link, note_html("n", likes=9), 2), visit(link, note_html("n", likes=1000))]
     claimed = [
         {"note_url": f"see {link} now", "submission_time": str(at(hours)), "like_number": "1000"}
         for hours in (-73, -72, 1, 74, 75)

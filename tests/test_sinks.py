@@ -1,4 +1,4 @@
-"""Round trips through the writers, and what is left when a write stops midway."""
+"""Written files read back, and what is left when a write stops midway."""
 
 import re
 from datetime import date

@@ -94,7 +94,8 @@ def test_a_long_file_comes_in_several_chunks(spark):
     text = "n\n" + "\n".join(map(str, range(1, 5001)))
     chunks = sheets.decode_sheets(uploaded(spark, [("a.csv", text.encode())]))
     assert chunks.count() > 1
-    assert tuples(sheets.sheet_rows(chunks, [], {"n": "n"})) == [(n, str(n)) for n in range(1, 5001)]
+    rows = sheets.sheet_rows(chunks, [], {"n": "n"})
+    assert tuples(rows) == [(n, str(n)) for n in range(1, 5001)]
 
 
 def test_workbook_cells_of_every_kind(spark):
@@ -321,7 +322,7 @@ def test_streamed_submission_sheets(spark, data_dir):
 
 def test_each_campaign_is_settled_from_its_own_files(spark, data_dir, tmp_path):
     kinds = ("submissions", "accounts")
-    newest = {kind: {file["campaign_id"]: file for file in usable(data_dir, kind)} for kind in kinds}
+    newest = {kind: {f["campaign_id"]: f for f in usable(data_dir, kind)} for kind in kinds}
     result = queries.settle_uploaded_sheets(spark, data_dir)
     shown = ["submission_id", "registration_id", *result.columns[3:]]
     expected = []
