@@ -13,7 +13,10 @@ WHITE_SPACE = (
 
 def trim(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    spaces = F.lit(WHITE_SPACE)
+    # Few texts are padded, and looking at their ends costs a third of trimming them.
+    first, last = (F.contains(spaces, F.substring(text, end, 1)) for end in (1, -1))
+    return F.coalesce(F.when(first | last, F.btrim(text, spaces)), text)
 
 
 def remove_white_space(text: Column | str) -> Column:

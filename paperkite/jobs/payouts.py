@@ -78,10 +78,12 @@ def export_payout_workbooks(
 
 def workbook_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """What each payout workbook in a folder holds: rows, totals, and a few telling values."""
-    chunks = sheets.decode_sheets(sheets.read_files(spark, folder))
+    needed = ("nickname", "base_reward", "amount_of_reward", "cloud_bank_number")
+    headers = {column: PAYOUT_HEADERS[column] for column in needed}
+    chunks = sheets.decode_sheets(sheets.read_files(spark, folder), only=list(headers.values()))
     name = r"\Apayouts-(.+)-([0-9]+)\.xlsx\z"
     return (
-        sheets.sheet_rows(chunks, ["file_name"], PAYOUT_HEADERS)
+        sheets.sheet_rows(chunks, ["file_name"], headers)
         .groupBy(
             F.regexp_extract("file_name", name, 1).cast("bigint").alias("campaign_id"),
             F.regexp_extract("file_name", name, 2).cast("int").alias("file_num"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperkite.session import shuffle_partitions
+
 MAX_BROADCAST_ROWS_SETTING = "spark.paperkite.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -22,6 +24,14 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, at_most) else rows
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks ahead of a step whose work is far larger than its input.
+
+    Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

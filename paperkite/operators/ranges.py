@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.session import shuffle_partitions
+from paperkite.operators.joins import spread
 
 _BLOCK = 65_536
 
@@ -14,10 +14,7 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     A long range is dealt out in blocks, so no task or array has to hold all of it.
     """
     first, last = first.cast("bigint"), last.cast("bigint")
-    blocks = (
-        rows.where(first <= last)
-        .withColumn("_start", F.explode(F.sequence(first, last, F.lit(_BLOCK))))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
-    )
+    starts = F.explode(F.sequence(first, last, F.lit(_BLOCK)))
+    blocks = spread(rows.where(first <= last).withColumn("_start", starts), *rows.columns, "_start")
     block = F.sequence("_start", F.least(F.col("_start") + (_BLOCK - 1), last))
     return blocks.withColumn(name, F.explode(block)).drop("_start")

@@ -1,4 +1,4 @@
-"""Campaign results and costs. Reports for staff come from :mod:`paperkite.jobs.sheets`."""
+"""Campaign results and costs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,10 @@ from paperkite.sources.layouts import CAMPAIGNS, COST_SHEET, PUBLISHED_POSTS
 
 
 def campaign_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's posts per like band and in total, against its targets."""
+    """Each campaign's posts per like band and in total, against its targets.
+
+    :func:`paperkite.jobs.sheets.report_kpis` takes locations and other targets.
+    """
     return campaigns.kpi_report(DataFolder(spark, data_dir).table(PUBLISHED_POSTS))
 
 
@@ -38,7 +41,10 @@ def creator_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost sheet as a numbered ledger of engagement, creator fees and promotion fees."""
+    """The cost sheet as a numbered ledger of engagement, creator fees and promotion fees.
+
+    :func:`paperkite.jobs.sheets.write_cost_ledger` writes it as workbooks.
+    """
     return costs.ledger(DataFolder(spark, data_dir).table(COST_SHEET))
 
 

@@ -1,4 +1,4 @@
-"""The health of paged export runs. Work lists come from :mod:`paperkite.jobs.exports`."""
+"""The health of paged export runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,5 +17,8 @@ def capture_page_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_capture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages to fetch again, so that broken export runs need not start over."""
+    """The pages to fetch again, so that broken export runs need not start over.
+
+    :func:`paperkite.jobs.exports.plan_capture_resume` writes them as a work list.
+    """
     return capture_health.pages_to_refetch(DataFolder(spark, data_dir).page_heads())

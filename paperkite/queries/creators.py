@@ -1,4 +1,4 @@
-"""The creator catalogue. Its workbooks come from :mod:`paperkite.jobs.exports`."""
+"""The creator catalogue."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +14,18 @@ STANDING_SEARCH = creators.CreatorSearch(
 
 
 def build_creator_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One catalogue row per creator on the accepted pages of all searches."""
+    """One catalogue row per creator on the accepted pages of all searches.
+
+    :func:`paperkite.jobs.exports.build_creator_catalogue` writes them as workbooks.
+    """
     return creators.catalogue(DataFolder(spark, data_dir).table(API_PAGES))
 
 
 def lookup_creator_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue row for every profile link in the lookup lists."""
+    """The catalogue row for every profile link in the lookup lists.
+
+    :func:`paperkite.jobs.exports.lookup_creator_profiles` writes them as workbooks.
+    """
     data = DataFolder(spark, data_dir)
     return creators.lookup_profiles(data.table(LINK_LINES), data.table(CREATOR_DETAILS))
 
@@ -39,7 +45,10 @@ def creator_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The creators who meet the standing search by keywords and price, best read first."""
+    """The creators who meet the standing search by keywords and price, best read first.
+
+    :func:`paperkite.jobs.exports.shortlist_creators` takes any other search.
+    """
     return creators.search_creators(DataFolder(spark, data_dir).creators(), STANDING_SEARCH)
 
 

@@ -1,4 +1,4 @@
-"""Follower counts. The list for staff comes from :mod:`paperkite.jobs.sheets`."""
+"""Follower counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,10 @@ from paperkite.sources.layouts import SUBMISSIONS
 
 
 def normalize_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submitted follower count in wan, in sheet order, with its issues."""
+    """Every submitted follower count in wan, in sheet order, with its issues.
+
+    :func:`paperkite.jobs.sheets.normalize_followers` writes them with remarks in words.
+    """
     return followers.follower_report(DataFolder(spark, data_dir).table(SUBMISSIONS)).drop("remark")
 
 

@@ -1,4 +1,4 @@
-"""Cooperation orders and invitations. Their files come from :mod:`paperkite.jobs.exports`."""
+"""Cooperation orders and invitations."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,10 @@ SETTLED_SHOP_VISITS = {"state": orders.SETTLED, "settlement_rule": 1, "title": "
 
 
 def export_task_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat row per order on the accepted pages of all task exports."""
+    """One flat row per order on the accepted pages of all task exports.
+
+    :func:`paperkite.jobs.exports.export_task_orders` writes the CSV and the raw tasks.
+    """
     return DataFolder(spark, data_dir).order_sightings().drop("fetched_at")
 
 
@@ -59,7 +62,10 @@ def order_price_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cooperation invitation for each listed creator."""
+    """One cooperation invitation for each listed creator.
+
+    :func:`paperkite.jobs.exports.build_invitations` writes them as JSON.
+    """
     data = DataFolder(spark, data_dir)
     return invitations.invitations(data.table(LINK_LINES), data.table(CAMPAIGNS))
 

@@ -1,4 +1,4 @@
-"""Who gets paid. The bank's file comes from :func:`paperkite.jobs.payouts.write_transfer_list`."""
+"""Who gets paid."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,10 @@ def payee_card_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payee_transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank transfer list: one total per card, without doubtful matches."""
+    """The bank transfer list: one total per card, without doubtful matches.
+
+    :func:`paperkite.jobs.payouts.write_transfer_list` writes it, and quarantines the rest.
+    """
     data = DataFolder(spark, data_dir)
     return transfers.transfer_totals(data.post_amounts(), data.payees())
 

@@ -1,4 +1,4 @@
-"""What creators are owed. The files for finance come from :mod:`paperkite.jobs.payouts`."""
+"""What creators are owed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,10 @@ FIRST_SETTLEMENT_CUTOFF = "2025-10-01"
 
 
 def settle_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payout sheet: every post with its rank, rewards and payee."""
+    """The payout sheet: every post with its rank, rewards and payee.
+
+    :func:`paperkite.jobs.payouts.settle_payouts` takes locations and a price mode, and writes it.
+    """
     data = DataFolder(spark, data_dir)
     return payouts.settle(data.table(SUBMISSIONS), data.table(PAYEE_REGISTRATIONS), data.roster())
 

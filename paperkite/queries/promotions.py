@@ -1,4 +1,4 @@
-"""Paid promotion. The report's files come from :mod:`paperkite.jobs.exports`."""
+"""Paid promotion."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,10 @@ REPORT_DAYS = {"first_day": "2025-11-03", "last_day": "2025-12-18"}
 
 
 def export_heat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported promotion records that start within the reporting period."""
+    """The exported promotion records that start within the reporting period.
+
+    :func:`paperkite.jobs.exports.export_heat_report` takes other filters and writes the files.
+    """
     sightings = promotions.promotion_sightings(DataFolder(spark, data_dir).heat_records())
     chosen = promotions.filter_promotions(sightings, **REPORT_DAYS)
     return chosen.select(*promotions.RECORD_PLACE, *promotions.PROMOTION_COLUMNS)

@@ -1,4 +1,4 @@
-"""Uploaded spreadsheets. Quarantines and reports come from :mod:`paperkite.jobs.sheets`."""
+"""Uploaded spreadsheets."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,20 +12,29 @@ from paperkite.sources.layouts import COST_SHEET, SHEET_FILES
 
 
 def ingest_csv_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of all uploaded CSV files, whatever their encoding."""
+    """The cells of all uploaded CSV files, whatever their encoding.
+
+    :func:`paperkite.jobs.sheets.ingest_sheets` also takes a folder, and reports bad files.
+    """
     files = DataFolder(spark, data_dir).table(SHEET_FILES)
     return sheets.sheet_cells(sheets.decode_sheets(files, sheets.CSV_SUFFIXES))
 
 
 def ingest_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the first sheet of all uploaded workbooks."""
+    """The cells of the first sheet of all uploaded workbooks.
+
+    :func:`paperkite.jobs.sheets.ingest_sheets` also takes a folder, and reports bad files.
+    """
     files = DataFolder(spark, data_dir).table(SHEET_FILES)
     chunks = sheets.decode_sheets(files, sheets.WORKBOOK_SUFFIXES)
     return sheets.sheet_cells(chunks).drop("encoding")
 
 
 def validate_sheet_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every upload, the file that is read and whether it has all required columns."""
+    """For every upload, the file that is read and whether it has all required columns.
+
+    :func:`paperkite.jobs.sheets.validate_uploads` also quarantines the unusable ones.
+    """
     return uploads.verdicts(uploads.check_uploads(DataFolder(spark, data_dir).table(SHEET_FILES)))
 
 
@@ -37,7 +46,10 @@ def roster_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle_uploaded_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every campaign settled straight from its uploaded sheets."""
+    """Every campaign settled straight from its uploaded sheets.
+
+    :func:`paperkite.jobs.payouts.settle_uploaded_sheets` writes each campaign's payout sheet.
+    """
     files = DataFolder(spark, data_dir).table(SHEET_FILES)
     checked = materialize(uploads.check_uploads(files, ["submissions", "accounts", "roster"]))
     return uploaded_payouts.settle_uploads(checked).selectExpr(

@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from paperkite.filesystem import FileSystem
 from paperkite.operators.columns import column_named
+from paperkite.operators.joins import spread
 from paperkite.operators.ordering import Order, with_position
-from paperkite.session import shuffle_partitions
 from paperkite.sinks.text_files import json_text
 from paperkite.sources.workbook_files import DAY_ZERO
 
@@ -67,7 +67,9 @@ _DATE_CELL = ('" s="1"><v>', "</v></c>")
 _BOOLEAN_CELL = ('" t="b"><v>', "</v></c>")
 
 # Characters that XML cannot carry, and underscores that would read as the escape for one.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(
+    r"[_\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))"
+)
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -89,7 +91,6 @@ def write_workbooks(
     ``max_rows`` is reached, so no task writes more than a sheet's worth of any one key. Text stays
     text, so card numbers keep their leading zeros. Arrays and structs are written as JSON.
     """
-    spark = rows.sparkSession
     numbered = with_position(rows, per, order, "_index", start=0)
     file_name = F.concat_ws(
         "-",
@@ -104,12 +105,12 @@ def write_workbooks(
     ]
     row_xml = F.concat_ws("", F.format_string('<row r="%d">', "_row"), *cells, F.lit("</row>"))
     rendered = (
-        placed.repartition(shuffle_partitions(spark), "_file")
+        spread(placed, "_file")
         .sortWithinPartitions("_file", "_row")
         .select("_file", row_xml.alias("_xml"))
     )
 
-    files = FileSystem(spark, folder)
+    files = FileSystem(rows.sparkSession, folder)
     target = files.qualified(folder)
     header_xml = _header_row(headers.values())
     with files.work_folder(target) as drafts:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from paperkite.operators.joins import spread
 from paperkite.operators.ordering import with_position
-from paperkite.session import shuffle_partitions
 from paperkite.sources import csv_files, workbook_files
 
 CSV_SUFFIXES = (".csv",)
@@ -52,11 +52,14 @@ def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) ->
     )
 
 
-def decode_sheets(files: DataFrame, suffixes: Sequence[str] = SHEET_SUFFIXES) -> DataFrame:
+def decode_sheets(
+    files: DataFrame, suffixes: Sequence[str] = SHEET_SUFFIXES, only: Sequence[str] | None = None
+) -> DataFrame:
     """Decode the files with the given suffixes into chunks, keeping their other columns.
 
     Repeated headers get '_1', '_2' and so on. Empty cells are null, records without any content
     are left out, and an unreadable file has a ``read_error`` instead of headers and records.
+    Naming the ``only`` headers that are needed lets workbooks skip their other columns.
     """
     passed = files.drop("file_bytes").schema
     chunk_type = DataType.fromDDL(_CHUNK_FIELDS)
@@ -66,13 +69,11 @@ def decode_sheets(files: DataFrame, suffixes: Sequence[str] = SHEET_SUFFIXES) ->
         for batch in batches:
             labels = batch.drop_columns("file_bytes")
             for index, (name, content) in enumerate(zip(batch["file_name"], batch["file_bytes"])):
-                for chunk in _chunks(name.as_py(), content.as_py()):
+                for chunk in _chunks(name.as_py(), content.as_py(), only):
                     yield labels.take([index]).append_column("chunk", pa.array([chunk], arrow_type))
 
-    # Decoding costs far more than moving the bytes, so the files are spread evenly first.
     return (
-        files.where(file_suffix("file_name").isin(*suffixes))
-        .repartition(shuffle_partitions(files.sparkSession), *passed.names)
+        spread(files.where(file_suffix("file_name").isin(*suffixes)), *passed.names)
         .mapInArrow(decode, StructType([*passed, StructField("chunk", chunk_type)]))
         .select(*passed.names, "chunk.*")
     )
@@ -118,14 +119,14 @@ def first_present_header(candidates: Sequence[str]) -> Column:
     return F.get(F.array_intersect(F.lit(list(candidates)), "headers"), 0)
 
 
-def _chunks(file_name: str, content: bytes) -> Iterator[dict]:
+def _chunks(file_name: str, content: bytes, only: Sequence[str] | None) -> Iterator[dict]:
     encoding = None
     try:
         if file_name.lower().endswith(CSV_SUFFIXES):
             encoding, text = csv_files.decode_text(content)
             header, records = csv_files.split_records(text)
         else:
-            header, records = workbook_files.split_records(content)
+            header, records = workbook_files.split_records(content, only)
     except ValueError as error:
         yield {"chunk_num": 0, "read_error": str(error), "encoding": encoding}
         return

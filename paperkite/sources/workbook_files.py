@@ -1,12 +1,15 @@
 """Decoding the first sheet of one Office Open XML workbook. Runs inside tasks."""
 
+import functools
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import date, timedelta
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -17,7 +20,6 @@ _DAY_ZERO_1904 = date(1904, 1, 1)
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 _ESCAPED_CHARACTER = re.compile(r"_x(?!D[89A-F])([0-9A-F]{4})_")
-_COLUMN_LETTERS = re.compile("[A-Z]{1,3}")
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -31,26 +33,48 @@ _DAMAGE = (
 )
 
 
-def split_records(content: bytes) -> tuple[list[str | None], list[tuple[int, list[str | None]]]]:
+def split_records(
+    content: bytes, only: Collection[str] | None = None
+) -> tuple[list[str | None], list[tuple[int, list[str | None]]]]:
     """The header and the numbered data records. Raises ValueError for an unreadable file.
 
-    A column without a header has None there, and its cells are left out.
+    A column without a header, or with none of the ``only`` ones, has None in its place throughout.
     """
+    header: list[str | None] = []
+    records = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = dict(_first_sheet_rows(archive))
+            sheet_path, space, cell_text = _open_first_sheet(archive)
+            for number, cells in _rows(archive.open(sheet_path), space):
+                if number == 1:
+                    names = [cell_text(cells.get(at)) for at in range(max(cells, default=-1) + 1)]
+                    header = [name if only is None or name in only else None for name in names]
+                else:
+                    texts = [name and cell_text(cells.get(at)) for at, name in enumerate(header)]
+                    records.append((number - 1, texts))
     except _DAMAGE as error:
         raise ValueError(f"not a complete workbook: {error!r}") from error
-    named = rows.pop(1, {})
-    header = [named.get(column) or None for column in range(1, max(named, default=0) + 1)]
-    return header, [
-        (number - 1, [name and cells.get(column) for column, name in enumerate(header, start=1)])
-        for number, cells in rows.items()
-    ]
-
-
-def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each row's number and its cell texts by column number."""
+    return header, records
+
+
+def _rows(sheet: IO[bytes], space: str) -> Iterator[tuple[int, dict[int, Element]]]:
+    """Each row's number and its cells by column, from 0. Addresses may be left out."""
+    row_tag, cell_tag, number = f"{space}row", f"{space}c", 0
+    column_of = functools.cache(_column_index)
+    for _, row in ElementTree.iterparse(sheet):
+        if row.tag == row_tag:
+            number = int(row.get("r", number + 1))
+            cells, column = {}, -1
+            for cell in row.findall(cell_tag):
+                letters = cell.get("r", "").rstrip(string.digits)
+                column = column_of(letters) if letters else column + 1
+                cells[column] = cell
+            yield number, cells
+            row.clear()
+
+
+def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, str, Callable]:
+    """The first tab's path, the workbook's XML namespace, and a function giving a cell's text."""
     book_path = _linked_parts(archive, "")["officeDocument"]
     book = ElementTree.fromstring(archive.read(book_path))
     parts = _linked_parts(archive, book_path)
@@ -63,31 +87,23 @@ def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int,
     date_styles = _date_styles(part("styles"), space)
     counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book)
     day_zero = _DAY_ZERO_1904 if counts_from_1904 else DAY_ZERO
+    value_tag = f"{space}v"
 
-    def cell_text(cell: Element) -> str:
-        kind = cell.get("t", "n")
+    def cell_text(cell: Element | None) -> str | None:
+        if cell is None:
+            return None
+        kind, text = cell.get("t", "n"), cell.findtext(value_tag)
         if kind == "inlineStr":
-            return "".join([_joined_text(item, space) for item in cell])
-        stored = cell.findtext(f"{space}v", "")
-        if stored and kind == "s":
-            return shared[int(stored)]
-        if stored and kind == "n" and int(cell.get("s", 0)) in date_styles:
-            return (day_zero + timedelta(days=float(stored) // 1)).isoformat()
-        return stored
+            text = "".join([_joined_text(item, space) for item in cell])
+        elif text and kind == "s":
+            text = shared[int(text)]
+        elif text and kind == "n" and int(cell.get("s", 0)) in date_styles:
+            text = (day_zero + timedelta(days=float(text) // 1)).isoformat()
+        return text or None
 
     first_tab = list(book.iter(f"{space}sheet"))[0]
     link = {name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]
-    row_tag, row_number = f"{space}row", 0
-    with archive.open(parts[link]) as sheet:
-        for _, row in ElementTree.iterparse(sheet):
-            if row.tag == row_tag:
-                row_number = int(row.get("r", row_number + 1))
-                cells, column = {}, 0
-                for cell in row.findall(f"{space}c"):
-                    column = _column_number(cell.get("r", "")) or column + 1
-                    cells[column] = cell_text(cell)
-                yield row_number, cells
-                row.clear()
+    return parts[link], space, cell_text
 
 
 def _linked_parts(archive: zipfile.ZipFile, path: str) -> dict[str, str]:
@@ -117,10 +133,11 @@ def _date_styles(styles: Element, space: str) -> set[int]:
     return {index for index, number in enumerate(formats) if shows_day.get(int(number))}
 
 
-def _column_number(address: str) -> int:
-    """1 for 'A7', 27 for 'AA7'; 0 without an address."""
-    letters = _COLUMN_LETTERS.match(address)
+def _column_index(letters: str) -> int:
+    """0 for 'A', 26 for 'AA'."""
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"not a complete workbook: no column {letters!r}")
     number = 0
-    for letter in letters[0] if letters else "":
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+    return number - 1

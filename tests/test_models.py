@@ -268,8 +268,10 @@ def test_fair_prices_beat_the_median_price(spark, data_dir, tmp_path):
     assert_same_rows(map(asked, result), map(asked, periods[True]))
     assert all(0 < row["fair_price"] < math.inf for row in result)
 
-    usual = median(row["picture_price"] for row in periods[False] if row["picture_price"])
-    priced = [row for row in result if row["picture_price"]]
+    def offered(rows):
+        return [row for row in rows if (row["picture_price"] or 0) > 0]
+
+    usual, priced = median(row["picture_price"] for row in offered(periods[False])), offered(result)
     error = fmean(abs(math.log(row["fair_price"] / row["picture_price"])) for row in priced)
     baseline = fmean(abs(math.log(usual / row["picture_price"])) for row in priced)
     assert error <= 0.5 * baseline
