@@ -28,17 +28,9 @@ def merge_payees(
 ) -> DataFrame:
     """Keep each account's latest payment details; quarantine registrations without a valid time."""
     batch = read_table(spark, registrations, PAYEE_REGISTRATIONS, site)
-    store = Store(
-        spark,
-        location,
-        {"payees": payees.latest_registrations, "quarantine": last_commit_wins("registration_id")},
-    )
-    store.commit(
-        {
-            "payees": payees.latest_registrations(batch),
-            "quarantine": payees.untimed_registrations(batch),
-        }
-    )
+    store = Store(spark, location, {"payees": payees.latest_registrations})
+    untimed = store.unseen("quarantine", payees.untimed_registrations(batch), *batch.columns)
+    store.commit({"payees": payees.latest_registrations(batch), "quarantine": untimed})
     return payees.tidy_payees(store.read("payees"))
 
 
@@ -49,13 +41,13 @@ def merge_cost_uploads(
 
     The stored table starts as a copy of ``cost_sheet``, which is left as it is.
     """
-    store = Store(spark, location, {"quarantine": last_commit_wins("file_id")})
+    store = Store(spark, location)
     files = read_table(spark, sheet_files, SHEET_FILES)
     checked = materialize(uploads.check_uploads(files, ["costs"]))
     started = store.has("costs")
     stored = store.read("costs") if started else read_table(spark, cost_sheet, COST_SHEET)
     store.commit(
-        {"quarantine": uploads.rejected(checked)},
+        {"quarantine": store.unseen("quarantine", uploads.rejected(checked), "file_id")},
         replacements={"costs": costs.merge_costs(stored, costs.uploaded_costs(checked))},
     )
     return store.read("costs")

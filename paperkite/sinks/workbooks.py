@@ -30,6 +30,10 @@ from paperkite.sources.workbook_files import DAY_ZERO
 # What a sheet holds below its header row.
 MAX_DATA_ROWS = 1_048_575
 
+# A long sheet may outgrow the 2 GB of a plain zip entry. Short ones do without the extension,
+# which older programs cannot read.
+_ZIP64_FROM_ROWS = 50_000
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEET_SPACE = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK_KINDS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -177,16 +181,21 @@ def _write_partition(
         yield pa.record_batch({"rows": [count]})
 
 
-def _write_workbook(stream: pa.NativeFile, header_xml: str, rows: Iterable[str]) -> int:
+def _write_workbook(stream: pa.NativeFile, header_xml: str, rows: Iterator[str]) -> int:
+    first_rows = list(itertools.islice(rows, _ZIP64_FROM_ROWS))
+    is_long = len(first_rows) == _ZIP64_FROM_ROWS
+    count = 0
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for part, content in _PACKAGE.items():
             archive.writestr(part, content)
-        with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8") as sheet:
-            sheet.write(f'<worksheet xmlns="{_SHEET_SPACE}"><sheetData>')
-            for data_rows, row in enumerate(itertools.chain([header_xml], rows)):
+        entry = archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_long)
+        with io.TextIOWrapper(entry, "utf-8") as sheet:
+            sheet.write(f'<worksheet xmlns="{_SHEET_SPACE}"><sheetData>{header_xml}')
+            for row in itertools.chain(first_rows, rows):
                 sheet.write(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", row))
+                count += 1
             sheet.write("</sheetData></worksheet>")
-    return data_rows
+    return count
 
 
 def _arrow_location(location: str) -> tuple[pyarrow.fs.FileSystem, str]:

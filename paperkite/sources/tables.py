@@ -85,7 +85,10 @@ def read_sheets(spark: SparkSession, path: str, site: Site = Site()) -> DataFram
     chunks = _decode_any_size(spark, path)
     own_name, usual_name = F.lit(site.platform), F.lit(Site.platform)
     neutral = F.transform("headers", lambda header: F.replace(header, own_name, usual_name))
-    return materialize(chunks.withColumn("headers", neutral))
+    chunks = materialize(chunks.withColumn("headers", neutral))
+    if chunks.isEmpty():
+        raise ValueError(f"cannot read {path}: it is empty or holds no spreadsheet")
+    return chunks
 
 
 def require_headers(chunks: DataFrame, missing: Column) -> None:

@@ -126,6 +126,8 @@ def test_reading_goes_by_suffix(spark, tmp_path):
         read_table(spark, write_text(tmp_path / "d.csv", "点赞,粉丝量"), layout)
     with pytest.raises(ValueError, match="cannot read e.csv: unclosed quote"):
         read_table(spark, write_text(tmp_path / "e.csv", '"点赞'), layout)
+    with pytest.raises(ValueError, match="it is empty"):
+        read_table(spark, write_text(tmp_path / "f.csv", ""), layout)
     with pytest.raises(ValueError, match="old binary format"):
         read_table(spark, f"{tmp_path}/a.xls", layout)
 

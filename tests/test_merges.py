@@ -45,6 +45,16 @@ def test_overlapping_batches_in_reverse_order_give_the_whole(spark, data_root, t
     assert_same_rows(records(merged.select(expected.column_names)), expected.to_pylist())
 
 
+def test_untimed_registrations_from_different_sheets_are_each_quarantined_once(spark, tmp_path):
+    for batch, account in enumerate("aba"):
+        form = {"red_id": account, "submitted_at": "yesterday"}
+        forms = save(tmp_path / f"forms-{batch}", layouts.PAYEE_REGISTRATIONS, [form])
+        merged = merges.merge_payees(spark, forms, str(tmp_path / "store"))
+    assert merged.isEmpty()
+    quarantine = Store(spark, str(tmp_path / "store")).read("quarantine")
+    assert tuples(quarantine, "red_id") == [("a",), ("b",)]
+
+
 def test_a_late_record_splits_a_stored_price_version(spark, tmp_path):
     no_pages = save(tmp_path / "pages", layouts.API_PAGES, [])
 

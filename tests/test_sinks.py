@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -49,6 +50,27 @@ def test_workbooks_keep_texts_exactly_and_continue_in_further_files(spark, tmp_p
     }
 
 
+def test_a_long_workbook_survives_a_lost_task_and_a_repeated_one(tmp_path):
+    cell = '<row><c t="inlineStr"><is><t>x</t></is></c></row>'
+    batch = pa.record_batch({"_file": ["t.xlsx"] * 60_000, "_xml": [cell] * 60_000})
+    drafts, target = tmp_path / "drafts", tmp_path / "target"
+    drafts.mkdir()
+    target.mkdir()
+
+    def task(batches):
+        return list(workbooks._write_partition(batches, cell, f"file:{drafts}", f"file:{target}"))
+
+    def dying():
+        yield batch
+        raise OSError("lost")
+
+    with pytest.raises(OSError, match="lost"):
+        task(dying())
+    assert read_workbooks(target) == {}
+    assert task([batch]) == task([batch])
+    assert read_workbooks(target) == {"t.xlsx": [["x"]] * 60_001}
+
+
 def test_workbook_cells_have_the_type_of_their_column(spark, tmp_path):
     kinds = ["bigint", "double", "double", "boolean", "date", "array<string>"] + ["int"] * 22
     values = [2**62, 0.5, float("inf"), True, date(2025, 8, 22), ["中"], *[None] * 21, 28]
