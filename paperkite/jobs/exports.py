@@ -24,13 +24,22 @@ def _read_pages(spark: SparkSession, api_pages: str, endpoint: str) -> DataFrame
     return read_table(spark, api_pages, API_PAGES).where(F.col("endpoint") == endpoint)
 
 
-def export_task_orders(spark: SparkSession, api_pages: str, output: str) -> Report:
-    """Write accepted tasks as nested JSON and their orders as CSV; report rejected captures."""
+def export_task_orders(
+    spark: SparkSession,
+    api_pages: str,
+    output: str,
+    wanted: orders.OrderFilter = orders.OrderFilter(),
+) -> Report:
+    """Write accepted tasks as nested JSON and their orders as CSV; report rejected captures.
+
+    The filter applies to the orders only. All accepted tasks are written.
+    """
     pages = _read_pages(spark, api_pages, "tasks")
     accepted = materialize(accepted_pages(pages, "tasks"))
     with deliver(spark, output) as delivery:
         delivery.json("tasks", orders.raw_tasks(accepted).orderBy(*orders.TASK_PLACE))
-        listed = orders.order_sightings(accepted).orderBy(*orders.ORDER_PLACE)
+        chosen = orders.filter_orders(orders.order_sightings(accepted), wanted)
+        listed = chosen.orderBy(*orders.ORDER_PLACE)
         delivery.csv("orders", to_headers(listed, orders.ORDER_HEADERS))
         delivery.findings("rejected_captures", capture_health.rejected_captures(page_heads(pages)))
     return delivery.report

@@ -1,5 +1,7 @@
 """Cooperation orders: flattened out of exported tasks, kept current, and summed up."""
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,20 +113,24 @@ def order_table(states: DataFrame) -> DataFrame:
     return states.select("order_id", *details, "first_seen", "last_seen", "captures")
 
 
-def filter_orders(
-    orders: DataFrame,
-    *,
-    order_id: str | None = None,
-    kol_id: str | None = None,
-    state: int | None = None,
-    settlement_rule: int | None = None,
-    title: str | None = None,
-) -> DataFrame:
-    """The orders that meet all given criteria. The title matches as a substring."""
-    exact = dict(order_id=order_id, kol_id=kol_id, state=state, settlement_rule=settlement_rule)
-    conditions = [F.col(name) == value for name, value in exact.items() if value not in (None, "")]
-    if title:
-        conditions.append(F.col("task_title").contains(title))
+@dataclass(frozen=True)
+class OrderFilter:
+    """Which orders are wanted. None and '' set no condition; the title matches as a substring."""
+
+    order_id: str | None = None
+    kol_id: str | None = None
+    state: int | None = None
+    settlement_rule: int | None = None
+    title: str | None = None
+
+
+def filter_orders(orders: DataFrame, wanted: OrderFilter) -> DataFrame:
+    """The orders that meet all given criteria."""
+    conditions = [
+        F.col("task_title").contains(value) if name == "title" else F.col(name) == value
+        for name, value in asdict(wanted).items()
+        if value not in (None, "")
+    ]
     return where_all(orders, conditions)
 
 

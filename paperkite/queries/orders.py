@@ -9,7 +9,7 @@ from paperkite.queries.data_folder import DataFolder
 from paperkite.session import scratch_folder
 from paperkite.sources.layouts import API_PAGES, CAMPAIGNS, LINK_LINES
 
-SETTLED_SHOP_VISITS = {"state": orders.SETTLED, "settlement_rule": 1, "title": "探店"}
+SETTLED_SHOP_VISITS = orders.OrderFilter(state=orders.SETTLED, settlement_rule=1, title="探店")
 
 
 def export_task_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def upsert_order_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_task_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders picked by state, settlement rule and title: settled shop visits."""
-    found = orders.filter_orders(DataFolder(spark, data_dir).orders(), **SETTLED_SHOP_VISITS)
+    found = orders.filter_orders(DataFolder(spark, data_dir).orders(), SETTLED_SHOP_VISITS)
     return found.select(
         "order_id",
         "task_no",

@@ -28,7 +28,7 @@ _TABLE_SUFFIXES = ("", ".parquet", *_JSON_SUFFIXES)
 
 def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """A Parquet table with its declared schema."""
-    return _spread(spark.read.schema(layout.schema).parquet(path), layout)
+    return _with_enough_splits(spark.read.schema(layout.schema).parquet(path), layout)
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout, site: Site = Site()) -> DataFrame:
@@ -127,7 +127,7 @@ def _suffix(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1].lower()
 
 
-def _spread(rows: DataFrame, layout: Layout) -> DataFrame:
+def _with_enough_splits(rows: DataFrame, layout: Layout) -> DataFrame:
     """Deal out captured pages whose files split into too few parts to keep all cores parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if layout is WEB_CAPTURES and rows.rdd.getNumPartitions() < cores:

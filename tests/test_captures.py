@@ -120,7 +120,8 @@ def test_order_filters_are_optional(spark):
     found = orders.order_sightings(table(spark, API_PAGES, [single_page("tasks", 1, tasks)]))
 
     def ids(**criteria):
-        return [row["order_id"] for row in records(orders.filter_orders(found, **criteria))]
+        chosen = orders.filter_orders(found, orders.OrderFilter(**criteria))
+        return [row["order_id"] for row in records(chosen)]
 
     assert ids(order_id="", title="", state=None) == ["1", "2", "3"]
     assert ids(title=".") == ["1", "2"]
