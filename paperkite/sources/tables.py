@@ -15,20 +15,28 @@ from paperkite.session import materialize
 from paperkite.settings import Site
 from paperkite.sources import sheets
 from paperkite.sources.large_csv import read_large_csv
-from paperkite.sources.layouts import WEB_CAPTURES, Layout
+from paperkite.sources.layouts import API_PAGES, WEB_CAPTURES, Layout
 
 # A larger CSV file is not decoded by a single task.
 MAX_CSV_BYTES_SETTING = "spark.paperkite.maxCsvBytes"
 MAX_CSV_BYTES = 64 * 2**20
 
+_CAPTURE_KEYS = {API_PAGES.name: ("capture_id", "page_num"), WEB_CAPTURES.name: ("fetch_id",)}
 _CELL_READERS = {"bigint": plain_integer, "double": plain_decimal, "date": iso_date}
 _JSON_SUFFIXES = (".json", ".jsonl")
 _TABLE_SUFFIXES = ("", ".parquet", *_JSON_SUFFIXES)
 
 
 def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A Parquet table with its declared schema."""
-    return _with_enough_splits(spark.read.schema(layout.schema).parquet(path), layout)
+    """A Parquet table with its declared schema.
+
+    Captured bodies are dealt out if their files split into too few parts to keep all cores parsing.
+    """
+    rows = spark.read.schema(layout.schema).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if layout.name in _CAPTURE_KEYS and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, *_CAPTURE_KEYS[layout.name])
+    return rows
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout, site: Site = Site()) -> DataFrame:
@@ -125,11 +133,3 @@ def _decode_any_size(spark: SparkSession, path: str) -> DataFrame:
 
 def _suffix(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1].lower()
-
-
-def _with_enough_splits(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Deal out captured pages whose files split into too few parts to keep all cores parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if layout is WEB_CAPTURES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, layout.row_id)
-    return rows
