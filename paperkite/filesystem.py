@@ -43,6 +43,10 @@ class FileSystem:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller itself made in this run. Nothing else may be removed."""
+        self._system.delete(self._path(folder), True)
+
     def temporary_folder(self, parent: str) -> str:
         """Make a new folder in ``parent`` that is removed when the application ends."""
         folder = f"{parent}/temporary-{uuid.uuid4().hex}"
@@ -57,4 +61,4 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove_own(folder)

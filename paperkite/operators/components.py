@@ -3,13 +3,18 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass
 every node merges into the neighbour that comes first in a fresh random order. The graph shrinks
 by a constant factor per pass whatever its shape, so a chain of any length takes logarithmically
-many passes, and no step gathers a node's neighbours in one place.
+many passes, and no step gathers a node's neighbours in one place. The last passes would be all
+overhead, so once the remaining edges have been counted and are few, a single task finishes them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.operators.joins import broadcast_if_few, lookup
+from paperkite.operators.joins import broadcast_if_few, fits_broadcast, lookup
 from paperkite.session import materialize
 
 # How many merges in a row are followed within one pass.
@@ -23,11 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simple_graph(edges.toDF("left", "right"))
     passes: list[tuple[DataFrame, int]] = []
-    while edge_count := edges.count():
+    while not fits_broadcast(edges.sparkSession, edge_count := edges.count()):
         merges = _merge_targets(edges, seed=len(passes))
         passes.append((merges, 2 * edge_count))
         edges = _simple_graph(_follow(_follow(edges, "left", merges), "right", merges))
-    components = edges.limit(0)
+    components = materialize(edges.coalesce(1).mapInArrow(_finish, edges.schema))
     for merges, max_nodes in reversed(passes):
         components = _follow(merges, "target", broadcast_if_few(components, max_nodes))
     return components.toDF("node", "component")
@@ -57,3 +62,19 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column by those they merge into."""
     moved = lookup(rows, merges.toDF(column, "moved_to"), column)
     return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a small graph with the root of its component, by hooking and pointer jumping."""
+    if not (held := list(batches)):
+        return
+    ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in held]).dictionary_encode()
+    nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while pairs.size:
+        np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(parent, jumped := parent[parent]):
+            parent = jumped
+        pairs = parent[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    yield pa.record_batch([nodes, nodes.take(parent)], schema=held[0].schema)

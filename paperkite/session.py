@@ -1,16 +1,19 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
-import tempfile
+import functools
+import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperkite.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "PAPERKITE_LOCAL_FOLDER"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
@@ -21,7 +24,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Once a table is written, nothing reads the shuffles that led to it again.
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _TABLE_SCOPE: ContextVar[ExitStack | None] = ContextVar("table_scope", default=None)
+_Arguments = ParamSpec("_Arguments")
 
 
 def start_session(
@@ -32,13 +39,32 @@ def start_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    if _is_one_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
-        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    if _is_one_machine(spark):
+        set_defaults(spark, {_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
 def _is_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session leaves open, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block only, those settings that the session leaves open."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -49,16 +75,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Without that setting it lies in the session's warehouse. On a single machine the environment
+    variable ``PAPERKITE_LOCAL_FOLDER`` may name another.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not _is_one_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="paperkite-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and _is_one_machine(spark):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/paperkite").rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -66,6 +89,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, removed with its short-lived block or the application."""
+    parent = shared_folder(spark)
+    files, scope = FileSystem(spark, parent), _TABLE_SCOPE.get()
+    if scope is None:
+        return files.temporary_folder(parent)
+    return scope.enter_context(files.work_folder(parent))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder until the application ends.
 
@@ -73,20 +105,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     tells the optimizer its true size, where estimates would compound from one step to the next.
     """
     spark = rows.sparkSession
-    parent = shared_folder(spark)
-    files, scope = FileSystem(spark, parent), _TABLE_SCOPE.get()
-    if scope is None:
-        folder = files.temporary_folder(parent)
-    else:
-        folder = scope.enter_context(files.work_folder(parent))
-    table = f"{folder}/rows"
-    rows.write.parquet(table)
+    table = f"{intermediate_folder(spark)}/rows"
+    with with_defaults(spark, DROP_SHUFFLE_FILES):
+        rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def _tables_owned_by(scope: ExitStack) -> Iterator[None]:
+    token = _TABLE_SCOPE.set(scope)
+    try:
+        yield
+    finally:
+        _TABLE_SCOPE.reset(token)
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
     """Remove what is materialized within the block at its end, as a job that never ends must."""
-    with ExitStack() as scope:
-        scope.callback(_TABLE_SCOPE.reset, _TABLE_SCOPE.set(scope))
+    with ExitStack() as scope, _tables_owned_by(scope):
         yield
+
+
+def keeping_only_result(
+    build: Callable[_Arguments, DataFrame],
+) -> Callable[_Arguments, DataFrame]:
+    """Make a function materialize its result and then remove the tables it wrote on the way."""
+
+    @functools.wraps(build)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with ExitStack() as scope:
+            with _tables_owned_by(scope):
+                rows = build(*args, **kwargs)
+            return materialize(rows)
+
+    return run
