@@ -1,23 +1,26 @@
 """TF-IDF passages, and their truncated SVD by distributed random projection.
 
 After Halko, Martinsson and Tropp, "Finding structure with randomness" (2011). The passage matrix
-stays a DataFrame. Each iteration multiplies a thin basis by it and its transpose in one Spark job,
-and only that basis, whose size does not depend on the number of passages, is gathered.
+stays a DataFrame. One Spark job sums random combinations of its rows into a thin basis, and a
+second decomposes the matrix within that basis. What is gathered does not grow with the passages.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paperkite.llm.batches import ranges, sum_arrays
-from paperkite.llm.words import Words, count_pairs, plain_words
+from paperkite.llm.words import Words, combine_hashes, count_pairs, plain_words
 
 # Words are hashed to this many terms. Term 0 pads passages and has no weight.
 TERMS = 1 << 21
-_OVERSAMPLING = 16
-_SEED = 2011
+_OVERSAMPLING = 8
+# What a word weighs that every document has.
+_LEAST_IDF = 0.25
 # Rows gathered at a time, few enough to stay in the processor's cache.
 _GATHER_ROWS = 256
 
@@ -32,12 +35,12 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(holders: np.ndarray, batch: pa.RecordBatch) -> None:
         words = plain_words(batch["text"])
-        _, terms, _ = count_pairs(words.rows, term_numbers(words.hashes()))
+        _, terms, _ = count_pairs(words.rows, term_numbers(words.hashes))
         np.add.at(holders, terms, np.uint32(1))
         holders[0] += batch.num_rows
 
     holders = sum_arrays(texts.select("text"), count, (TERMS,), np.uint32)
-    idf = np.log((1 + holders[0]) / (1 + holders)) + 1
+    idf = np.log((1 + holders[0]) / (1 + holders)) + _LEAST_IDF
     idf[0] = 0
     return idf, int(holders[0])
 
@@ -52,11 +55,11 @@ class Passages:
     first_words: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, hashes: np.ndarray, stride: int) -> "Passages":
+    def of(cls, words: Words, stride: int) -> "Passages":
         block_counts = np.maximum(-(-words.lengths // stride), 2)
         block_starts = np.cumsum(block_counts) - block_counts
         blocks = np.zeros((block_counts.sum(), stride), np.int32)
-        blocks.ravel()[ranges(block_starts * stride, words.lengths)] = term_numbers(hashes)
+        blocks.ravel()[ranges(block_starts * stride, words.lengths)] = term_numbers(words.hashes)
         counts = (block_counts - 1) * (words.lengths > 0)
         first_blocks = ranges(block_starts, counts)
         rows = np.repeat(np.arange(len(counts)), counts)
@@ -66,17 +69,6 @@ class Passages:
         """One row of terms for each passage."""
         return np.hstack([self.blocks[self.first_blocks], self.blocks[self.first_blocks + 1]])
 
-    def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector."""
-        terms = np.sort(self.terms(), axis=1).T.copy()
-        squares = idf[terms] ** 2
-        # The n-th occurrence of a term raises its count squared by 2n - 1.
-        gain, total = np.ones(terms.shape[1], np.float32), squares[0]
-        for place in range(1, len(terms)):
-            gain = (terms[place] == terms[place - 1]) * (gain + 1) + 1
-            total += gain * squares[place]
-        return np.sqrt(total)
-
     def project(self, columns: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of ``vectors[columns[term]]`` over its terms."""
         picked = columns[self.blocks]
@@ -88,33 +80,39 @@ class Passages:
         return sums[self.first_blocks] + sums[self.first_blocks + 1]
 
 
-def randomized_svd(matrix: DataFrame, width: int, rank: int, iterations: int = 2) -> np.ndarray:
-    """The leading right singular vectors of a sparse matrix, as up to ``rank`` columns.
+def randomized_svd(matrix: DataFrame, width: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``rank`` singular values of a sparse matrix, and its right singular vectors as columns.
 
     Each row has arrays of its ``columns``, below ``width``, and ``weights``, equally long in all
-    rows. A column may be named more than once.
+    rows. A column may be named more than once. There are no power iterations, on purpose: they
+    would spend the whole rank on the commonest themes, and a search needs some of every row.
     """
-    random = np.random.default_rng(_SEED)
-    product = random.standard_normal((width, min(rank + _OVERSAMPLING, width)), np.float32)
-    for _ in range(iterations + 1):
-        basis = np.linalg.qr(product).Q
-        product = _times_gram_matrix(matrix, basis)
-    energies, rotation = np.linalg.eigh((basis.T @ product).astype(np.float64))
-    kept = min(rank, np.count_nonzero(energies > 1e-5 * energies[-1]))
-    return basis @ rotation[:, ::-1][:, :kept].astype(np.float32)
-
-
-def _times_gram_matrix(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        columns, weights = (
-            batch[name].flatten().to_numpy().reshape(batch.num_rows, -1)
-            for name in ("columns", "weights")
-        )
-        for start in range(0, batch.num_rows, _GATHER_ROWS):
-            part = slice(start, start + _GATHER_ROWS)
-            used, places = np.unique(columns[part], return_inverse=True)
-            dense = np.zeros((len(places), len(used)), np.float32)
-            np.add.at(dense, (np.arange(len(places))[:, None], places), weights[part])
-            total[used] += dense.T @ (dense @ basis[used])
-
-    return sum_arrays(matrix.select("columns", "weights"), add, basis.shape, np.float32)
+    size = min(rank + _OVERSAMPLING, width)
+
+    def add_combinations(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for seeds, used, dense in _dense_blocks(batch):
+            draws = combine_hashes(seeds[:, None].repeat(size, 1), np.arange(size, dtype=np.uint64))
+            total[used] += dense.T @ (draws.view(np.int64) / 2.0**63).astype(np.float32)
+
+    def add_gram_matrix(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, used, dense in _dense_blocks(batch):
+            projected = dense @ basis[used]
+            total += projected.T @ projected
+
+    rows = matrix.select("columns", "weights", F.xxhash64("columns", "weights").alias("seed"))
+    basis = np.linalg.qr(sum_arrays(rows, add_combinations, (width, size), np.float32)).Q
+    gram_matrix = sum_arrays(rows, add_gram_matrix, (size, size), np.float64)
+    energies, rotation = np.linalg.eigh(gram_matrix)
+    kept = np.flatnonzero(energies > 1e-5 * energies[-1])[::-1][:rank]
+    return np.sqrt(energies[kept]), basis @ rotation[:, kept]
+
+
+def _dense_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows at a time: their seeds, the columns that they use, and their weights in those."""
+    for start in range(0, batch.num_rows, _GATHER_ROWS):
+        part = batch.slice(start, _GATHER_ROWS)
+        used, places = np.unique(part["columns"].flatten().to_numpy(), return_inverse=True)
+        dense = np.zeros((part.num_rows, len(used)), np.float32)
+        rows = np.repeat(np.arange(part.num_rows), len(places) // part.num_rows)
+        np.add.at(dense, (rows, places), part["weights"].flatten().to_numpy())
+        yield part["seed"].to_numpy().view(np.uint64), used, dense

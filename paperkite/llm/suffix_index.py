@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from paperkite.filesystem import FileSystem
 from paperkite.llm.batches import map_batches, run_starts
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
-from paperkite.llm.words import combine_hashes
+from paperkite.llm.words import combine_hashes, eight_byte_runs
 from paperkite.session import DROP_SHUFFLE_FILES, with_defaults
 
 _STRETCH = f"{TEXT_KEY_SCHEMA}, start int, length int, digest long"
@@ -224,8 +224,7 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 def window_hashes(data: bytes, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` bytes from each place, built by doubling from eight bytes."""
-    words = np.ndarray(len(data) - _WORD_BYTES + 1, "<u8", data, strides=1).copy()
-    hashes = combine_hashes(words, np.uint64(width))
+    hashes = combine_hashes(eight_byte_runs(data).copy(), np.uint64(width))
     for step in _doubling_steps(_WORD_BYTES, width):
         hashes = combine_hashes(hashes[:-step], hashes[step:])
     return hashes

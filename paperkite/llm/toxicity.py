@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paperkite.llm.batches import Batches, lists, map_batches, map_partitions
 from paperkite.llm.block_max import BlockMaxIndex
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts, texts_of, without_rows
-from paperkite.llm.words import combine_hashes, count_pairs, plain_words, shingle_sets, spaced_words
+from paperkite.llm.words import combine_hashes, count_pairs, plain_texts, shingle_sets, spaced_words
 from paperkite.operators.joins import spread
 from paperkite.session import keeping_only_result, materialize
 
@@ -141,19 +141,20 @@ def _word_forms(words: pa.Array) -> list[pa.Array]:
         starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
         return pc.if_else(pc.greater(lengths, length), starred, None)
 
-    return [words, *map(stems, _STEM_LENGTHS)]
+    return [pc.if_else(pc.greater(lengths, 0), words, None), *map(stems, _STEM_LENGTHS)]
 
 
 def _count_terms(texts: pa.Array, terms: pa.Array | None) -> tuple[pa.Array, tuple]:
     """The terms, by default all that occur, and the rows, terms and counts of their occurrences."""
-    words = plain_words(texts)
-    forms = _word_forms(words.vocabulary)
+    pieces = pc.ascii_split_whitespace(pa.array(plain_texts(texts), pa.binary()).view(pa.string()))
+    words = pieces.flatten().dictionary_encode()
+    forms, indices = _word_forms(words.dictionary), words.indices.to_numpy()
     if terms is None:
         terms = pa.concat_arrays(forms).drop_null().unique()
     numbers = np.array([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms])
-    telling = (numbers >= 0).any(axis=0)[words.indices]
-    found = numbers[:, words.indices[telling]]
-    rows = np.broadcast_to(words.rows[telling], found.shape)
+    telling = (numbers >= 0).any(axis=0)[indices]
+    found = numbers[:, indices[telling]]
+    rows = np.broadcast_to(pieces.value_parent_indices().to_numpy()[telling], found.shape)
     return terms, count_pairs(rows[found >= 0], found[found >= 0])
 
 

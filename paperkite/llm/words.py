@@ -13,18 +13,42 @@ from paperkite.llm.batches import ranges, run_starts
 ASCII_WORD_BYTES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
+_SPACED_BYTES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+
+# The UTF-8 bytes of ASCII and of the accented Latin letters, which begin with C3 to C8.
+_USUAL_BYTES = bytes([*range(0xC2), *range(0xC3, 0xC9)])
+_SIGN_OR_HAN = r"[^\pL\pN\pM\x00-\x7F×÷]|(\p{Han})"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, end to end, as indices into the distinct ones."""
+    """A 64-bit hash of each word of some texts, end to end, and each text's number of words."""
 
-    vocabulary: pa.Array
-    indices: np.ndarray
+    hashes: np.ndarray
     lengths: np.ndarray
 
+    @classmethod
+    def of(cls, texts: list[bytes]) -> "Words":
+        """The words between spaces. Their hashes are the same in every process."""
+        data = b" ".join([b"", *texts, b" " * 16])
+        edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "))) + 1
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        # Nearly all words fit in two machine words, which are read straight from the text.
+        machine_words = eight_byte_runs(data)
+        hashes = combine_hashes(
+            machine_words[starts] & _BYTE_MASKS[np.minimum(sizes, 8)],
+            machine_words[starts + 8] & _BYTE_MASKS[np.clip(sizes - 8, 0, 8)],
+        )
+        long = np.flatnonzero(sizes > 16)
+        spans = zip(starts[long].tolist(), sizes[long].tolist())
+        hashes[long] = [xxhash.xxh3_64_intdigest(data[at : at + size]) for at, size in spans]
+        text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        lengths = np.diff(np.searchsorted(starts, text_ends, "right"))
+        return cls(combine_hashes(hashes, sizes.astype(np.uint64)), lengths)
+
     @property
     def starts(self) -> np.ndarray:
         """Where each text's words begin."""
@@ -35,45 +59,33 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return string_hashes(self.vocabulary)[self.indices]
-
-
-def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, the same in every process."""
-    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
-
-def _split_at_white_space(texts: pa.Array) -> Words:
-    pieces = pc.ascii_split_whitespace(texts)
-    encoded = pieces.flatten().dictionary_encode()
-    indices = encoded.indices.to_numpy()
-    real = indices != pc.index(encoded.dictionary, "").as_py()
-    counted = np.r_[0, np.cumsum(real)][pieces.offsets.to_numpy()]
-    return Words(encoded.dictionary, indices[real], np.diff(counted))
+def eight_byte_runs(data: bytes) -> np.ndarray:
+    """A view of the eight bytes from each place as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A-Z lower-cased."""
-    return _split_at_white_space(pc.ascii_lower(texts))
+    return Words.of([text.translate(_SPACED_BYTES) for text in texts.cast(pa.binary()).to_pylist()])
+
+
+def plain_texts(texts: pa.Array) -> list[bytes]:
+    """Texts lower-cased, with spaces for punctuation and around each Han character."""
+    lowered = pc.utf8_lower(texts)
+    plain = lowered.cast(pa.binary()).to_pylist()
+    # Unicode patterns are slow, so they see only the texts that may need them.
+    unusual = [row for row, text in enumerate(plain) if text.translate(None, _USUAL_BYTES)]
+    if unusual:
+        apart = pc.replace_substring_regex(lowered.take(unusual), _SIGN_OR_HAN, r" \1 ")
+        for row, text in zip(unusual, apart.cast(pa.binary()).to_pylist()):
+            plain[row] = text
+    return [text.translate(ASCII_WORD_BYTES) for text in plain]
 
 
 def plain_words(texts: pa.Array) -> Words:
     """Lower-cased runs of letters and digits in any script. Each Han character is a word."""
-    cleaned = [text.translate(ASCII_WORD_BYTES) for text in texts.cast(pa.binary()).to_pylist()]
-    rough = _split_at_white_space(pa.array(cleaned, pa.binary()).view(pa.string()))
-    # Unicode rules are slow, so they see each distinct word once, and patterns only the odd ones.
-    spellings = pc.utf8_lower(rough.vocabulary)
-    wide = pc.binary_length(spellings).to_numpy() > 1.5 * pc.utf8_length(spellings).to_numpy()
-    odd = pc.or_(pc.invert(pc.utf8_is_alnum(spellings)), pa.array(wide))
-    apart = pc.replace_substring_regex(spellings.filter(odd), r"[^\pL\pN\pM]|(\p{Han})", r" \1 ")
-    parts = _split_at_white_space(pc.replace_with_mask(spellings, odd, apart))
-    counts = parts.lengths[rough.indices]
-    indices = parts.indices[ranges(parts.starts[rough.indices], counts)]
-    ends = np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(rough.lengths)]]
-    return Words(parts.vocabulary, indices, np.diff(ends))
+    return Words.of(plain_texts(texts))
 
 
 def combine_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -94,7 +106,7 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     lengths = words.lengths
     starts = words.starts + (size - 1) * np.arange(len(lengths))
     padded = np.zeros(lengths.sum() + (size - 1) * (len(lengths) + 1), np.uint64)
-    padded[ranges(starts, lengths)] = words.hashes()
+    padded[ranges(starts, lengths)] = words.hashes
     places = len(padded) - size + 1
     shingles = padded[:places]
     for offset in range(1, size):
