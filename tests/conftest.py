@@ -19,8 +19,12 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = start_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    folders = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = start_session("local[*]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

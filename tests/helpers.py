@@ -72,10 +72,15 @@ def stored(data_dir, layout):
 
 def sql_result(data_dir, name):
     """The result of one of the library's SQL statements, as an Arrow table."""
+    return run_sql(data_dir, sql.statement(name))
+
+
+def run_sql(data_dir, statement):
+    """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        return pa.table(database.sql(sql.statement(name)))
+        return pa.table(database.sql(statement))
 
 
 def _sort_key(values):
