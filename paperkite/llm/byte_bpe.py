@@ -142,7 +142,11 @@ class _Encoder:
         new = list(pre_tokens.difference(self._cache))
         if not new:
             return
-        pieces = self._processor.encode([_spell(part.encode()) for part in new], num_threads=1)
+        spelt, unknown = [_spell(part.encode()) for part in new], self._processor.unk_id()
+        merged = self._processor.encode(spelt, num_threads=1)
+        # A pre-token that is a token stays whole, even if no chain of merges leads to it.
+        whole = self._processor.piece_to_id(spelt)
+        pieces = [parts if piece == unknown else [piece] for piece, parts in zip(whole, merged)]
         packed = self._ranks[np.fromiter(chain.from_iterable(pieces), np.intp)].tobytes()
         ends = (np.cumsum([len(part) for part in pieces]) * self._ranks.itemsize).tolist()
         self._cache.update(zip(new, (packed[start:end] for start, end in zip([0, *ends], ends))))

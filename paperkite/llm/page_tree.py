@@ -50,6 +50,8 @@ _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NUMBERS = re.compile(r"\d+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 # Deeper blocks become siblings. Their text is kept, and recursion over a tree stays safe.
 _MAX_DEPTH = 100
@@ -59,9 +61,10 @@ _LINK_SHARE = 0.8
 def parse_page(html: str) -> Node:
     """The tree of a page. Broken or cut markup is read as far as it goes."""
     builder = _TreeBuilder()
-    # The parser rejects unknown marked sections, which browsers read as comments.
-    builder.feed(html.replace("<![", "<! ["))
-    builder.close()
+    # The parser raises on unknown marked sections and on endless numbers, where browsers do not.
+    builder.feed(_ENDLESS_NUMBER.sub("&#0", html.replace("<![", "<! [")))
+    if not _UNFINISHED_MARKUP.match(builder.rawdata):
+        builder.close()
     return builder.finish()
 
 

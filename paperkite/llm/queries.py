@@ -45,6 +45,47 @@ URL_RULES = (
     ("org", "/fr/", url_filter.ALLOW),
 )
 
+# What two of the queries return, stated again in DuckDB SQL so that tests can compare them.
+BASE_PHRASE_PLACES_SQL = r"""
+WITH phrases(phrase, label) AS (
+    VALUES ('under the mit license', 'mit'), ('apache license version 2', 'apache-2'),
+           ('cc by nc', 'cc-by-nc')
+), texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), starts AS (
+    SELECT doc_id, unnest(range(len(words))) AS place,
+           unnest([array_to_string(words[n + 1:n + 4], ' ') for n in range(len(words))]) AS next
+    FROM texts
+), places AS (
+    SELECT doc_id, place, label FROM starts JOIN phrases ON starts_with(next || ' ', phrase || ' ')
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id)
+GROUP BY doc_id, len(words)
+"""
+
+URL_VERDICTS_SQL = """
+WITH rules(rule_host, rule_path, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), places AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM places LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
