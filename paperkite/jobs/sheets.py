@@ -9,7 +9,7 @@ from paperkite.settings import KpiTargets, Site
 from paperkite.sinks.delivery import Report, deliver
 from paperkite.sources import sheets, uploads
 from paperkite.sources.layouts import COST_SHEET, PUBLISHED_POSTS, SHEET_FILES, SUBMISSIONS
-from paperkite.sources.tables import read_table
+from paperkite.sources.tables import decode_files, read_table
 
 # The columns of the follower list and of the ledger, and their display headers.
 FOLLOWER_HEADERS = {
@@ -18,14 +18,7 @@ FOLLOWER_HEADERS = {
     "wan": "统一为万(数值)",
     "remark": "备注",
 }
-LEDGER_HEADERS = {
-    "position": "position",
-    "campaign_id": "campaign",
-    "cost_date": "date",
-    "account_name": "name",
-    "entry_type": "type",
-    "amount": "value",
-}
+LEDGER_HEADERS = {"position": "position", "campaign_id": "campaign", **costs.ENTRY_HEADERS}
 
 
 def normalize_followers(spark: SparkSession, submissions: str, output: str) -> Report:
@@ -70,9 +63,10 @@ def ingest_sheets(spark: SparkSession, files: str, output: str) -> Report:
     """
     if files.rstrip("/").endswith(".parquet"):
         contents = read_table(spark, files, SHEET_FILES)
+        chunks = materialize(sheets.decode_sheets(contents))
     else:
-        contents = sheets.read_files(spark, files)
-    chunks = materialize(sheets.decode_sheets(contents))
+        contents = sheets.list_files(spark, files).select("file_id", "file_name")
+        chunks = materialize(decode_files(spark, files))
     with deliver(spark, output) as delivery:
         delivery.table("files", contents.drop("file_bytes"))
         delivery.table("cells", sheets.sheet_cells(chunks))

@@ -10,35 +10,66 @@ LOSSY_ENCODING = "utf-8-lossy"
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# The csv module ends a record at a lone CR, which here is content. While the file is split, a
-# lone surrogate stands in for it, as decoded text can never hold one.
+# Why a file can be unreadable, in the order in which that is checked.
+UNCLOSED_QUOTE = "unclosed quote"
+NO_HEADER = "no header"
+OVERLONG_RECORD = "a record is longer than the header"
+
+# Decoded text can never hold a lone surrogate. One stands in for a lone CR, which here is content
+# but for the csv module ends a record. Another is a last record, which an open quote would swallow.
 _LONE_CR = re.compile(r"\r(?!\n)")
-_CR_STAND_IN = chr(0xD800)
+_CR_STAND_IN, _END_MARK = chr(0xD800), chr(0xD801)
+
+
+def fitting_encodings(content: bytes) -> list[str]:
+    """The supported encodings that decode all of some bytes."""
+    return [encoding for encoding in ENCODINGS if _fits(content, encoding)]
+
+
+def _fits(content: bytes, encoding: str) -> bool:
+    try:
+        content.decode(encoding)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def decode_as(content: bytes, encoding: str) -> str:
+    """Bytes as text in an encoding that fits, or in the lossy one."""
+    return content.decode("utf-8" if encoding == LOSSY_ENCODING else encoding, errors="replace")
 
 
 def decode_text(content: bytes) -> tuple[str, str]:
     """The encoding of a file and its text, without a byte order mark."""
-    for encoding in ENCODINGS:
-        try:
-            return encoding, content.decode(encoding).removeprefix(BYTE_ORDER_MARK)
-        except UnicodeDecodeError:
-            continue
-    return LOSSY_ENCODING, content.decode("utf-8-sig", errors="replace")
+    encoding = next((name for name in ENCODINGS if _fits(content, name)), LOSSY_ENCODING)
+    return encoding, decode_as(content, encoding).removeprefix(BYTE_ORDER_MARK)
 
 
-def split_records(text: str) -> tuple[list[str], list[tuple[int, list[str]]]]:
-    """The header and the numbered data records. Raises ValueError for an unreadable file."""
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
+def read_records(text: str) -> tuple[list[tuple[int, list[str]]], bool]:
+    """Each finished record with the number of its last line, and whether a quote is left open.
+
+    A quote opens a field only at the field's start; anywhere else it is content, as is whatever
+    follows the closing quote. Empty lines are skipped.
+    """
     guarded, lone_crs = _LONE_CR.subn(_CR_STAND_IN, text)
-    try:
-        records = [fields for fields in csv.reader(io.StringIO(guarded), strict=True) if fields]
-    except csv.Error as error:
-        raise ValueError(f"unclosed quote: {error}") from error
+    marked = f"{guarded}\n{_END_MARK}"
+    csv.field_size_limit(max(len(marked), csv.field_size_limit()))
+    reader = csv.reader(io.StringIO(marked))
+    *records, (_, last) = ((reader.line_num, fields) for fields in reader if fields)
     if lone_crs:
-        records = [[field.replace(_CR_STAND_IN, "\r") for field in fields] for fields in records]
+        for _, fields in records:
+            fields[:] = (field.replace(_CR_STAND_IN, "\r") for field in fields)
+    return records, last != [_END_MARK]
+
+
+def split_records(text: str) -> tuple[list[str], list[tuple[int, list[str]]]]:
+    """The header and the numbered data records. Raises ValueError for an unreadable file."""
+    records, unclosed = read_records(text)
+    if unclosed:
+        raise ValueError(UNCLOSED_QUOTE)
     if not records:
-        raise ValueError("no header")
-    header, *data = records
+        raise ValueError(NO_HEADER)
+    header, *data = (fields for _, fields in records)
     if any(len(fields) > len(header) for fields in data):
-        raise ValueError("a record is longer than the header")
+        raise ValueError(OVERLONG_RECORD)
     return header, list(enumerate(data, start=1))

@@ -1,86 +1,177 @@
-"""A CSV file too large for one task, read in parallel.
+"""CSV files too large for one task, all read in one plan and by the rules of the small ones.
 
-Spark's own reader cannot split a file whose fields may hold line breaks. But a line ends a record
-exactly when an even number of quotes has come so far, and that is a running sum. This relies on
-quotes occurring only in quoted fields, as in any file that a program wrote. Quotes, commas and
-line feeds are the same bytes in all supported encodings.
+Spark's own reader cannot split a file whose fields may hold line breaks. Here tasks cut the files
+into blocks of whole lines and read each block twice: as if it began between records, and as if it
+began inside a quoted field. One pass over a file's block summaries then says which was true. A
+block hands the end of an unfinished record back to where that began, and can then be decoded by
+itself. Quotes, commas and line feeds are the same bytes in all supported encodings.
 """
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from paperkite.operators.columns import with_costly_columns
-from paperkite.operators.ordering import ordered_groups
+from paperkite.operators.columns import concat_batches
+from paperkite.operators.joins import lookup
 from paperkite.session import materialize
-from paperkite.sources import csv_files
-from paperkite.sources.sheets import number_repeats
-from paperkite.sources.text_lines import LINE_ORDER, ordered_lines
+from paperkite.sources import csv_files, sheets
+
+_BLOCK = ("path", "offset", "part")
+_BLOCK_SCHEMA = "path string, offset long, part int"
+_READING = "struct<records: long, ends_inside: boolean, first_record_bytes: int>"
+_BLOCKS = f"""{_BLOCK_SCHEMA}, content binary, size long, fits array<string>,
+    fits_marked array<string>, readings array<{_READING}>"""
+_PLACES = f"""{_BLOCK_SCHEMA}, encoding string, unclosed boolean, owner long, handed_bytes int,
+    number long, records_before long, lost_mark boolean, added_line_feed boolean"""
+_DECODED = f"""path string, number long, header array<string>, widest int, record_count long,
+    records {sheets.RECORDS_TYPE}"""
 
 
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ``headers`` and ``records`` of sheet chunks. Raises ValueError for an unreadable file."""
-    lines = ordered_lines(spark, path, "\n").withColumn(
-        "quotes", F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+def read_large_csvs(lines: DataFrame) -> DataFrame:
+    """The sheet chunks, by ``path``, of the files behind a text source that splits at line feeds."""
+    located = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("value").cast("binary").alias("line"),
     )
-    if (lines.agg(F.sum("quotes")).first()[0] or 0) % 2:
-        raise ValueError(f"cannot read {path}: unclosed quote")
-    records = materialize(_records(lines.withColumn("line_text", _decoded(lines))))
-
-    first = records.where("row_num = 0").first()
-    text = first.text.removeprefix(csv_files.BYTE_ORDER_MARK) if first else ""
-    header, _ = csv_files.split_records(text)
-    *fields, surplus = (f"field_{index}" for index in range(len(header) + 1))
-    schema = ", ".join(f"{name} string" for name in [*fields, surplus])
-    row = F.from_csv("text", schema, {"escape": '"'})
-    data = with_costly_columns(records.where("row_num > 0"), {"row": row})
-    if not data.where(F.isnotnull(f"row.{surplus}")).isEmpty():
-        raise ValueError(f"cannot read {path}: a record is longer than the header")
-    filled = data.select("row_num", "row.*").dropna(how="all", subset=fields)
-    return filled.select(
-        F.lit(number_repeats(header)).alias("headers"),
-        F.array(F.struct("row_num", F.array(*fields).alias("cells"))).alias("records"),
+    blocks = materialize(_map_rows(located, _blocks, _BLOCKS))
+    summaries = blocks.withColumn("content", F.octet_length("content"))
+    places_schema = to_arrow_schema(StructType.fromDDL(_PLACES))
+    places = materialize(
+        summaries.groupBy("path").applyInArrow(
+            lambda rows: pa.Table.from_pylist(_places(rows.to_pylist()), places_schema), _PLACES
+        )
     )
+    whole_records = _whole_records(blocks.join(places.where("NOT unclosed"), list(_BLOCK)))
+    decoded = materialize(_map_rows(whole_records, _decode, _DECODED))
+    return _with_file_facts(decoded, places.select("path", "encoding", "unclosed").distinct())
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The text of each record, numbered from 0 for the header. Empty lines are skipped."""
-    outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    is_empty = F.col("line_text").isin("", "\r")
-    numbered = (
-        ordered_groups(lines, [], LINE_ORDER)
-        .running_sum("quotes", "quotes_so_far")
-        .running_sum((outside_quotes & ~is_empty).cast("int"), "records_so_far")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line_text")))["line_text"]
-    return (
-        numbered.rows.where(~(outside_quotes & is_empty))
-        .groupBy((F.col("records_so_far") - 1).cast("int").alias("row_num"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text"))
-    )
+def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist([row], arrow_schema) for row in function(batches))
+
+    return rows.mapInArrow(run, schema)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The lines that one batch has of one file, with both readings and the encodings that fit."""
+    for part, batch in enumerate(batches):
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        for (path, offset, size), lines in groupby(rows, itemgetter(0, 1, 2)):
+            content = b"".join(line + b"\n" for *_, line in lines)
+            text = content.decode("latin-1")
+            yield {
+                "path": path,
+                "offset": offset,
+                "part": part,
+                "content": content,
+                "size": size,
+                "fits": csv_files.fitting_encodings(content),
+                "fits_marked": None if offset else csv_files.fitting_encodings(BOM_UTF8 + content),
+                "readings": [_reading("", text), _reading('"', text)],
+            }
 
 
-def _decoded(lines: DataFrame) -> Column:
-    """A line's text in the first encoding that fits all lines."""
-    for encoding in csv_files.ENCODINGS:
-        text = _strictly_decoded(F.col("line_text"), encoding)
-        if lines.where(text.isNull()).isEmpty():
-            return text
-    return F.make_valid_utf8("line_text")
+def _reading(opening: str, text: str) -> tuple[int, bool, int]:
+    """How many records end in a text, whether one is left open, and where the first ends."""
+    records, ends_inside = csv_files.read_records(opening + text)
+    last_lines = [last_line for last_line, _ in records]
+    rest = text.split("\n", last_lines[0])[-1] if last_lines else ""
+    return len(last_lines), ends_inside, len(text) - len(rest)
 
 
-def _strictly_decoded(raw: Column, encoding: str) -> Column:
-    if encoding == "utf-8":
-        return F.try_validate_utf8(raw)
+def _places(blocks: list[dict]) -> list[dict]:
+    """Each block's true place in its file, and what holds for the file as a whole."""
+    blocks.sort(key=itemgetter(*_BLOCK))
+    inside, records, owner = False, 0, 0
+    for number, block in enumerate(blocks):
+        reading = block["readings"][inside]
+        block |= {
+            "number": number,
+            "owner": owner,
+            "handed_bytes": reading["first_record_bytes"] if inside else 0,
+            "records_before": records + inside,
+        }
+        owner = owner if inside and not reading["records"] else number
+        inside, records = reading["ends_inside"], records + reading["records"]
+    # The line reader drops a byte order mark, and does not say whether the last line was ended.
+    unseen = blocks[0]["size"] - sum(block["content"] for block in blocks)
+    if unseen > 0:
+        blocks[0] |= {"lost_mark": True, "fits": blocks[0]["fits_marked"]}
+    blocks[-1]["added_line_feed"] = unseen % len(BOM_UTF8) != 0
+    fitting = (name for name in csv_files.ENCODINGS if all(name in x["fits"] for x in blocks))
+    facts = {"encoding": next(fitting, csv_files.LOSSY_ENCODING), "unclosed": inside}
+    return [block | facts for block in blocks]
 
-    def decode(line: bytes) -> str | None:
-        try:
-            return line.decode(encoding)
-        except UnicodeDecodeError:
-            return None
 
-    @F.pandas_udf("string")
-    def decode_all(batch: pd.Series) -> pd.Series:
-        return batch.map(decode)
+def _whole_records(placed: DataFrame) -> DataFrame:
+    """Blocks that begin and end between records."""
+    content = F.expr("if(added_line_feed, substr(content, 1, length(content) - 1), content)")
+    handed = F.col("handed_bytes")
+    facts = F.struct("encoding", "records_before", "lost_mark")
+    pieces = placed.select(
+        "path",
+        F.col("number").alias("origin"),
+        F.stack(
+            F.lit(2),
+            *(F.col("owner"), F.substr(content, F.lit(1), handed), F.lit(None)),
+            *(F.col("number"), F.substr(content, handed + 1), facts),
+        ).alias("number", "piece", "facts"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("origin", "piece")))["piece"]
+    return (
+        pieces.where(F.octet_length("piece") > 0)
+        .groupBy("path", "number")
+        .agg(in_order.alias("pieces"), F.max("facts").alias("facts"))
+        .select("path", "number", "pieces", "facts.*")
+    )
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        mark = BOM_UTF8 if block["lost_mark"] else b""
+        text = csv_files.decode_as(b"".join([mark, *block["pieces"]]), block["encoding"])
+        if block["number"] == 0:
+            text = text.removeprefix(csv_files.BYTE_ORDER_MARK)
+        found = [fields for _, fields in csv_files.read_records(text)[0]]
+        numbered = dict(enumerate(found, block["records_before"]))
+        yield block | {
+            "header": sheets.number_repeats(numbered.pop(0)) if 0 in numbered else None,
+            "widest": max(map(len, found), default=0),
+            "record_count": len(numbered),
+            "records": sheets.filled_records(numbered.items()),
+        }
 
-    return decode_all(raw.cast("binary"))
+
+def _with_file_facts(decoded: DataFrame, files: DataFrame) -> DataFrame:
+    """A chunk 0 without records for every file, and the blocks of the readable ones."""
+    totals = decoded.groupBy("path").agg(
+        F.max("header").alias("headers"),
+        F.max("widest").alias("widest"),
+        F.sum("record_count").alias("record_count"),
+        F.sum(F.size("records")).alias("data_rows"),
+    )
+    read_error = (
+        F.when(F.col("unclosed"), csv_files.UNCLOSED_QUOTE)
+        .when(F.isnull("headers"), csv_files.NO_HEADER)
+        .when(F.col("widest") > F.size("headers"), csv_files.OVERLONG_RECORD)
+    )
+    judged = files.join(totals, "path", "left").withColumn("read_error", read_error)
+    judged = materialize(judged.drop("unclosed", "widest").withColumn("chunk_num", F.lit(0)))
+    readable = judged.where(F.isnull("read_error"))
+    refused = judged.where(F.isnotnull("read_error")).drop("headers", "record_count", "data_rows")
+    blocks = decoded.selectExpr("path", "int(number + 1) AS chunk_num", "records")
+    return concat_batches(
+        readable, refused, lookup(blocks, readable.drop("chunk_num"), "path", "inner")
+    )

@@ -6,7 +6,7 @@ unreadable one, so headers can be checked and rows picked without joining anythi
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +22,13 @@ CSV_SUFFIXES = (".csv",)
 WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
 SHEET_SUFFIXES = CSV_SUFFIXES + WORKBOOK_SUFFIXES
 LEGACY_SUFFIX = ".xls"
+WORKBOOK_NAMES = "*.[xX][lL][sS][xXmM]"
+
+RECORDS_TYPE = "array<struct<row_num: int, cells: array<string>>>"
 
 _CHUNK_RECORDS = 2_000
-_CHUNK_FIELDS = (
-    "chunk_num int, read_error string, encoding string, headers array<string>, data_rows bigint, "
-    "records array<struct<row_num: int, cells: array<string>>>"
-)
+_CHUNK_FIELDS = f"""chunk_num int, read_error string, encoding string, headers array<string>,
+    record_count bigint, data_rows bigint, records {RECORDS_TYPE}"""
 
 
 def file_suffix(file_name: Column | str) -> Column:
@@ -35,31 +36,35 @@ def file_suffix(file_name: Column | str) -> Column:
     return F.lower(F.regexp_extract(file_name, r"\.[^.]*\z", 0))
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or glob as rows of file_id (from 1, by path), file_name, path and length."""
-    found = spark.read.format("binaryFile").load(path).select("path", "length")
-    named = found.withColumn("file_name", F.substring_index("path", "/", -1))
-    return with_position(named, [], ["path"], "file_id")
-
-
-def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
-    """The file_id, file_name and file_bytes of all files, or of those up to a size."""
-    contents = spark.read.format("binaryFile").load(path)
-    if max_bytes is not None:
-        contents = contents.where(F.col("length") <= max_bytes)
-    return contents.join(list_files(spark, path), "path").select(
-        "file_id", "file_name", F.col("content").alias("file_bytes")
+def file_contents(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """A file, folder or glob as rows of path, file_name, length and file_bytes."""
+    found = spark.read.format("binaryFile").load(path, pathGlobFilter=names)
+    return found.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.substring_index(found.path, "/", -1).alias("file_name"),
+        "length",
+        F.col("content").alias("file_bytes"),
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file, folder or glob as rows of path, file_name, length and file_id (from 1, by path)."""
+    return with_position(file_contents(spark, path).drop("file_bytes"), [], ["path"], "file_id")
+
+
 def decode_sheets(
-    files: DataFrame, suffixes: Sequence[str] = SHEET_SUFFIXES, only: Sequence[str] | None = None
+    files: DataFrame,
+    suffixes: Sequence[str] = SHEET_SUFFIXES,
+    only: Sequence[str] | None = None,
+    with_times: bool = False,
 ) -> DataFrame:
     """Decode the files with the given suffixes into chunks, keeping their other columns.
 
     Repeated headers get '_1', '_2' and so on. Empty cells are null, records without any content
     are left out, and an unreadable file has a ``read_error`` instead of headers and records.
-    Naming the ``only`` headers that are needed lets workbooks skip their other columns.
+    Naming the ``only`` headers that are needed lets workbooks skip their other columns. Date
+    cells give their day, or ``with_times`` their time of day too. ``record_count`` counts a file's
+    records below the header, and ``data_rows`` those of them with content.
     """
     passed = files.drop("file_bytes").schema
     chunk_type = DataType.fromDDL(_CHUNK_FIELDS)
@@ -69,7 +74,7 @@ def decode_sheets(
         for batch in batches:
             labels = batch.drop_columns("file_bytes")
             for index, (name, content) in enumerate(zip(batch["file_name"], batch["file_bytes"])):
-                for chunk in _chunks(name.as_py(), content.as_py(), only):
+                for chunk in _chunks(name.as_py(), content.as_py(), only, with_times):
                     yield labels.take([index]).append_column("chunk", pa.array([chunk], arrow_type))
 
     return (
@@ -119,23 +124,31 @@ def first_present_header(candidates: Sequence[str]) -> Column:
     return F.get(F.array_intersect(F.lit(list(candidates)), "headers"), 0)
 
 
-def _chunks(file_name: str, content: bytes, only: Sequence[str] | None) -> Iterator[dict]:
+def _chunks(
+    file_name: str, content: bytes, only: Sequence[str] | None, with_times: bool
+) -> Iterator[dict]:
     encoding = None
     try:
         if file_name.lower().endswith(CSV_SUFFIXES):
             encoding, text = csv_files.decode_text(content)
             header, records = csv_files.split_records(text)
         else:
-            header, records = workbook_files.split_records(content, only)
+            header, records = workbook_files.split_records(content, only, with_times)
     except ValueError as error:
         yield {"chunk_num": 0, "read_error": str(error), "encoding": encoding}
         return
-    filled = [(number, [cell or None for cell in cells]) for number, cells in records if any(cells)]
-    facts = {"encoding": encoding, "headers": number_repeats(header), "data_rows": len(filled)}
+    filled = filled_records(records)
+    counts = {"record_count": len(records), "data_rows": len(filled)}
+    facts = {"encoding": encoding, "headers": number_repeats(header), **counts}
     for chunk_num, start in enumerate(range(0, len(filled) or 1, _CHUNK_RECORDS)):
         yield {**facts, "chunk_num": chunk_num, "records": filled[start : start + _CHUNK_RECORDS]}
 
 
+def filled_records(records: Iterable[tuple[int, list]]) -> list[tuple[int, list]]:
+    """The numbered records that have any content, with None for their empty cells."""
+    return [(number, [cell or None for cell in cells]) for number, cells in records if any(cells)]
+
+
 def number_repeats(header: Sequence[str | None]) -> list[str | None]:
     """A header row in which the second and later uses of a name end in '_1', '_2' and so on."""
     uses: Counter = Counter()

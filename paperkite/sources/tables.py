@@ -1,6 +1,7 @@
 """Reading an input table from Parquet, JSON Lines, CSV files or workbooks."""
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from paperkite.filesystem import FileSystem
 from paperkite.functions.numbers import plain_decimal, plain_integer
-from paperkite.functions.times import iso_date
+from paperkite.functions.times import api_time, iso_date
 from paperkite.operators.columns import MissingColumnsError, concat_batches, require_columns
+from paperkite.operators.joins import lookup
 from paperkite.operators.ordering import with_position
 from paperkite.session import materialize
 from paperkite.settings import Site
 from paperkite.sources import sheets
-from paperkite.sources.large_csv import read_large_csv
+from paperkite.sources.large_csv import read_large_csvs
 from paperkite.sources.layouts import API_PAGES, WEB_CAPTURES, Layout
 
 # A larger CSV file is not decoded by a single task.
@@ -22,7 +24,6 @@ MAX_CSV_BYTES_SETTING = "spark.paperkite.maxCsvBytes"
 MAX_CSV_BYTES = 64 * 2**20
 
 _CAPTURE_KEYS = {API_PAGES.name: ("capture_id", "page_num"), WEB_CAPTURES.name: ("fetch_id",)}
-_CELL_READERS = {"bigint": plain_integer, "double": plain_decimal, "date": iso_date}
 _JSON_SUFFIXES = (".json", ".jsonl")
 _TABLE_SUFFIXES = ("", ".parquet", *_JSON_SUFFIXES)
 
@@ -47,11 +48,8 @@ def read_table(spark: SparkSession, path: str, layout: Layout, site: Site = Site
     and rows are numbered in sheet order.
     """
     if is_sheet_path(path):
-        if not layout.headers:
-            raise ValueError(f"{layout.name} cannot be read from a spreadsheet: {path}")
-        chunks = read_sheets(spark, path, site)
-        require_headers(chunks, sheets.missing_headers(layout.headers.values()))
-        rows = typed_rows(chunks, ["file_id"], layout).withColumn("campaign_id", F.col("file_id"))
+        chunks = read_form_sheets(spark, path, layout, site)
+        rows = _form_rows(chunks, "file_id", layout)
         if layout.row_id:
             rows = with_position(rows, [], ["file_id", "row_num"], layout.row_id)
         return rows.select(*layout.types)
@@ -61,6 +59,39 @@ def read_table(spark: SparkSession, path: str, layout: Layout, site: Site = Site
     return read_parquet(spark, path, layout)
 
 
+def read_lasting_rows(
+    spark: SparkSession, path: str, layout: Layout, site: Site = Site(), reused_names: bool = False
+) -> DataFrame:
+    """Like :func:`read_table`, but sheet rows get ids that later runs will give them again.
+
+    A sheet's campaign id is a 62-bit hash of its name, counted from the first folder with a
+    wildcard, and a row's id is that plus its number. So ids survive new files and appended rows.
+    With ``reused_names`` the first record is hashed too, to tell apart exports under one name.
+    """
+    if not is_sheet_path(path):
+        return read_table(spark, path, layout, site)
+    chunks = read_form_sheets(spark, path, layout, site)
+    name = F.substring_index("path", "/", -1 - re.sub(r"\A[^*?\[{]*", "", path).count("/"))
+    traits = [name, F.min(F.get("records", 0))] if reused_names else [name]
+    identities = chunks.groupBy("path").agg(F.shiftrightunsigned(F.xxhash64(*traits), 2).alias("id"))
+    rows = _form_rows(lookup(chunks, identities, "path"), "id", layout)
+    return rows.withColumn(layout.row_id, F.col("id") + F.col("row_num")).select(*layout.types)
+
+
+def read_form_sheets(spark: SparkSession, path: str, layout: Layout, site: Site) -> DataFrame:
+    """The chunks of the sheets at a path, all of which must have a table's headers."""
+    if not layout.headers:
+        raise ValueError(f"{layout.name} cannot be read from a spreadsheet: {path}")
+    chunks = read_sheets(spark, path, site)
+    require_headers(chunks, sheets.missing_headers(layout.headers.values()))
+    return chunks
+
+
+def _form_rows(chunks: DataFrame, campaign: str, layout: Layout) -> DataFrame:
+    rows = typed_rows(chunks, [campaign], layout, with_times=True)
+    return rows.withColumn("campaign_id", F.col(campaign))
+
+
 def read_arrivals(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -90,7 +121,7 @@ def read_sheets(spark: SparkSession, path: str, site: Site = Site()) -> DataFram
         raise ValueError(f"{path} is in the old binary format; save it as .xlsx or .csv")
     if suffix not in sheets.SHEET_SUFFIXES and "*" not in suffix:
         path = posixpath.splitext(path)[0] + ".csv"
-    chunks = _decode_any_size(spark, path)
+    chunks = decode_files(spark, path, with_times=True)
     own_name, usual_name = F.lit(site.platform), F.lit(Site.platform)
     neutral = F.transform("headers", lambda header: F.replace(header, own_name, usual_name))
     chunks = materialize(chunks.withColumn("headers", neutral))
@@ -109,26 +140,51 @@ def require_headers(chunks: DataFrame, missing: Column) -> None:
         raise MissingColumnsError(faulty.file_name, faulty.missing)
 
 
-def typed_rows(chunks: DataFrame, keep: Sequence[str], layout: Layout) -> DataFrame:
-    """Sheet records under a table's column names and types. A cell that does not fit is null."""
-    readers = {column: _CELL_READERS.get(layout.types[column]) for column in layout.headers}
+def typed_rows(
+    chunks: DataFrame, keep: Sequence[str], layout: Layout, with_times: bool = False
+) -> DataFrame:
+    """Sheet records under a table's column names and types. A cell that does not fit is null.
+
+    ``with_times`` lets a date be followed by a time of day.
+    """
+
+    def day(cell: str) -> Column:
+        return F.coalesce(iso_date(cell), F.when(F.lit(with_times), F.to_date(api_time(cell))))
+
+    by_type = {"bigint": plain_integer, "double": plain_decimal, "date": day}
+    readers = {column: by_type.get(layout.types[column]) for column in layout.headers}
     return sheets.sheet_rows(chunks, keep, layout.headers).withColumns(
         {column: reader(column) for column, reader in readers.items() if reader}
     )
 
 
-def _decode_any_size(spark: SparkSession, path: str) -> DataFrame:
-    """Give each file to one task, except for large CSV files, which are read in parallel."""
+def decode_files(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None, with_times: bool = False
+) -> DataFrame:
+    """The chunks of all sheets at a path, with each file's ``path``, name and number by path.
+
+    Each file goes to one task, except for large CSV files, which are read in parallel. That
+    changes only how the records are divided into chunks.
+    """
     limit = int(spark.conf.get(MAX_CSV_BYTES_SETTING, str(MAX_CSV_BYTES)))
-    parts = [sheets.decode_sheets(sheets.read_files(spark, path, max_bytes=limit))]
-    for file in sheets.list_files(spark, path).where(F.col("length") > limit).collect():
-        if _suffix(file.path) in sheets.CSV_SUFFIXES:
-            chunks = read_large_csv(spark, file.path)
-        else:
-            chunks = sheets.decode_sheets(sheets.read_files(spark, file.path))
-        labels = {"file_id": F.lit(file.file_id), "file_name": F.lit(file.file_name)}
-        parts.append(chunks.withColumns(labels))
-    return concat_batches(*parts)
+
+    def is_large(name: str, length: str) -> Column:
+        return sheets.file_suffix(name).isin(*sheets.CSV_SUFFIXES) & (F.col(length) > limit)
+
+    def decoded(files: DataFrame) -> DataFrame:
+        chunks = sheets.decode_sheets(files.drop("length"), only=only, with_times=with_times)
+        return chunks.drop("file_name")
+
+    listed = materialize(sheets.list_files(spark, path))
+    parts = [decoded(sheets.file_contents(spark, path).where(F.col("length") <= limit))]
+    if not listed.where(F.col("length") > limit).isEmpty():
+        workbooks = sheets.file_contents(spark, path, sheets.WORKBOOK_NAMES)
+        lines = spark.read.text(path, lineSep="\n")
+        parts += [
+            decoded(workbooks.where(F.col("length") > limit)),
+            read_large_csvs(lines.where(is_large("_metadata.file_name", "_metadata.file_size"))),
+        ]
+    return lookup(concat_batches(*parts), listed.drop("length"), "path")
 
 
 def _suffix(path: str) -> str:

@@ -8,13 +8,14 @@ import string
 import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 DAY_ZERO = date(1899, 12, 30)
 _DAY_ZERO_1904 = date(1904, 1, 1)
+_SECONDS_PER_DAY = 86_400
 
 # The built-in number formats that show a day, East Asian ones included.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
@@ -34,17 +35,18 @@ _DAMAGE = (
 
 
 def split_records(
-    content: bytes, only: Collection[str] | None = None
+    content: bytes, only: Collection[str] | None = None, with_times: bool = False
 ) -> tuple[list[str | None], list[tuple[int, list[str | None]]]]:
     """The header and the numbered data records. Raises ValueError for an unreadable file.
 
     A column without a header, or with none of the ``only`` ones, has None in its place throughout.
+    A date-formatted number gives its day, or ``with_times`` its day and time to the nearest second.
     """
     header: list[str | None] = []
     records = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet_path, space, cell_text = _open_first_sheet(archive)
+            sheet_path, space, cell_text = _open_first_sheet(archive, with_times)
             for number, cells in _rows(archive.open(sheet_path), space):
                 if number == 1:
                     names = [cell_text(cells.get(at)) for at in range(max(cells, default=-1) + 1)]
@@ -73,7 +75,7 @@ def _rows(sheet: IO[bytes], space: str) -> Iterator[tuple[int, dict[int, Element
             row.clear()
 
 
-def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, str, Callable]:
+def _open_first_sheet(archive: zipfile.ZipFile, with_times: bool) -> tuple[str, str, Callable]:
     """The first tab's path, the workbook's XML namespace, and a function giving a cell's text."""
     book_path = _linked_parts(archive, "")["officeDocument"]
     book = ElementTree.fromstring(archive.read(book_path))
@@ -98,7 +100,7 @@ def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, str, Callable]:
         elif text and kind == "s":
             text = shared[int(text)]
         elif text and kind == "n" and int(cell.get("s", 0)) in date_styles:
-            text = (day_zero + timedelta(days=float(text) // 1)).isoformat()
+            text = _date_text(text, day_zero, with_times)
         return text or None
 
     first_tab = list(book.iter(f"{space}sheet"))[0]
@@ -106,6 +108,17 @@ def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, str, Callable]:
     return parts[link], space, cell_text
 
 
+def _date_text(stored: str, day_zero: date, with_time: bool) -> str:
+    """A number of days as a date. One that no calendar reaches, such as 20250801, stays as it is."""
+    try:
+        if not with_time:
+            return (day_zero + timedelta(days=float(stored) // 1)).isoformat()
+        seconds = (float(stored) * _SECONDS_PER_DAY + 0.5) // 1
+        return (datetime.combine(day_zero, time()) + timedelta(seconds=seconds)).isoformat(" ")
+    except (OverflowError, ValueError):
+        return stored
+
+
 def _linked_parts(archive: zipfile.ZipFile, path: str) -> dict[str, str]:
     """The paths of the parts that a part links to, both by link id and by kind of link."""
     folder, name = posixpath.split(path)

@@ -3,11 +3,15 @@
 import csv
 import json
 import math
+from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -39,6 +43,14 @@ def save(path, layout, rows):
     return str(path)
 
 
+def write_sheet(path, layout, rows, encoding="utf-8", platform="平台"):
+    """Write rows as a form would export them, with repeated headers not numbered."""
+    headers = [h.removesuffix("_1").replace("平台", platform) for h in layout.headers.values()]
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file).writerows([headers, *(map(row.get, layout.headers) for row in rows)])
+    return str(path)
+
+
 def frame(spark, schema, rows):
     """Rows given as tuples."""
     struct = DataType.fromDDL(schema)
@@ -66,6 +78,19 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Gather, by session, the physical plan of everything that is written within the block."""
+    plans, write = defaultdict(list), ClassicDataFrame.write
+
+    def recording(rows):
+        plans[rows.sparkSession].append(physical_plan(rows))
+        return write.fget(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(recording)):
+        yield plans
+
+
 def stored(data_dir, layout):
     return pq.read_table(f"{data_dir}/{layout.name}.parquet").to_pylist()
 
