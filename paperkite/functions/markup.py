@@ -6,6 +6,7 @@ the patterns backtrack or overflow the stack.
 """
 
 import json
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -34,9 +35,12 @@ _ELEMENT = (
 
 # Spark searches a map from its start, so the entities that browsers write come first.
 _COMMON_ENTITIES = ("amp;", "quot;", "lt;", "gt;", "nbsp;")
-_NAMED_ENTITIES = json.dumps(
-    {name: html5[name] for name in (*_COMMON_ENTITIES, *html5) if name.endswith(";")}
-)
+_NAMED_ENTITIES = json.dumps({name: html5[name] for name in (*_COMMON_ENTITIES, *html5)})
+# A number needs no semicolon. In an attribute, an old name needs none unless "=" follows.
+_ENTITY = r"\A&(?:#[0-9]++;?|#[xX]\p{XDigit}++;?|\p{Alnum}++(?:;|(?!=)))"
+# HTML reads the numbers of the control characters from 128 to 159 as Windows-1252.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_CONTROLS_MEANT = "".join(unescape(f"&#{ord(control)};") for control in _CONTROLS)
 
 
 def elements(html: Column | str) -> Column:
@@ -65,25 +69,30 @@ def attribute(source: Column, name: str) -> Column:
     return matching_part(source, pattern, group=1)
 
 
-def _numbered_character(piece: Column) -> Column:
-    decimal = matching_part(piece, r"\A&#0*([0-9]{1,7});", group=1)
-    hexadecimal = F.conv(matching_part(piece, r"\A&#[xX]0*(\p{XDigit}{1,6});", group=1), 16, 10)
+def _numbered_character(entity: Column) -> Column:
+    decimal = matching_part(entity, r"\A&#0*([0-9]{1,7});?\z", group=1)
+    digits = matching_part(entity, r"\A&#[xX]0*(\p{XDigit}{1,6});?\z", group=1)
 
     def character(code: Column) -> Column:
         valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        decoded = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        meant = F.translate(decoded, _CONTROLS, _CONTROLS_MEANT)
+        return F.when(valid, meant).otherwise("\N{REPLACEMENT CHARACTER}")
 
-    return using(F.coalesce(hexadecimal, decimal).cast("int"), character)
+    return using(F.coalesce(F.conv(digits, 16, 10), decimal).cast("int"), character)
 
 
 def decode_entities(text: Column) -> Column:
-    """A text with its named and numbered character entities replaced; unknown ones stay."""
+    """An attribute's value with its entities replaced by the rules of HTML; unknown names stay."""
     named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
 
+    def meaning(entity: Column) -> Column:
+        by_name = F.try_element_at(named, F.substr(entity, F.lit(2)))
+        return F.when(entity.startswith("&#"), _numbered_character(entity)).otherwise(by_name)
+
     def decoded(piece: Column) -> Column:
-        name = matching_part(piece, r"\A&(\w++;)", group=1)
-        character = F.coalesce(F.try_element_at(named, name), _numbered_character(piece))
-        return F.coalesce(F.concat(character, F.regexp_replace(piece, r"\A[^;]*+;", "")), piece)
+        character = using(F.regexp_substr(piece, F.lit(_ENTITY)), meaning)
+        return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
 
     def whole(value: Column) -> Column:
         pieces = F.transform(F.split(value, "(?=&)"), decoded)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperkite.session import shuffle_partitions
@@ -10,6 +10,11 @@ from paperkite.session import shuffle_partitions
 MAX_BROADCAST_ROWS_SETTING = "spark.paperkite.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
 
+MAYBE_LISTED = "maybe_listed"
+# Bounds the broadcast of a Bloom filter, which has a row for each word that is in use.
+_FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 4
+
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     """Whether this many narrow rows, such as an id and a number each, may go to every executor."""
@@ -53,3 +58,32 @@ def lookup(
     renamed = {key: f"_looked_up_{key}" for key in keys}
     condition = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def flag_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``maybe_listed``, true for all rows whose keys are in ``listed`` and for few others.
+
+    ``listed`` has just the key columns. This sorts out bulky rows before they are parsed or
+    shuffled, however long the list: what is broadcast is a Bloom filter of bounded size. It errs
+    on about 1 row in 1,000 for ten million keys, and on 1 in 10 for fifty million.
+    """
+    keys = [F.col(field.name).cast(field.dataType) for field in listed.schema]
+    word, bits = _filter_place(F.xxhash64(*keys))
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn(MAYBE_LISTED, is_set).drop("_word", "_bits")
+
+
+def probably_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that :func:`flag_listed` flags. An exact join has to follow."""
+    return flag_listed(rows, listed).where(MAYBE_LISTED).drop(MAYBE_LISTED)
+
+
+def _filter_place(key_hash: Column) -> tuple[Column, Column]:
+    """A key's word in the filter, from the low bits of its hash, and its bits in that word."""
+    bits = F.lit(0).cast("bigint")
+    for draw in range(1, _BITS_PER_KEY + 1):
+        place = F.shiftrightunsigned(key_hash, 64 - 6 * draw).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    return key_hash.bitwiseAND(_FILTER_WORDS - 1), bits

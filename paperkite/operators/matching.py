@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,6 @@ from paperkite.operators.columns import with_costly_columns
 from paperkite.operators.joins import lookup
 from paperkite.operators.selection import first_per_group
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
 # Words of up to this many characters in all are handed to every executor.
 MAX_SHARED_CHARACTERS = 2_000_000
 
@@ -67,7 +63,7 @@ def find_words(
     ).first()
     if not size.lengths:
         return texts.limit(0).withColumn("words", F.array(text)).drop(text)
-    if ahocorasick and size.characters <= max_shared_characters:
+    if size.characters <= max_shared_characters:
         return _find_with_automaton(texts, text, words)
     return _find_by_join(texts, key, text, words, size.lengths)
 

@@ -10,13 +10,13 @@ from paperkite.functions import urls
 from paperkite.functions.json_text import parse_object
 from paperkite.functions.numbers import tier
 from paperkite.operators.columns import concat_batches, where_all, with_costly_columns
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import lookup, probably_listed
 from paperkite.operators.ordering import descending, nulls_last, ordered_groups, with_position
 from paperkite.operators.records import snake_case, struct_type
 from paperkite.operators.selection import first_per_group, latest_per_key
 from paperkite.session import materialize
 from paperkite.settings import Site
-from paperkite.sources.captures import SearchPaging, accepted_pages, page_records
+from paperkite.sources.captures import accepted_pages, page_records
 from paperkite.sources.link_lists import listed_links
 
 # The keys of a creator record: the type of each, and in SQL its value if the key is absent.
@@ -59,11 +59,14 @@ def _with_creator_columns(rows: DataFrame) -> DataFrame:
     """Replace a JSON ``record`` by columns. Defaults stand in for absent keys, not for nulls."""
     record_type = struct_type({key: kind for key, (kind, _) in _FIELDS.items()})
     parsed = with_costly_columns(rows, {"fields": F.from_json("record", record_type)})
+    defaulted = [key for key, (_, if_absent) in _FIELDS.items() if if_absent != "NULL"]
+    has_gap = F.expr(" OR ".join(f"fields.{key} IS NULL" for key in defaulted))
+    parsed = with_costly_columns(parsed, {"keys": F.when(has_gap, F.json_object_keys("record"))})
     columns = []
     for key, (_, if_absent) in _FIELDS.items():
-        default = f"if(array_contains(json_object_keys(record), '{key}'), NULL, {if_absent})"
+        default = f"if(array_contains(keys, '{key}'), NULL, {if_absent})"
         columns.append(f"coalesce(fields.{key}, {default}) AS {snake_case(key)}")
-    return parsed.selectExpr("* EXCEPT (record, fields)", *columns)
+    return parsed.selectExpr("* EXCEPT (record, fields, keys)", *columns)
 
 
 def _with_home_urls(creators: DataFrame, site: Site) -> DataFrame:
@@ -80,11 +83,9 @@ def _detail_record() -> Column:
     return F.regexp_substr(parse_object("body", "data: string")["data"], F.lit(r"(?s)\A\{.*"))
 
 
-def catalogue(
-    pages: DataFrame, paging: SearchPaging = SearchPaging(), site: Site = Site()
-) -> DataFrame:
+def catalogue(pages: DataFrame, heads: DataFrame | None = None, site: Site = Site()) -> DataFrame:
     """One catalogue row per creator on the accepted pages of all searches, repeats included."""
-    records = page_records(accepted_pages(pages, "search", paging), "search")
+    records = page_records(accepted_pages(pages, "search", heads), "search")
     creators = _with_home_urls(_with_creator_columns(records), site)
     return creators.select(*SEARCH_PLACE, *CATALOGUE_HEADERS)
 
@@ -94,14 +95,15 @@ def lookup_profiles(lines: DataFrame, details: DataFrame, site: Site = Site()) -
 
     The status is 'missing' without a response and 'unusable' if it holds no creator.
     """
-    latest = latest_per_key(details, ["user_id"], ["fetched_at", "detail_id"])
+    links = listed_links(lines, "lookup").withColumn("lookup_id", urls.last_path_segment("url"))
+    wanted = probably_listed(details, links.select(F.col("lookup_id").alias("user_id")))
+    latest = latest_per_key(wanted, ["user_id"], ["fetched_at", "detail_id"])
     responses = latest.select(F.col("user_id").alias("lookup_id"), _detail_record().alias("record"))
     creators = _with_creator_columns(responses.withColumn("usable", F.isnotnull("record")))
     usable = F.col("usable")
     found = _with_home_urls(creators, site).select(
         "lookup_id", usable, F.when(usable, F.struct(*CATALOGUE_HEADERS)).alias("creator")
     )
-    links = listed_links(lines, "lookup").withColumn("lookup_id", urls.last_path_segment("url"))
     status = F.when(usable, "ok").when(~usable, "unusable").otherwise("missing")
     return lookup(links, found, "lookup_id").select(
         "line_id", "campaign_id", "url", "lookup_id", status.alias("status"), "creator.*"

@@ -16,12 +16,13 @@ heat      code is 0 and success    totalPage, or the first     rejects the captu
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperkite.functions.evaluation import using
 from paperkite.functions.json_text import parse_object
 from paperkite.operators.columns import with_costly_columns
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import MAYBE_LISTED, flag_listed, lookup
 from paperkite.session import materialize
 
 # Each endpoint, and the key under "data" that holds its records.
@@ -30,12 +31,12 @@ RECORD_LISTS = {"search": "kols", "tasks": "list", "heat": "list"}
 CAPTURE = ("endpoint", "capture_id")
 PAGE = (*CAPTURE, "page_num")
 
-_ENVELOPE = """
-    code: int, success: boolean, msg: string,
-    data: struct<
-        total: bigint, kols: array<struct<>>,
-        totalPage: int, list: array<struct<orderVos: array<struct<>>>>>
-"""
+# What is read of each endpoint's "data". Another endpoint may use these keys for anything.
+_DATA_FIELDS = {
+    "search": "total: bigint, kols: array<struct<>>",
+    "tasks": "totalPage: int, list: array<struct<orderVos: array<struct<>>>>",
+    "heat": "totalPage: int, list: array<struct<>>",
+}
 
 
 @dataclass(frozen=True)
@@ -53,34 +54,48 @@ class SearchPaging:
 def page_heads(pages: DataFrame, paging: SearchPaging = SearchPaging()) -> DataFrame:
     """One narrow row per landed page, saying what its envelope holds and how often it landed."""
     known = pages.where(F.col("endpoint").isin(*RECORD_LISTS))
-    parsed = with_costly_columns(known, {"envelope": parse_object("body", _ENVELOPE)})
-    heads = parsed.withColumns(
-        {"page_size": F.lit(paging.page_size), "max_pages": F.lit(paging.max_pages)}
-    ).selectExpr(
+    by_endpoint = [F.when(F.col("endpoint") == name, _head(name, paging)) for name in RECORD_LISTS]
+    heads = with_costly_columns(known, {"head": F.coalesce(*by_endpoint)}).selectExpr(
         *PAGE,
-        "envelope IS NOT NULL AS is_json",
-        "envelope.code",
-        "envelope.msg",
-        """CASE endpoint
-               WHEN 'search' THEN envelope.success
-               WHEN 'tasks' THEN envelope.code = 0
-               ELSE envelope.code = 0 AND envelope.success
-           END IS TRUE AS good""",
-        """int(greatest(1, CASE endpoint
-               WHEN 'search' THEN least(ceil(nvl(envelope.data.total, 0) / page_size), max_pages)
-               ELSE envelope.data.totalPage
-           END)) AS announced""",
-        """bigint(nvl(CASE endpoint
-               WHEN 'search' THEN array_size(envelope.data.kols)
-               ELSE array_size(envelope.data.list)
-           END, 0)) AS records""",
-        """nvl(CASE endpoint WHEN 'tasks' THEN
-               aggregate(envelope.data.list, 0L, (n, task) -> n + nvl(array_size(task.orderVos), 0))
-           END, 0) AS order_rows""",
+        "head IS NOT NULL AS is_json",
+        "head.code",
+        "head.msg",
+        "head.good IS TRUE AS good",
+        "int(greatest(1, head.announced)) AS announced",
+        "bigint(nvl(head.records, 0)) AS records",
+        "nvl(head.order_rows, 0) AS order_rows",
     )
     return materialize(heads.groupBy(*heads.columns).agg(F.count("*").alias("copies")))
 
 
+def _head(endpoint: str, paging: SearchPaging) -> Column:
+    """What the body says if read as that of an endpoint; null if it is no such JSON object."""
+
+    def summary(envelope: Column) -> Column:
+        data, success, no_error = envelope["data"], envelope["success"], envelope["code"] == 0
+        records, order_rows = data[RECORD_LISTS[endpoint]], F.lit(0).cast("bigint")
+        if endpoint == "search":
+            pages = F.ceil(F.coalesce(data["total"], F.lit(0)) / paging.page_size)
+            good, announced = success, F.least(pages, F.lit(paging.max_pages))
+        elif endpoint == "tasks":
+            good, announced = no_error, data["totalPage"]
+            order_rows += F.array_size(F.flatten(F.array_compact(records["orderVos"])))
+        else:
+            good, announced = no_error & success, data["totalPage"]
+        head = F.struct(
+            envelope["code"].alias("code"),
+            envelope["msg"].alias("msg"),
+            good.alias("good"),
+            announced.cast("bigint").alias("announced"),
+            F.array_size(records).alias("records"),
+            order_rows.alias("order_rows"),
+        )
+        return F.when(envelope.isNotNull(), head)
+
+    fields = f"code: int, success: boolean, msg: string, data: struct<{_DATA_FIELDS[endpoint]}>"
+    return using(parse_object("body", fields), summary)
+
+
 def capture_verdicts(heads: DataFrame) -> DataFrame:
     """One row per capture: its bound, and the lowest page that rejects it, if any.
 
@@ -119,18 +134,20 @@ def assess_pages(heads: DataFrame) -> DataFrame:
     )
 
 
-def accepted_pages(
-    pages: DataFrame, endpoint: str, paging: SearchPaging = SearchPaging()
-) -> DataFrame:
-    """One copy of each accepted page of an endpoint.
+def accepted_pages(pages: DataFrame, endpoint: str, heads: DataFrame | None = None) -> DataFrame:
+    """One copy of each accepted page of an endpoint, going by the ``heads`` of its pages.
 
-    Verdicts are reached on the heads alone. Bodies are shuffled once, by page, which drops the
-    repeated copies and spreads a long capture over all tasks.
+    Most pages are accepted and have landed once. They stay where they lie, and only the bodies of
+    repeated pages are shuffled, to drop the copies.
     """
     own = pages.where(F.col("endpoint") == endpoint)
-    page_key = ["capture_id", "page_num"]
-    wanted = assess_pages(page_heads(own, paging)).where("accepted").select(*page_key)
-    return own.dropDuplicates(page_key).join(wanted, page_key)
+    key = ["capture_id", "page_num"]
+    verdicts = assess_pages(page_heads(own) if heads is None else heads)
+    unusual = materialize(verdicts.where("NOT accepted OR copies > 1").select(*key, "accepted"))
+    flagged = flag_listed(own, unusual.select(*key))
+    doubtful = flagged.where(MAYBE_LISTED).join(unusual.where("NOT accepted"), key, "left_anti")
+    settled = doubtful.dropDuplicates(key)
+    return flagged.where(~F.col(MAYBE_LISTED)).unionByName(settled).drop(MAYBE_LISTED)
 
 
 def page_records(pages: DataFrame, endpoint: str, record_type: str = "string") -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.operators.columns import concat_batches
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import lookup, probably_listed
+from paperkite.session import materialize
 from paperkite.sources import sheets
 from paperkite.sources.layouts import UPLOAD_KINDS
 from paperkite.sources.rosters import missing_roster_headers
@@ -21,13 +22,19 @@ def check_uploads(files: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
     The status is 'ok', 'missing_columns', 'unreadable', 'unsupported' (the old .xls format) or
     'not_found'. A file of unknown type stands for its campaign's newest CSV of the same name.
     """
-    uploads = _with_file_to_read(files)
-    if kinds:
-        uploads = uploads.where(F.col("sheet_kind").isin(*kinds))
+    uploads = files.where(F.col("sheet_kind").isin(*kinds)) if kinds else files
+    is_sheet = sheets.file_suffix("file_name").isin(*sheets.SHEET_SUFFIXES)
+    others = materialize(_with_sibling_csv(uploads.where(~is_sheet), files))
+    # Only the few uploads that stand for another file take part in a join with file contents.
+    redirected = others.where(F.isnotnull("read_file_id")).drop("suffix")
     contents = files.select(F.col("file_id").alias("read_file_id"), "file_name", "file_bytes")
-    readable = lookup(uploads.drop("suffix"), contents, "read_file_id", "inner")
+    siblings = probably_listed(contents, redirected.select("read_file_id"))
+    readable = concat_batches(
+        uploads.where(is_sheet).withColumn("read_file_id", F.col("file_id")),
+        lookup(redirected, siblings, "read_file_id", "inner"),
+    )
     why_unread = F.when(F.col("suffix") == sheets.LEGACY_SUFFIX, "unsupported")
-    unread = uploads.where(F.isnull("read_file_id")).select(
+    unread = others.where(F.isnull("read_file_id")).select(
         *_UPLOAD, F.lit(0).alias("chunk_num"), why_unread.otherwise("not_found").alias("status")
     )
     return concat_batches(_check_headers(sheets.decode_sheets(readable)), unread)
@@ -80,16 +87,16 @@ def newest_accepted(checked: DataFrame, kind: str) -> DataFrame:
     return usable.join(newest.select("file_id"), "file_id", "left_semi")
 
 
-def _with_file_to_read(files: DataFrame) -> DataFrame:
-    names = files.select(*_UPLOAD, "file_name", sheets.file_suffix("file_name").alias("suffix"))
+def _with_sibling_csv(uploads: DataFrame, files: DataFrame) -> DataFrame:
+    """Uploads of other types, each with the CSV that it stands for, if any."""
+    suffix = sheets.file_suffix("file_name")
     csv_files = (
-        names.where(F.col("suffix").isin(*sheets.CSV_SUFFIXES))
+        files.where(suffix.isin(*sheets.CSV_SUFFIXES))
         .groupBy("campaign_id", F.col("file_name").alias("csv_name"))
         .agg(F.max("file_id").alias("csv_file_id"))
     )
     csv_name = F.concat(F.regexp_replace("file_name", r"\.[^.]*\z", ""), F.lit(".csv"))
-    paired = lookup(names.withColumn("csv_name", csv_name), csv_files, ["campaign_id", "csv_name"])
-    file_to_read = F.when(F.col("suffix").isin(*sheets.SHEET_SUFFIXES), F.col("file_id")).when(
-        F.col("suffix") != sheets.LEGACY_SUFFIX, F.col("csv_file_id")
-    )
+    names = uploads.select(*_UPLOAD, suffix.alias("suffix"), csv_name.alias("csv_name"))
+    file_to_read = F.when(F.col("suffix") != sheets.LEGACY_SUFFIX, F.col("csv_file_id"))
+    paired = lookup(names, csv_files, ["campaign_id", "csv_name"])
     return paired.select(*_UPLOAD, "suffix", file_to_read.alias("read_file_id"))

@@ -9,7 +9,7 @@ from paperkite.functions import markup, urls
 from paperkite.functions.json_text import parse_object, undefined_as_null
 from paperkite.functions.numbers import displayed_count
 from paperkite.operators.columns import with_costly_columns
-from paperkite.operators.joins import fits_broadcast
+from paperkite.operators.joins import probably_listed
 from paperkite.operators.selection import latest_per_key
 from paperkite.session import materialize
 from paperkite.settings import Site
@@ -45,16 +45,25 @@ def latest_visits(visits: DataFrame, key: str = "url") -> DataFrame:
 def parse_latest(
     captures: DataFrame, links: DataFrame, parse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Parse the last visit to each of the links in a one-column table.
-
-    The visits are chosen without reading any HTML. If they are few, only they are parsed. If not,
-    all are parsed where they lie and chosen afterwards, which is cheaper than shuffling pages.
-    """
+    """Parse the last visit to each of the links in a one-column table."""
     latest = latest_visits(captures.select(*VISIT)).join(links.toDF("url").distinct(), "url")
-    chosen = materialize(latest.select("fetch_id"))
-    if fits_broadcast(captures.sparkSession, chosen.count()):
-        return parse(captures.join(F.broadcast(chosen), "fetch_id", "left_semi"))
-    return parse(captures).join(chosen, "fetch_id")
+    return _parse_chosen(captures, latest, parse)
+
+
+def latest_profiles(captures: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """The last visit to the profile of each user in a one-column table, by whichever link."""
+    own = captures.where(F.col("url").contains(urls.PROFILE_PATH))
+    visits = own.select(*VISIT_ORDER, urls.profile_id("url").alias("user_id"))
+    latest = latest_visits(visits, "user_id").join(user_ids.toDF("user_id").distinct(), "user_id")
+    return _parse_chosen(own, latest, profile_pages)
+
+
+def _parse_chosen(
+    captures: DataFrame, visits: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Parse visits that were chosen without reading any HTML, where they lie, and few others."""
+    chosen = materialize(visits.select("fetch_id"))
+    return parse(probably_listed(captures, chosen)).join(chosen, "fetch_id")
 
 
 def note_tags(captures: DataFrame, site: Site = Site()) -> DataFrame:

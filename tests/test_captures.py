@@ -56,7 +56,7 @@ def test_page_acceptance(spark, column, endpoint):
 @pytest.mark.parametrize("paging, count", [(SearchPaging(41), 1), (SearchPaging(max_pages=2), 2)])
 def test_page_size_and_page_cap_set_the_bound_of_a_search(spark, paging, count):
     pages = table(spark, API_PAGES, landed("search")).where("capture_id = 0")
-    assert accepted_pages(pages, "search", paging).count() == count
+    assert accepted_pages(pages, "search", page_heads(pages, paging)).count() == count
 
 
 def test_every_page_of_a_long_broken_run_is_listed_for_refetching(spark):
@@ -136,3 +136,14 @@ def test_promotion_filters_include_both_end_days(spark):
     in_range = promotions.filter_promotions(found, "2025-11-03", "2025-11-04")
     assert tuples(in_range, "pos") == [(2,), (3,)]
     assert tuples(promotions.filter_promotions(found, title="4"), "pos") == [(5,)]
+
+
+def test_keys_of_other_endpoints_may_hold_anything(spark):
+    further_keys = {
+        "tasks": {"list": [{}], "total": "1", "kols": 1},
+        "heat": {"list": [{"orderVos": "none"}], "total": {"spend": 5}},
+        "search": {"kols": [{}], "totalPage": [1], "list": "x"},
+    }
+    landed = [page(name, 1, 1, body(name, [], data=data)) for name, data in further_keys.items()]
+    heads = page_heads(table(spark, API_PAGES, landed))
+    assert tuples(heads, "good", "records") == [(True, 1)] * 3

@@ -237,3 +237,15 @@ def test_claims_meet_the_nearest_visit_within_three_days(spark):
         (3, 2, False),
         (4, 1, True),
     ]
+
+
+def test_entities_follow_the_rules_of_html_for_attributes(spark):
+    cases = {
+        "a &amp b&nbsp x&eacute": "a & b\xa0 xé",
+        "&#20320 x&#x4F60z&#128512;": "你 x你z😀",
+        "&#150;&#x80;&#129;": "–€\x81",
+        "&#0;&#xD800;&#1114112;&#99999999999;": "\N{REPLACEMENT CHARACTER}" * 4,
+        "?a=1&copy=2&ampx&hellip &unknown; &#; &": "?a=1&copy=2&ampx&hellip &unknown; &#; &",
+        "&amp;lt;&&lt;": "&lt;&<",
+    }
+    assert evaluate(spark, markup.decode_entities, list(cases)) == list(cases.values())

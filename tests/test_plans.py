@@ -4,10 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from paperkite import session
 from paperkite.queries.catalog import QUERIES
-from tests.helpers import local, physical_plan
+from paperkite.sources import uploads, web_pages
+from paperkite.sources.captures import accepted_pages
+from paperkite.sources.layouts import API_PAGES, WEB_CAPTURES
+from tests.builders import REFUSED, note_html, note_link, page, single_page, visit
+from tests.helpers import AS_IF_LARGE, frame, local, physical_plan, save, tuples
 
 
 @pytest.fixture
@@ -52,7 +58,77 @@ def test_intermediate_results_lie_in_the_shared_folder_for_as_long_as_needed(spa
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize("master, folder", [("yarn", "s3a://w/paperkite"), ("local[2]", "/own")])
+def test_a_cluster_never_gets_a_local_folder(monkeypatch, master, folder):
+    monkeypatch.setenv(session.LOCAL_FOLDER_VARIABLE, "/own")
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    spark = SimpleNamespace(conf={"spark.sql.warehouse.dir": "s3a://w"}, sparkContext=context)
+    assert session.shared_folder(spark) == folder
+
+
+def test_only_the_result_outlives_a_function_that_keeps_only_its_result(spark):
+    steps = []
+
+    @session.keeping_only_result
+    def doubled(rows):
+        step = session.materialize(rows)
+        steps.extend(map(local, step.inputFiles()))
+        return step.union(step)
+
+    assert doubled(spark.range(3)).count() == 6
+    assert steps and not any(path.exists() for path in steps)
+
+
+def shuffled_rows(rows, column):
+    """Run a plan, and list how many rows each shuffle that carries a column has moved."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        return [node.children().apply(index) for index in range(node.children().size())]
+
+    rows.collect()
+    counts, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        pending += below(node := pending.pop())
+        if node.nodeName() == "Exchange" and f"{column}#" in node.output().toString():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
+@pytest.fixture
+def no_automatic_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", **AS_IF_LARGE})
+
+
+def test_uploads_of_other_kinds_stay_unread_and_bytes_move_once(
+    spark, data_root, no_automatic_broadcasts, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    files = spark.read.parquet(str(data_root / "sf0.1/sheet_files.parquet"))
+    checked = uploads.check_uploads(files, ["costs"])
+    assert re.search(r"EqualTo\(sheet_kind,costs\).*ReadSchema.*file_bytes", physical_plan(checked))
+    wanted = files.where("sheet_kind = 'costs'").count()
+    assert wanted / 2 < sum(shuffled_rows(checked, "file_bytes")) <= 1.1 * wanted
+
+
+def test_only_repeated_and_rejected_bodies_are_shuffled(spark, tmp_path, no_automatic_broadcasts):
+    landed = [single_page("tasks", capture, [{}]) for capture in [*range(200), 7]]
+    path = save(tmp_path / "pages", API_PAGES, [*landed, page("tasks", 200, 1, REFUSED)])
+    accepted = accepted_pages(spark.read.parquet(path), "tasks")
+    assert shuffled_rows(accepted, "body") == [3]
+    assert accepted.count() == 200
+
+
+def test_unlisted_visits_are_not_parsed(spark, tmp_path, no_automatic_broadcasts):
+    visits = [visit(note_link(n), note_html(str(n)), hours) for n in range(5050) for hours in (0, 1)]
+    captures = spark.read.parquet(save(tmp_path / "visits", WEB_CAPTURES, visits))
+    links, seen = frame(spark, "url string", [(note_link(n),) for n in range(50)]), Observation()
+
+    def counting_parse(pages):
+        return web_pages.note_tags(pages.observe(seen, F.count("html").alias("parsed")))
+
+    parsed = web_pages.parse_latest(captures, links, counting_parse)
+    assert shuffled_rows(parsed, "html") == []
+    assert 50 <= seen.get["parsed"] <= 51
+    assert tuples(parsed, "fetch_id") == [(n,) for n in range(2, 101, 2)]
