@@ -12,6 +12,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -28,8 +30,9 @@ class FileSystem:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The listing comes as one text, since each entry fetched from the JVM costs several calls.
+        text = self._as_text(self._paths_of(self._system.listStatus(self._path(folder))))
+        return sorted(f",{text[1:-1]}".split(f",{self.qualified(folder).rstrip('/')}/")[1:])
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -1,12 +1,13 @@
 """Stored tables that take repeated batches: Parquet folders, committed together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import lookup, probably_listed
 from paperkite.operators.selection import latest_per_key
 from paperkite.sinks.versions import VersionedFolder
 
@@ -14,8 +15,9 @@ from paperkite.sinks.versions import VersionedFolder
 Merge = Callable[[DataFrame], DataFrame]
 
 _COMMIT = "_commit"
-_WHOLE = "-whole"
-_MAX_PARTS = 16
+_WHOLE = "whole"
+# So many parts of one tier are compacted into one of the next.
+_PARTS_PER_TIER = 8
 
 
 def last_commit_wins(*keys: str) -> Merge:
@@ -23,24 +25,38 @@ def last_commit_wins(*keys: str) -> Merge:
     return lambda rows: latest_per_key(rows, keys, [_COMMIT])
 
 
-def keep_all(rows: DataFrame) -> DataFrame:
-    """The merge for tables that only grow, but are read often enough to be worth compacting."""
-    return rows
+@dataclass(frozen=True)
+class _Part:
+    """A folder with a table's rows from the commit ``first`` up to the one that holds it.
+
+    It is named TABLE for a single batch, TABLE-whole for a replacement, else TABLE-TIER-FIRST.
+    """
+
+    folder: str
+    first: int
+    tier: int | None
 
 
 class Store:
     """A few tables at one location. A commit changes all of them or, if it stops midway, none.
 
-    A commit writes only the batch. Tables with a merge function are upserted: their parts are
-    merged when read, and rewritten as one when they have become many. Other tables just grow.
+    A commit writes only the batch. Tables with a merge function are upserted, their parts being
+    merged when read; other tables just grow. Parts are compacted in tiers, so both the number of
+    parts and the number of times that a row is rewritten grow with the logarithm of the commits.
+    Tables named in ``loose`` are left in their batches, for :meth:`read_batches`.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, merges: Mapping[str, Merge] | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        merges: Mapping[str, Merge] | None = None,
+        loose: Collection[str] = (),
     ) -> None:
         self._spark = spark
         self._versions = VersionedFolder(spark, location)
         self._merges = dict(merges or {})
+        self._loose = set(loose)
 
     @property
     def location(self) -> str:
@@ -64,30 +80,30 @@ class Store:
         Changes to an upserted table must hold one row per key.
         """
         changes = changes or {}
-        parts = {**changes, **{name + _WHOLE: rows for name, rows in (replacements or {}).items()}}
+        wholes = {f"{name}-{_WHOLE}": rows for name, rows in (replacements or {}).items()}
         with self._versions.draft(label) as draft:
-            for part, rows in parts.items():
+            for part, rows in {**changes, **wholes}.items():
                 stamped = rows.withColumn(_COMMIT, F.lit(draft.number))
                 stamped.write.parquet(f"{draft.folder}/{part}")
-        upserted = changes.keys() & self._merges.keys()
-        crowded = [name for name in upserted if len(self._parts(name)) > _MAX_PARTS]
-        if crowded:
-            self.commit(replacements={name: self.read(name) for name in crowded}, label=label)
+        while self._compact(changes.keys() - self._loose, label):
+            pass
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table as of the latest commit. Before its first, it is empty if a schema is given.
 
         The result stays valid through later commits.
         """
-        parts = self._parts(name)
-        if not parts:
-            if schema is None:
-                raise FileNotFoundError(f"no table {name} in {self.location}")
-            return self._spark.createDataFrame([], schema)
-        rows = self._spark.read.parquet(*parts)
-        if name in self._merges and len(parts) > 1:
-            rows = self._merges[name](rows).select(*rows.columns)
-        return rows.drop(_COMMIT)
+        if parts := self._parts(name):
+            return self._merged(name, parts).drop(_COMMIT)
+        if schema is None:
+            raise FileNotFoundError(f"no table {name} in {self.location}")
+        return self._spark.createDataFrame([], schema)
+
+    def read_batches(self, name: str, labels: Collection[str], schema: StructType) -> DataFrame:
+        """The rows that commits with some labels added to a loose table. No others are read."""
+        folders = (f"{version.folder}/{name}" for version in self._versions.labelled(labels))
+        found = list(filter(self._versions.files.exists, folders))
+        return self._spark.read.schema(schema).parquet(*found)
 
     def has(self, name: str) -> bool:
         """Whether anything was ever committed to a table."""
@@ -97,14 +113,41 @@ class Store:
         """The rows whose keys a table does not hold yet; appending these is safe to repeat."""
         if not self.has(name):
             return rows
-        return lookup(rows, self.read(name).select(*keys), keys, "left_anti", nulls_match=True)
-
-    def _parts(self, name: str) -> list[str]:
-        parts = []
-        for version in self._versions.newest_first():
-            part = f"{version.folder}/{name}"
-            if self._versions.files.exists(part + _WHOLE):
-                return [*parts, part + _WHOLE]
-            if self._versions.files.exists(part):
-                parts.append(part)
+        held = probably_listed(self.read(name).select(*keys), rows.select(*keys))
+        return lookup(rows, held, keys, "left_anti", nulls_match=True)
+
+    def _merged(self, name: str, parts: list[_Part]) -> DataFrame:
+        rows = self._spark.read.parquet(*(part.folder for part in parts))
+        if name in self._merges and len(parts) > 1:
+            return self._merges[name](rows).select(*rows.columns)
+        return rows
+
+    def _compact(self, names: Collection[str], label: str) -> bool:
+        """Commit one part for each table's newest ones, where they fill a tier. Tell if any did."""
+        newest = {name: self._parts(name)[:_PARTS_PER_TIER] for name in names}
+        full = {
+            name: parts
+            for name, parts in newest.items()
+            if [part.tier for part in parts] == [parts[0].tier] * _PARTS_PER_TIER
+        }
+        if full:
+            with self._versions.draft(label) as draft:
+                for name, parts in full.items():
+                    folder = f"{draft.folder}/{name}-{parts[0].tier + 1}-{parts[-1].first}"
+                    self._merged(name, parts).write.parquet(folder)
+        return bool(full)
+
+    def _parts(self, name: str) -> list[_Part]:
+        """A table's parts, newest first. Commits that a part covers are not looked into."""
+        parts: list[_Part] = []
+        for version in self._versions.listed():
+            if parts and version.number >= parts[-1].first:
+                continue
+            for entry in self._versions.contents(version):
+                folder, (table, *marks) = f"{version.folder}/{entry}", entry.split("-")
+                if table == name and marks == [_WHOLE]:
+                    parts.append(_Part(folder, 0, None))
+                elif table == name:
+                    tier, first = map(int, marks) if marks else (0, version.number)
+                    parts.append(_Part(folder, first, tier))
         return parts

@@ -6,7 +6,7 @@ Earlier versions are never changed. A location takes one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -34,9 +34,16 @@ class VersionedFolder:
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions."""
-        for version in sorted(self._listed(), reverse=True):
-            if self.files.exists(f"{version.folder}/{_COMPLETE_MARK}"):
-                yield version
+        return filter(self.contents, self.listed())
+
+    def labelled(self, labels: Collection[str]) -> list[Version]:
+        """The complete versions that have one of some labels."""
+        return [found for found in self.listed() if found.label in labels and self.contents(found)]
+
+    def contents(self, version: Version) -> list[str]:
+        """The names in a version's folder; none unless it is complete."""
+        names = self.files.names(version.folder)
+        return names if _COMPLETE_MARK in names else []
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -44,7 +51,7 @@ class VersionedFolder:
     @contextmanager
     def draft(self, label: str = "") -> Iterator[Version]:
         """A hidden folder to write to, published if the block ends well and wrote anything."""
-        number = max((version.number for version in self._listed()), default=0) + 1
+        number = max((version.number for version in self.listed()), default=0) + 1
         target = f"{self.location}/v{number:06d}" + (f"-{label}" if label else "")
         with self.files.work_folder(self.location) as folder:
             yield Version(number, label, folder)
@@ -52,10 +59,8 @@ class VersionedFolder:
                 self.files.rename(folder, target)
                 self.files.touch(f"{target}/{_COMPLETE_MARK}")
 
-    def _listed(self) -> list[Version]:
-        matches = map(_VERSION_NAME.fullmatch, self.files.names(self.location))
-        return [
-            Version(int(match[1]), match[2] or "", f"{self.location}/{match[0]}")
-            for match in matches
-            if match
-        ]
+    def listed(self) -> list[Version]:
+        """All versions, newest first, whether complete or not."""
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self.files.names(self.location)))
+        found = (Version(int(x[1]), x[2] or "", f"{self.location}/{x[0]}") for x in matches)
+        return sorted(found, reverse=True)

@@ -1,12 +1,14 @@
 """A stream over the arriving pages of order exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import lookup, probably_listed
 from paperkite.plans.orders import order_sightings
 from paperkite.session import materialize
-from paperkite.sinks.store import Store, keep_all, last_commit_wins
+from paperkite.sinks.store import Store, last_commit_wins
 from paperkite.sources.captures import assess_pages, page_heads
 from paperkite.sources.layouts import API_PAGES
 from paperkite.sources.tables import read_arrivals
@@ -24,10 +26,10 @@ def release_task_captures(
     Returns each capture's status: 'waiting', 'released' or 'failed'. Waiting pages are held in a
     table and not in the stream's state, so a capture of any length stays spread over all tasks.
     """
-    store = Store(spark, location, {"captures": last_commit_wins("capture_id"), "heads": keep_all})
+    store = Store(spark, location, {"captures": last_commit_wins("capture_id")}, loose=["held"])
     arrivals = read_arrivals(spark, api_pages, API_PAGES, pace.files_per_batch)
     tasks = arrivals.where("endpoint = 'tasks'")
-    run(pace, into_store(tasks, store, lambda pages, label: _take_pages(store, pages, label)))
+    run(spark, pace, into_store(tasks, store, partial(_take_pages, store)))
 
     orders = store.read("orders", "capture_id bigint")
     released = orders.groupBy("capture_id").agg(F.count("*").alias("orders_released"))
@@ -36,23 +38,30 @@ def release_task_captures(
 
 
 def _take_pages(store: Store, pages: DataFrame, label: str) -> None:
-    """Assess the captures that got new pages; release, drop or keep holding their pages."""
+    """Assess the captures that got new pages; release, drop or hold their pages.
+
+    A held page is written once. Its head names its batch, which is read again only on release.
+    """
     new_pages = materialize(store.unseen("heads", pages.dropDuplicates(_PAGE), *_PAGE))
-    new_heads = page_heads(new_pages)
+    new_heads = page_heads(new_pages).withColumn("batch", F.lit(label))
     touched = new_heads.select("capture_id").distinct()
-    old_heads = lookup(store.read("heads", new_heads.schema), touched, "capture_id", "left_semi")
+    stored = probably_listed(store.read("heads", new_heads.schema), touched)
+    old_heads = materialize(lookup(stored, touched, "capture_id", "left_semi"))
     statuses = materialize(_statuses(old_heads.unionByName(new_heads)))
 
-    pending = store.read("held", new_pages.schema).unionByName(new_pages)
-    assessed = lookup(pending, statuses, "capture_id")
-    ready = assessed.where("status = 'released' AND page_num BETWEEN 1 AND bound")
-    held = assessed.where("status IS NULL OR status = 'waiting'").select(*pending.columns)
-    orders = order_sightings(ready).drop("fetched_at")
-    store.commit(
-        {"heads": new_heads, "captures": statuses, "orders": orders},
-        replacements={"held": held},
-        label=label,
-    )
+    def of_status(rows: DataFrame, status: str) -> DataFrame:
+        return lookup(rows, statuses.where(F.col("status") == status), "capture_id", "inner")
+
+    batches = of_status(old_heads, "released").select("batch").distinct().collect()
+    earlier = store.read_batches("held", {row.batch for row in batches}, new_pages.schema)
+    ready = of_status(earlier.unionByName(new_pages), "released")
+    changes = {
+        "heads": new_heads,
+        "captures": statuses,
+        "held": of_status(new_pages, "waiting").select(*new_pages.columns),
+        "orders": order_sightings(ready.where("page_num BETWEEN 1 AND bound")).drop("fetched_at"),
+    }
+    store.commit(changes, label=label)
 
 
 def _statuses(heads: DataFrame) -> DataFrame:

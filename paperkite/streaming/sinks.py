@@ -3,12 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from paperkite.session import short_lived_tables
+from paperkite.session import short_lived_tables, with_defaults
 from paperkite.sinks.store import Store
 
+# No row is dropped for being late, so state only grows, and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,13 +58,14 @@ def into_folder(rows: DataFrame, location: str, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{location}/progress/{name}")
 
 
-def run(pace: Pace, *writers: DataStreamWriter) -> None:
+def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
     """Run streams side by side until all have ended. If one fails, the others are stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     running = []
     try:
-        for writer in writers:
-            running.append(writer.trigger(**trigger).start())
+        with with_defaults(spark, _STATE_ON_DISK):
+            for writer in writers:
+                running.append(writer.trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

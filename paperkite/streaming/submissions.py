@@ -44,7 +44,7 @@ def accrue_payouts(
     def commit(changed: DataFrame, label: str) -> None:
         store.commit({"accruals": accruals(changed)}, label=label)
 
-    run(pace, into_store(totals, store, commit))
+    run(spark, pace, into_store(totals, store, commit))
     return store.read("accruals", accruals(totals).schema)
 
 
@@ -63,6 +63,7 @@ def track_kpi_progress(
     days = bands.select(*key, "posts", "likes_10000", "likes_1000", "likes_100")
     untimed = drop_blank(arrivals, "note_url").where(form_time("submission_time").isNull())
     run(
+        spark,
         pace,
         into_store(days, store, lambda rows, label: store.commit({"days": rows}, label=label)),
         into_folder(untimed, store.location, "quarantine"),
@@ -92,5 +93,5 @@ def load_submission_uploads(
         tables = {"rows": accepted_rows(checked), "quarantine": uploads.rejected(checked)}
         store.commit(tables, label=label)
 
-    run(pace, into_store(arrivals, store, commit))
+    run(spark, pace, into_store(arrivals, store, commit))
     return store.read("rows", accepted_rows(uploads.check_arrivals(arrivals)).schema)

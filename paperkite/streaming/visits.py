@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paperkite.functions.times import hours_between, time_literal
@@ -10,10 +10,13 @@ from paperkite.plans.claims import CHECK_HOURS, claims
 from paperkite.settings import Site
 from paperkite.sinks.store import Store, last_commit_wins
 from paperkite.sources.layouts import SUBMISSIONS, WEB_CAPTURES
-from paperkite.sources.tables import read_arrivals
+from paperkite.sources.tables import read_arrivals, read_parquet
 from paperkite.sources.web_pages import VISIT_ORDER, note_pages
 from paperkite.streaming.sinks import Pace, into_folder, into_store, run
 
+# Any link that is left out then has less than a thousandth of all claims.
+_MAX_HOT_LINKS = 1_000
+
 
 def _arriving_notes(spark: SparkSession, web_captures: str, site: Site, pace: Pace) -> DataFrame:
     return note_pages(read_arrivals(spark, web_captures, WEB_CAPTURES, pace.files_per_batch), site)
@@ -45,7 +48,7 @@ def track_note_metrics(
     def commit(changed: DataFrame, label: str) -> None:
         store.commit({"links": changed}, label=label)
 
-    run(pace, into_store(links, store, commit))
+    run(spark, pace, into_store(links, store, commit))
     return store.read("links", links.schema)
 
 
@@ -83,28 +86,32 @@ def check_claims(
     web_captures: str,
     location: str,
     hours: int = CHECK_HOURS,
-    salts: int = 4,
+    salts: int = 32,
+    hot_claims: int = 10_000,
     site: Site = Site(),
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append to the table 'checks' each pair of a submission and a visit in the hours after it.
 
-    Either side may arrive first. The join key holds a time slot and a salt beside the link, which
-    splits the claims on a popular link and keeps each from meeting the visits of other weeks.
+    Either side may arrive first. The join key holds a time slot beside the link, which keeps a
+    claim from meeting the visits of other weeks. Links that had ``hot_claims`` claims when the
+    stream first started are also split over ``salts`` keys; only their visits are kept that often.
     """
 
     def slot(time: str) -> Column:
         return F.floor(hours_between(time_literal("1970-01-01"), F.col(time)) / hours)
 
+    hot = _hot_links(spark, submissions, location, hot_claims, salts)
+    shares = F.coalesce(*(F.when(F.col("url").isin(urls), n) for n, urls in hot), F.lit(1))
     claimed = claims(read_arrivals(spark, submissions, SUBMISSIONS, pace.files_per_batch))
     claimed = claimed.withColumns(
-        {"slot": slot("submitted_at"), "salt": F.pmod(F.hash("submission_id"), salts)}
+        {"slot": slot("submitted_at"), "salt": F.pmod(F.hash("submission_id"), shares)}
     )
     visits = (
         _arriving_notes(spark, web_captures, site, pace)
         .selectExpr("fetch_id", "url", "fetched_at", "status", "likes AS captured_likes")
         .withColumn("slot", F.explode(F.array(slot("fetched_at") - 1, slot("fetched_at"))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     )
     checks = (
         claimed.join(visits, ["url", "slot", "salt"])
@@ -124,6 +131,18 @@ def check_claims(
     return _append(checks, location, "checks", pace)
 
 
+def _hot_links(
+    spark: SparkSession, submissions: str, location: str, hot_claims: int, salts: int
+) -> list[Row]:
+    """The number of salts and the most claimed links. The state rests on them, so they are kept."""
+    store = Store(spark, location)
+    if not store.has("hot_links"):
+        counts = claims(read_parquet(spark, submissions, SUBMISSIONS)).groupBy("url").count()
+        hot = counts.where(F.col("count") >= hot_claims).orderBy(F.desc("count"), "url")
+        store.commit({"hot_links": hot.limit(_MAX_HOT_LINKS).withColumn("salts", F.lit(salts))})
+    return store.read("hot_links").groupBy("salts").agg(F.collect_list("url")).collect()
+
+
 def _append(rows: DataFrame, location: str, name: str, pace: Pace) -> DataFrame:
-    run(pace, into_folder(rows, location, name))
+    run(rows.sparkSession, pace, into_folder(rows, location, name))
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{location}/{name}")
