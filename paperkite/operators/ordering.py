@@ -30,6 +30,7 @@ MAX_SLICES = 16_384
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+_BLOCK_REACHES = 32
 _IS_CUT = "_is_cut"
 _SLICE = "_slice"
 _POINT = "_point"
@@ -79,11 +80,22 @@ class OrderedGroups:
     def surrounding(self, value: Column | str, name: str, reach: int) -> "OrderedGroups":
         """List a value for each row and up to ``reach`` rows on either side of it.
 
-        This step alone does not look across a cut, so it suits searches for candidates. A slice
-        of a cut group has at least 16 rows.
+        Where groups are cut, rows are dealt into blocks by position instead, and those near the
+        edge of a block are lent to the next one as well.
         """
-        around = F.collect_list(value).over(self._slice_window().rowsBetween(-reach, reach))
-        return replace(self, _rows=self._rows.withColumn(name, around))
+        if not self._has_cuts:
+            around = F.collect_list(value).over(self._slice_window().rowsBetween(-reach, reach))
+            return replace(self, _rows=self._rows.withColumn(name, around))
+        size = _BLOCK_REACHES * reach + 1
+        blocks = [F.expr(f"(_position + {shift}) DIV {size}") for shift in (0, -reach, reach)]
+        in_block = Window.partitionBy(*self._keys, "_block").orderBy("_position")
+        rows = (
+            self.position("_position")
+            ._rows.withColumn("_block", F.explode(F.array_distinct(F.array(*blocks))))
+            .withColumn(name, F.collect_list(value).over(in_block.rowsBetween(-reach, reach)))
+            .where(F.col("_block") == blocks[0])
+        )
+        return replace(self, _rows=rows.drop("_position", "_block"))
 
     def _slice_window(self, ascending: bool = True) -> WindowSpec:
         direction = F.asc if ascending else F.desc

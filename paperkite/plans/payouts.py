@@ -158,7 +158,9 @@ def settle(
     return payouts.select(*PAYOUT_ORDER, "campaign_id", *PAYOUT_HEADERS)
 
 
-def creator_totals(posts: DataFrame, rules: PayoutRules = PayoutRules()) -> DataFrame:
+def creator_totals(
+    posts: DataFrame, rules: PayoutRules = PayoutRules(), *aggregates: Column
+) -> DataFrame:
     """One row per campaign and nickname: counts, bonuses and the best post. Works on streams."""
     best = F.min_by(F.struct("submission_id", "like_number", "fans"), F.struct(*_best_first()))
     likes = F.col("like_number")
@@ -167,6 +169,7 @@ def creator_totals(posts: DataFrame, rules: PayoutRules = PayoutRules()) -> Data
         F.count_if(likes >= VIRAL_LIKES).alias("viral_posts"),
         F.sum(bonus(likes, rules)).alias("bonus_total"),
         best.alias("best"),
+        *aggregates,
     )
     return totals.selectExpr(
         "* EXCEPT (best)",
@@ -190,6 +193,32 @@ def creator_earnings(
     return with_base_reward(creator_totals(posts, rules), roster, rules)
 
 
+def rewarded_totals(
+    posts: DataFrame, roster: DataFrame | None, rules: PayoutRules = PayoutRules()
+) -> DataFrame:
+    """Per creator and campaign, the number of ``posts`` that earn anything and their ``amount``.
+
+    Bonuses are summed for all posts and then the best post's is swapped for its whole amount, so
+    no total is joined back to the posts.
+    """
+
+    def paid(amount: Column) -> Column:
+        return F.greatest(amount, F.lit(0))
+
+    def counted(amount: Column) -> Column:
+        return (amount > 0).cast("bigint")
+
+    any_bonus, best_bonus = (bonus(F.col(likes), rules) for likes in ("like_number", "best_likes"))
+    sums = F.sum(paid(any_bonus)).alias("bonuses"), F.sum(counted(any_bonus)).alias("with_bonus")
+    best = best_bonus + F.col("base_reward")
+    totals = with_base_reward(creator_totals(posts, rules, *sums), roster, rules).select(
+        *CREATOR,
+        (F.col("bonuses") - paid(best_bonus) + paid(best)).alias("amount"),
+        (F.col("with_bonus") - counted(best_bonus) + counted(best)).alias("posts"),
+    )
+    return totals.where("posts > 0")
+
+
 def post_amounts(
     posts: DataFrame, roster: DataFrame | None, rules: PayoutRules = PayoutRules()
 ) -> DataFrame:

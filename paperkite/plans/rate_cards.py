@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperkite.functions.numbers import total
+from paperkite.operators.columns import concat_batches
 from paperkite.operators.joins import lookup
 from paperkite.operators.ordering import with_position
 from paperkite.operators.ranges import expand_range
@@ -21,29 +23,59 @@ def rate_card_costs(
     """What each campaign would cost under each card.
 
     A creator's best post earns by followers and every post by likes, each the reward of the card's
-    highest threshold that the value reaches.
+    highest threshold that the value reaches. Posts that reach the same thresholds earn the same
+    under every card, so they are counted first and only those classes are priced.
     """
-    best = creator_totals(posts).selectExpr("best_submission_id AS submission_id", "fans")
-    values = (
-        posts.selectExpr("submission_id", "campaign_id", "double(like_number) AS likes")
-        .join(best, "submission_id", "left")
-        .drop("submission_id")
-    )
     few_tiers = rate_cards.count() <= max_shared_tiers
-    priced = (_price_in_place if few_tiers else _price_by_join)(values, rate_cards)
-    return priced.groupBy("campaign_id", "card").agg(
-        F.sum("fans_reward").alias("base_total"),
-        F.sum("likes_reward").alias("bonus_total"),
-        F.count_if(F.col("fans_reward") + F.col("likes_reward") > 0).alias("paid_posts"),
+    floor, price = (_floor_in_place, _price_in_place) if few_tiers else (_floor_by_join, _price_by_join)
+    values = _counted_values(posts)
+    for basis in _BASES:
+        thresholds = rate_cards.where(F.col("basis") == basis).select("threshold").distinct()
+        values = floor(values, thresholds, basis)
+    classes = values.groupBy("campaign_id", *_BASES).agg(F.sum("posts").alias("posts"))
+    count, base, bonus = F.col("posts"), F.col("fans_reward"), F.col("likes_reward")
+    return (
+        price(classes, rate_cards)
+        .groupBy("campaign_id", "card")
+        .agg(
+            F.sum(count * base).alias("base_total"),
+            F.sum(count * bonus).alias("bonus_total"),
+            total(F.when(base + bonus > 0, count)).alias("paid_posts"),
+        )
     )
 
 
+def _counted_values(posts: DataFrame) -> DataFrame:
+    """Signed counts of ``posts`` by campaign, likes and the followers that they earn by, if any.
+
+    All posts are counted without followers. Each best post is then taken out of that count and
+    put in with them, which spares joining the creators back to the posts.
+    """
+    likes = F.col("like_number").cast("double").alias("likes")
+    every_post = posts.groupBy("campaign_id", likes).agg(F.count("*").alias("posts"))
+    moves = "stack(2, fans, 1L, NULL, -1L) AS (fans, posts)"
+    best = creator_totals(posts).selectExpr("campaign_id", "double(best_likes) AS likes", moves)
+    return concat_batches(every_post, best)
+
+
+def _floor_in_place(values: DataFrame, thresholds: DataFrame, basis: str) -> DataFrame:
+    """Lower a value to the highest threshold that it reaches, or to null."""
+    listed = values.withColumn("all", thresholds.agg(F.collect_list("threshold")).scalar())
+    reached = F.filter("all", lambda threshold: threshold <= F.col(basis))
+    return listed.withColumn(basis, F.array_max(reached)).drop("all")
+
+
+def _floor_by_join(values: DataFrame, thresholds: DataFrame, basis: str) -> DataFrame:
+    reached = join_as_of(values, thresholds, [], basis, "threshold", "tier")
+    return reached.withColumn(basis, F.col("tier.threshold")).drop("tier")
+
+
 def _reward(tier: Column) -> Column:
     return F.coalesce(tier["reward"], F.lit(0))
 
 
 def _price_in_place(values: DataFrame, rate_cards: DataFrame) -> DataFrame:
-    """Price each post where it lies, from a list of all cards that every task receives."""
+    """Price each class where it lies, from a list of all cards that every task receives."""
     tiers = F.sort_array(F.collect_list(F.struct("threshold", "reward", "basis"))).alias("tiers")
     cards = rate_cards.groupBy("card").agg(tiers).agg(F.collect_list(F.struct("card", "tiers")))
 
@@ -58,7 +90,7 @@ def _price_in_place(values: DataFrame, rate_cards: DataFrame) -> DataFrame:
 
 
 def _price_by_join(values: DataFrame, rate_cards: DataFrame) -> DataFrame:
-    """Price posts by sorting them in among each card's thresholds, for any number of tiers."""
+    """Price classes by sorting them in among each card's thresholds, for any number of tiers."""
     cards = with_position(rate_cards.select("card").distinct(), [], ["card"], "card_num")
     numbered = expand_range(values, F.lit(1), F.lit(cards.count()), "card_num")
     priced = lookup(numbered, cards, "card_num")

@@ -24,13 +24,8 @@ def _hold_reason() -> Column:
     )
 
 
-def transfer_totals(amounts: DataFrame, payees: DataFrame) -> DataFrame:
-    """One total per card, over the rewarded posts that lead to exactly one valid card."""
-    owed = (
-        amounts.where("amount > 0")
-        .groupBy("nickname", "campaign_id")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("posts"))
-    )
+def transfer_totals(owed: DataFrame, payees: DataFrame) -> DataFrame:
+    """One total per card, over the creators' rewarded totals that lead to exactly one valid card."""
     payable = _accounts_by_nickname(payees).where(_hold_reason().isNull())
     return (
         lookup(owed, payable, "nickname", "inner")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paperkite.jobs.merges import merge_payees
-from paperkite.plans import payee_identity, payees, transfers
+from paperkite.plans import payee_identity, payees, payouts, transfers
 from paperkite.queries.data_folder import DataFolder
 from paperkite.session import scratch_folder
 from paperkite.sources.layouts import PAYEE_REGISTRATIONS
@@ -26,7 +26,8 @@ def payee_transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`paperkite.jobs.payouts.write_transfer_list` writes it, and quarantines the rest.
     """
     data = DataFolder(spark, data_dir)
-    return transfers.transfer_totals(data.post_amounts(), data.payees())
+    owed = payouts.rewarded_totals(data.posts(), data.roster())
+    return transfers.transfer_totals(owed, data.payees())
 
 
 def held_back_payouts(spark: SparkSession, data_dir: str) -> DataFrame:

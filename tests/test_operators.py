@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from paperkite.operators import columns
 from paperkite.operators.components import connected_components
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import lookup, probably_listed
 from paperkite.operators.matching import closest_within_one_edit, find_words
+from paperkite.operators.neighbours import nearest_neighbours
 from paperkite.operators.ordering import descending, nulls_last, ordered_groups, with_position
 from paperkite.operators.ranges import expand_range
-from paperkite.operators.records import field_profile, records_to_table
+from paperkite.operators.records import field_profile, records_to_tables
 from paperkite.operators.selection import first_per_group, latest_per_key
 from paperkite.operators.timelines import join_as_of, join_surrounding
-from tests.helpers import assert_same_rows, frame, physical_plan, records, tuples
+from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, physical_plan, records, tuples
 from tests.plain_python import components_of, edit_distance
 
 
@@ -200,8 +201,8 @@ LOOSE = [(2, '{"z":null,"a.b":[1],"Z":"x"}'), (1, '{"z":1.5,"退款":{"k":true}}
 
 
 def test_loose_records_become_columns_in_order_of_first_appearance(spark):
-    wide = records_to_table(frame(spark, "n int, record string", LOOSE), "record", ["n"])
-    assert wide.columns == ["z", "退款", "a.b", "Z_1"]
+    (wide,) = records_to_tables(frame(spark, "n int, record string", LOOSE), "record", ["n"])
+    assert wide.columns == ["z", "退款", "a.b", "Z"]
     assert [tuple(row) for row in wide.collect()] == [
         ("1.5", '{"k":true}', None, None),
         (None, None, "[1]", "x"),
@@ -230,3 +231,29 @@ def test_headers_in_and_out(spark):
 def test_batches_are_appended_by_name_with_repeats(spark):
     first, second = frame(spark, "a int", [(1,)]), frame(spark, "b int, a int", [(2, 1)])
     assert tuples(columns.concat_batches(first, second, first)) == [(1, None), (1, None), (1, 2)]
+
+
+def test_surrounding_rows_are_listed_across_cuts(spark, either_slicing):
+    rows = skewed_rows()
+    around = ordered_groups(frame(spark, SKEWED, rows), ["key"], ["id"]).surrounding("id", "ids", 2)
+    expected = []
+    for key in {row[0] for row in rows}:
+        ids = [row[1] for row in rows if row[0] == key]
+        expected += [(own, ids[max(place - 2, 0) : place + 3]) for place, own in enumerate(ids)]
+    assert tuples(around.rows, "id", "ids") == sorted(expected)
+
+
+def test_neighbours_do_not_depend_on_cuts(spark, configure):
+    chance = random.Random(8)
+    rows = [(n, "g", *(chance.random() for _ in "xyz")) for n in range(3000)]
+    points = frame(spark, "id int, kind string, x double, y double, z double", rows)
+    whole = tuples(nearest_neighbours(points, "id", "kind", list("xyz"), 2))
+    configure(AS_IF_LARGE)
+    assert tuples(nearest_neighbours(points, "id", "kind", list("xyz"), 2)) == whole
+
+
+def test_the_bloom_filter_keeps_all_listed_rows_and_few_others(spark):
+    listed = spark.range(0, 1_000_000, 10).union(frame(spark, "id long", [(None,)]))
+    kept = probably_listed(spark.range(1_000_000).union(listed.where("id IS NULL")), listed)
+    assert listed.subtract(kept).isEmpty()
+    assert kept.count() < 100_100

@@ -104,7 +104,8 @@ def test_payees_are_latest_per_account_and_shared_nicknames_repeat_posts(spark):
 def test_transfers_and_held_back_posts_add_up_to_all_rewards(spark, data_dir):
     data = DataFolder(spark, data_dir)
     amounts, known = data.post_amounts(), data.payees()
-    parts = transfers.transfer_totals(amounts, known), transfers.held_back_posts(amounts, known)
+    totals = payouts.rewarded_totals(data.posts(), data.roster())
+    parts = transfers.transfer_totals(totals, known), transfers.held_back_posts(amounts, known)
     paid, held, owed = (rows.groupBy().sum("amount").first()[0] for rows in (*parts, amounts))
     assert paid + held == owed
 
