@@ -15,7 +15,7 @@ from dataclasses import asdict, is_dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from paperkite.jobs import exports, learning, merges, pages, payouts, sheets
+from paperkite.jobs import exports, learning, merges, pages, payouts, reports, sheets
 from paperkite.queries.catalog import run_query
 from paperkite.session import start_session
 from paperkite.streaming import captures, submissions, visits
@@ -38,13 +38,16 @@ JOBS = (
     exports.lookup_creator_profiles,
     exports.shortlist_creators,
     exports.build_invitations,
+    exports.recruit_creators,
     exports.plan_capture_resume,
     pages.read_link_lists,
     pages.parse_pages,
     pages.report_note_metrics,
     pages.audit_recent_notes,
     pages.queue_link_refetch,
+    reports.deliver_campaign_reports,
     merges.merge_payees,
+    merges.log_payee_workbooks,
     merges.merge_cost_uploads,
     merges.merge_creators,
     merges.merge_price_history,

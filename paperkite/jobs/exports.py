@@ -1,23 +1,30 @@
 """Jobs that turn captured API responses into files for people and other systems."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperkite.operators.columns import to_headers
 from paperkite.operators.joins import lookup
-from paperkite.operators.records import records_to_table
+from paperkite.operators.ordering import ordered_groups
+from paperkite.operators.records import COLUMNS_PER_TABLE, records_to_tables
 from paperkite.plans import capture_health, creators, invitations, orders, promotions
+from paperkite.plans.posting_audit import AuditWindow
 from paperkite.session import materialize
-from paperkite.settings import Site
+from paperkite.settings import CampaignBrief, Site
 from paperkite.sinks.delivery import Report, deliver
 from paperkite.sinks.text_files import write_json
 from paperkite.sinks.versions import VersionedFolder
 from paperkite.sources.captures import SearchPaging, accepted_pages, page_heads, page_records
-from paperkite.sources.layouts import API_PAGES, CAMPAIGNS, CREATOR_DETAILS
-from paperkite.sources.link_lists import read_lines
-from paperkite.sources.tables import read_table
+from paperkite.sources.layouts import API_PAGES, CREATOR_DETAILS, WEB_CAPTURES
+from paperkite.sources.link_lists import read_campaign_lines, read_lines
+from paperkite.sources.sheets import sheet_cells
+from paperkite.sources.tables import decode_files, read_table
+from paperkite.sources.web_pages import note_pages
 
 _ARCHIVE_SCHEMA = "capture_id bigint, page_num int, task_pos int, task variant"
+_CELL_SCHEMA = "row_num bigint, column_position int, field string, cell_text string"
 
 
 def _read_pages(spark: SparkSession, api_pages: str, endpoint: str) -> DataFrame:
@@ -35,13 +42,14 @@ def export_task_orders(
     The filter applies to the orders only. All accepted tasks are written.
     """
     pages = _read_pages(spark, api_pages, "tasks")
-    accepted = materialize(accepted_pages(pages, "tasks"))
+    heads = page_heads(pages)
+    accepted = materialize(accepted_pages(pages, "tasks", heads))
     with deliver(spark, output) as delivery:
         delivery.json("tasks", orders.raw_tasks(accepted).orderBy(*orders.TASK_PLACE))
         chosen = orders.filter_orders(orders.order_sightings(accepted), wanted)
         listed = chosen.orderBy(*orders.ORDER_PLACE)
         delivery.csv("orders", to_headers(listed, orders.ORDER_HEADERS))
-        delivery.findings("rejected_captures", capture_health.rejected_captures(page_heads(pages)))
+        delivery.findings("rejected_captures", capture_health.rejected_captures(heads))
     return delivery.report
 
 
@@ -69,23 +77,48 @@ def export_heat_report(
     first_day: str | None = None,
     last_day: str | None = None,
     title: str | None = None,
+    columns_per_sheet: int = COLUMNS_PER_TABLE,
 ) -> Report:
-    """Write the promotions that start in a range of days as JSON, and as CSV with every key."""
+    """Write the promotions that start in a range of days as JSON, and as CSV with every key.
+
+    Columns that do not fit the sheet 'report' go on in 'report-2' and so on.
+    """
     pages = _read_pages(spark, api_pages, "heat")
-    sightings = promotions.promotion_sightings(page_records(accepted_pages(pages, "heat"), "heat"))
+    heads = page_heads(pages)
+    accepted = accepted_pages(pages, "heat", heads)
+    sightings = promotions.promotion_sightings(page_records(accepted, "heat"))
     chosen = promotions.filter_promotions(sightings, first_day, last_day, title)
     place = promotions.RECORD_PLACE
     records = materialize(chosen.select(*place, "record"))
     with deliver(spark, output) as delivery:
         nested = records.orderBy(*place).withColumn("record", F.parse_json("record"))
         delivery.json("records", nested)
-        table = records_to_table(records, "record", place)
-        if table.columns:
-            delivery.csv("report", table)
-        delivery.findings("rejected_captures", capture_health.rejected_captures(page_heads(pages)))
+        tables = records_to_tables(records, "record", place, columns_per_sheet)
+        for number, table in enumerate(tables, 1):
+            delivery.csv("report" if number == 1 else f"report-{number}", table)
+        delivery.findings("rejected_captures", capture_health.rejected_captures(heads))
     return delivery.report
 
 
+def heat_report_cells(
+    spark: SparkSession, report: Report, columns_per_sheet: int = COLUMNS_PER_TABLE
+) -> DataFrame:
+    """Every filled cell of a delivered heat report, read back from its CSV files."""
+    if "report" not in report.figures:
+        return spark.createDataFrame([], _CELL_SCHEMA)
+    sheet = F.regexp_extract("path", r"/report-?([0-9]*)/[^/]*\z", 1).try_cast("int")
+    chunks = decode_files(spark, f"{report.folder}/report*/*.csv")
+    chunks = materialize(chunks.withColumn("sheet", F.coalesce(sheet, F.lit(1))))
+    files = chunks.where("chunk_num = 0").select("file_id", "sheet", "record_count")
+    placed = ordered_groups(files, ["sheet"], ["file_id"]).running_sum("record_count", "so_far")
+    return lookup(sheet_cells(chunks), placed.rows, "file_id").selectExpr(
+        "so_far - record_count + row_num AS row_num",
+        f"(sheet - 1) * {columns_per_sheet} + col_num AS column_position",
+        "header AS field",
+        "cell_text",
+    )
+
+
 def build_creator_catalogue(
     spark: SparkSession,
     api_pages: str,
@@ -97,7 +130,7 @@ def build_creator_catalogue(
     pages = _read_pages(spark, api_pages, "search")
     heads = page_heads(pages, paging)
     with deliver(spark, output) as delivery:
-        found = creators.catalogue(pages, paging, site)
+        found = creators.catalogue(pages, heads, site)
         delivery.workbooks("creators", found, creators.CATALOGUE_HEADERS, creators.SEARCH_PLACE)
         delivery.findings("rejected_captures", capture_health.rejected_captures(heads))
         delivery.findings("skipped_pages", capture_health.skipped_pages(heads))
@@ -136,11 +169,18 @@ def shortlist_creators(
 
 
 def build_invitations(
-    spark: SparkSession, lists: str, campaigns: str, output: str, campaign_id: int | None = None
+    spark: SparkSession,
+    lists: str,
+    output: str,
+    campaigns: str | None = None,
+    campaign_id: int | None = None,
+    brief: CampaignBrief = CampaignBrief(),
 ) -> Report:
-    """Write one JSON invitation per listed creator and report lines left out. Nothing is sent."""
-    lines = read_lines(spark, lists, "invite", campaign_id)
-    known = read_table(spark, campaigns, CAMPAIGNS)
+    """Write one JSON invitation per listed creator and report lines left out. Nothing is sent.
+
+    The campaign's details come from the table ``campaigns``, or else from the parameters.
+    """
+    lines, known = read_campaign_lines(spark, lists, "invite", campaigns, campaign_id, brief)
     with deliver(spark, output) as delivery:
         prepared = invitations.invitations(lines, known).orderBy("line_id")
         delivery.json("invitations", to_headers(prepared, invitations.INVITATION_KEYS))
@@ -148,6 +188,37 @@ def build_invitations(
     return delivery.report
 
 
+def recruit_creators(
+    spark: SparkSession,
+    web_captures: str,
+    api_pages: str,
+    creator_details: str,
+    output: str,
+    brief: CampaignBrief,
+    start_date: str,
+    max_picture_price: float = math.inf,
+    max_video_price: float = math.inf,
+    site: Site = Site(),
+) -> Report:
+    """Write invitations for affordable creators who wrote about the keywords. Nothing is sent.
+
+    Notes count from ``start_date``, a day as 'yyyyMMdd'. The table 'recruits' ranks the creators.
+    """
+    since = AuditWindow(start_date).start_millis()
+    if not (brief.keywords or "").strip():
+        raise ValueError("give the keywords to recruit by")
+    notes = note_pages(read_table(spark, web_captures, WEB_CAPTURES), site)
+    sightings = creators.creator_sightings(
+        read_table(spark, api_pages, API_PAGES), read_table(spark, creator_details, CREATOR_DETAILS)
+    )
+    known = creators.current_creators(sightings)
+    found = invitations.recruits(notes, known, brief, since, max_picture_price, max_video_price)
+    with deliver(spark, output) as delivery:
+        ranked = delivery.table("recruits", found).orderBy("position")
+        delivery.json("invitations", to_headers(ranked, invitations.INVITATION_KEYS))
+    return delivery.report
+
+
 def plan_capture_resume(spark: SparkSession, api_pages: str, output: str) -> Report:
     """Write the pages that broken export runs have to fetch again. Nothing is fetched."""
     heads = page_heads(read_table(spark, api_pages, API_PAGES))

@@ -6,12 +6,13 @@ Batches may come in any order and more than once. A merge that stops midway chan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperkite.functions.times import api_time
 from paperkite.operators.joins import lookup
 from paperkite.plans import costs, creators, orders, payees, promotions
 from paperkite.session import materialize
 from paperkite.settings import Site
 from paperkite.sinks.store import Store, last_commit_wins
-from paperkite.sources import uploads
+from paperkite.sources import sheets, uploads
 from paperkite.sources.captures import accepted_pages, page_records
 from paperkite.sources.layouts import (
     API_PAGES,
@@ -20,20 +21,44 @@ from paperkite.sources.layouts import (
     PAYEE_REGISTRATIONS,
     SHEET_FILES,
 )
-from paperkite.sources.tables import read_table
+from paperkite.sources.tables import is_sheet_path, read_form_sheets, read_lasting_rows, read_table
+
+# Spreadsheet programs disagree about days before 1901, and forms use them for "no date".
+_LAST_DOUBTFUL_YEAR = 1900
 
 
 def merge_payees(
     spark: SparkSession, registrations: str, location: str, site: Site = Site()
 ) -> DataFrame:
     """Keep each account's latest payment details; quarantine registrations without a valid time."""
-    batch = read_table(spark, registrations, PAYEE_REGISTRATIONS, site)
+    batch = read_lasting_rows(spark, registrations, PAYEE_REGISTRATIONS, site, reused_names=True)
     store = Store(spark, location, {"payees": payees.latest_registrations})
     untimed = store.unseen("quarantine", payees.untimed_registrations(batch), *batch.columns)
     store.commit({"payees": payees.latest_registrations(batch), "quarantine": untimed})
     return payees.tidy_payees(store.read("payees"))
 
 
+def log_payee_workbooks(
+    spark: SparkSession, workbooks: str, location: str, site: Site = Site()
+) -> DataFrame:
+    """Log every row of a folder of payee form workbooks, and say which one counts for its account.
+
+    A row is known by its file's name and its number there, so files may come again with more rows.
+    Rows whose time is no date-time cell are also listed in the table 'quarantine'.
+    """
+    layout, key = PAYEE_REGISTRATIONS, ("file_name", "row_num")
+    pattern = workbooks if is_sheet_path(workbooks) else f"{workbooks}/*.[xX]*"
+    chunks = read_form_sheets(spark, pattern, layout, site)
+    time = api_time("submitted_at")
+    rows = sheets.sheet_rows(chunks, ["file_name"], layout.headers).withColumn(
+        "registered_at", F.when(F.year(time) > _LAST_DOUBTFUL_YEAR, time)
+    )
+    store = Store(spark, location)
+    new = materialize(store.unseen("log", rows, *key))
+    store.commit({"log": new, "quarantine": new.where(F.isnull("registered_at"))})
+    return payees.with_log_status(store.read("log").drop("submitted_at"))
+
+
 def merge_cost_uploads(
     spark: SparkSession, cost_sheet: str, sheet_files: str, location: str
 ) -> DataFrame:

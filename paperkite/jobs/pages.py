@@ -5,11 +5,16 @@ from pyspark.sql import SparkSession
 from paperkite.operators.joins import lookup
 from paperkite.plans import notes, posting_audit
 from paperkite.session import materialize
-from paperkite.settings import Site
-from paperkite.sinks.delivery import Report, deliver
+from paperkite.settings import CampaignBrief, Site
+from paperkite.sinks.delivery import Report, deliver, time_stamp
 from paperkite.sources import web_pages
 from paperkite.sources.layouts import CAMPAIGNS, WEB_CAPTURES
-from paperkite.sources.link_lists import lines_without_link, numbered_links, read_lines
+from paperkite.sources.link_lists import (
+    lines_without_link,
+    numbered_links,
+    read_campaign_lines,
+    read_lines,
+)
 from paperkite.sources.tables import read_table
 
 
@@ -50,7 +55,7 @@ def report_note_metrics(
     headers = notes.NOTE_HEADERS | (notes.AUTHOR_HEADERS if with_authors else {})
     with deliver(spark, output) as delivery:
         report = notes.note_metrics(lines, captures, with_authors, site)
-        delivery.workbooks("notes", report, headers, ["line_id"], stamped=True)
+        delivery.workbooks("notes", report, headers, ["line_id"], stamp=time_stamp())
         delivery.findings("lines_without_link", lines_without_link(lines, "note"))
     return delivery.report
 
@@ -59,24 +64,31 @@ def audit_recent_notes(
     spark: SparkSession,
     links: str,
     web_captures: str,
-    campaigns: str,
     output: str,
     window: posting_audit.AuditWindow,
+    keywords: str | None = None,
+    campaigns: str | None = None,
     campaign_id: int | None = None,
     site: Site = Site(),
 ) -> Report:
-    """Write each audited creator's recent notes; report unusable profiles and quiet creators."""
-    audited = posting_audit.audited_links(read_lines(spark, links, "profile", campaign_id))
+    """Write each audited creator's recent notes; report unusable profiles and quiet creators.
+
+    Notes are flagged by ``keywords`` between spaces, or by those in the table ``campaigns``.
+    """
+    brief, layout = CampaignBrief(keywords=keywords), CAMPAIGNS.narrowed_to("campaign_id", "keywords")
+    lines, wanted = read_campaign_lines(
+        spark, links, "profile", campaigns, campaign_id, brief, layout
+    )
+    audited = posting_audit.audited_links(lines)
     captures = read_table(spark, web_captures, WEB_CAPTURES)
-    keywords = read_table(spark, campaigns, CAMPAIGNS.narrowed_to("campaign_id", "keywords"))
     profiles = posting_audit.audited_profiles(audited, captures)
     items = materialize(posting_audit.recent_items(profiles, captures, window, site))
     usable = profiles.select("profile_url")
     quiet = usable.join(items.where("accessible"), "profile_url", "left_anti")
     with deliver(spark, output) as delivery:
-        sheet = posting_audit.recent_notes(audited, items, keywords)
-        order = ["line_id", "feed_pos"]
-        delivery.workbooks("recent_notes", sheet, posting_audit.AUDIT_HEADERS, order, stamped=True)
+        sheet = posting_audit.recent_notes(audited, items, wanted)
+        headers, order = posting_audit.AUDIT_HEADERS, ["line_id", "feed_pos"]
+        delivery.workbooks("recent_notes", sheet, headers, order, stamp=time_stamp())
         delivery.findings("unusable_profiles", lookup(audited, usable, "profile_url", "left_anti"))
         delivery.findings("nothing_new", lookup(audited, quiet, "profile_url", "left_semi"))
     return delivery.report

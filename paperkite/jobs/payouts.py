@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperkite.functions.numbers import total
+from paperkite.operators.joins import lookup
 from paperkite.plans import payout_reports, payouts, transfers, uploaded_payouts
 from paperkite.plans.payees import current_payees
 from paperkite.plans.payouts import PAYOUT_HEADERS, PAYOUT_ORDER
@@ -14,7 +16,7 @@ from paperkite.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
 from paperkite.sources import sheets, uploads
 from paperkite.sources.layouts import PAYEE_REGISTRATIONS, SHEET_FILES, SUBMISSIONS
 from paperkite.sources.rosters import read_roster
-from paperkite.sources.tables import read_table
+from paperkite.sources.tables import is_sheet_path, read_lasting_rows, read_table
 
 
 def settle_payouts(
@@ -54,7 +56,7 @@ def export_payout_workbooks(
 ) -> Report:
     """Write one payout workbook per campaign, with a manifest made by reading them all back.
 
-    Nothing is published unless the workbooks hold every row.
+    Nothing is published unless the workbooks hold every row and add up to the sheet's totals.
     """
     sheet = materialize(
         payouts.settle(
@@ -67,12 +69,13 @@ def export_payout_workbooks(
     with deliver(spark, output) as delivery:
         folder = delivery.path("payouts")
         layout = {"headers": PAYOUT_HEADERS, "order": PAYOUT_ORDER, "per": ["campaign_id"]}
-        written = write_workbooks(sheet, folder, "payouts", max_rows=max_rows, **layout)
+        write_workbooks(sheet, folder, "payouts", max_rows=max_rows, **layout)
         manifest = delivery.table("manifest", workbook_manifest(spark, folder))
-        found = manifest.agg(F.sum("data_rows")).first()[0] or 0
-        if found != written:
-            raise RuntimeError(f"wrote {written} payout rows but read back {found}")
-        delivery.note(payouts=written)
+        due = sheet.agg(F.count("*"), total("base_reward"), total("amount_of_reward")).first()
+        found = manifest.agg(*map(total, ["data_rows", "base_total", "bonus_total"])).first()
+        if tuple(found) != tuple(due):
+            raise RuntimeError(f"rows and rewards should be {due[:]}, but the files hold {found[:]}")
+        delivery.note(payouts=due[0])
     return delivery.report
 
 
@@ -80,7 +83,7 @@ def workbook_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """What each payout workbook in a folder holds: rows, totals, and a few telling values."""
     needed = ("nickname", "base_reward", "amount_of_reward", "cloud_bank_number")
     headers = {column: PAYOUT_HEADERS[column] for column in needed}
-    chunks = sheets.decode_sheets(sheets.read_files(spark, folder), only=list(headers.values()))
+    chunks = sheets.decode_sheets(sheets.file_contents(spark, folder), only=list(headers.values()))
     name = r"\Apayouts-(.+)-([0-9]+)\.xlsx\z"
     return (
         sheets.sheet_rows(chunks, ["file_name"], headers)
@@ -124,19 +127,33 @@ def resettle_payouts(
     """Append to a ledger the top-ups and clawbacks that later submissions have caused.
 
     The first run stores a settlement of the posts before ``first_cutoff``, which never changes.
-    Each run appends only what that settlement and the ledger do not cover yet.
+    Each run appends only what that settlement and the ledger do not cover yet. A post in a sheet
+    is known by the sheet's name and its row, so sheets may be added and rows appended. If a paid
+    post is no longer in its place, the run is refused, as it might pay for it again.
     """
     store = Store(spark, location)
-    posts = payouts.clean_posts(read_table(spark, submissions, SUBMISSIONS, site))
+    posts = payouts.clean_posts(read_lasting_rows(spark, submissions, SUBMISSIONS, site))
     listed = read_roster(spark, roster, rules.agency, site)
     if not store.has("settlement"):
         store.commit({"settlement": payout_reports.settlement(posts, listed, rules, first_cutoff)})
-    due = payout_reports.settlement(posts, listed, rules)
+    first, due = store.read("settlement"), payout_reports.settlement(posts, listed, rules)
     ledger = store.read("ledger") if store.has("ledger") else None
-    store.commit({"ledger": payout_reports.adjustments(store.read("settlement"), due, ledger)})
+    if is_sheet_path(submissions):
+        _require_paid_posts(posts, first, ledger)
+    store.commit({"ledger": payout_reports.adjustments(first, due, ledger)})
     return store.read("ledger")
 
 
+def _require_paid_posts(posts: DataFrame, first: DataFrame, ledger: DataFrame | None) -> None:
+    key = ["submission_id", "nickname"]
+    paid = first.select(key) if ledger is None else first.select(key).union(ledger.select(key))
+    if lost := lookup(paid, posts.select(key), key, "left_anti", nulls_match=True).first():
+        raise ValueError(
+            f"a settled post by {lost.nickname!r} is no longer in its sheet and row;"
+            " sheets must keep their names, and rows their places"
+        )
+
+
 def write_transfer_list(
     spark: SparkSession,
     submissions: str,
@@ -148,11 +165,11 @@ def write_transfer_list(
 ) -> Report:
     """Write one bank transfer per card, and quarantine the rewarded posts that cannot be paid."""
     posts = payouts.clean_posts(read_table(spark, submissions, SUBMISSIONS, site))
-    amounts = payouts.post_amounts(posts, read_roster(spark, roster, rules.agency, site), rules)
-    amounts = materialize(amounts.select("submission_id", *payouts.CREATOR, "amount"))
+    listed = read_roster(spark, roster, rules.agency, site)
     payees = current_payees(read_table(spark, registrations, PAYEE_REGISTRATIONS, site))
     with deliver(spark, output) as delivery:
-        totals = transfers.transfer_totals(amounts, payees)
+        totals = transfers.transfer_totals(payouts.rewarded_totals(posts, listed, rules), payees)
         delivery.csv("transfers", totals.orderBy("cloud_bank_number"))
+        amounts = payouts.post_amounts(posts, listed, rules)
         delivery.findings("quarantine", transfers.held_back_posts(amounts, payees))
     return delivery.report

@@ -1,18 +1,20 @@
 """JSON records as columns: by declared fields, or by whatever keys the records turn out to have."""
 
 import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.functions.json_text import json_kind
+from paperkite.functions.evaluation import using
+from paperkite.functions.json_text import cell_text, json_kind
+from paperkite.operators.columns import with_costly_columns
 from paperkite.operators.ordering import with_position
 from paperkite.session import materialize
 
 # What a spreadsheet program can show.
-MAX_COLUMNS = 16_384
+COLUMNS_PER_TABLE = 16_384
 
 
 def snake_case(key: str) -> str:
@@ -61,24 +63,22 @@ def field_profile(records: DataFrame, record: str, order: Sequence[str], time: s
     )
 
 
-def records_to_table(records: DataFrame, record: str, order: Sequence[str]) -> DataFrame:
+def records_to_tables(
+    records: DataFrame, record: str, order: Sequence[str], width: int = COLUMNS_PER_TABLE
+) -> Iterator[DataFrame]:
     """JSON records in order, with one text column per key found, in order of first appearance.
 
-    Nested values stay JSON. Keys that differ only by case are numbered, as Spark would confuse
-    them. Only the key names leave the executors.
+    After ``width`` keys a further table begins, with the same rows. Columns are named by their keys
+    unchanged. Only the key names leave the executors, a table's worth at a time.
     """
     places = records.select(*order, F.posexplode(F.json_object_keys(record)).alias("place", "key"))
     firsts = places.groupBy("key").agg(F.min(F.struct(*order, "place")).alias("first"))
-    keys = [row.key for row in firsts.orderBy("first").take(MAX_COLUMNS + 1)]
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
-
-    uses: Counter = Counter()
-    columns = []
-    for key in keys:
-        repeat = uses[key.lower()]
-        uses[key.lower()] += 1
-        value = F.try_element_at("values", F.lit(key))
-        columns.append(value.alias(f"{key}_{repeat}" if repeat else key))
-    values = F.from_json(record, "map<string,string>")
-    return records.orderBy(*order).select(values.alias("values")).select(*columns)
+    keys = (row.key for row in firsts.orderBy("first").select("key").toLocalIterator())
+
+    def cell(_key: Column, text: Column, value: Column) -> Column:
+        return using(json_kind(value), lambda kind: cell_text(text, kind))
+
+    readings = (F.from_json(record, f"map<string,{kind}>") for kind in ("string", "variant"))
+    cells = with_costly_columns(records.orderBy(*order), {"cells": F.map_zip_with(*readings, cell)})
+    while names := list(islice(keys, width)):
+        yield cells.select(*(F.try_element_at("cells", F.lit(key)).alias(key) for key in names))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperkite.functions.numbers import money, ratio, total
-from paperkite.functions.text import trim
+from paperkite.functions.text import null_if_empty, trim
 from paperkite.functions.times import month_label
 from paperkite.operators.columns import concat_batches, require_columns
 from paperkite.operators.joins import lookup
@@ -21,6 +21,9 @@ PROMOTION_FEE = "加热费用"
 
 UNKNOWN = "unknown"
 
+# The columns of a ledger entry and their display headers.
+ENTRY_HEADERS = {"cost_date": "date", "account_name": "name", "entry_type": "type", "amount": "value"}
+
 _ENTRY = ("campaign_id", "account_name", "cost_date")
 
 
@@ -48,6 +51,38 @@ def ledger(cost_sheet: DataFrame) -> DataFrame:
     return with_position(copies, [], [*order, "copy"]).select("position", *entries.columns)
 
 
+def reconcile_promotion_fees(
+    cost_sheet: DataFrame, promotions: DataFrame, creators: DataFrame
+) -> DataFrame:
+    """Per account, the promotion fees that staff booked against the spend that was billed.
+
+    Accounts go by trimmed name. Fees without a name, or without a known creator, share one row.
+    """
+    name = null_if_empty(trim("account_name")).alias("account_name")
+    fees = ledger_entries(cost_sheet).where(F.col("entry_type") == PROMOTION_FEE)
+    owners = creators.selectExpr("user_id AS kol_id", "name AS account_name")
+    spent = promotions.groupBy("kol_id").agg(F.count("*").alias("bills"), F.sum("spend").alias("spend"))
+    accounts = (
+        concat_batches(fees.select("account_name", "amount"), lookup(spent, owners, "kol_id"))
+        .groupBy(name)
+        .agg(
+            F.count("amount").alias("entries"),
+            total("bills").alias("promotions"),
+            money(total("amount")).alias("booked"),
+            money(total("spend")).alias("billed"),
+        )
+    )
+    status = """CASE
+        WHEN account_name IS NULL THEN 'unattributed'
+        WHEN entries = 0 THEN 'not_booked'
+        WHEN promotions = 0 THEN 'not_billed'
+        WHEN difference = 0 THEN 'matched'
+        ELSE 'differs'
+    END AS status"""
+    difference = money(F.col("booked") - F.col("billed"))
+    return accounts.withColumn("difference", difference).selectExpr("*", status)
+
+
 def ledger_totals() -> list[Column]:
     """Aggregates over ledger entries: engagement, creator_fees and promotion_fees, unrounded."""
 

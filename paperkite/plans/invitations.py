@@ -1,13 +1,19 @@
 """Cooperation invitations: prepared as records, never sent, and followed through to orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.functions.text import trim
+from paperkite.functions.numbers import total
+from paperkite.functions.text import contains_any, trim, words
 from paperkite.functions.urls import CREATOR_ID
 from paperkite.operators.joins import lookup
+from paperkite.operators.ordering import descending, with_position
 from paperkite.operators.records import snake_case
 from paperkite.plans import orders
+from paperkite.session import materialize
+from paperkite.settings import CampaignBrief
+from paperkite.sources.link_lists import with_brief
+from paperkite.sources.web_pages import latest_notes
 
 # The 13 fields of an invitation, and the column or constant that fills each.
 _FIELDS = {
@@ -26,6 +32,7 @@ _FIELDS = {
     "brandUserId": "brand_id",
 }
 INVITATION_KEYS = {snake_case(key): key for key in _FIELDS}
+_FILLED_FIELDS = [f"{source} AS {snake_case(key)}" for key, source in _FIELDS.items()]
 
 
 def _invite_lines(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -40,9 +47,36 @@ def _invite_lines(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def invitations(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One invitation for each listed creator id, filled from the campaign."""
-    fields = [f"{source} AS {snake_case(key)}" for key, source in _FIELDS.items()]
     usable = _invite_lines(lines, campaigns).where(F.isnull("reason"))
-    return usable.selectExpr("line_id", "campaign_id", *fields)
+    return usable.selectExpr("line_id", "campaign_id", *_FILLED_FIELDS)
+
+
+def recruits(
+    notes: DataFrame,
+    creators: DataFrame,
+    brief: CampaignBrief,
+    since_millis: Column,
+    max_picture_price: float,
+    max_video_price: float,
+) -> DataFrame:
+    """Invitations for the affordable creators who lately wrote about a brief's keywords.
+
+    Each note counts once, as last seen. Creators are numbered by the likes of those notes.
+    """
+    latest = latest_notes(notes, "description", "author_id", "likes", "published_ms")
+    mentions = contains_any("description", words(F.lit(brief.keywords or "")))
+    authors = (
+        latest.where(mentions & (F.col("published_ms") >= since_millis))
+        .groupBy(F.col("author_id").alias("kol_id"))
+        .agg(F.count("*").alias("notes"), total("likes").alias("likes"))
+    )
+    affordable = creators.where(
+        (F.col("picture_price") <= max_picture_price) & (F.col("video_price") <= max_video_price)
+    )
+    found = materialize(authors.join(affordable.selectExpr("user_id AS kol_id", "name"), "kol_id"))
+    ranked = with_brief(with_position(found, [], [descending("likes"), "kol_id"]), brief)
+    creator_id, *details = _FILLED_FIELDS
+    return ranked.selectExpr(creator_id, "position", "name", "notes", "likes", *details)
 
 
 def lines_left_out(lines: DataFrame, campaigns: DataFrame) -> DataFrame:

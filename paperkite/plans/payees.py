@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.functions.text import remove_white_space, trim
-from paperkite.functions.times import form_time
+from paperkite.functions.times import form_time, hours_between, time_literal
 from paperkite.operators.columns import require_columns
 from paperkite.operators.ordering import Order, descending, ordered_groups
 from paperkite.operators.selection import latest_per_key
@@ -14,6 +14,8 @@ from paperkite.sources.layouts import PAYEE_REGISTRATIONS
 
 PAYMENT_DETAILS = ("cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number")
 
+_NAME_NUMBER_DIGITS = 20
+
 
 def _oldest_first() -> Order:
     return ["registered_at", descending("registration_id")]
@@ -48,6 +50,28 @@ def current_payees(registrations: DataFrame, scope: Sequence[str] = ()) -> DataF
     return tidy_payees(latest_registrations(registrations, scope), scope)
 
 
+def with_log_status(log: DataFrame) -> DataFrame:
+    """Logged sheet rows with a ``status``: 'current', 'superseded' or 'no_time'.
+
+    An account's latest row is current. Ties go to the first file, with numbers in file names read
+    as numbers, and then to the first row.
+    """
+    padded = F.regexp_replace("file_name", "[0-9]+", "0" * _NAME_NUMBER_DIGITS + "$0")
+    natural_name = F.regexp_replace(padded, f"0*([0-9]{{{_NAME_NUMBER_DIGITS},}})", "$1")
+    age = hours_between(F.col("registered_at"), time_literal("1970-01-01"))
+    place = F.struct("file_name", "row_num")
+    firsts = (
+        log.where(F.isnotnull("registered_at"))
+        .groupBy("red_id")
+        .agg(F.min_by(place, F.struct(age, natural_name, place)).alias("place"))
+    )
+    current = firsts.select("place.*", F.lit("current").alias("status"))
+    other_status = F.nvl2("registered_at", F.lit("superseded"), F.lit("no_time"))
+    return log.join(current, ["file_name", "row_num"], "left").withColumn(
+        "status", F.coalesce("status", other_status)
+    )
+
+
 def card_changes(registrations: DataFrame) -> DataFrame:
     """The registrations that send an account's money to another card than the one before.
 

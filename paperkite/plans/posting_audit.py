@@ -6,7 +6,7 @@ from datetime import date
 from functools import partial
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperkite.functions.text import contains_any, words
@@ -59,6 +59,10 @@ class AuditWindow:
             start = f"{self.start_date!r} in {self.time_zone}"
             raise ValueError(f"invalid start date {start}: {error}") from error
 
+    def start_millis(self) -> Column:
+        """When the window opens, in epoch milliseconds."""
+        return day_start_millis(F.lit(self.start_date), self.time_zone)
+
 
 def audited_links(lines: DataFrame) -> DataFrame:
     """The lines that ask for a profile to be audited."""
@@ -97,8 +101,7 @@ def recent_items(
     # A window holds the feed of one page, which was one row before it was exploded.
     so_far = Window.partitionBy("profile_url").orderBy("feed_pos")
     too_many = F.count("published").over(so_far) > window.note_limit
-    start = day_start_millis(F.lit(window.start_date), window.time_zone)
-    too_old = F.min("published").over(so_far) < start
+    too_old = F.min("published").over(so_far) < window.start_millis()
     shown = {
         "nickname": ("nickname", INACCESSIBLE_NAME),
         "fans_text": ("fans_by_type", ""),

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperkite.jobs import exports
 from paperkite.jobs.merges import merge_promotions
 from paperkite.models import promotion_lift
 from paperkite.operators.records import field_profile
-from paperkite.plans import promotions
+from paperkite.plans import costs, promotions
 from paperkite.queries.data_folder import DataFolder
 from paperkite.session import scratch_folder
-from paperkite.sources.layouts import API_PAGES
+from paperkite.sources.layouts import API_PAGES, COST_SHEET
 
 REPORT_DAYS = {"first_day": "2025-11-03", "last_day": "2025-12-18"}
 
@@ -23,6 +24,20 @@ def export_heat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select(*promotions.RECORD_PLACE, *promotions.PROMOTION_COLUMNS)
 
 
+def deliver_heat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All promotion records delivered as a wide CSV sheet, and read back cell by cell."""
+    pages = DataFolder(spark, data_dir).path(API_PAGES)
+    report = exports.export_heat_report(spark, pages, scratch_folder(spark, "heat-report"))
+    return exports.heat_report_cells(spark, report)
+
+
+def reconcile_promotion_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's booked promotion fees against the spend that the platform reports."""
+    data = DataFolder(spark, data_dir)
+    sheet = data.table(COST_SHEET)
+    return costs.reconcile_promotion_fees(sheet, data.promotions(), data.creators())
+
+
 def upsert_heat_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each promotion's latest running totals."""
     pages = DataFolder(spark, data_dir).path(API_PAGES)

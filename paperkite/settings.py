@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 # Pairs of (threshold, reward), in any order.
 Tiers = Sequence[tuple[float, int]]
@@ -42,6 +43,25 @@ class KpiTargets:
     posts: int = 400
 
 
+@dataclass(frozen=True)
+class CampaignBrief:
+    """A campaign given by parameters. Keywords stand between spaces, and dates are 'yyyy-MM-dd'."""
+
+    brand_id: str | None = None
+    brand_name: str | None = None
+    product_name: str | None = None
+    keywords: str | None = None
+    publish_start: str | None = None
+    publish_end: str | None = None
+    invite_content: str | None = None
+    contact_info: str | None = None
+
+    def __post_init__(self) -> None:
+        for day in (self.publish_start, self.publish_end):
+            if day is not None and date.fromisoformat(day).isoformat() != day:
+                raise ValueError(f"the date {day!r} is not in the form yyyy-MM-dd")
+
+
 @dataclass(frozen=True)
 class Site:
     """The social platform: its name in form headers, its hosts, and its counter tags' prefix."""

@@ -1,13 +1,14 @@
 """Everything that one run of a job hands over, published as one folder."""
 
+import fnmatch
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 from zoneinfo import ZoneInfo
 
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 
 from paperkite.filesystem import FileSystem
@@ -17,10 +18,12 @@ from paperkite.session import materialize
 from paperkite.settings import LOCAL_TIME_ZONE
 from paperkite.sinks import text_files
 from paperkite.sinks.versions import VersionedFolder
-from paperkite.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
+from paperkite.sinks.workbooks import MAX_DATA_ROWS, place_in_files, write_workbooks
 
 logger = logging.getLogger(__name__)
 
+_FILE_COLUMN = "delivered_file"
+
 
 @dataclass
 class Report:
@@ -74,27 +77,44 @@ class Delivery:
         order: Order,
         *,
         per: Sequence[str] = (),
-        stamped: bool = False,
+        stamp: str | None = None,
         max_rows: int = MAX_DATA_ROWS,
     ) -> None:
-        """Write workbooks under display headers; CSV if that fails, and nothing without rows."""
+        """Write workbooks under display headers, and nothing without rows.
+
+        If any step of that fails, CSV files with the same names and rows take their place.
+        """
         rows = materialize(rows)
         self.report.figures[name] = 0
         if rows.isEmpty():
             return
-        now = datetime.now(ZoneInfo(LOCAL_TIME_ZONE))
-        title = f"{name}_{now:%Y%m%d_%H%M%S}" if stamped else name
+        ending = f"_{stamp}" if stamp else ""
+        layout = {"per": per, "max_rows": max_rows}
         try:
             with self._files.work_folder(self._folder) as attempt:
                 self.report.figures[name] = write_workbooks(
-                    rows, attempt, title, headers, order, per=per, max_rows=max_rows
+                    rows, attempt, name, headers, order, ending=f"{ending}.xlsx", **layout
                 )
                 self._files.rename(attempt, self.path(name))
-        except PythonException as error:
+        except Exception as error:
             logger.warning("cannot write %s as workbooks, writing CSV instead: %s", name, error)
-            # CSV files are not split by key, so the key has to be a column.
-            labelled = {**{key: key for key in per}, **headers}
-            self.csv(name, to_headers(rows.orderBy(*per, *order), labelled))
+            placed = place_in_files(rows, name, order, ending=f"{ending}.csv", **layout)
+            self._named_csv_files(name, to_headers(placed, {**headers, "_file": _FILE_COLUMN}))
+
+    def _named_csv_files(self, name: str, rows: DataFrame) -> None:
+        """Let Spark's own writer, which shares nothing with that of workbooks, fill the files."""
+        self._files.make_folder(self.path(name))
+        with self._files.work_folder(self._folder) as split:
+            self.report.figures[name] = text_files.write_csv(rows, split, split_by=[_FILE_COLUMN])
+            for folder in fnmatch.filter(self._files.names(split), f"{_FILE_COLUMN}=*"):
+                (part,) = fnmatch.filter(self._files.names(f"{split}/{folder}"), "part-*")
+                target = f"{self.path(name)}/{unquote(folder.partition('=')[2])}"
+                self._files.rename(f"{split}/{folder}/{part}", target)
+
+
+def time_stamp() -> str:
+    """The present local time as it stands in file names."""
+    return f"{datetime.now(ZoneInfo(LOCAL_TIME_ZONE)):%Y%m%d_%H%M%S}"
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """CSV, JSON Lines and Parquet output. Each writer returns the number of rows it wrote."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from paperkite.sources.csv_files import BYTE_ORDER_MARK
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -23,14 +23,20 @@ def json_text(value: Column | str) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def write_csv(rows: DataFrame, folder: str, *, bom: bool = True) -> int:
+def write_csv(rows: DataFrame, folder: str, *, bom: bool = True, split_by: Sequence[str] = ()) -> int:
     """Write UTF-8 CSV files with a header, even for no rows. Sorted rows stay in file order.
 
-    The byte order mark makes spreadsheet programs read the files as UTF-8.
+    The byte order mark makes spreadsheet programs read the files as UTF-8. It rides on the first
+    header, and is left out if that needs quotes, inside which it would change the header. Columns
+    to ``split_by`` must come last, and name subfolders instead of being written.
     """
     first, *others = rows.columns
-    marked = rows.toDF(BYTE_ORDER_MARK + first, *others) if bom else rows
-    return _counted(marked, lambda writer: writer.options(**_CSV_OPTIONS).csv(folder))
+    markable = bom and re.fullmatch(r'[^,"\r\n]+', first)
+    marked = rows.toDF(BYTE_ORDER_MARK + first, *others) if markable else rows
+    # An empty value that is alone in its record would make an empty line, which is no record.
+    empty = '""' if len(others) == len(split_by) else ""
+    options = {**_CSV_OPTIONS, "emptyValue": empty, "nullValue": empty}
+    return _counted(marked, lambda out: out.options(**options).partitionBy(*split_by).csv(folder))
 
 
 def write_json(rows: DataFrame, folder: str) -> int:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paperkite.filesystem import FileSystem
+from paperkite.functions.times import hours_between, time_literal
 from paperkite.operators.columns import column_named
 from paperkite.operators.joins import spread
 from paperkite.operators.ordering import Order, with_position
@@ -30,16 +31,16 @@ from paperkite.sources.workbook_files import DAY_ZERO
 # What a sheet holds below its header row.
 MAX_DATA_ROWS = 1_048_575
 
-# A long sheet may outgrow the 2 GB of a plain zip entry. Short ones do without the extension,
+# A large sheet may outgrow the 2 GB of a plain zip entry. Small ones do without the extension,
 # which older programs cannot read.
-_ZIP64_FROM_ROWS = 50_000
+_ZIP64_FROM_CHARACTERS = 32 * 2**20
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEET_SPACE = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK_KINDS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT_KIND = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-# The fixed parts of a one-sheet workbook. Cell style 1 shows a date.
+# The fixed parts of a one-sheet workbook. Cell style 1 shows a date, and 2 a date and time.
 _PACKAGE = {
     "[Content_Types].xml": f"""<Types xmlns="{_SCHEMAS}/package/2006/content-types">
 <Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
@@ -60,7 +61,8 @@ _PACKAGE = {
     "xl/styles.xml": f"""<styleSheet xmlns="{_SHEET_SPACE}">
 <fonts><font/></fonts><fills><fill><patternFill/></fill></fills><borders><border/></borders>
 <cellStyleXfs><xf/></cellStyleXfs>
-<cellXfs><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs>
+<cellXfs><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/>
+<xf numFmtId="22" applyNumberFormat="1"/></cellXfs>
 </styleSheet>""",
 }
 
@@ -68,6 +70,7 @@ _PACKAGE = {
 _TEXT_CELL = ('" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 _NUMBER_CELL = ('"><v>', "</v></c>")
 _DATE_CELL = ('" s="1"><v>', "</v></c>")
+_TIME_CELL = ('" s="2"><v>', "</v></c>")
 _BOOLEAN_CELL = ('" t="b"><v>', "</v></c>")
 
 # Characters that XML cannot carry, and underscores that would read as the escape for one.
@@ -79,6 +82,25 @@ _NEEDS_ESCAPE = re.compile(
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def place_in_files(
+    rows: DataFrame, name: str, order: Order, per: Sequence[str], max_rows: int, ending: str
+) -> DataFrame:
+    """Add ``_file``, named NAME-KEY-0001 and an ending, and ``_row``, which is 2 for its first.
+
+    There is one file for each value of the ``per`` columns, and a further one whenever
+    ``max_rows`` is reached, so no task writes more than a sheet's worth of any one key.
+    """
+    file_name = F.concat_ws(
+        "-",
+        F.lit(name),
+        *(F.coalesce(F.url_encode(F.col(key).cast("string")), F.lit("(none)")) for key in per),
+        F.format_string("%04d%s", F.expr(f"_index DIV {max_rows} + 1"), F.lit(ending)),
+    )
+    numbered = with_position(rows, per, order, "_index", start=0)
+    placed = numbered.withColumns({"_file": file_name, "_row": F.col("_index") % max_rows + 2})
+    return spread(placed, "_file").sortWithinPartitions("_file", "_row")
+
+
 def write_workbooks(
     rows: DataFrame,
     folder: str,
@@ -88,31 +110,25 @@ def write_workbooks(
     *,
     per: Sequence[str] = (),
     max_rows: int = MAX_DATA_ROWS,
+    ending: str = ".xlsx",
+    typed: Mapping[str, str] | None = None,
 ) -> int:
-    """Write the columns in ``headers`` as workbooks named NAME-KEY-0001.xlsx; count the rows.
+    """Write the columns in ``headers`` as the workbooks of :func:`place_in_files`; count the rows.
 
-    There is one workbook for each value of the ``per`` columns, and a further one whenever
-    ``max_rows`` is reached, so no task writes more than a sheet's worth of any one key. Text stays
-    text, so card numbers keep their leading zeros. Arrays and structs are written as JSON.
+    Text stays text, so card numbers keep their leading zeros. Arrays and structs are written as
+    JSON. ``typed`` names, for a text column, the column with its parsed value: that is written
+    where there is one, and the text elsewhere.
     """
-    numbered = with_position(rows, per, order, "_index", start=0)
-    file_name = F.concat_ws(
-        "-",
-        F.lit(name),
-        *(F.coalesce(F.url_encode(F.col(key).cast("string")), F.lit("(none)")) for key in per),
-        F.format_string("%04d.xlsx", F.expr(f"_index DIV {max_rows} + 1")),
-    )
-    placed = numbered.withColumns({"_file": file_name, "_row": F.col("_index") % max_rows + 2})
-    cells = [
-        _cell(column_named(column), rows.schema[column].dataType, _column_letters(index))
-        for index, column in enumerate(headers)
-    ]
+
+    def cell(index: int, column: str) -> Column:
+        sources = dict.fromkeys([(typed or {}).get(column, column), column])
+        letters = _column_letters(index)
+        return F.coalesce(*(_cell(column_named(x), rows.schema[x].dataType, letters) for x in sources))
+
+    cells = [cell(index, column) for index, column in enumerate(headers)]
     row_xml = F.concat_ws("", F.format_string('<row r="%d">', "_row"), *cells, F.lit("</row>"))
-    rendered = (
-        spread(placed, "_file")
-        .sortWithinPartitions("_file", "_row")
-        .select("_file", row_xml.alias("_xml"))
-    )
+    placed = place_in_files(rows, name, order, per, max_rows, ending)
+    rendered = placed.select("_file", row_xml.alias("_xml"))
 
     files = FileSystem(rows.sparkSession, folder)
     target = files.qualified(folder)
@@ -151,6 +167,8 @@ def _cell(value: Column, kind: T.DataType, letters: str) -> Column:
         return rendered(_BOOLEAN_CELL, value.cast("int"))
     if isinstance(kind, T.DateType):
         return rendered(_DATE_CELL, F.datediff(value, F.lit(DAY_ZERO.isoformat())))
+    if isinstance(kind, T.TimestampNTZType):
+        return rendered(_TIME_CELL, hours_between(time_literal(DAY_ZERO.isoformat()), value) / 24)
     if isinstance(kind, T.DoubleType | T.FloatType):
         finite = F.abs(value) < float("inf")
         return F.when(finite, rendered(_NUMBER_CELL, value)).otherwise(rendered(_TEXT_CELL, value))
@@ -182,9 +200,11 @@ def _write_partition(
 
 
 def _write_workbook(stream: pa.NativeFile, header_xml: str, rows: Iterator[str]) -> int:
-    first_rows = list(itertools.islice(rows, _ZIP64_FROM_ROWS))
-    is_long = len(first_rows) == _ZIP64_FROM_ROWS
-    count = 0
+    first_rows, characters, count = [], 0, 0
+    while characters < _ZIP64_FROM_CHARACTERS and (row := next(rows, None)):
+        first_rows.append(row)
+        characters += len(row)
+    is_long = characters >= _ZIP64_FROM_CHARACTERS
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for part, content in _PACKAGE.items():
             archive.writestr(part, content)

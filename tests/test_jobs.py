@@ -1,6 +1,5 @@
 """The entry points from end to end: files in, files and a report out."""
 
-import csv
 import json
 from datetime import date
 
@@ -12,26 +11,26 @@ from paperkite.operators.columns import MissingColumnsError
 from paperkite.plans.creators import CATALOGUE_HEADERS, CreatorSearch
 from paperkite.plans.payouts import PAYOUT_HEADERS
 from paperkite.plans.posting_audit import AUDIT_HEADERS, AuditWindow
-from paperkite.settings import KpiTargets, Site
+from paperkite.settings import CampaignBrief, KpiTargets, Site
 from paperkite.sources import layouts
 from paperkite.sources.link_lists import read_lines
 from paperkite.sources.rosters import read_roster
 from paperkite.sources.tables import MAX_CSV_BYTES_SETTING, read_table
 from tests import builders
 from tests.builders import REFUSED, body, note_link, page, profile_link, single_page, visit
-from tests.helpers import read_csv, read_json, read_json_text, read_workbooks, save, tuples
+from tests.helpers import (
+    read_csv,
+    read_json,
+    read_json_text,
+    read_workbooks,
+    save,
+    tuples,
+    write_sheet,
+)
 
 CREATOR = "0123456789abcdef01234567"
 
 
-def write_sheet(path, layout, rows, encoding="utf-8", platform="平台"):
-    """Write rows as a form would export them, with repeated headers not numbered."""
-    headers = [h.removesuffix("_1").replace("平台", platform) for h in layout.headers.values()]
-    with path.open("w", encoding=encoding, newline="") as file:
-        csv.writer(file).writerows([headers, *(map(row.get, layout.headers) for row in rows)])
-    return str(path)
-
-
 def write_text(path, text):
     path.write_text(text, "utf-8")
     return str(path)
@@ -314,8 +313,13 @@ def test_invitations_are_written_with_all_thirteen_fields(spark, tmp_path, outpu
     ids = write_text(tmp_path / "ids.txt", f" {CREATOR}\n\nnot an id\n")
     campaign = {"campaign_id": 7, "brand_id": "b", "publish_start": date(2025, 8, 1)}
     campaigns = save(tmp_path / "c", layouts.CAMPAIGNS, [campaign])
-    report = exports.build_invitations(spark, ids, campaigns, output, campaign_id=7)
+    with pytest.raises(ValueError, match="give the campaign_id"):
+        exports.build_invitations(spark, ids, output, campaigns)
+    brief = CampaignBrief(brand_id="b", publish_start="2025-08-01")
+    from_brief = exports.build_invitations(spark, ids, output, brief=brief)
+    report = exports.build_invitations(spark, ids, output, campaigns, campaign_id=7)
     (invitation,) = read_json(f"{report.folder}/invitations")
+    assert read_json(f"{from_brief.folder}/invitations") == [invitation]
     assert len(invitation) == 13
     assert (invitation["kolId"], invitation["brandUserId"]) == (CREATOR, "b")
     assert (invitation["expectedPublishTimeStart"], invitation["inviteType"]) == ("2025-08-01", 2)
@@ -357,11 +361,13 @@ def test_note_report_and_link_work_lists(spark, captures, tmp_path, output):
     assert pages.parse_pages(spark, captures, output).figures == {"notes": 1, "profiles": 2}
 
 
-def test_audit_sheet_and_its_findings(spark, captures, tmp_path, output):
+@pytest.mark.parametrize("from_table", [True, False])
+def test_audit_sheet_and_its_findings(spark, captures, tmp_path, output, from_table):
     links = write_text(tmp_path / "l.txt", "\n".join(map(profile_link, [CREATOR, "quiet", "gone"])))
     campaigns = write_text(tmp_path / "c.json", '{"campaign_id": 1, "keywords": "tea"}')
     window = AuditWindow("20250822")
-    report = pages.audit_recent_notes(spark, links, captures, campaigns, output, window)
+    source = {"campaigns": campaigns, "campaign_id": 1} if from_table else {"keywords": "x tea"}
+    report = pages.audit_recent_notes(spark, links, captures, output, window, **source)
     header, row = only_workbook(report, "recent_notes")
     assert (header, row[0], row[-1]) == (list(AUDIT_HEADERS.values()), "ana", "1")
     assert [line["line_id"] for line in read_json(f"{report.folder}/nothing_new")] == [2]

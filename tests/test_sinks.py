@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paperkite.sinks import store as store_module
 from paperkite.sinks import text_files, workbooks
-from paperkite.sinks.delivery import deliver
+from paperkite.sinks.delivery import deliver, time_stamp
 from paperkite.sinks.store import Store, last_commit_wins
 from tests.helpers import frame, local, read_csv, read_json_text, read_workbooks, tuples
 
@@ -99,9 +99,9 @@ def test_a_rerun_gets_a_clean_folder_and_a_failed_run_none(spark, tmp_path):
 
 def test_stamped_workbooks_carry_date_and_time(spark, tmp_path):
     with deliver(spark, str(tmp_path)) as delivery:
-        delivery.workbooks("ids", spark.range(1), {"id": "id"}, ["id"], stamped=True)
+        delivery.workbooks("ids", spark.range(1), {"id": "id"}, ["id"], stamp=time_stamp())
     (name,) = read_workbooks(f"{delivery.report.folder}/ids")
-    assert re.fullmatch(r"ids_\d{8}_\d{6}-0001\.xlsx", name)
+    assert re.fullmatch(r"ids-0001_\d{8}_\d{6}\.xlsx", name)
 
 
 def test_csv_stands_in_when_workbooks_cannot_be_written(spark, tmp_path, monkeypatch):
@@ -131,11 +131,18 @@ def test_a_commit_without_its_mark_is_ignored(spark, tmp_path):
     assert tuples(store.read("a")) == [(0,)]
 
 
-def test_upserted_tables_are_compacted_without_changing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "_MAX_PARTS", 2)
-    store = Store(spark, str(tmp_path), {"t": last_commit_wins("key")})
-    for number, key in enumerate(["a", None, "a", None]):
-        store.commit({"t": frame(spark, "n int, key string", [(number, key)])}, label=str(number))
-    assert tuples(store.read("t")) == [(2, "a"), (3, None)]
-    assert len({local(path).parent for path in store.read("t").inputFiles()}) == 2
-    assert store.last_label == "3"
+def test_tables_are_compacted_in_tiers_without_changing(spark, tmp_path, monkeypatch):
+    def parts(name):
+        return len({local(path).parent for path in store.read(name).inputFiles()})
+
+    monkeypatch.setattr(store_module, "_PARTS_PER_TIER", 2)
+    store, counts = Store(spark, str(tmp_path), {"upserted": last_commit_wins("key")}), []
+    batches = list(enumerate(["a", None, "b", None, "a", "c", "a"]))
+    for batch in batches:
+        rows = frame(spark, "n int, key string", [batch])
+        store.commit({"upserted": rows, "growing": rows}, label=str(batch[0]))
+        counts.append((parts("upserted"), parts("growing")))
+    assert counts == [(n, n) for n in (1, 1, 2, 1, 2, 2, 3)]
+    assert tuples(store.read("upserted")) == [(2, "b"), (3, None), (5, "c"), (6, "a")]
+    assert tuples(store.read("growing")) == batches
+    assert store.last_label == "6"
