@@ -75,7 +75,8 @@ def audit_recent_notes(
 
     Notes are flagged by ``keywords`` between spaces, or by those in the table ``campaigns``.
     """
-    brief, layout = CampaignBrief(keywords=keywords), CAMPAIGNS.narrowed_to("campaign_id", "keywords")
+    brief = CampaignBrief(keywords=keywords)
+    layout = CAMPAIGNS.narrowed_to("campaign_id", "keywords")
     lines, wanted = read_campaign_lines(
         spark, links, "profile", campaigns, campaign_id, brief, layout
     )

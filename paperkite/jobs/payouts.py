@@ -74,7 +74,7 @@ def export_payout_workbooks(
         due = sheet.agg(F.count("*"), total("base_reward"), total("amount_of_reward")).first()
         found = manifest.agg(*map(total, ["data_rows", "base_total", "bonus_total"])).first()
         if tuple(found) != tuple(due):
-            raise RuntimeError(f"rows and rewards should be {due[:]}, but the files hold {found[:]}")
+            raise RuntimeError(f"rows and rewards are {due[:]}, but the files hold {found[:]}")
         delivery.note(payouts=due[0])
     return delivery.report
 

@@ -22,7 +22,12 @@ PROMOTION_FEE = "加热费用"
 UNKNOWN = "unknown"
 
 # The columns of a ledger entry and their display headers.
-ENTRY_HEADERS = {"cost_date": "date", "account_name": "name", "entry_type": "type", "amount": "value"}
+ENTRY_HEADERS = {
+    "cost_date": "date",
+    "account_name": "name",
+    "entry_type": "type",
+    "amount": "value",
+}
 
 _ENTRY = ("campaign_id", "account_name", "cost_date")
 
@@ -61,7 +66,9 @@ def reconcile_promotion_fees(
     name = null_if_empty(trim("account_name")).alias("account_name")
     fees = ledger_entries(cost_sheet).where(F.col("entry_type") == PROMOTION_FEE)
     owners = creators.selectExpr("user_id AS kol_id", "name AS account_name")
-    spent = promotions.groupBy("kol_id").agg(F.count("*").alias("bills"), F.sum("spend").alias("spend"))
+    spent = promotions.groupBy("kol_id").agg(
+        F.count("*").alias("bills"), F.sum("spend").alias("spend")
+    )
     accounts = (
         concat_batches(fees.select("account_name", "amount"), lookup(spent, owners, "kol_id"))
         .groupBy(name)

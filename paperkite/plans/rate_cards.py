@@ -27,7 +27,8 @@ def rate_card_costs(
     under every card, so they are counted first and only those classes are priced.
     """
     few_tiers = rate_cards.count() <= max_shared_tiers
-    floor, price = (_floor_in_place, _price_in_place) if few_tiers else (_floor_by_join, _price_by_join)
+    floor = _floor_in_place if few_tiers else _floor_by_join
+    price = _price_in_place if few_tiers else _price_by_join
     values = _counted_values(posts)
     for basis in _BASES:
         thresholds = rate_cards.where(F.col("basis") == basis).select("threshold").distinct()

@@ -25,7 +25,7 @@ def _hold_reason() -> Column:
 
 
 def transfer_totals(owed: DataFrame, payees: DataFrame) -> DataFrame:
-    """One total per card, over the creators' rewarded totals that lead to exactly one valid card."""
+    """One total per card, over the rewarded totals that lead to exactly one valid card."""
     payable = _accounts_by_nickname(payees).where(_hold_reason().isNull())
     return (
         lookup(owed, payable, "nickname", "inner")

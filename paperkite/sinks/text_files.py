@@ -23,7 +23,9 @@ def json_text(value: Column | str) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def write_csv(rows: DataFrame, folder: str, *, bom: bool = True, split_by: Sequence[str] = ()) -> int:
+def write_csv(
+    rows: DataFrame, folder: str, *, bom: bool = True, split_by: Sequence[str] = ()
+) -> int:
     """Write UTF-8 CSV files with a header, even for no rows. Sorted rows stay in file order.
 
     The byte order mark makes spreadsheet programs read the files as UTF-8. It rides on the first

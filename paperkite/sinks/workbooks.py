@@ -122,8 +122,8 @@ def write_workbooks(
 
     def cell(index: int, column: str) -> Column:
         sources = dict.fromkeys([(typed or {}).get(column, column), column])
-        letters = _column_letters(index)
-        return F.coalesce(*(_cell(column_named(x), rows.schema[x].dataType, letters) for x in sources))
+        letters, schema = _column_letters(index), rows.schema
+        return F.coalesce(*(_cell(column_named(x), schema[x].dataType, letters) for x in sources))
 
     cells = [cell(index, column) for index, column in enumerate(headers)]
     row_xml = F.concat_ws("", F.format_string('<row r="%d">', "_row"), *cells, F.lit("</row>"))

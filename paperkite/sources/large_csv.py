@@ -35,7 +35,7 @@ _DECODED = f"""path string, number long, header array<string>, widest int, recor
 
 
 def read_large_csvs(lines: DataFrame) -> DataFrame:
-    """The sheet chunks, by ``path``, of the files behind a text source that splits at line feeds."""
+    """The sheet chunks, by ``path``, of the files behind a text source split at line feeds."""
     located = lines.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),

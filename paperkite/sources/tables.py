@@ -73,7 +73,8 @@ def read_lasting_rows(
     chunks = read_form_sheets(spark, path, layout, site)
     name = F.substring_index("path", "/", -1 - re.sub(r"\A[^*?\[{]*", "", path).count("/"))
     traits = [name, F.min(F.get("records", 0))] if reused_names else [name]
-    identities = chunks.groupBy("path").agg(F.shiftrightunsigned(F.xxhash64(*traits), 2).alias("id"))
+    identity = F.shiftrightunsigned(F.xxhash64(*traits), 2)
+    identities = chunks.groupBy("path").agg(identity.alias("id"))
     rows = _form_rows(lookup(chunks, identities, "path"), "id", layout)
     return rows.withColumn(layout.row_id, F.col("id") + F.col("row_num")).select(*layout.types)
 

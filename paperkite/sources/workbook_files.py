@@ -109,7 +109,7 @@ def _open_first_sheet(archive: zipfile.ZipFile, with_times: bool) -> tuple[str,
 
 
 def _date_text(stored: str, day_zero: date, with_time: bool) -> str:
-    """A number of days as a date. One that no calendar reaches, such as 20250801, stays as it is."""
+    """A number of days as a date. One beyond the calendar, such as 20250801, stays as it is."""
     try:
         if not with_time:
             return (day_zero + timedelta(days=float(stored) // 1)).isoformat()

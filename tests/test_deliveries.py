@@ -38,7 +38,7 @@ def test_the_heat_csv_holds_every_accepted_cell(spark, data_dir):
 
 
 @pytest.mark.parametrize("columns_per_sheet", [1000, 5])
-def test_awkward_keys_and_values_survive_in_any_number_of_sheets(spark, tmp_path, columns_per_sheet):
+def test_awkward_keys_and_values_survive_in_any_sheets(spark, tmp_path, columns_per_sheet):
     texts = [
         '{"a":100.0,"A":5e-4,"b.c":12345678.5,"d`":-1.5E+21,"e,\\"":120,"退":-0.0}',
         "{}",
@@ -51,10 +51,11 @@ def test_awkward_keys_and_values_survive_in_any_number_of_sheets(spark, tmp_path
     width = {"columns_per_sheet": columns_per_sheet}
     report = exports.export_heat_report(spark, path, str(tmp_path / "out"), **width)
     assert report.figures["report"] == len(texts)
-    assert_same_rows(tuples(exports.heat_report_cells(spark, report, **width)), expected_cells(texts))
+    cells = exports.heat_report_cells(spark, report, **width)
+    assert_same_rows(tuples(cells), expected_cells(texts))
 
 
-def test_a_failed_rename_falls_back_to_csv_and_changes_only_the_suffix(spark, data_root, monkeypatch):
+def test_a_failed_rename_delivers_the_same_reports_as_csv(spark, data_root, monkeypatch):
     rename = FileSystem.rename
 
     def failing(files, source, target):

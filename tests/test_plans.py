@@ -121,7 +121,7 @@ def test_only_repeated_and_rejected_bodies_are_shuffled(spark, tmp_path, no_auto
 
 
 def test_unlisted_visits_are_not_parsed(spark, tmp_path, no_automatic_broadcasts):
-    visits = [visit(note_link(n), note_html(str(n)), hours) for n in range(5050) for hours in (0, 1)]
+    visits = [visit(note_link(n), note_html(str(n)), hour) for n in range(5050) for hour in (0, 1)]
     captures = spark.read.parquet(save(tmp_path / "visits", WEB_CAPTURES, visits))
     links, seen = frame(spark, "url string", [(note_link(n),) for n in range(50)]), Observation()
 

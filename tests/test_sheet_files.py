@@ -79,16 +79,18 @@ def test_appended_rows_and_new_sheets_give_only_true_adjustments(spark, tmp_path
         return {**facts, "note_url": "u", "submission_time": "2025-08-01 00:00"}
 
     def resettle():
-        ledger = payouts.resettle_payouts(spark, f"{tmp_path}/*.csv", f"{tmp_path}/store", "2025-10-01")
+        locations = f"{tmp_path}/*.csv", f"{tmp_path}/store"
+        ledger = payouts.resettle_payouts(spark, *locations, "2025-10-01")
         return tuples(ledger, "nickname", "adjustment", "reason")
 
     write_sheet(tmp_path / "b.csv", SUBMISSIONS, [post("ana", 1, 1)])
     write_sheet(tmp_path / "c.csv", SUBMISSIONS, [post("bo", 5, 10_000)])
     assert resettle() == []
-    write_sheet(tmp_path / "b.csv", SUBMISSIONS, [post("ana", 1, 1), post("cy", 0, 1), post("ana", 5, 2)])
+    appended = [post("ana", 1, 1), post("cy", 0, 1), post("ana", 5, 2)]
+    write_sheet(tmp_path / "b.csv", SUBMISSIONS, appended)
     write_sheet(tmp_path / "a.csv", SUBMISSIONS, [post("bo", 0.5, 1)])
-    expected = [("ana", -100, "outranked"), ("ana", 200, "new"), ("bo", 50, "new"), ("cy", 20, "new")]
-    assert resettle() == expected
+    new = [("ana", 200, "new"), ("bo", 50, "new"), ("cy", 20, "new")]
+    assert resettle() == [("ana", -100, "outranked"), *new]
     write_sheet(tmp_path / "c.csv", SUBMISSIONS, [post("di", 0, 1), post("bo", 5, 10_000)])
     with pytest.raises(ValueError, match="'bo' is no longer in its sheet and row"):
         resettle()
@@ -115,8 +117,8 @@ def write_payee_workbook(spark, folder, name, forms):
     headers = PAYEE_REGISTRATIONS.headers
     schema = f"n int, time timestamp_ntz, {', '.join(f'{column} string' for column in headers)}"
     rows = [
-        (n, time if isinstance(time, datetime) else None, red_id, "ana", payee, "", "007", "", str(time))
-        for n, (red_id, payee, time) in enumerate(forms)
+        (n, None if isinstance(at, str) else at, red_id, "ana", payee, "", "007", "", str(at))
+        for n, (red_id, payee, at) in enumerate(forms)
     ]
     typed = {"submitted_at": "time"}
     write_workbooks(frame(spark, schema, rows), str(folder), name, headers, ["n"], typed=typed)

@@ -26,8 +26,13 @@ def august(day):
     return date(2025, 8, day)
 
 
+def september(day, time="00:00:00"):
+    return f"2025-09-{day:02d} {time}"
+
+
 def orders(expected_day, *values):
-    keys = "orderId brandId kolId state contentType contentPrice totalPrice createTime notePublishTime"
+    keys = """orderId brandId kolId state contentType contentPrice totalPrice
+        createTime notePublishTime"""
     return {"expectPublishTime": expected_day, "orderVos": rows(keys, *values)}
 
 
@@ -139,22 +144,24 @@ TABLES = [
                 [
                     orders(
                         "2025-09-10",
-                        ("o1", "b1", ANA, 3, 1, 50.0, 55.0, "2025-09-01 00:00:00", "2025-09-11 00:00:00"),
-                        ("o2", "b1", ANA, None, 1, 50.0, None, "2025-09-02 00:00:00", "2025-09-06 23:00:00"),
-                        ("o3", "b1", BO, 5, 2, 9.0, 9.0, "2025-09-02 23:59:59", "2025-09-20 00:00:00"),
-                        ("o4", "b1", CY, 4, 2, None, 1.25, "2025-09-03 00:00:00", "2025-09-10 12:00:00"),
+                        ("o1", "b1", ANA, 3, 1, 50.0, 55.0, september(1), september(11)),
+                        ("o2", "b1", ANA, None, 1, 50.0, None, september(2), september(6)),
+                        ("o3", "b1", BO, 5, 2, 9.0, 9.0, september(2, "23:59:59"), september(20)),
+                        ("o4", "b1", CY, 4, 2, None, 1.25, september(3), september(10, "12:00:00")),
                     ),
                     orders(
                         None,
                         ("o5", "b1", ANA, 1, 1, 1.0, 1.0, "2025-08-31 23:59:59", None),
-                        ("o6", None, ANA, 3, 2, 1.0, 1.0, "2025-09-05 00:00:00", None),
-                        ("o7", "b1", ANA, 3, 1, 1.0, 1.0, "2025-09-31 00:00:00", None),
+                        ("o6", None, ANA, 3, 2, 1.0, 1.0, september(5), None),
+                        ("o7", "b1", ANA, 3, 1, 1.0, 1.0, september(31), None),
                     ),
                 ],
             ),
             single_page("heat", 2, promotions(("h1", ANA, 10.0, 100, 1), ("h2", BO, 5.0, 0, 0))),
             single_page("heat", 3, promotions(("h1", ANA, 12.5, 300, 2)), hours=23),
-            single_page("heat", 4, promotions(("h1", ANA, 30.0, 200, 6), ("h3", "x", None, 1, 1)), 72),
+            single_page(
+                "heat", 4, promotions(("h1", ANA, 30.0, 200, 6), ("h3", "x", None, 1, 1)), hours=72
+            ),
             *[page("search", 5, 1, body("search", [{}, {}], pages=3))] * 2,
             page("search", 5, 2, REFUSED),
             page("search", 5, 3, body("search", [{}])),
@@ -177,7 +184,9 @@ TABLES = [
         [
             visit("http://n/1", note_html("n1", likes=10, description="Tea", author=ANA)),
             visit("http://s/1", note_html("n1", likes=7, description="Tea", author=ANA)),
-            visit("http://s/1", note_html("n1", likes="1.2万", description="teacup", author=ANA), 0.5),
+            visit(
+                "http://s/1", note_html("n1", likes="1.2万", description="teacup", author=ANA), 0.5
+            ),
             visit("http://n/1", "removed", 1),
             visit("http://n/1", "removed", 2),
             visit("http://n/1", None, 3, "timeout"),
