@@ -118,8 +118,8 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns."""
     groups = near_duplicate_groups(docs, settings)
-    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    counted = groups.groupBy(*TEXT_KEY).agg(F.count("*").alias("rows"), F.every(stays).alias("stays"))
+    stays = F.every(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    counted = groups.groupBy(*TEXT_KEY).agg(F.count("*").alias("rows"), stays.alias("stays"))
     surplus = materialize(counted.where("rows > 1 or not stays"))
     single = documents.without_rows(docs, surplus)
     repeated = surplus.where("stays")

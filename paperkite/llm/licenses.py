@@ -16,7 +16,7 @@ from importlib.resources import files
 from itertools import accumulate, count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.llm.batches import Batches, map_partitions
@@ -27,7 +27,15 @@ _SCANNED = """doc_id long, n_words long, detections array<struct<
     rule: string, label: string, priority: int, start: long, end: long, suppressed_by: string>>"""
 
 # The kinds of rule, by how surely a match means that the text itself is under the license.
-PRIORITIES = {"denial": 100, "tag": 95, "text": 90, "notice": 85, "link": 75, "name": 60, "hint": 30}
+PRIORITIES = {
+    "denial": 100,
+    "tag": 95,
+    "text": 90,
+    "notice": 85,
+    "link": 75,
+    "name": 60,
+    "hint": 30,
+}
 
 
 @dataclass(frozen=True)
@@ -86,7 +94,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             texts = zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
             yield [{"doc_id": doc_id, **scanner.scan(text)} for doc_id, text in texts]
 
-    standing = F.filter("detections", lambda x: x["suppressed_by"].isNull() & x["label"].isNotNull())
+    def counts(detection: Column) -> Column:
+        return detection["suppressed_by"].isNull() & detection["label"].isNotNull()
+
+    standing = F.filter("detections", counts)
     return map_partitions(texts_of(docs), scan, _SCANNED).withColumns(
         {
             "labels": F.array_sort(F.array_distinct(standing["label"])),
@@ -122,7 +133,8 @@ class Scanner:
 
     def scan(self, text: bytes) -> dict:
         words = text.translate(ASCII_WORD_BYTES).split()
-        opened = {order for word in self._keywords.intersection(words) for order in self._gated[word]}
+        present = self._keywords.intersection(words)
+        opened = {order for word in present for order in self._gated[word]}
         found = list(self._detect(words, opened)) if opened else []
         found.sort(key=lambda x: (x.start, -x.end, -x.rule.priority, x.order))
         _suppress(found)
@@ -153,8 +165,9 @@ def _suppress(found: list[_Detection]) -> None:
         else:
             around.append(detection)
     claimed: dict[int, str] = {}
-    uncontained = (x for x in found if x.suppressed_by is None)
-    for detection in sorted(uncontained, key=lambda x: (-x.rule.priority, x.start - x.end, x.order)):
+    uncontained = [x for x in found if x.suppressed_by is None]
+    uncontained.sort(key=lambda x: (-x.rule.priority, x.start - x.end, x.order))
+    for detection in uncontained:
         places = range(detection.start, detection.end)
         detection.suppressed_by = next((claimed[x] for x in places if x in claimed), None)
         if detection.suppressed_by is None:

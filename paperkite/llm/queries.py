@@ -24,6 +24,8 @@ from paperkite.llm import (
     wrappers,
 )
 
+logger = logging.getLogger(__name__)
+
 PSEUDONYM_KEY_SETTING = "spark.paperkite.pseudonymSecret"
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -107,13 +109,18 @@ def pseudonym_key(spark: SparkSession) -> str:
     """The key in ``spark.paperkite.pseudonymSecret``, or with a warning the public trial key."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
-        logging.getLogger(__name__).warning("%s is unset; using a public key", PSEUDONYM_KEY_SETTING)
+        logger.warning("%s is unset; using a public key", PSEUDONYM_KEY_SETTING)
     return key or _TRIAL_KEY
 
 
 def vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
     """The multilingual vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return byte_bpe.Vocabulary.read(Path(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], RANK_FILE))
+    folder = folder or os.environ[TOKENIZER_FOLDER_VARIABLE]
+    return byte_bpe.Vocabulary.read(Path(folder, RANK_FILE))
+
+
+def _comma_joined(numbers: str) -> Column:
+    return F.array_join(F.col(numbers).cast("array<string>"), ",")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +145,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and where the base phrases stand in it."""
+    priority = licenses.PRIORITIES["notice"]
     base_rules = [
-        licenses.Rule("base", label, licenses.PRIORITIES["notice"], (max(phrase.split(), key=len),), phrase)
+        licenses.Rule("base", label, priority, (max(phrase.split(), key=len),), phrase)
         for phrase, label in BASE_PHRASES.items()
     ]
     docs = table(spark, data_dir, "documents")
@@ -167,7 +175,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.decode(encoded, tokens).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(_comma_joined("token_ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -188,7 +196,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, and which, as a comma-joined list."""
     docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
     flagged = decontamination.flag_contaminated(docs, benchmark)
-    return flagged.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+    return flagged.withColumn("item_ids", _comma_joined("item_ids"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paperkite.llm.batches import Batches, lists, map_batches, map_partitions
 from paperkite.llm.block_max import BlockMaxIndex
-from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts, texts_of, without_rows
+from paperkite.llm.documents import TEXT_KEY_SCHEMA, keyed_texts, texts_of, without_rows
 from paperkite.llm.words import combine_hashes, count_pairs, plain_texts, shingle_sets, spaced_words
 from paperkite.operators.joins import spread
 from paperkite.session import keeping_only_result, materialize

@@ -10,7 +10,8 @@ from paperkite.llm.words import ASCII_WORD_BYTES
 from tests.helpers import assert_same_rows, records, run_sql, tuples
 from tests.llm.corpora import documents, odd_rows, text_of
 
-BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted"""
 STATEMENTS = {
     "Released under the MIT\nLicense.": ["mit"],
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],

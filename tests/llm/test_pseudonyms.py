@@ -53,7 +53,8 @@ def test_the_network_is_a_permutation_that_its_key_undoes(spark):
             other_half = symbols[1 - number % 2 :: 2]
             for place in range(number % 2, len(symbols), 2):
                 digest = hashlib.sha256(f"{KEY}|{number}|{place}|{other_half}".encode())
-                symbols[place] = (symbols[place] - int(digest.hexdigest()[:15], 16)) % radices[place]
+                step = int(digest.hexdigest()[:15], 16)
+                symbols[place] = (symbols[place] - step) % radices[place]
         return symbols
 
     radices = [7, 10, 3]
@@ -122,7 +123,9 @@ def test_query_leaves_no_personal_data_and_needs_neither_python_nor_a_shuffle(sp
     result = queries.pseudonymized_documents(spark, data_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result))
     texts = dict(stored(data_dir, "documents", "doc_id", "text"))
-    personal = re.compile(r"\S+@\S+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+(?:\.\d+){3}\b|\b\d{16}\b", re.I)
+    personal = re.compile(
+        r"(?i)\S+@\S+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+(?:\.\d+){3}\b|\b\d{16}\b"
+    )
     for row in records(result):
         text = texts[row["doc_id"]]
         values = [x for x in personal.findall(text or "") if not x.isdigit() or luhn_holds(x)]

@@ -38,7 +38,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://a.net:80/", "a.net:80", "/", None, "allow"),
-        ("x://example.com/de/\n://b.org", "example.com", "/de/\n://b.org", "example.com/de/", "block"),
+        ("x://example.com/de/\n://b", "example.com", "/de/\n://b", "example.com/de/", "block"),
         (f"s://{'a.' * 50_000}org/fr/", f"{'a.' * 50_000}org", "/fr/", "org/fr/", "allow"),
     ] * 2
     pages = pages_of(spark, [url for url, *_ in expected])
@@ -52,7 +52,8 @@ def test_many_rules_give_the_verdicts_of_trying_each(spark, rules_per_pass):
     chance = random.Random(5)
 
     def place(labels, steps):
-        return ".".join(chance.choices("abcde", k=labels)), "/".join(["", *chance.choices("xy", k=steps)])
+        host = ".".join(chance.choices("abcde", k=labels))
+        return host, "/".join(["", *chance.choices("xy", k=steps)])
 
     rules = [
         (*place(chance.randint(2, 4), chance.randint(0, 3)), chance.choice(["allow", "block"]))

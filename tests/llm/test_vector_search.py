@@ -52,7 +52,8 @@ def test_a_hot_vector_spans_shards_and_ties_go_to_smaller_ids(spark):
     others = np.random.default_rng(3).standard_normal((600, 8)).tolist()
     rows = [(n, [0.1] * 8 if n % 2 else others[n]) for n in range(600)]
     vectors = frame(spark, SCHEMA, rows)
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 5"), SearchSettings(shard_values=400))
+    small_shards = SearchSettings(shard_values=400)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 5"), small_shards)
     assert tuples(found, "rank", "vec_id") == list(enumerate([1, 3, 7, 9, 11], 1))
 
 

@@ -28,8 +28,9 @@ def unmarked_page(number, blocks=None):
     extra = "<div class=x><div>Only today: ten percent off</div></div>" * (number % 2)
     return (
         f"<body><div class=a><div>Our site</div><div>Since 1999</div></div>{extra}"
-        f"<div class=b{number}><h2>{title}</h2><div class=c>Read aloud</div><p>{'<p>'.join(paragraphs)}"
-        f"</div><table><tr><td>Slogan {number % 2}<td>Imprint</table>"
+        f"<div class=b{number}><h2>{title}</h2><div class=c>Read aloud</div>"
+        f"<p>{'<p>'.join(paragraphs)}</div>"
+        f"<table><tr><td>Slogan {number % 2}<td>Imprint</table>"
     )
 
 
@@ -52,7 +53,7 @@ def test_constant_slots_are_template_and_varying_ones_content():
 
 def test_copies_versions_and_shared_paragraphs_keep_their_text():
     articles = [article(3)] * 20 + [[*article(3), f"Update {n}"] for n in range(20)]
-    articles += [[*article(number), "A line that many articles end with."] for number in range(4, 9)]
+    articles += [[*article(number), "A line that many end with."] for number in range(4, 9)]
     pages = [unmarked_page(number, blocks) for number, blocks in enumerate(articles)]
     assert texts_of(*pages) == ["\n\n".join(blocks) for blocks in articles]
 
@@ -76,10 +77,11 @@ def test_single_pages_are_judged_by_their_markup(page, expected):
     assert texts_of(page) == [expected]
 
 
-PIECES = "<p> </p> <div> </div> <li> <a href=x> </a> <svg> <nav> <h1> <![ <!-- &# & < > x \0".split()
+PIECES = "<p> </p> <div> </div> <li> <a> </a> <svg> <nav> <h1> <![ <!-- &# & < > x \0".split()
+TAG_SOUP = st.lists(st.sampled_from([*PIECES, "<a href=x>"]), max_size=30).map("".join)
 
 
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=4))
+@given(st.lists(TAG_SOUP, min_size=1, max_size=4))
 def test_no_markup_breaks_the_alignment(pages):
     assert len(texts_of(*pages)) == len(pages)
 
