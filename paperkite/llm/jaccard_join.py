@@ -11,6 +11,7 @@ first shingles, have room for the overlap behind it, and have segments of nearly
 Documents with equal sets are joined once. Shingles are compared by hashes of at least 56 bits.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperkite.functions.numbers import total
 from paperkite.llm import documents
 from paperkite.llm.batches import lists, map_batches, ranges, run_starts, sum_arrays
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
@@ -34,6 +36,10 @@ _CELLS = 256
 _CLASSES = 255
 _CLASS_SHIFT = np.uint64(56)
 
+_POOL = ("gram", "component", "size", "position")
+# With more sets than this in the average pool, merging groups first is cheaper than all pairs.
+_CROWDED_POOL = 16
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -78,12 +84,22 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     repeated id take part like any other, other columns are ignored, and no rows give no rows.
 
     A group of near copies does not cost all its pairs. Each set first tries one central neighbour.
-    After that, only pairs from different groups can change the result, and all of those are tried.
+    After that, only pairs from different groups can change the result. While large groups face
+    each other, a few of their pairs are tried first. In the end all that remain are tried.
     """
     join = _Join(docs, settings)
-    stars = join.links(join.central_pairs()).select("node", "other_node")
-    bridges = join.links(join.pairs_across(connected_components(stars)))
-    components = connected_components(stars.union(bridges.select(stars.columns)))
+
+    def edges(pairs: DataFrame) -> DataFrame:
+        return join.links(pairs).select("node", "other_node")
+
+    links, pairs_before = edges(join.central_pairs()), math.inf
+    while True:
+        meetings = join.meetings(connected_components(links))
+        count, pair_count = meetings.counts()
+        if not _CROWDED_POOL * count < pair_count < pairs_before / 2:
+            break
+        links, pairs_before = links.union(edges(meetings.first_pairs())), pair_count
+    components = connected_components(links.union(edges(meetings.all_pairs())))
     first_ids = (
         components.join(join.sets, "node").groupBy("component").agg(F.min("doc_id").alias("first"))
     )
@@ -104,7 +120,7 @@ def similar_pairs(
     """
     join = _Join(docs, settings)
     no_groups = docs.sparkSession.createDataFrame([], "node long, component long")
-    links = _with_both(join.links(join.pairs_across(no_groups)), join.sets, "doc_id")
+    links = _with_both(join.links(join.meetings(no_groups).all_pairs()), join.sets, "doc_id")
     union = F.col("size") + F.col("other_size") - F.col("overlap")
     pairs = links.select(
         F.least("doc_id", "other_doc_id").alias("set_id"),
@@ -174,6 +190,33 @@ def _counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
     return (hashes % np.uint64(counters)).view(np.int64)
 
 
+@dataclass(frozen=True)
+class _Meetings:
+    """Candidate pairs in short: postings, each with a pool of ``pooled`` ones that it meets.
+
+    A pool is alike in all that the filters look at, so a posting list that is mostly one group
+    takes few comparisons.
+    """
+
+    rows: DataFrame
+    pooled: DataFrame
+
+    def counts(self) -> tuple[int, int]:
+        """The number of meetings, and of the pairs that they stand for."""
+        return tuple(self.rows.agg(F.count("*"), total("other_sets")).first())
+
+    def first_pairs(self) -> DataFrame:
+        """One pair for each set and each group that it meets."""
+        partner = F.min_by("other_first", F.struct("other_position", "other_first"))
+        tried = self.rows.groupBy("node", "other_component").agg(partner.alias("other_node"))
+        return tried.drop("other_component")
+
+    def all_pairs(self) -> DataFrame:
+        pool = _other(self.pooled.select(*_POOL), "gram").columns
+        pairs = lookup(self.rows, _other(self.pooled, "gram"), pool, "inner")
+        return pairs.select("node", "other_node").distinct()
+
+
 class _Join:
     """The tables that all steps of one join share. A ``node`` is a distinct, non-empty set."""
 
@@ -222,25 +265,22 @@ class _Join:
         best = F.max(F.struct("count", "other_node"))["other_node"]
         return votes.groupBy("node").agg(best.alias("other_node"))
 
-    def pairs_across(self, groups: DataFrame) -> DataFrame:
-        """All pairs that may be linked and do not yet share a ``component`` in ``groups``.
-
-        The postings of the smaller set of a pair are first pooled by all that the filters look
-        at, so that a posting list which is mostly one group takes few comparisons.
-        """
+    def meetings(self, groups: DataFrame) -> _Meetings:
+        """All pairs that may be linked and do not yet share a ``component`` in ``groups``."""
         postings = materialize(
             lookup(self._postings, broadcast_if_few(groups, groups.count()), "node").withColumn(
                 "component", F.coalesce("component", "node")
             )
         )
-        size, pool = F.col("size"), ["gram", "component", "size", "position"]
+        size = F.col("size")
         indexed = postings.where(self._settings.reached(size - F.col("position"), size, size))
-        pools = _other(indexed.select(pool).distinct(), "gram")
+        pools = indexed.groupBy(*_POOL).agg(
+            F.min("node").alias("first"), F.count("*").alias("sets")
+        )
         in_order = F.struct("other_size", "other_component") < F.struct("size", "component")
         apart = F.col("component") != F.col("other_component")
-        met = lookup(postings, pools, "gram", "inner").where(in_order & apart & self._has_room())
-        pairs = lookup(met, _other(indexed, "gram"), pools.columns, "inner")
-        return pairs.select("node", "other_node").distinct()
+        met = lookup(postings, _other(pools, "gram"), "gram", "inner")
+        return _Meetings(materialize(met.where(in_order & apart & self._has_room())), indexed)
 
     def _has_room(self) -> Column:
         """Whether two sets can be linked if a posting's shingle is the first that they share."""

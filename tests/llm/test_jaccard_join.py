@@ -6,14 +6,14 @@ from itertools import combinations
 
 import pytest
 
-from paperkite.llm import queries
+from paperkite.llm import jaccard_join, queries
 from paperkite.llm.jaccard_join import (
     JoinSettings,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
 )
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpora import documents, odd_rows, prose, stored, text_of
 
 RESULT = ("doc_id", "n_shingles", "component_id")
@@ -77,6 +77,26 @@ def test_groups_are_those_of_all_pairs(spark, size, percent, fragments):
     assert_same_rows(tuples(found, *RESULT), expected_groups(rows, size, percent))
 
 
+def test_hot_groups_of_near_copies_do_not_cost_all_their_pairs(spark, monkeypatch):
+    def counting_links(join, pairs):
+        tried.append(pairs.count())
+        return links(join, pairs)
+
+    def two_stars(join):
+        nodes = [node for (node,) in tuples(join.sets, "node")]
+        pairs = [(node, nodes[place % 2]) for place, node in enumerate(nodes[2:])]
+        return frame(spark, "node long, other_node long", pairs)
+
+    links = jaccard_join._Join.links
+    monkeypatch.setattr(jaccard_join._Join, "links", counting_links)
+    docs = documents(spark, [(n, f"{text_of('hot', 100)} {n}") for n in range(600)])
+    for first_guess in (jaccard_join._Join.central_pairs, two_stars):
+        monkeypatch.setattr(jaccard_join._Join, "central_pairs", first_guess)
+        tried = []
+        assert set(tuples(near_duplicate_groups(docs), "component_id")) == {(0,)}
+        assert sum(tried) < 2 * 600
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     rows = edited_families()
     pairs, members = similar_pairs(documents(spark, rows), JoinSettings(3, 0.8))
