@@ -30,6 +30,8 @@ _STEM_LENGTHS = (4, 6)
 _COPY_SHINGLE_WORDS, _COPY_MIN_HASHES = 5, 4
 # A kept term multiplies the odds of toxicity by at least this much.
 _MIN_ODDS_RATIO = 4
+# Of the terms of like frequency, at most this many are expected to be kept by chance.
+_CHANCE_TERMS = 4
 # The weight of "no opinion" in a vote, so that a few faint neighbours count for little.
 _ABSTENTION = 0.5
 _VOTE_BINS = 1000
@@ -204,7 +206,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     share = max(example_share or 0, totals[:, 2].sum() / max(totals[:, 1].sum(), 1))
     share = min(max(share, 1e-9), 1 - 1e-9)
     rivals = np.cumsum(totals[::-1, 0])[::-1]
-    needed = F.lit(np.log(rivals + 1).tolist())[F.col("magnitude")]
+    needed = F.lit(np.log(rivals / _CHANCE_TERMS + 1).tolist())[F.col("magnitude")]
 
     def is_telling(toxic: Column, holders: Column) -> Column:
         strong = toxic * (1 - share) > _MIN_ODDS_RATIO * share * (holders - toxic)
