@@ -93,12 +93,10 @@ class Shard:
             for number, queries in zip(numbers, np.split(askers[turn][order], firsts[1:])):
                 scan.visit(queries, *np.searchsorted(self._lists, [number, number + 1]))
         rows, ranks = np.nonzero(scan.best >= 0)
-        found = scan.best[rows, ranks]
         return {
             "query_id": ids[rows],
-            "vec_id": self._stored.ids[found],
+            "vec_id": self._stored.ids[scan.best[rows, ranks]],
             "score": scan.scores[rows, ranks],
-            "list": self._lists[found],
         }
 
 

@@ -9,7 +9,7 @@ probe is measured: a sample of the queries is searched by brute force first.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from paperkite.llm.batches import Batches, lists, map_batches, map_partitions, ranges, run_starts
 from paperkite.llm.dimension_scan import ColumnBlocks, Shard, unit_rows
 from paperkite.operators.joins import spread
-from paperkite.session import keeping_only_result, materialize
+from paperkite.operators.selection import first_per_group
+from paperkite.session import keeping_only_result, materialize, shuffle_partitions
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _SEED = 2023
 _CENTROID_ITERATIONS = 8
 _SAMPLES_PER_LIST = 16
 _ROWS_AT_ONCE = 512
+# Shards shrink until every task has one, but in a smaller one than this few tests would bite.
+_MIN_SHARD_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def nearest_neighbours(
     fits = F.size("embedding") == commonest.length
     index = _InvertedFile.of(vectors.where(fits), *commonest, settings)
     queries = materialize(_usable(queries).where(fits).distinct())
-    return index.search(queries, index.probes_needed(queries)).drop("list")
+    return index.search(queries, index.probes_needed(queries))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -156,10 +159,11 @@ class _Directory:
 
 @dataclass(frozen=True)
 class _InvertedFile:
-    """All rows with the ``list`` that each is filed under."""
+    """All rows with their ``list``. Any ``fewest_probes`` lists hold more than k ids."""
 
     rows: DataFrame
     directory: _Directory
+    fewest_probes: int
     settings: SearchSettings
 
     @classmethod
@@ -177,31 +181,31 @@ class _InvertedFile:
             return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "list": numbers}
 
         schema = f"{vectors.schema.toNullable().toDDL()}, list int"
-        rows = materialize(map_batches(vectors.distinct(), file, schema))
-        sizes = np.zeros(len(centroids), np.int64)
-        for number, size in rows.groupBy("list").count().collect():
-            sizes[number] = size
-        shard_rows = settings.shard_values // dimensions + 1
-        return cls(rows, _Directory(centroids, sizes, shard_rows), settings)
+        filed = map_batches(vectors, file, schema)
+        rows = materialize(filed.withColumn("hash", F.xxhash64(F.monotonically_increasing_id())))
+        sizes, id_counts = np.zeros((2, len(centroids)), np.int64)
+        counted = rows.groupBy("list").agg(F.count("*"), F.count_distinct("vec_id"))
+        for number, size, id_count in counted.collect():
+            sizes[number], id_counts[number] = size, id_count
+        even_share = max(count // shuffle_partitions(rows.sparkSession), _MIN_SHARD_ROWS)
+        shard_rows = min(settings.shard_values // dimensions + 1, even_share)
+        fewest_probes = int(np.searchsorted(np.cumsum(np.sort(id_counts)), settings.k + 1)) + 1
+        return cls(rows, _Directory(centroids, sizes, shard_rows), fewest_probes, settings)
 
     def probes_needed(self, queries: DataFrame) -> int:
-        """How many lists hold the target share of true neighbours, and surely k other rows."""
+        """How many lists hold the target share of a sample's true neighbours."""
         centroids, settings = self.directory.centroids, self.settings
-        sample = materialize(_sample(queries, settings.tuning_queries))
-        asked = sample.toArrow()
-        brute_force = replace(self, settings=replace(settings, significance=0))
-        truth = brute_force.search(sample, len(centroids)).select("query_id", "list").collect()
-        if not truth:
+        asked = _sample(queries, settings.tuning_queries).toArrow()
+        if not asked.num_rows:
             return len(centroids)
         ranks = np.argsort(_nearest_lists(_matrix(asked), centroids, len(centroids)), axis=1)
-        rank_of = dict(zip(asked["vec_id"].to_pylist(), ranks))
-        depths = sorted(rank_of[query][number] + 1 for query, number in truth)
+        truth = _true_neighbours(self.rows, asked, settings.k).select("query", "list").collect()
+        depths = sorted(ranks[query, number] + 1 for query, number in truth)
         # Few queries prove little, so the quantile is raised by two standard errors.
         share = settings.target_recall
         place = math.ceil(share * len(depths) + 2 * math.sqrt(share * (1 - share) * len(depths)))
         measured = depths[place] if place < len(depths) else len(centroids)
-        surely_enough = np.searchsorted(np.cumsum(np.sort(self.directory.sizes)), settings.k + 1)
-        return int(min(max(measured, surely_enough + 1), len(centroids)))
+        return int(min(max(measured, self.fewest_probes), len(centroids)))
 
     def search(self, queries: DataFrame, probes: int) -> DataFrame:
         directory, settings = self.directory, self.settings
@@ -213,25 +217,39 @@ class _InvertedFile:
             schema = f"shard long, vec_id long, embedding {kind}, lists array<int>"
             return map_batches(rows, function, schema).withColumn("is_query", F.lit(is_query))
 
-        hashed = self.rows.withColumn("hash", F.xxhash64("vec_id", "embedding"))
-        both = dealt(hashed, directory.place, False).union(
+        both = dealt(self.rows, directory.place, False).union(
             dealt(queries, lambda batch: directory.route(batch, probes), True)
         )
         found = map_partitions(
             spread(both, "shard").sortWithinPartitions("shard", "is_query", "vec_id"),
             lambda batches: _search_shards(batches, layout, settings.k),
-            "query_id long, vec_id long, score double, list int",
+            "query_id long, vec_id long, score double",
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             found.groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"), F.max_by("list", "score").alias("list"))
+            .agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(nearest_first))
             .where(F.col("rank") <= settings.k)
-            .select("query_id", "rank", "vec_id", "score", "list")
+            .select("query_id", "rank", "vec_id", "score")
         )
 
 
+def _true_neighbours(rows: DataFrame, asked: pa.Table, k: int) -> DataFrame:
+    """Brute force for a bounded number of queries: each ``query`` by place, with its k rows."""
+    ids, directions = asked["vec_id"].to_numpy(), unit_rows(_matrix(asked))
+
+    def best_of(batch: pa.RecordBatch) -> dict:
+        cosines = directions @ unit_rows(_matrix(batch)).T
+        cosines[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+        best = np.argpartition(-cosines, min(k, batch.num_rows) - 1)[:, :k]
+        queries, best = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+        return {"query": queries, "score": cosines[queries, best], "list": batch["list"].take(best)}
+
+    found = map_batches(rows, best_of, "query int, score double, list int").where("score > -2")
+    return first_per_group(found, ["query"], [-F.col("score"), "list"], k)
+
+
 def _search_shards(batches: Batches, layout: ColumnBlocks, k: int) -> Iterator[dict]:
     """Hold one shard's rows at a time, and stream past them the queries that follow."""
 
