@@ -14,9 +14,8 @@ that. Levels are bucketed alike, so neither the scan nor a merge shuffles them.
 
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,26 +90,27 @@ class SuffixIndex:
         return levels
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch of documents and record where it matches itself or any earlier batch."""
+        """Index a batch of documents and record where it matches itself or any earlier batch.
+
+        The batch should be a stored table, so that a task that is run again sees the same rows.
+        """
         number, levels = self.batch_count + 1, self.levels()
         merged = [batch for batch, size in levels.items() if size < _level_size(number)]
-        with ExitStack() as scope:
-            scope.enter_context(with_defaults(self._spark, _SETTINGS))
-            work = scope.enter_context(self._files.work_folder(self._folder))
-            spare = scope.enter_context(self._files.work_folder(self._folder))
-
-            def open_level(folder: str) -> str:
-                return scope.enter_context(self._table(f"{folder}/level"))
-
-            array = open_level(spare if merged else work)
-            entries = _entries(keyed_texts(docs), self.shape)
-            entries.repartition(self.shape.buckets, "shard").write.insertInto(array)
-            new = self._spark.table(array)
-            old = {batch: self._spark.table(open_level(self._path(batch))) for batch in levels}
-            _merge_scan(new, list(old.values())).write.parquet(f"{work}/matches")
-            if merged:
-                level = reduce(DataFrame.union, [old[batch] for batch in merged], new)
-                level.write.insertInto(open_level(work))
+        entries = _entries(keyed_texts(docs), self.shape).repartition(self.shape.buckets, "shard")
+        with (
+            with_defaults(self._spark, _SETTINGS),
+            self._files.work_folder(self._folder) as work,
+            self._files.work_folder(self._folder) as spare,
+        ):
+            paths = {batch: f"{self._path(batch)}/level" for batch in levels}
+            paths[number] = f"{spare if merged else work}/level"
+            self._write_level(entries, paths[number])
+            with self._table(f"{spare}/all", paths) as name:
+                side_by_side = self._spark.table(name)
+                _merge_scan(side_by_side, number).write.parquet(f"{work}/matches")
+                if merged:
+                    merging = side_by_side.where(F.col("level").isin(number, *merged))
+                    self._write_level(merging.drop("level"), f"{work}/level")
             self._files.rename(work, self._path(number))
         self._own_levels.add(number)
         for batch in self._own_levels.intersection(merged):
@@ -124,19 +124,30 @@ class SuffixIndex:
     def _path(self, number: int) -> str:
         return f"{self._folder}/{_BATCH_PREFIX}{number:06d}"
 
+    def _write_level(self, entries: DataFrame, path: str) -> None:
+        with self._table(path) as name:
+            entries.write.insertInto(name)
+
     @contextmanager
-    def _table(self, path: str) -> Iterator[str]:
-        """Name a level in the catalog for a while, which is how Spark learns of its buckets."""
+    def _table(self, path: str, levels: dict[int, str] | None = None) -> Iterator[str]:
+        """Name a level in the catalog for a while, which is how Spark learns of its buckets.
+
+        Several ``levels`` become the partitions of one table, so a task reads its bucket of each.
+        """
         name = f"suffix_level_{uuid.uuid4().hex}"
         self._files.make_folder(path)
         self._spark.sql(
-            f"CREATE TABLE {name} ({_ENTRY}) USING parquet"
-            " OPTIONS (compression 'zstd', 'parquet.enable.dictionary' 'false')"
-            f" CLUSTERED BY (shard) SORTED BY (shard, head) INTO {self.shape.buckets} BUCKETS"
-            " LOCATION {path}",
+            f"""CREATE TABLE {name} ({_ENTRY}) USING parquet
+                OPTIONS (compression 'zstd', 'parquet.enable.dictionary' 'false')
+                {"PARTITIONED BY (level int)" if levels else ""}
+                CLUSTERED BY (shard) SORTED BY (shard, head) INTO {self.shape.buckets} BUCKETS
+                LOCATION {{path}}""",
             path=path,
         )
         try:
+            for number, folder in (levels or {}).items():
+                added = f"ALTER TABLE {name} ADD PARTITION (level = {number}) LOCATION {{path}}"
+                self._spark.sql(added, path=folder)
             yield name
         finally:
             self._spark.sql(f"DROP TABLE {name}")
@@ -146,10 +157,9 @@ def _level_size(number: int) -> int:
     return number & -number
 
 
-def _merge_scan(new: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _merge_scan(entries: DataFrame, newest: int) -> DataFrame:
     """The entries that have a match now and had none before, told by their neighbours alone."""
-    marked = [level.withColumn("is_new", F.lit(False)) for level in levels]
-    entries = reduce(DataFrame.union, marked, new.withColumn("is_new", F.lit(True)))
+    entries = entries.withColumn("is_new", F.col("level") == newest)
     in_order = Window.partitionBy("shard").orderBy("head", "is_new")
     head, paired = F.col("head"), F.col("paired")
     like_previous = head.eqNullSafe(F.lag(head).over(in_order))

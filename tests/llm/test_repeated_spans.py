@@ -10,7 +10,7 @@ import pytest
 from paperkite.llm import queries
 from paperkite.llm.repeated_spans import cut_spans, remove_repeats, repeated_spans
 from paperkite.llm.suffix_index import IndexShape, SuffixIndex
-from tests.helpers import assert_same_rows, records, tuples
+from tests.helpers import assert_same_rows, records, tuples, written_plans
 from tests.llm.corpora import documents, odd_rows, stored, text_of
 
 
@@ -37,8 +37,8 @@ def expected_cuts(rows, width):
 
 def found_cuts(result):
     return [
-        (row["doc_id"], row["n_bytes"], [(x["start"], x["end"]) for x in row["removed"]], row["kept"])
-        for row in records(result)
+        (doc_id, size, [(span["start"], span["end"]) for span in removed], kept)
+        for doc_id, size, removed, kept in map(dict.values, records(result))
     ]
 
 
@@ -99,3 +99,13 @@ def test_query_matches_counting_all_windows(spark, data_dir):
         for doc_id, size, runs, kept in cuts
     ]
     assert_same_rows(tuples(queries.repeated_passage_cuts(spark, data_dir)), expected)
+
+
+def test_a_batch_is_scanned_against_the_levels_without_a_shuffle(spark, tmp_path):
+    index = SuffixIndex(spark, str(tmp_path / "an index"), IndexShape(60, 16, buckets=3))
+    with written_plans() as plans:
+        for batch in range(2):
+            index.add(documents(spark, [(batch, text_of("twice", 50))]))
+    scans = [plan for plan in plans[spark] if "MapInArrow" not in plan]
+    assert len(scans) == 3 and not any("Exchange" in plan for plan in scans)
+    assert set(tuples(index.matches(), "doc_id")) == {(0,), (1,)}
