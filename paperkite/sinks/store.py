@@ -134,7 +134,7 @@ class Store:
             with self._versions.draft(label) as draft:
                 for name, parts in full.items():
                     folder = f"{draft.folder}/{name}-{parts[0].tier + 1}-{parts[-1].first}"
-                    self._merged(name, parts).write.parquet(folder)
+                    self._merged(name, parts).hint("rebalance").write.parquet(folder)
         return bool(full)
 
     def _parts(self, name: str) -> list[_Part]:
