@@ -79,21 +79,27 @@ class Vocabulary:
         )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, without a shuffle.
 
     Each match of the split pattern is encoded by itself, and there are no special tokens. A null
     or empty text has no tokens, and a text of any length is encoded whole. Null ids and repeated
     rows pass through, other columns are ignored, and an empty table gives no rows.
+
+    ``and_decode`` adds what :func:`decode` would, without a second Python worker for each task.
     """
     model, pattern = vocabulary.sentencepiece_model(), vocabulary.pattern
 
     def encode_partition(batches: Batches) -> Iterator[dict]:
-        encoder = _Encoder(model, pattern)
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        encoder, tokens = _Encoder(processor, pattern), _tokens_by_rank(processor)
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "token_ids": encoder(batch["text"].to_pylist())}
+            ids = encoder(batch["text"].to_pylist())
+            decoded = _decoded(ids, tokens) if and_decode else None
+            yield {"doc_id": batch["doc_id"], "token_ids": ids, "decoded": decoded}
 
-    return map_partitions(texts_of(docs), encode_partition, "doc_id long, token_ids array<int>")
+    schema = "doc_id long, token_ids array<int>" + (", decoded binary" if and_decode else "")
+    return map_partitions(texts_of(docs), encode_partition, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,22 +114,25 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode_partition(batches: Batches) -> Iterator[dict]:
         tokens = _tokens_by_rank(sentencepiece.SentencePieceProcessor(model_proto=model))
         for batch in batches:
-            id_lists = batch["token_ids"]
-            ids = id_lists.flatten().fill_null(-1).to_numpy()
-            pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-            joined = pc.binary_join(lists(pieces, id_lists.value_lengths().fill_null(0)), b"")
-            decoded = pc.if_else(id_lists.is_valid(), joined, None)
+            decoded = _decoded(batch["token_ids"], tokens)
             yield {**dict(zip(batch.column_names, batch.columns)), "decoded": decoded}
 
     schema = rows.withColumn("decoded", F.lit(None).cast("binary")).schema
     return map_partitions(rows, decode_partition, schema)
 
 
+def _decoded(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = id_lists.flatten().fill_null(-1).to_numpy()
+    pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    joined = pc.binary_join(lists(pieces, id_lists.value_lengths().fill_null(0)), b"")
+    return pc.if_else(id_lists.is_valid(), joined, None)
+
+
 class _Encoder:
     """Encodes texts, giving sentencepiece only the pre-tokens that it has not lately seen."""
 
-    def __init__(self, model: bytes, pattern: str) -> None:
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    def __init__(self, processor: sentencepiece.SentencePieceProcessor, pattern: str) -> None:
+        self._processor = processor
         self._ranks = _piece_ranks(self._processor)
         self._split = regex.compile(pattern).findall
         self._cache: dict[str, bytes] = {}

@@ -170,9 +170,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    tokens = vocabulary()
-    encoded = byte_bpe.encode(table(spark, data_dir, "documents"), tokens)
-    return byte_bpe.decode(encoded, tokens).select(
+    docs = table(spark, data_dir, "documents")
+    return byte_bpe.encode(docs, vocabulary(), and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(_comma_joined("token_ids"), 256).alias("ids_sha256"),
