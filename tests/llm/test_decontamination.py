@@ -3,9 +3,9 @@
 import random
 import re
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 
 from paperkite.llm import queries
@@ -32,7 +32,8 @@ def hidden(words, seed):
     return f"{text_of(seed, 100 + seed % 37)} {' '.join(words)} {text_of(-seed, 90)}"
 
 
-@given(st.text("abc", max_size=90), st.text("abcd", max_size=90))
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.text("abc", max_size=90), st.text("abcd", max_size=90))
 def test_common_subsequence_equals_the_dynamic_programme(first, second):
     above = [0] * (len(second) + 1)
     for a in first:

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from paperkite.llm import queries
 from paperkite.llm.licenses import RULES, Rule, Scanner, scan_licenses
@@ -58,6 +60,19 @@ def test_the_prefilter_holds_back_no_match():
         assert {name for name, *_ in Scanner(RULES).scan(text.encode())["detections"]} == ungated
 
 
+def test_every_rule_fires_on_whatever_its_pattern_matches():
+    scanner = Scanner(RULES)
+    for rule in RULES:
+        pattern = rule.pattern.replace("[^ ]+", "word").replace(r"\d", "[0-9]")
+
+        @settings(max_examples=12, deadline=None, database=None, derandomize=True)
+        @given(st.from_regex(pattern, fullmatch=True))
+        def fires(name, text):
+            assert name in {found for found, *_ in scanner.scan(text.encode())["detections"]}
+
+        fires(rule.name)
+
+
 def test_containment_comes_first_then_priority_length_and_order():
     def winners(*rules):
         made = [Rule(text, text, priority, (text[0],), text) for text, priority in rules]

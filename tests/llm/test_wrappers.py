@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paperkite.llm import queries
@@ -81,6 +81,7 @@ PIECES = "<p> </p> <div> </div> <li> <a> </a> <svg> <nav> <h1> <![ <!-- &# & < >
 TAG_SOUP = st.lists(st.sampled_from([*PIECES, "<a href=x>"]), max_size=30).map("".join)
 
 
+@settings(deadline=None)
 @given(st.lists(TAG_SOUP, min_size=1, max_size=4))
 def test_no_markup_breaks_the_alignment(pages):
     assert len(texts_of(*pages)) == len(pages)
