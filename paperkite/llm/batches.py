@@ -6,7 +6,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,11 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. Unlike one made from an empty list, it starts no Python workers."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+
+
 def _column(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, np.ndarray):
         values = pa.array(values)
