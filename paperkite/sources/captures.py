@@ -14,6 +14,7 @@ heat      code is 0 and success    totalPage, or the first     rejects the captu
 ========  =======================  ==========================  ====================
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,10 +52,14 @@ class SearchPaging:
             raise ValueError("page size and page cap must be at least 1")
 
 
-def page_heads(pages: DataFrame, paging: SearchPaging = SearchPaging()) -> DataFrame:
+def page_heads(
+    pages: DataFrame,
+    paging: SearchPaging = SearchPaging(),
+    endpoints: Sequence[str] = tuple(RECORD_LISTS),
+) -> DataFrame:
     """One narrow row per landed page, saying what its envelope holds and how often it landed."""
-    known = pages.where(F.col("endpoint").isin(*RECORD_LISTS))
-    by_endpoint = [F.when(F.col("endpoint") == name, _head(name, paging)) for name in RECORD_LISTS]
+    known = pages.where(F.col("endpoint").isin(*endpoints))
+    by_endpoint = [F.when(F.col("endpoint") == name, _head(name, paging)) for name in endpoints]
     heads = with_costly_columns(known, {"head": F.coalesce(*by_endpoint)}).selectExpr(
         *PAGE,
         "head IS NOT NULL AS is_json",
@@ -142,7 +147,7 @@ def accepted_pages(pages: DataFrame, endpoint: str, heads: DataFrame | None = No
     """
     own = pages.where(F.col("endpoint") == endpoint)
     key = ["capture_id", "page_num"]
-    verdicts = assess_pages(page_heads(own) if heads is None else heads)
+    verdicts = assess_pages(page_heads(own, endpoints=[endpoint]) if heads is None else heads)
     unusual = materialize(verdicts.where("NOT accepted OR copies > 1").select(*key, "accepted"))
     flagged = flag_listed(own, unusual.select(*key))
     doubtful = flagged.where(MAYBE_LISTED).join(unusual.where("NOT accepted"), key, "left_anti")
