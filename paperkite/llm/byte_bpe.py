@@ -27,6 +27,19 @@ from paperkite.llm.documents import texts_of
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or digits in Unicode 17 and 18. The tiktoken library splits by
+# Unicode 16, in which they are unassigned, and ids must not depend on who computes them.
+_LATER_LETTERS_AND_DIGITS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _LATER_LETTERS_AND_DIGITS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 # Bytes are spelt with the 256 letters from U+0100, none of which means anything to sentencepiece.
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
@@ -94,7 +107,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         encoder, tokens = _Encoder(processor, pattern), _tokens_by_rank(processor)
         for batch in batches:
-            ids = encoder(batch["text"].to_pylist())
+            ids = encoder(batch["text"])
             decoded = _decoded(ids, tokens) if and_decode else None
             yield {"doc_id": batch["doc_id"], "token_ids": ids, "decoded": decoded}
 
@@ -128,18 +141,33 @@ def _decoded(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     return pc.if_else(id_lists.is_valid(), joined, None)
 
 
+def _pre_tokens(texts: pa.Array, pattern: str) -> list[list[str]]:
+    """The matches in each text, with the character classes of Unicode 16."""
+    splitter = regex.compile(pattern)
+
+    def split_masked(text: str) -> list[str]:
+        masked = pc.replace_substring_regex(text, _LATER_CHARACTER, _NEVER_ASSIGNED).as_py()
+        return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
+    needs_mask = pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist()
+    return [
+        split_masked(text) if masking else splitter.findall(text)
+        for text, masking in zip(texts.to_pylist(), needs_mask)
+    ]
+
+
 class _Encoder:
     """Encodes texts, giving sentencepiece only the pre-tokens that it has not lately seen."""
 
     def __init__(self, processor: sentencepiece.SentencePieceProcessor, pattern: str) -> None:
         self._processor = processor
         self._ranks = _piece_ranks(self._processor)
-        self._split = regex.compile(pattern).findall
+        self._pattern = pattern
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
-    def __call__(self, texts: list[str]) -> pa.ListArray:
-        split_texts = [self._split(text) for text in texts]
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        split_texts = _pre_tokens(texts, self._pattern)
         self._learn(set(chain.from_iterable(split_texts)))
         packed = [b"".join(map(self._cache.__getitem__, parts)) for parts in split_texts]
         lengths = np.array([len(ids) for ids in packed]) // self._ranks.itemsize

@@ -37,6 +37,15 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     assert_same_rows(tuples(found), expected)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(spark, vocabulary):
+    # After a letter or digit "'s" is one token; after anything else the apostrophe joins that.
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(point)}'s" for point in points[n::100]) for n in range(100)]
+    found = byte_bpe.encode(documents(spark, list(enumerate(texts))), vocabulary)
+    encode = library_encoder(vocabulary)
+    assert [n for n, ids in tuples(found) if ids == encode(texts[n])] == list(range(100))
+
+
 def test_lower_ranks_merge_first_and_may_have_gaps(spark):
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     vocabulary = byte_bpe.Vocabulary(single_bytes | {b"ab": 900, b"bc": 300, b"xyz": 1000})
