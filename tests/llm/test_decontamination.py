@@ -2,6 +2,7 @@
 
 import random
 import re
+from difflib import SequenceMatcher
 
 import hypothesis
 import numpy as np
@@ -15,6 +16,7 @@ from paperkite.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    longest_run,
 )
 from paperkite.llm.latent_space import randomized_svd
 from tests.helpers import frame, records, tuples
@@ -44,6 +46,13 @@ def test_common_subsequence_equals_the_dynamic_programme(first, second):
     assert common_subsequence(first, second) == above[-1]
 
 
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.text("abc", max_size=90), st.text("abcd", max_size=90))
+def test_longest_run_equals_that_of_the_standard_library(first, second):
+    matcher = SequenceMatcher(None, first, second, autojunk=False)
+    assert longest_run(first, second) == matcher.find_longest_match().size
+
+
 def test_randomized_svd_recovers_a_matrix_of_low_rank(spark):
     chance = np.random.default_rng(0)
     dense = chance.standard_normal((600, 5)) @ chance.standard_normal((5, 40))
@@ -87,6 +96,39 @@ def test_a_reordered_item_counts_only_with_its_answer(spark):
     assert tuples(leaks, "doc_id", "kind") == [(1, "paraphrase"), (4, "copy")]
 
 
+def test_a_reworded_item_counts_only_with_its_answer(spark):
+    question, answer = ITEMS[15][:45], ["forty", "two"]
+    reworded = [f"synonym{n}" if n % 5 in (1, 3) else word for n, word in enumerate(question)]
+    rows = [(1, hidden(reworded + answer, 1)), (2, hidden(reworded, 2))]
+    rows += [(n, text_of(n, 200)) for n in range(3, 100)]
+    item = 7, " ".join(question), " ".join(answer)
+    benchmark = frame(spark, "item_id long, text string, answer string", [item])
+    leaks = find_leaks(documents(spark, rows), benchmark)
+    assert tuples(leaks, "doc_id", "kind") == [(1, "paraphrase")]
+
+
+def test_recall_of_the_shortest_excerpts_against_comparing_every_run(spark, data_root):
+    def words(table, key):
+        rows = stored(data_root / "sf0.01", table, key, "text")
+        return {name: re.findall(r"[^\W_]+", (text or "").lower()) for name, text in rows}
+
+    def runs(text):
+        return [tuple(text[start : start + 13]) for start in range(len(text) - 12)]
+
+    texts, items = words("documents", "doc_id"), words("benchmark", "item_id")
+    sources = {run: item_id for item_id, item in items.items() for run in runs(item)}
+    chance = random.Random(3)
+    for text, run in zip(texts.values(), chance.sample(list(sources), 500)):
+        place = chance.randint(0, len(text))
+        text[place:place] = run
+    expected = {(n, sources[x]) for n, text in texts.items() for x in runs(text) if x in sources}
+    docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
+    benchmark = queries.table(spark, str(data_root / "sf0.01"), "benchmark")
+    found = set(tuples(find_leaks(docs, benchmark), "doc_id", "item_id"))
+    assert len(found & expected) >= 0.95 * len(expected)
+    assert len(found - expected) <= 0.01 * len(expected)
+
+
 def test_an_item_in_a_third_of_the_corpus_is_still_found(spark):
     rows = [(n, hidden(ITEMS[0] if n % 3 == 0 else [], n)) for n in range(300)]
     docs = documents(spark, rows)
