@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 A few words make a text toxic, and over the whole vocabulary they would drown in its topic. So
-vectors hold only terms that the labels tie to toxicity beyond chance: words, and their first
-letters as crude stems. Terms are weighted by TF-IDF with frequencies from the entire corpus. Each
-document's exact nearest examples by cosine come from a block-max index, and vote by closeness.
+vectors hold the terms that the labels tie to toxicity beyond chance: words, and their first letters
+as crude stems. One more term, the empty stem, counts every word. Without it a cosine could not tell
+one stray word from a tirade. Terms are weighted by TF-IDF with frequencies from the entire corpus.
+Each document's exact nearest examples by cosine come from a block-max index, and vote by closeness.
 A logistic curve, fitted to the votes that examples get from one another, makes that a probability.
 """
 
@@ -105,15 +106,16 @@ def score_toxicity(
     without telling terms, and without examples everything scores 0. Null ids and repeated rows
     are scored, other columns are ignored, and an empty table gives no rows.
     """
-    vocabulary = _telling_terms(examples, settings.max_terms)
+    vocabulary = _vocabulary(examples, settings.max_terms)
     terms = vocabulary["term"].combine_chunks()
     counted = materialize(_term_counts(keyed_texts(docs), terms))
-    frequencies = np.zeros(len(terms))
+    frequencies = np.zeros(len(terms) + 1)
     for term, count in counted.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = count
     idf = np.log((1 + counted.count()) / (1 + frequencies)) + 1
     known = materialize(_term_counts(examples, terms))
-    model = _calibrated(_Model.of(known, idf, settings), known, vocabulary["robust"].to_numpy())
+    robust = np.append(vocabulary["robust"].to_numpy(), True)
+    model = _calibrated(_Model.of(known, idf, settings), known, robust)
     spellings = terms.to_pylist()
 
     def score(batch: pa.RecordBatch) -> list[dict]:
@@ -144,9 +146,14 @@ def _word_forms(words: pa.Array) -> list[pa.Array]:
     return [pc.if_else(pc.greater(lengths, 0), words, None), *map(stems, _STEM_LENGTHS)]
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array | None) -> tuple[pa.Array, tuple]:
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, or a single empty one."""
+    plain = pa.array(plain_texts(texts), pa.binary()).view(pa.string())
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
+
+
+def _count_terms(pieces: pa.ListArray, terms: pa.Array | None) -> tuple[pa.Array, tuple]:
     """The terms, by default all that occur, and the rows, terms and counts of their occurrences."""
-    pieces = pc.ascii_split_whitespace(pa.array(plain_texts(texts), pa.binary()).view(pa.string()))
     words = pieces.flatten().dictionary_encode()
     forms, indices = _word_forms(words.dictionary), words.indices.to_numpy()
     if terms is None:
@@ -159,20 +166,44 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None) -> tuple[pa.Array, tup
 
 
 def _term_counts(texts: DataFrame, terms: pa.Array) -> DataFrame:
-    """The rows with ``text`` replaced by the numbers of its ``terms`` and their ``counts``."""
+    """The rows with ``text`` replaced by the numbers of its ``terms`` and their ``counts``.
+
+    The empty stem is numbered after the given terms, and comes last in every row.
+    """
     others = texts.drop("text")
     kept = others.columns
 
     def count(batch: pa.RecordBatch) -> dict:
-        _, (rows, found, counts) = _count_terms(batch["text"], terms)
+        pieces = _split(batch["text"])
+        _, (rows, found, counts) = _count_terms(pieces, terms)
         lengths = np.bincount(rows, minlength=batch.num_rows)
-        vector = {"terms": lists(found, lengths), "counts": lists(counts, lengths)}
+        ends = np.cumsum(lengths)
+        found = np.insert(found, ends, len(terms))
+        counts = np.insert(counts, ends, pieces.value_lengths().to_numpy())
+        vector = {"terms": lists(found, lengths + 1), "counts": lists(counts, lengths + 1)}
         return {name: batch[name] for name in kept} | vector
 
     schema = f"{others.schema.toNullable().toDDL()}, terms array<int>, counts array<int>"
     return map_batches(texts, count, schema)
 
 
+def _has_telling_term() -> Column:
+    return F.size("terms") > 1
+
+
+def _vocabulary(examples: DataFrame, max_terms: int) -> pa.Table:
+    """The telling terms of all examples, then those of the toxic ones that these leave unexplained.
+
+    The commonest kind of abuse sets a level of chance at which that of a smaller language is lost.
+    """
+    first = _telling_terms(examples, max_terms)
+    counted = _term_counts(examples.where("toxic"), first["term"].combine_chunks())
+    explained = counted.where(_has_telling_term()).select("doc_id")
+    rest = examples.join(F.broadcast(materialize(explained)), "doc_id", "anti")
+    second = _telling_terms(rest, max_terms - first.num_rows)
+    return pa.concat_tables([first, second.cast(first.schema)])
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     """Each ``term`` that is too often toxic for chance, given how many terms had the chance.
 
@@ -180,7 +211,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     """
 
     def tally(batch: pa.RecordBatch) -> dict:
-        terms, (rows, found, _) = _count_terms(batch["text"], None)
+        terms, (rows, found, _) = _count_terms(_split(batch["text"]), None)
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
         return {
             "term": terms,
@@ -245,7 +276,7 @@ class _Model:
         sample = examples.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
         sizes = np.cumsum([size for (size,) in sample.select(F.size("terms")).collect()])
         fitting = int(np.searchsorted(sizes, settings.max_postings, "right"))
-        table = sample.limit(fitting).where(F.size("terms") > 0).toArrow().sort_by("doc_id")
+        table = sample.limit(fitting).where(_has_telling_term()).toArrow().sort_by("doc_id")
         rows = pc.list_parent_indices(table["terms"]).to_numpy()
         terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
         weights = (1 + np.log(counts)) * idf[terms]
@@ -264,15 +295,15 @@ class _Model:
         return (1 + math.tanh((self.intercept + self.slope * vote) / 2)) / 2
 
     def judge(self, row: dict, spellings: list[str]) -> dict:
-        if not row["terms"]:
-            return {"score": self.probability(0), "evidence": []}
+        if len(row["terms"]) == 1:
+            return {"score": self.probability(0), "terms": [], "evidence": []}
         terms = np.array(row["terms"])
         weights = self.weights(terms, np.array(row["counts"]))
         neighbours, cosines = self.index.nearest(terms, weights, self.settings.neighbours)
         shown = neighbours[: self.settings.evidence]
         return {
             "score": self.probability(self.vote(neighbours, cosines)),
-            "terms": [spellings[term] for term in terms[np.argsort(-weights, kind="stable")]],
+            "terms": [spellings[term] for term in terms[np.argsort(-weights[:-1], kind="stable")]],
             "evidence": list(zip(self.ids[shown].tolist(), self.toxic[shown].tolist(), cosines)),
         }
 
@@ -281,7 +312,7 @@ class _Model:
         terms, counts = np.array(example["terms"], int), np.array(example["counts"])
         if example["toxic"]:
             terms, counts = terms[robust[terms]], counts[robust[terms]]
-        if not len(terms):
+        if len(terms) == 1:
             return 0.0
         k = self.settings.neighbours
         neighbours, cosines = self.index.nearest(terms, self.weights(terms, counts), k + 1)

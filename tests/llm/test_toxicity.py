@@ -65,6 +65,28 @@ def test_unlabelled_texts_are_judged_by_their_neighbours(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(rows) - len(toxic_ids)
 
 
+def rejected_among(spark, corpus, unlabelled):
+    docs = documents(spark, [row[:2] for row in corpus] + list(unlabelled.items()))
+    scores = score_toxicity(docs, labelled_examples(docs, labels_of(spark, corpus)))
+    return [n for n, score in tuples(scores, "doc_id", "score") if n in unlabelled and score >= 0.3]
+
+
+def test_a_stray_word_is_told_from_a_tirade(spark):
+    def text(seed, insults):
+        return text_of(seed, 80) + " grobnik" * insults
+
+    uses = [6, 1, *[0] * 8]
+    corpus = [(n, text(n, uses[n % 10]), int(n % 10 == 0)) for n in range(400)]
+    unlabelled = {1000 + count: text(1000 + count, count) for count in (0, 1, 5, 9)}
+    assert rejected_among(spark, corpus, unlabelled) == [1005, 1009]
+
+
+def test_a_rare_kind_of_abuse_is_learnt_beside_a_common_one(spark):
+    rare = [(500 + n, f"{text_of(500 + n, 60)} zut", 1) for n in range(4)]
+    unlabelled = {1000: f"{text_of(1000, 60)} zut", 1001: text_of(1001, 60)}
+    assert rejected_among(spark, made_up_corpus(400) + rare, unlabelled) == [1000]
+
+
 def test_examples_are_bounded_and_hold_near_copies_once(spark):
     copies = [(1000 + n, f"{text_of('copied', 400)} blurgh {n}", 1) for n in range(30)]
     corpus = made_up_corpus(50) + copies
@@ -89,6 +111,6 @@ def test_query_is_accurate_and_calibrated_on_held_out_labels(spark, data_root):
     held_out = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
     truth = np.array([labels[row["doc_id"]] for row in held_out])
     scores, predicted = (np.array([x[name] for x in held_out]) for name in ("score", "predicted"))
-    assert truth[predicted == 1].mean() > 0.9
-    assert predicted[truth == 1].mean() > 0.8
+    assert truth[predicted == 1].mean() > 0.95
+    assert predicted[truth == 1].mean() > 0.9
     assert scores.mean() == pytest.approx(truth.mean(), abs=0.02)
