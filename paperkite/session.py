@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark keeps only 100 generated classes, so a session that runs a few jobs in turn would
+    # compile each of them, and warm it up, again every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Once a table is written, nothing reads the shuffles that led to it again.

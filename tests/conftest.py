@@ -13,7 +13,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/Denver",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }
 
