@@ -58,6 +58,27 @@ _DATE_FIELDS = {
 # The days of the years 1900 to 2099 number exactly 17 times 4297.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 _UNISSUED_AREA = 666
+# The countries of the ISO 13616 registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def feistel(symbols: Column, radices: Column, key: str) -> Column:
@@ -126,6 +147,16 @@ def _card(text: Column, permute: Permutation) -> Column:
     return using(_digits(text), replaced)
 
 
+def _iban_pattern() -> str:
+    """A number ends at its country's length, or a word behind it would spoil its checksum."""
+    listed = [
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    elsewhere = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}\d)?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(listed)}|{elsewhere})"
+
+
 def _iban_remainder(text: Column) -> Column:
     """The ISO 7064 remainder, with the first four characters moved to the end."""
     moved = F.regexp_replace(text, "^(.{4})(.*)", "$2$1")
@@ -204,7 +235,10 @@ def _date_shape(layout: str) -> str:
 
 
 def _email(text: Column, permute: Permutation) -> Column:
-    """Permutes the letters and digits before the @, keeping case, signs and the domain."""
+    """Permutes the letters and digits before the @, keeping case, signs and the domain.
+
+    Accented letters count as signs.
+    """
     name, domain = F.substring_index(text, "@", 1), F.substring_index(text, "@", -1)
 
     def by_class(character: Column, digit, lower, upper, sign) -> Column:
@@ -218,11 +252,15 @@ def _email(text: Column, permute: Permutation) -> Column:
     def origin(character: Column) -> Column:
         return by_class(character, ord("0"), ord("a"), ord("A"), F.ascii(character))
 
+    def written(character: Column, symbol: Column) -> Column:
+        other = F.char(origin(character) + symbol)
+        return by_class(character, other, other, other, character)
+
     def replaced(characters: Column) -> Column:
         symbols = F.transform(characters, lambda x: F.ascii(x) - origin(x))
         radices = F.transform(characters, lambda x: by_class(x, 10, 26, 26, 1))
         others = using(radices, lambda row: permute(symbols, row))
-        spelt = F.zip_with(characters, others, lambda x, other: F.char(origin(x) + other))
+        spelt = F.zip_with(characters, others, written)
         return F.concat(F.array_join(spelt, ""), F.lit("@"), domain)
 
     return using(F.regexp_extract_all(name, F.lit("."), 0), replaced)
@@ -239,8 +277,8 @@ class Format:
 
 # Where two formats match at one place, the earlier one is taken.
 FORMATS = (
-    Format("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}\d)?", _iban),
+    Format("email", r"[\wÀ-ɏ.%+-]{1,64}+@(?:[A-Za-zÀ-ɏ0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("iban", _iban_pattern(), _iban),
     Format("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
     Format(
         "card",
@@ -257,7 +295,7 @@ FORMATS = (
     Format(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d{1,12}(?:[ .-]\d{2,8}){0,4}"
+        r"|\+\d{8,15}|\+\d(?:(?:[ .-]|[ .-]?\(|\) ?)?\d){7,14}(?<=\d\d)"
         r"|0\d{2,4}[ -]\d{3,4}[ -]\d{4}|0\d(?:[ .]\d\d){4}",
         _phone,
     ),

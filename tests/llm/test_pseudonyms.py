@@ -72,6 +72,26 @@ def test_valid_values_are_replaced_alike_wherever_they_stand(results, kind):
         assert results[f"See {text}, or ({text})."]["text"] == f"See {other}, or ({other})."
 
 
+def test_what_follows_a_value_does_not_hide_it(spark):
+    neighbours = [
+        ("ES91 2100 0418 4502 0005 1332", "BANK"),
+        ("BE68539007547034", "4111 1111 1111 1111"),
+        ("+44 20 7946 0958", "1984-02-29"),
+        ("+49 (30) 1234 5678", "4111 1111 1111 1111"),
+    ]
+    found = replaced(spark, [text for pair in neighbours for text in (*pair, " ".join(pair))])
+    for value, following in neighbours:
+        other, other_following = found[value]["text"], found[following]["text"]
+        assert other != value
+        assert found[f"{value} {following}"]["text"] == f"{other} {other_following}"
+
+
+def test_addresses_with_accents_are_replaced(spark):
+    shapes = {"josé@example.org": "...é@example.org", "paweł@büro.example": "....ł@büro.example"}
+    for text, row in replaced(spark, list(shapes)).items():
+        assert row["text"] != text and re.fullmatch(shapes[text], row["text"])
+
+
 def test_look_alikes_stay(results):
     assert [results[text]["text"] for text in LOOK_ALIKES] == LOOK_ALIKES
 
