@@ -6,39 +6,56 @@ article's paragraphs, share one slot. A slot whose texts come back page after pa
 varying slots are the content, less those that the markup itself calls furniture, since adverts and
 comments vary too.
 
-A host is dealt into cohorts of bounded size, each of which induces a wrapper from all its pages.
-So every page takes part, and a host with a third of the crawl is spread over all tasks.
+A host's distinct outlines are aligned in cohorts, and the cohorts' wrappers with one another until
+one is left. Its slots are then judged by counts over all pages of the host. So a host with a third
+of the crawl is spread over all tasks, and still has one template.
 """
 
 import json
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, count, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.llm.batches import Batches, map_batches, map_partitions
+from paperkite.llm.batches import Batches, lists, map_batches, map_partitions
 from paperkite.llm.documents import whole_text
 from paperkite.llm.page_tree import FURNITURE, LINKS, MAIN, PLAIN, TEXT, Node, parse_page
 from paperkite.llm.url_filter import url_host
+from paperkite.llm.words import Words, shingle_sets
 from paperkite.operators.joins import broadcast_if_few, lookup, spread
-from paperkite.session import materialize
+from paperkite.session import keeping_only_result, materialize, with_defaults
 
 COHORT_PAGES = 64
 
-_COHORT_BYTES = 4 << 20
 # A slot is template if this share of its texts, by length, is on other pages too.
 _CONSTANT_SHARE = 0.8
 # Unrelated pages needed for that verdict; more where the markup vouches for the slot.
 _WITNESSES, _WITNESSES_IN_MAIN = 2, 5
+# Shorter phrases recur by chance on a large host, whose later pages would all pass for versions.
+_PHRASE_WORDS = 5
 # Beyond this many pairs, children are matched by signature alone instead of in order.
 _MAX_CHILD_PAIRS = 10_000
 
+# What becomes of a block. Undeclared content is the text only of a page without declared content.
+_TEMPLATE, _DROPPED, _UNDECLARED, _DECLARED = range(4)
+
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+_PARSED = (
+    "page_id long, url string, host long, outline string, leaves array<int>, texts array<string>,"
+    " distinct_places array<int>"
+)
+_ALIGNED = (
+    "host long, cohort long, page_id long, outline string,"
+    " members array<struct<layout: long, leaves: array<int>>>,"
+    " slots array<struct<slot: long, furniture: boolean, needed: int, fate: int>>"
+)
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """For every row: ``page_id``, ``url``, the main ``text`` of its ``html``, and block counts.
@@ -57,43 +74,200 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         F.xxhash64(url_host(url)).alias("host"),
         whole_text("html").alias("html"),
     )
-    cohorts = F.ceil(F.count("*") / cohort_pages).alias("cohorts")
-    large_hosts = materialize(pages.groupBy("host").agg(cohorts).where("cohorts > 1"))
-    trees = map_batches(pages, _parse, "page_id long, url string, host long, tree binary")
-    sized = lookup(trees, broadcast_if_few(large_hosts, large_hosts.count()), "host")
-    salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = spread(sized.withColumn("cohort", salt).drop("cohorts"), "host", "cohort")
-
-    def extract(batches: Batches) -> Iterator[list[dict]]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, cohort in groupby(rows, itemgetter("host", "cohort")):
-            for part in _bounded_parts(cohort, 4 * cohort_pages):
-                results = main_texts([json.loads(zlib.decompress(row["tree"])) for row in part])
-                yield [row | result for row, result in zip(part, results)]
-
-    return map_partitions(
-        dealt.sortWithinPartitions("host", "cohort", "page_id", "url"),
-        extract,
-        "page_id long, url string, text string, n_blocks long, n_template_blocks long",
+    keys = {
+        "layout": F.xxhash64("host", "outline"),
+        "content": F.xxhash64("host", "outline", "leaves", "texts"),
+    }
+    with with_defaults(pages.sparkSession, _DENSE_FILES):
+        parsed = materialize(map_batches(pages, _parse, _PARSED).withColumns(keys))
+    judged = _with_layout(parsed, _fates(parsed, max(cohort_pages, 2)), "fates")
+    declared, undeclared, template = (
+        _texts_where(F.col("fates"), F.lit(fate)) for fate in (_DECLARED, _UNDECLARED, _TEMPLATE)
+    )
+    kept = F.when(F.array_contains("fates", _DECLARED), declared).otherwise(undeclared)
+    return judged.select(
+        "page_id",
+        "url",
+        F.array_join(kept, "\n\n").alias("text"),
+        F.size("texts").cast("long").alias("n_blocks"),
+        F.size(template).cast("long").alias("n_template_blocks"),
     )
 
 
 def _parse(batch: pa.RecordBatch) -> dict:
-    trees = (json.dumps(parse_page(html), ensure_ascii=False) for html in batch["html"].to_pylist())
-    packed = [zlib.compress(tree.encode(), 1) for tree in trees]
-    return {name: batch[name] for name in ("page_id", "url", "host")} | {"tree": packed}
-
-
-def _bounded_parts(rows: Iterable[dict], max_pages: int) -> Iterator[list[dict]]:
-    """A cohort in one part, unless repeated rows or huge pages make it too large to hold."""
-    part, size = [], 0
-    for row in rows:
-        if len(part) >= max_pages or size >= _COHORT_BYTES:
-            yield part
-            part, size = [], 0
-        part.append(row)
-        size += len(row["tree"])
-    yield part
+    """Each page's outline, and for each of its blocks the text and the number of its leaf."""
+    parsed = {"outline": [], "leaves": [], "texts": [], "distinct_places": []}
+    for html in batch["html"].to_pylist():
+        outline = _outline(parse_page(html), 0, count())
+        slots = enumerate(_text_slots(outline))
+        blocks = sorted((place, leaf, text) for leaf, x in slots for _, place, text in x.blocks)
+        parsed["outline"].append(json.dumps(_shape(outline)))
+        parsed["leaves"].append([leaf for _, leaf, _ in blocks])
+        parsed["texts"].append([text for _, _, text in blocks])
+        places = {(leaf, text): place for place, leaf, text in blocks}
+        parsed["distinct_places"].append(list(places.values()))
+    return {name: batch[name] for name in ("page_id", "url", "host")} | parsed
+
+
+def _picked(values: str, places: Column) -> Column:
+    return F.transform(places, lambda place: F.col(values)[place])
+
+
+def _texts_where(labels: Column, wanted: Column) -> Column:
+    """Those of a page's ``texts`` whose label is the wanted one."""
+    return F.array_compact(F.zip_with("texts", labels, lambda text, x: F.when(x == wanted, text)))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Narrow rows, computed once and broadcast if they are few."""
+    rows = materialize(rows)
+    return broadcast_if_few(rows, rows.count())
+
+
+def _with_layout(pages: DataFrame, layouts: DataFrame, column: str) -> DataFrame:
+    """Give each block of a page the value that its layout has in ``column`` for its leaf."""
+    (size,) = layouts.agg(F.sum(F.size(column) + 1)).first()
+    joined = lookup(pages, broadcast_if_few(layouts, size or 0), "layout")
+    return joined.withColumn(column, _picked(column, F.col("leaves")))
+
+
+@keeping_only_result
+def _fates(parsed: DataFrame, cohort_size: int) -> DataFrame:
+    """For each ``layout``, the ``fates`` of its leaves, as all pages of its host decide them."""
+    layouts = _host_slots(parsed, cohort_size)
+    places = F.col("distinct_places")
+    blocks = F.transform(
+        _picked("texts", places),
+        lambda text: F.struct(F.xxhash64(text).alias("text"), F.length(text).alias("length")),
+    )
+    distinct = (
+        parsed.withColumns({"blocks": blocks, "leaves": _picked("leaves", places)})
+        .groupBy("content", "layout", "leaves", "blocks")
+        .agg(F.min("page_id").alias("page_id"))
+    )
+    numbered = distinct.orderBy("page_id", "content").withColumn(
+        "page", F.monotonically_increasing_id()
+    )
+    pairs = F.arrays_zip("slots", "blocks")
+    placed = _with_layout(numbered, layouts, "slots").select("page", "content", F.inline(pairs))
+    sightings = materialize(placed.select("page", "content", "slots.*", "blocks.*"))
+    constant = _counted(_constant_slots(sightings))
+    unmarked = sightings.where(~F.col("furniture"))
+    suspects = lookup(unmarked, constant, "slot", "inner").select("page")
+    if not suspects.isEmpty():
+        versions = _counted(_versions(parsed, layouts, unmarked, suspects))
+        constant = _constant_slots(sightings.join(versions, "page", "anti"))
+    leaves = layouts.select("layout", F.posexplode("slots").alias("leaf", "of"))
+    judged = lookup(leaves.select("layout", "leaf", "of.*"), constant, "slot")
+    fate = F.when(F.col("constant"), _TEMPLATE).otherwise(F.col("fate")).alias("fate")
+    in_order = F.sort_array(F.collect_list(F.struct("leaf", fate)))
+    return judged.groupBy("layout").agg(in_order["fate"].alias("fates"))
+
+
+@keeping_only_result
+def _host_slots(parsed: DataFrame, cohort_size: int) -> DataFrame:
+    """For each ``layout``, the ``slots`` of its host's wrapper that its leaves are aligned with."""
+    outlines = materialize(
+        parsed.groupBy("host", "layout", "outline").agg(F.min("page_id").alias("page_id"))
+    )
+    levels, unfinished = [], True
+    while unfinished:
+        cohorts = F.ceil(F.count("*") / cohort_size).alias("cohorts")
+        large_hosts = outlines.groupBy("host").agg(cohorts).where("cohorts > 1")
+        unfinished = large_hosts.count()
+        sized = lookup(outlines, broadcast_if_few(large_hosts, unfinished), "host")
+        salt = F.pmod("layout", F.coalesce("cohorts", F.lit(1)))
+        dealt = spread(sized.withColumn("cohort", salt), "host", "cohort")
+        ordered = dealt.sortWithinPartitions("host", "cohort", "page_id", "outline")
+        aligned = materialize(map_partitions(ordered, _align_cohorts, _ALIGNED))
+        levels.append(aligned.withColumn("layout", F.xxhash64("host", "cohort")))
+        outlines = levels[-1].select("host", "layout", "outline", "page_id")
+
+    def handed_down(wrappers: DataFrame) -> DataFrame:
+        def own(member: Column) -> Column:
+            slots = _picked("slots", member["leaves"])
+            return F.struct(member["layout"].alias("layout"), slots.alias("slots"))
+
+        return wrappers.select(F.inline(F.transform("members", own)))
+
+    layouts = handed_down(levels.pop())
+    for level in reversed(levels):
+        layouts = handed_down(level.select("layout", "members").join(layouts, "layout"))
+    return layouts
+
+
+def _align_cohorts(batches: Batches) -> Iterator[list[dict]]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (host, cohort), members in groupby(rows, itemgetter("host", "cohort")):
+        yield [{"host": host, "cohort": cohort} | _align(host, members)]
+
+
+def _align(host: int, rows: Iterable[dict]) -> dict:
+    """The wrapper of some outlines, its slots, and which of them each outline's leaves went to."""
+    wrapper, members, page_ids = Slot(""), [], []
+    for member, row in enumerate(rows):
+        places = count()
+        _absorb(wrapper, _unfilled(json.loads(row["outline"]), member, places))
+        members.append({"layout": row["layout"], "leaves": [0] * next(places)})
+        page_ids.append(row["page_id"])
+    # Slots are numbered on from their host's hash, which is halved to leave room for them.
+    slots, first_slot = [], host // 2
+    for number, leaf in enumerate(_leaves(wrapper)):
+        slots.append((first_slot + number, leaf.furniture, leaf.witnesses_needed, leaf.fate))
+        for member, place, _ in leaf.slot.blocks:
+            members[member]["leaves"][place] = number
+    outline = json.dumps(_shape(wrapper))
+    return {"page_id": page_ids[0], "outline": outline, "members": members, "slots": slots}
+
+
+def _versions(
+    parsed: DataFrame, layouts: DataFrame, unmarked: DataFrame, suspects: DataFrame
+) -> DataFrame:
+    """Each suspect ``page`` that repeats an earlier one, by the rule of ``_unrelated_pages``."""
+    texts = unmarked.select("slot", "text", "length").distinct()
+    sizes = _counted(texts.groupBy("slot").agg(F.sum("length").alias("size")))
+    bodies = _counted(
+        lookup(unmarked, sizes, "slot")
+        .groupBy("page", "content")
+        .agg(F.max(F.struct("size", "slot"))["slot"].alias("body"))
+        .join(suspects, "page", "semi")
+    )
+    pages = _with_layout(lookup(parsed, bodies, "content", "inner"), layouts, "slots")
+    body = _texts_where(F.col("slots.slot"), F.col("body"))
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        sets = _phrases(batch["text"].to_pylist())
+        sizes = np.array(list(map(len, sets)))
+        phrases = lists(np.concatenate(sets).view(np.int64), sizes)
+        return {"page": batch["page"], "body": batch["body"], "size": sizes, "phrases": phrases}
+
+    articles = pages.select("page", "body", F.array_join(body, " ").alias("text"))
+    originals = (
+        map_batches(articles, cut, "page long, body long, size int, phrases array<long>")
+        .select("page", "body", "size", F.explode("phrases").alias("phrase"))
+        .groupBy(F.xxhash64("body", "phrase"))
+        .agg(F.min("page").alias("page"), F.min_by("size", "page").alias("size"))
+        .groupBy("page", "size")
+        .count()
+        .where("2 * count > size")
+    )
+    return suspects.distinct().join(originals, "page", "anti")
+
+
+def _constant_slots(sightings: DataFrame) -> DataFrame:
+    """Each ``slot`` that is ``constant`` on these pages, by the rule of ``_is_constant``."""
+    sightings = sightings.where(F.col("needed").isNotNull())
+    length = F.col("length") * F.col("count")
+    recurring = F.sum(F.when(F.col("count") > 1, length))
+    constant = (
+        sightings.groupBy("slot", "text", "length")
+        .count()
+        .groupBy("slot")
+        .agg((recurring >= _CONSTANT_SHARE * F.sum(length)).alias("constant"))
+        .where("constant")
+    )
+    witnesses = sightings.groupBy("slot", "needed").agg(F.count_distinct("page").alias("pages"))
+    return constant.join(witnesses.where("pages >= needed"), "slot", "semi")
 
 
 @dataclass(eq=False)
@@ -184,6 +358,23 @@ def _outline(node: Node, page: int, places: Iterator[int]) -> Slot:
     return slot
 
 
+def _shape(slot: Slot) -> tuple:
+    """A tree without its blocks."""
+    return slot.signature, slot.role, tuple(map(_shape, slot.children))
+
+
+def _unfilled(shape: list, member: int, places: Iterator[int]) -> Slot:
+    """The tree of a shape, with an empty block in each leaf that shows where the leaf goes."""
+    signature, role, children = shape
+    if signature in (TEXT, LINKS):
+        return Slot(signature, role, blocks=[(member, next(places), "")])
+    return Slot(signature, role, [_unfilled(child, member, places) for child in children])
+
+
+def _text_slots(outline: Slot) -> Iterator[Slot]:
+    return (slot for slot in _descendants(outline) if slot.blocks)
+
+
 def induce_wrapper(trees: list[Node]) -> Slot:
     """The common tree of some pages, whose leaves hold every block of every page."""
     wrapper = Slot("")
@@ -201,6 +392,20 @@ class _Leaf:
     in_main: bool
     headline: bool
 
+    @property
+    def witnesses_needed(self) -> int | None:
+        """None for an article's headline, which is never template."""
+        if self.in_main:
+            return None if self.headline else _WITNESSES_IN_MAIN
+        return _WITNESSES
+
+    @property
+    def fate(self) -> int:
+        """What becomes of the blocks unless the slot is constant."""
+        if self.furniture or not (self.in_main or self.headline or self.slot.signature == TEXT):
+            return _DROPPED
+        return _DECLARED if self.in_main else _UNDECLARED
+
 
 def _leaves(slot: Slot, furniture: bool = False, in_main: bool = False) -> Iterator[_Leaf]:
     furniture = furniture or (slot.role == FURNITURE and not _frames_main(slot))
@@ -224,31 +429,40 @@ def _descendants(slot: Slot) -> Iterator[Slot]:
         yield from _descendants(child)
 
 
+def _phrases(texts: list[str]) -> list[np.ndarray]:
+    return shingle_sets(Words.of([text.encode() for text in texts]), _PHRASE_WORDS)
+
+
 def _unrelated_pages(leaves: list[_Leaf]) -> set[int]:
     """One page of each article, so that copies and versions do not make their text look constant.
 
-    An article is told by the slot that holds the most distinct text.
+    Only pages that fill a seemingly constant slot outside the furniture can do that. A page's
+    article is in that of its slots which holds the most distinct text on the site, and it is a
+    version if earlier such pages have half of its phrases there.
     """
-    body = max(leaves, key=lambda leaf: sum(map(len, {text for *_, text in leaf.slot.blocks})))
-    versions, seen = set(), set()
-    for page, blocks in groupby(body.slot.blocks, itemgetter(0)):
-        words = " ".join(text for *_, text in blocks).split()
-        phrases = set(map(hash, zip(words, words[1:], words[2:]))) or {hash(tuple(words))}
-        if 2 * len(phrases & seen) >= len(phrases):
-            versions.add(page)
-        seen |= phrases
-    whole_texts = defaultdict(list)
-    for leaf in leaves:
-        for page, _, text in leaf.slot.blocks:
-            whole_texts[page].append(text)
-    pages = sorted(whole_texts.keys() - versions, reverse=True)
-    return set({tuple(whole_texts[page]): page for page in pages}.values())
+    contents, bodies = defaultdict(list), {}
+    for leaf in sorted(leaves, key=lambda x: sum(map(len, {text for *_, text in x.slot.blocks}))):
+        for page, place, text in leaf.slot.blocks:
+            contents[page].append((place, leaf.slot, text))
+            if not leaf.furniture:
+                bodies[page] = leaf.slot
+    pages = set({tuple(contents[page]): page for page in sorted(contents, reverse=True)}.values())
+    doubtful = [leaf for leaf in leaves if not leaf.furniture and _is_constant(leaf, pages)]
+    seen = defaultdict(set)
+    for page in sorted(pages & {page for leaf in doubtful for page, *_ in leaf.slot.blocks}):
+        body = bodies[page]
+        article = " ".join(text for _, slot, text in contents[page] if slot is body)
+        phrases = set(_phrases([article])[0].tolist())
+        if 2 * len(phrases & seen[body]) >= len(phrases):
+            pages.remove(page)
+        seen[body] |= phrases
+    return pages
 
 
 def _is_constant(leaf: _Leaf, witnesses: set[int]) -> bool:
     sightings = {(page, text) for page, _, text in leaf.slot.blocks if page in witnesses}
-    needed = _WITNESSES_IN_MAIN if leaf.in_main else _WITNESSES
-    if len({page for page, _ in sightings}) < needed or (leaf.in_main and leaf.headline):
+    needed = leaf.witnesses_needed
+    if needed is None or len({page for page, _ in sightings}) < needed:
         return False
     pages_with = Counter(text for _, text in sightings)
     recurring = sum(len(text) for _, text in sightings if pages_with[text] > 1)
@@ -256,10 +470,9 @@ def _is_constant(leaf: _Leaf, witnesses: set[int]) -> bool:
 
 
 def main_texts(trees: list[Node]) -> list[dict]:
-    """The ``text`` and block counts of each of some pages of one site."""
+    """The ``text`` and block counts of each page of a site that is held in memory."""
     leaves = list(_leaves(induce_wrapper(trees)))
-    unmarked = [leaf for leaf in leaves if not leaf.furniture]
-    witnesses = _unrelated_pages(unmarked) if unmarked else set()
+    witnesses = _unrelated_pages(leaves)
     blocks, constant = Counter(), Counter()
     declared, undeclared = defaultdict(list), defaultdict(list)
     for leaf in leaves:
@@ -267,7 +480,7 @@ def main_texts(trees: list[Node]) -> list[dict]:
         blocks.update(pages)
         if _is_constant(leaf, witnesses):
             constant.update(pages)
-        elif not leaf.furniture and (leaf.in_main or leaf.headline or leaf.slot.signature == TEXT):
+        elif leaf.fate != _DROPPED:
             for page, place, text in leaf.slot.blocks:
                 (declared if leaf.in_main else undeclared)[page].append((place, text))
     return [

@@ -101,6 +101,38 @@ def test_a_large_host_is_split_and_odd_rows_pass(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def marked_page(number, notice=""):
+    title, *paragraphs = article(number)
+    return f"<nav>Menu</nav><article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}{notice}</article>"
+
+
+def site_of(spark, pages):
+    rows = [(n, f"https://big.example/{n}", page) for n, page in enumerate(pages)]
+    return frame(spark, "page_id long, url string, html string", rows)
+
+
+def test_rare_layouts_and_notices_are_template_on_a_large_host(spark):
+    notice = "<div class=z>Prices may have changed since.</div>"
+    pages = [marked_page(n, notice * (n % 20 == 0)) for n in range(6_340)]
+    pages += map(unmarked_page, range(6_340, 6_400))
+    found = tuples(extract_main_text(site_of(spark, pages)), "page_id", "text")
+    assert len(found) == len(pages)
+    assert sum(text != "\n\n".join(article(n)) for n, text in found) == 0
+
+
+def test_cohorts_share_one_template_and_versions_across_them_keep_their_text(spark, as_if_large):
+    articles = [article(n) for n in range(40)] + [article(43)] * 10
+    articles += [[*article(43), f"Update {n}"] for n in range(40)]
+    articles += [article(n) for n in range(44, 48)]
+    notices = [f"<div class={name}>Made in {name}</div>" for name in "jklmnopq"]
+    pages = [marked_page(n, notices[n % 8]) for n in range(40)]
+    pages += [unmarked_page(n, blocks) for n, blocks in enumerate(articles[40:])]
+    whole = main_texts([parse_page(page) for page in pages])
+    assert [result["text"] for result in whole] == ["\n\n".join(blocks) for blocks in articles]
+    found = extract_main_text(site_of(spark, pages), 3).drop("url")
+    assert_same_rows(tuples(found), [(n, *result.values()) for n, result in enumerate(whole)])
+
+
 def test_query_returns_the_blocks_of_each_article(spark, data_dir):
     expected = []
     for page_id, url, page in stored(data_dir, "pages", "page_id", "url", "html"):
