@@ -13,8 +13,9 @@ of the crawl is spread over all tasks, and still has one template.
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from itertools import chain, count, groupby
 from operator import itemgetter
 
@@ -39,8 +40,9 @@ _CONSTANT_SHARE = 0.8
 _WITNESSES, _WITNESSES_IN_MAIN = 2, 5
 # Shorter phrases recur by chance on a large host, whose later pages would all pass for versions.
 _PHRASE_WORDS = 5
-# Beyond this many pairs, children are matched by signature alone instead of in order.
+# Beyond this many pairs of children, the same matching is found with arrays.
 _MAX_CHILD_PAIRS = 10_000
+_KEPT_ROWS = 32
 
 # What becomes of a block. Undeclared content is the text only of a page without declared content.
 _TEMPLATE, _DROPPED, _UNDECLARED, _DECLARED = range(4)
@@ -302,7 +304,7 @@ def match_trees(one: Slot, other: Slot) -> Matching:
     if not one.resembles(other):
         return _NO_MATCH
     if len(one.children) * len(other.children) > _MAX_CHILD_PAIRS:
-        return _match_by_signature(one, other)
+        return _match_wide(one, other)
     above = [Matching(1)] * (len(other.children) + 1)
     for i, child in enumerate(one.children):
         row = [above[0]]
@@ -316,14 +318,56 @@ def match_trees(one: Slot, other: Slot) -> Matching:
     return above[-1]
 
 
-def _match_by_signature(one: Slot, other: Slot) -> Matching:
-    places = {(child.signature, child.role): i for i, child in enumerate(one.children)}
-    pairs = tuple(
-        (i, j, _NO_MATCH)
-        for j, child in enumerate(other.children)
-        if (i := places.get((child.signature, child.role))) is not None
-    )
-    return Matching(1 + len(pairs), pairs)
+def _match_wide(one: Slot, other: Slot) -> Matching:
+    """What ``match_trees`` finds, ties included, holding only a few rows of its table."""
+    own, own_kinds = _kinds(one.children)
+    others, other_kinds = _kinds(other.children)
+    alike = defaultdict(list)
+    for kind, child in enumerate(others):
+        alike[child.signature, child.role].append(kind)
+
+    @lru_cache(_KEPT_ROWS)
+    def gains(kind: int) -> np.ndarray:
+        child, sizes = own[kind], np.zeros(len(others), np.int32)
+        for partner in alike[child.signature, child.role]:
+            sizes[partner] = match_trees(child, others[partner]).size
+        return sizes[other_kinds]
+
+    def advance(above: np.ndarray, i: int) -> np.ndarray:
+        row = above.copy()
+        np.maximum(above[1:], above[:-1] + gains(own_kinds[i]), out=row[1:])
+        return np.maximum.accumulate(row, out=row)
+
+    steps = [i for i, child in enumerate(one.children) if (child.signature, child.role) in alike]
+    pairs, j = [], len(other.children)
+    for i, above in _rows_backwards(advance, np.zeros(j + 1, np.int32), steps):
+        row = advance(above, i)
+        if row[j] > above[j]:
+            j = int(row.searchsorted(row[j])) - 1
+            pairs.append((i, j, match_trees(one.children[i], other.children[j])))
+    return Matching(1 + sum(below.size for *_, below in pairs), tuple(reversed(pairs)))
+
+
+def _kinds(children: list[Slot]) -> tuple[list[Slot], np.ndarray]:
+    """One child of each shape, and for every child the number of its shape."""
+    numbers: dict[tuple, int] = {}
+    kinds = [numbers.setdefault(_shape(child), len(numbers)) for child in children]
+    return list(dict(zip(kinds, children)).values()), np.array(kinds)
+
+
+def _rows_backwards(
+    advance: Callable[[np.ndarray, int], np.ndarray], row: np.ndarray, steps: list[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each step with the row before it, last first. Rows between the kept ones are made again."""
+    if len(steps) <= 1:
+        yield from ((step, row) for step in steps)
+        return
+    size = -(-len(steps) // _KEPT_ROWS)
+    parts, kept = [steps[start : start + size] for start in range(0, len(steps), size)], [row]
+    for part in parts[:-1]:
+        kept.append(reduce(advance, part, kept[-1]))
+    for part in reversed(parts):
+        yield from _rows_backwards(advance, kept.pop(), part)
 
 
 def _absorb(wrapper: Slot, outline: Slot, matching: Matching = _NO_MATCH) -> None:

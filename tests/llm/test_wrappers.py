@@ -1,13 +1,14 @@
 """Main texts of made-up sites whose articles are known."""
 
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paperkite.llm import queries
+from paperkite.llm import queries, wrappers
 from paperkite.llm.page_tree import parse_page
 from paperkite.llm.wrappers import Slot, extract_main_text, main_texts, match_trees
 from tests.helpers import assert_same_rows, frame, tuples
@@ -45,6 +46,32 @@ def test_simple_tree_matching_keeps_order_and_levels():
     assert match_trees(one, tree("s", tree("c"))).size == 0
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_wide_nodes_are_matched_like_narrow_ones(seed, monkeypatch):
+    chance = random.Random(seed)
+
+    def children(count, depth):
+        return [
+            Slot(chance.choice("abcd"), children=children(chance.randint(0, depth), depth - 1))
+            for _ in range(count)
+        ]
+
+    one, other = (Slot("r", children=[Slot(str(n)), *children(n, 2)]) for n in (130, 110))
+    wide = match_trees(one, other)
+    monkeypatch.setattr(wrappers, "_MAX_CHILD_PAIRS", 1 << 30)
+    assert wide == match_trees(one, other)
+
+
+def test_a_constant_paragraph_is_template_on_very_long_pages():
+    articles = [[text_of(f"{page} {n}", 10) for n in range(201 + 2 * page)] for page in range(6)]
+    tags = "<h2>{}</h2>", "<p>{}</p>"
+    pages = [
+        "<p>Welcome to our site</p>" + "".join(tags[n % 2].format(x) for n, x in enumerate(own))
+        for own in articles
+    ]
+    assert [text.split("\n\n") for text in texts_of(*pages)] == articles
+
+
 def test_constant_slots_are_template_and_varying_ones_content():
     expected = ["\n\n".join(article(number)) for number in range(6)]
     assert texts_of(*map(unmarked_page, range(6))) == expected
