@@ -137,6 +137,16 @@ def test_an_item_in_a_third_of_the_corpus_is_still_found(spark):
     assert tuples(kept, "doc_id") == [(n,) for n in range(300) if n % 3]
 
 
+def test_verbatim_items_and_excerpts_are_found_whatever_their_cosine(spark):
+    items = [prose(f"short {number}", 6 + (number + 9) % 40) for number in range(100)]
+    planted = {n: 0 if n % 3 == 0 else n for n in range(1, 100)}
+    rows = [(n, hidden(items[item][-13 * (n % 2) :], n)) for n, item in planted.items()]
+    docs = documents(spark, [*rows, (200, None), (201, "w1 w2")])
+    leaks = find_leaks(docs, benchmark_of(spark, items), LeakSettings(min_cosine=0.99))
+    assert dict(tuples(leaks, "doc_id", "item_id")) == planted
+    assert min(tuples(leaks, "cosine")) < (0.99,)
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark_of(spark)).isEmpty()
     for items in ([], [[]]):
