@@ -276,7 +276,11 @@ class _Model:
         sample = examples.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
         sizes = np.cumsum([size for (size,) in sample.select(F.size("terms")).collect()])
         fitting = int(np.searchsorted(sizes, settings.max_postings, "right"))
-        table = sample.limit(fitting).where(_has_telling_term()).toArrow().sort_by("doc_id")
+        table = sample.limit(fitting).toArrow().sort_by("doc_id")
+        # Examples without a telling term all have the same vector, and ties go to the smaller id.
+        # So none but the first of them can be among the nearest.
+        plain = pc.list_value_length(table["terms"]).to_numpy() == 1
+        table = table.filter(pa.array(~plain | (np.cumsum(plain) <= settings.neighbours)))
         rows = pc.list_parent_indices(table["terms"]).to_numpy()
         terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
         weights = (1 + np.log(counts)) * idf[terms]

@@ -81,6 +81,17 @@ def test_a_stray_word_is_told_from_a_tirade(spark):
     assert rejected_among(spark, corpus, unlabelled) == [1005, 1009]
 
 
+def test_examples_without_telling_terms_are_neighbours_too(spark):
+    # The insult is made up for the test.
+    corpus = [(n, text_of(n, 60) + " zut" * 6 * (n % 5 == 0), int(n % 5 == 0)) for n in range(200)]
+    docs = documents(spark, [row[:2] for row in corpus] + [(1000, f"{text_of('calm', 5_000)} zut")])
+    scores = score_toxicity(docs, labelled_examples(docs, labels_of(spark, corpus)))
+    (stray,) = records(scores.where("doc_id = 1000"))
+    assert stray["terms"] == ["zut"]
+    assert [x["doc_id"] for x in stray["evidence"]] == [1, 2, 3]
+    assert stray["score"] < 0.3
+
+
 def test_a_rare_kind_of_abuse_is_learnt_beside_a_common_one(spark):
     rare = [(500 + n, f"{text_of(500 + n, 60)} zut", 1) for n in range(4)]
     unlabelled = {1000: f"{text_of(1000, 60)} zut", 1001: text_of(1001, 60)}
