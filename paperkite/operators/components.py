@@ -3,22 +3,25 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass
 every node merges into the neighbour that comes first in a fresh random order. The graph shrinks
 by a constant factor per pass whatever its shape, so a chain of any length takes logarithmically
-many passes, and no step gathers a node's neighbours in one place. The last passes would be all
-overhead, so once the remaining edges have been counted and are few, a single task finishes them.
+many passes, and no step gathers a node's neighbours in one place. Each pass begins with every task
+joining up the edges that it holds, which leaves few passes to do.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.operators.joins import broadcast_if_few, fits_broadcast, lookup
+from paperkite.operators.joins import broadcast_if_few, lookup
 from paperkite.session import materialize
 
 # How many merges in a row are followed within one pass.
 _HOPS = 4
+# Bounds the memory of a task, however large its partition.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,11 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simple_graph(edges.toDF("left", "right"))
     passes: list[tuple[DataFrame, int]] = []
-    while not fits_broadcast(edges.sparkSession, edge_count := edges.count()):
-        merges = _merge_targets(edges, seed=len(passes))
-        passes.append((merges, 2 * edge_count))
-        edges = _simple_graph(_follow(_follow(edges, "left", merges), "right", merges))
-    components = materialize(edges.coalesce(1).mapInArrow(_finish, edges.schema))
+    while edge_count := edges.count():
+        max_nodes = 2 * edge_count
+        merges = _merge_targets(edges, max_nodes, seed=len(passes))
+        passes.append((merges, max_nodes))
+        moves = broadcast_if_few(merges, max_nodes)
+        edges = _simple_graph(_follow(_follow(edges, "left", moves), "right", moves))
+    components = passes.pop()[0] if passes else edges
     for merges, max_nodes in reversed(passes):
         components = _follow(merges, "target", broadcast_if_few(components, max_nodes))
     return components.toDF("node", "component")
@@ -43,18 +48,18 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("left != right").select(*ends).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, max_nodes: int, seed: int) -> DataFrame:
     """For each node, the node that it merges into."""
-    left_first = F.xxhash64(F.lit(seed), "left") < F.xxhash64(F.lit(seed), "right")
-    winner = F.when(left_first, F.col("left")).otherwise(F.col("right"))
+    ranks = (F.xxhash64(F.lit(seed), side).alias(f"{side}_rank") for side in edges.columns)
     parents = materialize(
-        edges.select(F.explode(F.array("left", "right")).alias("node"), winner.alias("target"))
+        edges.select("*", *ranks)
+        .mapInArrow(_local_targets, edges.toDF("node", "target").schema)
         .groupBy("node")
         .agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target"))
     )
     merges = parents
     for _ in range(_HOPS - 1):
-        merges = _follow(merges, "target", parents)
+        merges = _follow(merges, "target", broadcast_if_few(parents, max_nodes))
     return materialize(merges)
 
 
@@ -64,12 +69,19 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of a small graph with the root of its component, by hooking and pointer jumping."""
-    if not (held := list(batches)):
-        return
+def _local_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = (batch for batch in batches if batch.num_rows)
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        yield _roots(held)
+
+
+def _roots(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Each node with the first by rank that these edges lead to, by hooking and pointer jumping."""
     ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in held]).dictionary_encode()
-    nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+    numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    ranks[numbers] = np.concatenate([batch[side].to_numpy() for side in (2, 3) for batch in held])
+    order = np.argsort(ranks)
+    nodes, pairs = ends.dictionary.take(order), np.argsort(order)[numbers].reshape(2, -1)
     parent = np.arange(len(nodes))
     while pairs.size:
         np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
@@ -77,4 +89,4 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent = jumped
         pairs = parent[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
-    yield pa.record_batch([nodes, nodes.take(parent)], schema=held[0].schema)
+    return pa.record_batch({"node": nodes, "target": nodes.take(parent)})

@@ -164,6 +164,22 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert connected_components(frame(spark, "a bigint, b bigint", [(1, 1)])).isEmpty()
 
 
+def test_no_task_is_given_a_whole_graph(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    edges = spark.range(3, 3_003).select("id", F.col("id") % 3)
+    map_in_arrow, loads = type(edges).mapInArrow, []
+
+    def watched(rows, *arguments):
+        loads.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(edges), "mapInArrow", watched)
+    found = dict(tuples(connected_components(edges)))
+    assert found == {node: found[node % 3] for node in range(3_003)}
+    assert [found[node] % 3 for node in range(3)] == [0, 1, 2]
+    assert max(loads) < 1_000
+
+
 def test_no_candidate_within_one_edit_is_missed(spark):
     generator = random.Random(11)
 
