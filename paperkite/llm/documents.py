@@ -7,7 +7,7 @@ repeated, so rows are told apart by their id and a checksum of their text togeth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.operators.joins import broadcast_if_few, lookup
+from paperkite.operators.joins import broadcast_if_few, fits_broadcast, lookup, probably_listed
 
 TEXT_KEY = ("doc_id", "checksum")
 TEXT_KEY_SCHEMA = "doc_id long, checksum int"
@@ -33,6 +33,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).drop("checksum")
 
 
+def with_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keyed texts joined to a stored table of narrow rows. Few of the other texts are shuffled."""
+    if fits_broadcast(keys.sparkSession, keys.count()):
+        return lookup(texts, F.broadcast(keys), TEXT_KEY, "inner", nulls_match=True)
+    thinned = probably_listed(texts, keys.select(*TEXT_KEY))
+    return lookup(thinned, keys, TEXT_KEY, "inner", nulls_match=True)
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose ``TEXT_KEY`` is not in a stored table. Few keys spare the texts a shuffle."""
     return _join_keys(docs, keys, "anti").select("row.*")
