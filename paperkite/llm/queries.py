@@ -15,14 +15,18 @@ from paperkite.llm import (
     byte_bpe,
     decontamination,
     jaccard_join,
+    lexical_search,
     licenses,
+    lsh_forest,
     pseudonyms,
     repeated_spans,
     toxicity,
     url_filter,
     vector_search,
+    whitening,
     wrappers,
 )
+from paperkite.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +51,7 @@ URL_RULES = (
     ("org", "/fr/", url_filter.ALLOW),
 )
 
-# What two of the queries return, stated again in DuckDB SQL so that tests can compare them.
+# What three of the queries return, stated again in DuckDB SQL so that tests can compare them.
 BASE_PHRASE_PLACES_SQL = r"""
 WITH phrases(phrase, label) AS (
     VALUES ('under the mit license', 'mit'), ('apache license version 2', 'apache-2'),
@@ -88,6 +92,34 @@ FROM places LEFT JOIN rules
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+BM25_RANKING_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS side, doc_id AS id, row_number() OVER () AS place, text FROM documents
+    UNION ALL SELECT 'item', item_id, 0, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT side, id, place, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, place, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY place) AS n, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER () AS all_terms, count(DISTINCT place) OVER () AS all_documents
+    FROM terms WHERE side = 'document' GROUP BY id, place, term
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * all_documents // all_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE side = 'item')
+    JOIN postings USING (term)
+    GROUP BY item_id, doc_id, place
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -233,3 +265,59 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.range(1).select(F.inline(rows)).toDF("host", "path", "verdict")
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).drop("url")
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents with the highest BM25 score for each benchmark item."""
+    docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, benchmark)
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group at a 5-word shingle Jaccard of 0.85, and whether it is the one kept."""
+    settings = lsh_forest.ForestSettings(shingle_words=5, threshold=0.85)
+    groups = lsh_forest.near_duplicate_groups(table(spark, data_dir, "documents"), settings)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's eight leading whitened coordinates, with its entries in fixed point.
+
+    An entry c becomes ``x = floor(1024 c) + 100000``, and a vector for which that is beyond 64 bits
+    is dropped like an infinite one. ``deviation`` is n squared times the squared distance from the
+    mean, exactly, and null where that is beyond 64 bits.
+    """
+    usable = whitening.usable_vectors(table(spark, data_dir, "embeddings"))
+    vectors = materialize(
+        usable.where(F.forall("embedding", lambda c: F.abs(c) < 2.0**53 - 100)).withColumn(
+            "embedding", F.transform("embedding", lambda c: F.floor(1024 * c) + 100_000)
+        )
+    )
+    model = whitening.fit_whitening(vectors, components=8)
+    count = F.lit(model.count).cast("long")
+    rows = materialize(
+        model.apply(vectors).select("vec_id", "whitened", _deviation(vectors, model.count))
+    )
+    coordinates = rows.select("*", F.posexplode("whitened").alias("place", "coordinate"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("coordinate").alias("whitened"),
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def _deviation(vectors: DataFrame, count: int) -> Column:
+    """The sum of (n x - S) squared over a vector of whole numbers, with S summed over the table."""
+    wide = "decimal(38, 0)"
+    entries = vectors.select(F.posexplode("embedding").alias("place", "x"))
+    totals = sorted(entries.groupBy("place").agg(F.sum(F.col("x").cast(wide))).collect())
+    sums = F.lit([str(total) for _, total in totals]).cast(f"array<{wide}>")
+    gaps = F.zip_with("embedding", sums, lambda x, s: (x.cast(wide) * count - s).try_cast("long"))
+    zero = F.lit(0).cast("long")
+    squares = F.aggregate(gaps, zero, lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+    return squares.alias("deviation")
