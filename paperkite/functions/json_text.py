@@ -36,50 +36,3 @@ def undefined_as_null(script: Column | str) -> Column:
     """JavaScript's bare ``undefined`` turned into JSON's null; inside strings it stays."""
     before = rf'(?:[^"u]++|{_STRING}|u(?!ndefined))*+'
     return F.regexp_replace(script, rf"(?s)\G({before})undefined", "$1null")
-
-
-def json_kind(value: Column | str) -> Column:
-    """The JSON kind of a variant: array, boolean, number, object or string; null for a null."""
-    name = F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)
-    return F.when(name.isin("ARRAY", "BOOLEAN", "OBJECT", "STRING"), F.lower(name)).when(
-        name != "VOID", "number"
-    )
-
-
-def cell_text(text: Column, kind: Column) -> Column:
-    """A JSON value as a spreadsheet cell, given its kind and what ``from_json`` reads as its text.
-
-    Strings stay as they are, numbers become plain decimals, and booleans 'True' and 'False'.
-    Objects and arrays stay compact JSON, with no character escaped that need not be.
-    """
-    return (
-        F.when(kind == "string", text)
-        .when(kind == "boolean", F.initcap(text))
-        .when(kind == "number", _plain_number(text))
-        .otherwise(_with_wide_characters(text))
-    )
-
-
-def _plain_number(text: Column) -> Column:
-    """A number's text without exponent or trailing zeros. Only digits move, so nothing rounds."""
-    shape = r"(-?)([0-9]+)\.?([0-9]*)[eE]?([-+]?[0-9]*)"
-    sign, whole, fraction, exponent = (F.regexp_extract(text, shape, n) for n in (1, 2, 3, 4))
-    shift = F.when(exponent == "", 0).otherwise(exponent.cast("int"))
-    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
-    point = F.length(whole) + F.greatest(shift, F.lit(0))
-    decimal = F.overlay(digits, F.lit("."), point + 1, F.lit(0))
-    tidy = F.concat(sign, F.regexp_replace(decimal, r"\A0+(?=[0-9])|\.?0*\z", ""))
-    return F.regexp_replace(tidy, r"\A-0\z", "0")
-
-
-def _with_wide_characters(text: Column) -> Column:
-    """JSON text in which escaped surrogate pairs, as Spark writes emoji, are characters again."""
-    pair = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){pair}|\\.|[^\\]++"), 0)
-
-    def restored(piece: Column) -> Column:
-        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
-        return F.when(piece.rlike(pair), character).otherwise(piece)
-
-    rewritten = F.array_join(F.transform(pieces, restored), "")
-    return F.when(text.contains("\\uD"), rewritten).otherwise(text)

@@ -16,14 +16,14 @@ from paperkite.settings import CampaignBrief, Site
 from paperkite.sinks.delivery import Report, deliver
 from paperkite.sinks.text_files import write_json
 from paperkite.sinks.versions import VersionedFolder
-from paperkite.sources.captures import SearchPaging, accepted_pages, page_heads, page_records
+from paperkite.sources.captures import SearchPaging, accepted_pages, captured_records, page_heads
 from paperkite.sources.layouts import API_PAGES, CREATOR_DETAILS, WEB_CAPTURES
 from paperkite.sources.link_lists import read_campaign_lines, read_lines
 from paperkite.sources.sheets import sheet_cells
 from paperkite.sources.tables import decode_files, read_table
 from paperkite.sources.web_pages import note_pages
 
-_ARCHIVE_SCHEMA = "capture_id bigint, page_num int, task_pos int, task variant"
+_ARCHIVE_SCHEMA = "capture_id bigint, page_num int, task_pos int, task string"
 _CELL_SCHEMA = "row_num bigint, column_position int, field string, cell_text string"
 
 
@@ -45,7 +45,7 @@ def export_task_orders(
     heads = page_heads(pages)
     accepted = materialize(accepted_pages(pages, "tasks", heads))
     with deliver(spark, output) as delivery:
-        delivery.json("tasks", orders.raw_tasks(accepted).orderBy(*orders.TASK_PLACE))
+        delivery.json("tasks", orders.raw_tasks(accepted).orderBy(*orders.TASK_PLACE), "task")
         chosen = orders.filter_orders(orders.order_sightings(accepted), wanted)
         listed = chosen.orderBy(*orders.ORDER_PLACE)
         delivery.csv("orders", to_headers(listed, orders.ORDER_HEADERS))
@@ -54,7 +54,10 @@ def export_task_orders(
 
 
 def archive_tasks(spark: SparkSession, api_pages: str, location: str) -> DataFrame:
-    """Add the tasks of captures not yet archived to a JSON archive, and return the archive."""
+    """Add the tasks of captures not yet archived to a JSON archive, and return the archive.
+
+    Each ``task`` is JSON text, with the digits and the order of keys that were captured.
+    """
     archive = VersionedFolder(spark, location)
 
     def parts(name: str) -> list[str]:
@@ -65,7 +68,7 @@ def archive_tasks(spark: SparkSession, api_pages: str, location: str) -> DataFra
         pages = lookup(pages, spark.read.parquet(*parts("captures")), "capture_id", "left_anti")
     accepted = materialize(accepted_pages(pages, "tasks"))
     with archive.draft() as draft:
-        write_json(orders.raw_tasks(accepted), f"{draft.folder}/tasks")
+        write_json(orders.raw_tasks(accepted), f"{draft.folder}/tasks", nested="task")
         accepted.select("capture_id").distinct().write.parquet(f"{draft.folder}/captures")
     return spark.read.schema(_ARCHIVE_SCHEMA).json(parts("tasks"), mode="FAILFAST")
 
@@ -81,18 +84,18 @@ def export_heat_report(
 ) -> Report:
     """Write the promotions that start in a range of days as JSON, and as CSV with every key.
 
-    Columns that do not fit the sheet 'report' go on in 'report-2' and so on.
+    Columns that do not fit the sheet 'report' go on in 'report-2' and so on. Numbers keep every
+    digit in both. Of a key that a record repeats, the sheet has the last value and the JSON all.
     """
     pages = _read_pages(spark, api_pages, "heat")
     heads = page_heads(pages)
     accepted = accepted_pages(pages, "heat", heads)
-    sightings = promotions.promotion_sightings(page_records(accepted, "heat"))
+    sightings = promotions.promotion_sightings(captured_records(accepted, "heat"))
     chosen = promotions.filter_promotions(sightings, first_day, last_day, title)
     place = promotions.RECORD_PLACE
     records = materialize(chosen.select(*place, "record"))
     with deliver(spark, output) as delivery:
-        nested = records.orderBy(*place).withColumn("record", F.parse_json("record"))
-        delivery.json("records", nested)
+        delivery.json("records", records.orderBy(*place), nested="record")
         tables = records_to_tables(records, "record", place, columns_per_sheet)
         for number, table in enumerate(tables, 1):
             delivery.csv("report" if number == 1 else f"report-{number}", table)

@@ -13,7 +13,7 @@ from paperkite.session import materialize
 from paperkite.settings import Site
 from paperkite.sinks.store import Store, last_commit_wins
 from paperkite.sources import sheets, uploads
-from paperkite.sources.captures import accepted_pages, page_records
+from paperkite.sources.captures import accepted_pages, captured_records
 from paperkite.sources.layouts import (
     API_PAGES,
     COST_SHEET,
@@ -139,7 +139,7 @@ def merge_promotions(spark: SparkSession, api_pages: str, location: str) -> Data
     """
     store = Store(spark, location, {"promotions": promotions.current_promotions})
     pages = store.unseen("captures", read_table(spark, api_pages, API_PAGES), "capture_id")
-    records = page_records(accepted_pages(pages, "heat"), "heat")
+    records = captured_records(accepted_pages(pages, "heat"), "heat")
     sightings = materialize(promotions.promotion_sightings(records))
     store.commit(
         {

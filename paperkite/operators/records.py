@@ -7,8 +7,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.functions.evaluation import using
-from paperkite.functions.json_text import cell_text, json_kind
+from paperkite.functions.json_members import cell_text, members
 from paperkite.operators.columns import with_costly_columns
 from paperkite.operators.ordering import with_position
 from paperkite.session import materialize
@@ -35,13 +34,14 @@ def unpacked(struct: str, fields: Mapping[str, str]) -> list[str]:
 def field_profile(records: DataFrame, record: str, order: Sequence[str], time: str) -> DataFrame:
     """One row per top-level key of JSON records: how often and since when, and with what values.
 
-    Keys are numbered by first appearance, going by ``order`` and then by the record's text.
+    Keys are numbered by first appearance, going by ``order`` and then by the record's text. A key
+    that a record repeats counts once, with its last value.
     """
-    entries = F.posexplode_outer(F.from_json(record, "map<string,variant>"))
-    values = records.select(*order, time, entries.alias("place", "field", "value"))
+    entries = F.posexplode_outer(members(record)).alias("place", "member")
     fields = materialize(
-        values.withColumn("kind", json_kind("value"))
-        .groupBy("field")
+        records.select(*order, time, entries)
+        .withColumn("kind", F.col("member.kind"))
+        .groupBy(F.col("member.key").alias("field"))
         .agg(
             F.min(F.struct(*order, "place")).alias("first_place"),
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("records_begun"),
@@ -69,16 +69,15 @@ def records_to_tables(
     """JSON records in order, with one text column per key found, in order of first appearance.
 
     After ``width`` keys a further table begins, with the same rows. Columns are named by their keys
-    unchanged. Only the key names leave the executors, a table's worth at a time.
+    unchanged. Numbers keep every digit, and a key that a record repeats its last value. Only the
+    key names leave the executors, a table's worth at a time.
     """
-    places = records.select(*order, F.posexplode(F.json_object_keys(record)).alias("place", "key"))
-    firsts = places.groupBy("key").agg(F.min(F.struct(*order, "place")).alias("first"))
-    keys = (row.key for row in firsts.orderBy("first").select("key").toLocalIterator())
-
-    def cell(_key: Column, text: Column, value: Column) -> Column:
-        return using(json_kind(value), lambda kind: cell_text(text, kind))
-
-    readings = (F.from_json(record, f"map<string,{kind}>") for kind in ("string", "variant"))
-    cells = with_costly_columns(records.orderBy(*order), {"cells": F.map_zip_with(*readings, cell)})
+    entries = F.transform(members(record), lambda x: F.struct(x["key"], cell_text(x)))
+    scanned = with_costly_columns(records, {"_cells": F.map_from_entries(entries)})
+    rows = materialize(scanned.select(*order, "_cells"))
+    places = rows.select(*order, F.posexplode(F.map_keys("_cells")).alias("_place", "_key"))
+    firsts = places.groupBy("_key").agg(F.min(F.struct(*order, "_place")).alias("first"))
+    keys = (key for (key,) in firsts.orderBy("first").select("_key").toLocalIterator())
     while names := list(islice(keys, width)):
-        yield cells.select(*(F.try_element_at("cells", F.lit(key)).alias(key) for key in names))
+        cells = (F.try_element_at("_cells", F.lit(key)).alias(key) for key in names)
+        yield rows.orderBy(*order).select(*cells)

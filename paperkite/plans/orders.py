@@ -5,13 +5,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperkite.functions.json_members import members
 from paperkite.functions.numbers import money, ratio, total
 from paperkite.functions.times import api_time, iso_date, month_label
-from paperkite.operators.columns import where_all
+from paperkite.operators.columns import where_all, with_costly_columns
 from paperkite.operators.records import snake_case, struct_type, unpacked
 from paperkite.operators.selection import latest_per_key
 from paperkite.operators.timelines import join_as_of
-from paperkite.sources.captures import page_records
+from paperkite.sources.captures import captured_records, page_records
 
 # The keys of an exported task and of each order in it, with their types.
 _TASK_FIELDS = {
@@ -50,21 +51,22 @@ PICTURE, VIDEO = 1, 2
 
 
 def raw_tasks(pages: DataFrame) -> DataFrame:
-    """The tasks on accepted pages as captured: nested, with unknown keys and explicit nulls."""
-    tasks = page_records(pages, "tasks", "variant")
+    """The tasks on accepted pages as captured, in JSON: nested, with unknown keys and nulls."""
+    tasks = captured_records(pages, "tasks")
     return tasks.selectExpr("capture_id", "page_num", "pos AS task_pos", "record AS task")
 
 
 def archive_index(archive: DataFrame) -> DataFrame:
     """What each archived task holds: its number, title, count of orders, and keys."""
-    tasks = archive.withColumn("fields", F.col("task").cast("map<string,variant>"))
+    fields = F.from_json("task", "taskNo string, title string, orderVos array<struct<>>")
+    tasks = with_costly_columns(archive, {"fields": fields, "members": members("task")})
     return tasks.selectExpr(
         *TASK_PLACE,
-        "string(fields.taskNo) AS task_no",
-        "string(fields.title) AS task_title",
-        "nvl(array_size(try_cast(fields.orderVos AS array<variant>)), 0) AS order_count",
-        "sort_array(map_keys(fields)) AS task_keys",
-        "sort_array(map_keys(map_filter(fields, (k, v) -> is_variant_null(v)))) AS null_keys",
+        "fields.taskNo AS task_no",
+        "fields.title AS task_title",
+        "nvl(array_size(fields.orderVos), 0) AS order_count",
+        "sort_array(members.key) AS task_keys",
+        "sort_array(filter(members, member -> member.kind IS NULL).key) AS null_keys",
     )
 
 

@@ -1,29 +1,26 @@
 """Everything that one run of a job hands over, published as one folder."""
 
-import fnmatch
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
-from urllib.parse import unquote
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperkite.filesystem import FileSystem
-from paperkite.operators.columns import to_headers
 from paperkite.operators.ordering import Order
 from paperkite.session import materialize
 from paperkite.settings import LOCAL_TIME_ZONE
 from paperkite.sinks import text_files
+from paperkite.sinks.csv_sheets import write_csv, write_placed_csv
+from paperkite.sinks.task_files import place_in_files
 from paperkite.sinks.versions import VersionedFolder
-from paperkite.sinks.workbooks import MAX_DATA_ROWS, place_in_files, write_workbooks
+from paperkite.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
 
 logger = logging.getLogger(__name__)
 
-_FILE_COLUMN = "delivered_file"
-
 
 @dataclass
 class Report:
@@ -56,11 +53,11 @@ class Delivery:
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write UTF-8 CSV with a byte order mark; without rows, just the header."""
-        self.report.figures[name] = text_files.write_csv(rows, self.path(name))
+        self.report.figures[name] = write_csv(rows, self.path(name))
 
-    def json(self, name: str, rows: DataFrame) -> None:
-        """Write JSON Lines."""
-        self.report.figures[name] = text_files.write_json(rows, self.path(name))
+    def json(self, name: str, rows: DataFrame, nested: str | None = None) -> None:
+        """Write JSON Lines. The column ``nested`` holds JSON text, which goes in as it is."""
+        self.report.figures[name] = text_files.write_json(rows, self.path(name), nested)
 
     def findings(self, name: str, rows: DataFrame) -> None:
         """Write rows that need someone's attention as JSON Lines, if there are any."""
@@ -99,17 +96,7 @@ class Delivery:
         except Exception as error:
             logger.warning("cannot write %s as workbooks, writing CSV instead: %s", name, error)
             placed = place_in_files(rows, name, order, ending=f"{ending}.csv", **layout)
-            self._named_csv_files(name, to_headers(placed, {**headers, "_file": _FILE_COLUMN}))
-
-    def _named_csv_files(self, name: str, rows: DataFrame) -> None:
-        """Let Spark's own writer, which shares nothing with that of workbooks, fill the files."""
-        self._files.make_folder(self.path(name))
-        with self._files.work_folder(self._folder) as split:
-            self.report.figures[name] = text_files.write_csv(rows, split, split_by=[_FILE_COLUMN])
-            for folder in fnmatch.filter(self._files.names(split), f"{_FILE_COLUMN}=*"):
-                (part,) = fnmatch.filter(self._files.names(f"{split}/{folder}"), "part-*")
-                target = f"{self.path(name)}/{unquote(folder.partition('=')[2])}"
-                self._files.rename(f"{split}/{folder}/{part}", target)
+            self.report.figures[name] = write_placed_csv(placed, self.path(name), headers)
 
 
 def time_stamp() -> str:

@@ -1,21 +1,12 @@
-"""CSV, JSON Lines and Parquet output. Each writer returns the number of rows it wrote."""
+"""JSON Lines and Parquet output. Each writer returns the number of rows it wrote."""
 
-import re
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
-from paperkite.sources.csv_files import BYTE_ORDER_MARK
-
-# Values stay as they are, and quotes are doubled the way spreadsheet programs expect.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
+from paperkite.operators.columns import column_named
 
 
 def json_text(value: Column | str) -> Column:
@@ -23,35 +14,27 @@ def json_text(value: Column | str) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def write_csv(
-    rows: DataFrame, folder: str, *, bom: bool = True, split_by: Sequence[str] = ()
-) -> int:
-    """Write UTF-8 CSV files with a header, even for no rows. Sorted rows stay in file order.
+def write_json(rows: DataFrame, folder: str, nested: str | None = None) -> int:
+    """Write one JSON object per line.
 
-    The byte order mark makes spreadsheet programs read the files as UTF-8. It rides on the first
-    header, and is left out if that needs quotes, inside which it would change the header. Columns
-    to ``split_by`` must come last, and name subfolders instead of being written.
+    The column ``nested`` holds compact JSON text already. It goes in last, exactly as it is.
     """
-    first, *others = rows.columns
-    markable = bom and re.fullmatch(r'[^,"\r\n]+', first)
-    marked = rows.toDF(BYTE_ORDER_MARK + first, *others) if markable else rows
-    # An empty value that is alone in its record would make an empty line, which is no record.
-    empty = '""' if len(others) == len(split_by) else ""
-    options = {**_CSV_OPTIONS, "emptyValue": empty, "nullValue": empty}
-    return _counted(marked, lambda out: out.options(**options).partitionBy(*split_by).csv(folder))
-
-
-def write_json(rows: DataFrame, folder: str) -> int:
-    """Write one JSON object per line. Variant columns keep their nesting and all their keys."""
-    return _counted(rows.select(json_text(F.struct("*"))), lambda writer: writer.text(folder))
+    others = [column_named(name) for name in rows.columns if name != nested]
+    line = json_text(F.struct(*others))
+    if nested:
+        key = ("," if others else "") + json.dumps(nested, ensure_ascii=False)
+        value = F.coalesce(column_named(nested), F.lit("null"))
+        line = F.concat(F.regexp_replace(line, r"\}\z", ""), F.lit(f"{key}:"), value, F.lit("}"))
+    return counted(rows.select(line.alias("line")), lambda writer: writer.text(folder))
 
 
 def write_parquet(rows: DataFrame, folder: str) -> int:
     """Write a table for other jobs to read."""
-    return _counted(rows, lambda writer: writer.parquet(folder))
+    return counted(rows, lambda writer: writer.parquet(folder))
 
 
-def _counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+def counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """Let one of Spark's writers save the rows, and count them on their way."""
     written = Observation()
     save(rows.observe(written, F.count("*").alias("rows")).write)
     return written.get["rows"]

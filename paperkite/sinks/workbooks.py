@@ -7,24 +7,20 @@ streams that text into zip files, straight onto the target file system.
 import io
 import itertools
 import re
-import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from operator import itemgetter
-from urllib.parse import quote
+from functools import partial
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paperkite.filesystem import FileSystem
 from paperkite.functions.times import hours_between, time_literal
 from paperkite.operators.columns import column_named
-from paperkite.operators.joins import spread
-from paperkite.operators.ordering import Order, with_position
+from paperkite.operators.ordering import Order
+from paperkite.sinks.task_files import place_in_files, write_files
 from paperkite.sinks.text_files import json_text
 from paperkite.sources.workbook_files import DAY_ZERO
 
@@ -78,28 +74,6 @@ _NEEDS_ESCAPE = re.compile(
     r"[_\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))"
 )
 
-# Hadoop's names for file systems that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def place_in_files(
-    rows: DataFrame, name: str, order: Order, per: Sequence[str], max_rows: int, ending: str
-) -> DataFrame:
-    """Add ``_file``, named NAME-KEY-0001 and an ending, and ``_row``, which is 2 for its first.
-
-    There is one file for each value of the ``per`` columns, and a further one whenever
-    ``max_rows`` is reached, so no task writes more than a sheet's worth of any one key.
-    """
-    file_name = F.concat_ws(
-        "-",
-        F.lit(name),
-        *(F.coalesce(F.url_encode(F.col(key).cast("string")), F.lit("(none)")) for key in per),
-        F.format_string("%04d%s", F.expr(f"_index DIV {max_rows} + 1"), F.lit(ending)),
-    )
-    numbered = with_position(rows, per, order, "_index", start=0)
-    placed = numbered.withColumns({"_file": file_name, "_row": F.col("_index") % max_rows + 2})
-    return spread(placed, "_file").sortWithinPartitions("_file", "_row")
-
 
 def write_workbooks(
     rows: DataFrame,
@@ -128,17 +102,7 @@ def write_workbooks(
     cells = [cell(index, column) for index, column in enumerate(headers)]
     row_xml = F.concat_ws("", F.format_string('<row r="%d">', "_row"), *cells, F.lit("</row>"))
     placed = place_in_files(rows, name, order, per, max_rows, ending)
-    rendered = placed.select("_file", row_xml.alias("_xml"))
-
-    files = FileSystem(rows.sparkSession, folder)
-    target = files.qualified(folder)
-    header_xml = _header_row(headers.values())
-    with files.work_folder(target) as drafts:
-        files.make_folder(drafts)
-        counts = rendered.mapInArrow(
-            lambda batches: _write_partition(batches, header_xml, drafts, target), "rows bigint"
-        )
-        return counts.agg(F.sum("rows")).first()[0] or 0
+    return write_files(placed, row_xml, folder, partial(_fill, _header_row(headers.values())))
 
 
 def _column_letters(index: int) -> str:
@@ -180,26 +144,8 @@ def _cell(value: Column, kind: T.DataType, letters: str) -> Column:
     return rendered(_TEXT_CELL, text)
 
 
-def _write_partition(
-    batches: Iterator[pa.RecordBatch], header_xml: str, drafts: str, target: str
-) -> Iterator[pa.RecordBatch]:
-    """Write each workbook under a name of its own first, so a lost task leaves no partial one."""
-    system, draft_folder = _arrow_location(drafts)
-    _, target_folder = _arrow_location(target)
-    rows = (
-        row
-        for batch in batches
-        for row in zip(batch["_file"].to_pylist(), batch["_xml"].to_pylist())
-    )
-    for file_name, group in itertools.groupby(rows, key=itemgetter(0)):
-        draft = f"{draft_folder}/{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as stream:
-            count = _write_workbook(stream, header_xml, map(itemgetter(1), group))
-        system.move(draft, f"{target_folder}/{file_name}")
-        yield pa.record_batch({"rows": [count]})
-
-
-def _write_workbook(stream: pa.NativeFile, header_xml: str, rows: Iterator[str]) -> int:
+def _fill(header_xml: str, stream: pa.NativeFile, pieces: Iterator[pa.Array]) -> int:
+    rows = (row for piece in pieces for row in piece.to_pylist())
     first_rows, characters, count = [], 0, 0
     while characters < _ZIP64_FROM_CHARACTERS and (row := next(rows, None)):
         first_rows.append(row)
@@ -216,10 +162,3 @@ def _write_workbook(stream: pa.NativeFile, header_xml: str, rows: Iterator[str])
                 count += 1
             sheet.write("</sheetData></worksheet>")
     return count
-
-
-def _arrow_location(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    return pyarrow.fs.FileSystem.from_uri(
-        f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-    )

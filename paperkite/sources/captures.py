@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.functions.evaluation import using
+from paperkite.functions.json_members import items_at
 from paperkite.functions.json_text import parse_object
 from paperkite.operators.columns import with_costly_columns
 from paperkite.operators.joins import MAYBE_LISTED, flag_listed, lookup
@@ -32,6 +33,13 @@ RECORD_LISTS = {"search": "kols", "tasks": "list", "heat": "list"}
 CAPTURE = ("endpoint", "capture_id")
 PAGE = (*CAPTURE, "page_num")
 
+# How each endpoint's envelope is read. A key that its rule ignores may hold anything.
+_VERDICT_FIELDS = {
+    "search": "code: string, success: boolean",
+    "tasks": "code: int, success: string",
+    "heat": "code: int, success: boolean",
+}
+
 # What is read of each endpoint's "data". Another endpoint may use these keys for anything.
 _DATA_FIELDS = {
     "search": "total: bigint, kols: array<struct<>>",
@@ -77,7 +85,8 @@ def _head(endpoint: str, paging: SearchPaging) -> Column:
     """What the body says if read as that of an endpoint; null if it is no such JSON object."""
 
     def summary(envelope: Column) -> Column:
-        data, success, no_error = envelope["data"], envelope["success"], envelope["code"] == 0
+        code = envelope["code"].try_cast("int")
+        data, success, no_error = envelope["data"], envelope["success"], code == 0
         records, order_rows = data[RECORD_LISTS[endpoint]], F.lit(0).cast("bigint")
         if endpoint == "search":
             pages = F.ceil(F.coalesce(data["total"], F.lit(0)) / paging.page_size)
@@ -88,7 +97,7 @@ def _head(endpoint: str, paging: SearchPaging) -> Column:
         else:
             good, announced = no_error & success, data["totalPage"]
         head = F.struct(
-            envelope["code"].alias("code"),
+            code.alias("code"),
             envelope["msg"].alias("msg"),
             good.alias("good"),
             announced.cast("bigint").alias("announced"),
@@ -97,7 +106,7 @@ def _head(endpoint: str, paging: SearchPaging) -> Column:
         )
         return F.when(envelope.isNotNull(), head)
 
-    fields = f"code: int, success: boolean, msg: string, data: struct<{_DATA_FIELDS[endpoint]}>"
+    fields = f"{_VERDICT_FIELDS[endpoint]}, msg: string, data: struct<{_DATA_FIELDS[endpoint]}>"
     return using(parse_object("body", fields), summary)
 
 
@@ -149,6 +158,8 @@ def accepted_pages(pages: DataFrame, endpoint: str, heads: DataFrame | None = No
     key = ["capture_id", "page_num"]
     verdicts = assess_pages(page_heads(own, endpoints=[endpoint]) if heads is None else heads)
     unusual = materialize(verdicts.where("NOT accepted OR copies > 1").select(*key, "accepted"))
+    if unusual.isEmpty():
+        return own
     flagged = flag_listed(own, unusual.select(*key))
     doubtful = flagged.where(MAYBE_LISTED).join(unusual.where("NOT accepted"), key, "left_anti")
     settled = doubtful.dropDuplicates(key)
@@ -156,13 +167,21 @@ def accepted_pages(pages: DataFrame, endpoint: str, heads: DataFrame | None = No
 
 
 def page_records(pages: DataFrame, endpoint: str, record_type: str = "string") -> DataFrame:
-    """One row per record on the given pages, with its position from 1, as JSON text or typed."""
+    """One row per record on the given pages, with its position from 1, as JSON text or typed.
+
+    The text is meant for reading declared fields from: its fractions have been through doubles.
+    """
     records = RECORD_LISTS[endpoint]
     body = F.from_json("body", f"data struct<{records}: array<{record_type}>>")
-    listed = pages.select(
-        "capture_id",
-        "page_num",
-        "fetched_at",
-        F.posexplode(body["data"][records]).alias("pos", "record"),
-    )
-    return listed.withColumn("pos", F.col("pos") + 1)
+    return _one_row_each(pages, body["data"][records])
+
+
+def captured_records(pages: DataFrame, endpoint: str) -> DataFrame:
+    """The rows of :func:`page_records` with texts that keep every digit, for passing on whole."""
+    return _one_row_each(pages, items_at("body", ["data", RECORD_LISTS[endpoint]]))
+
+
+def _one_row_each(pages: DataFrame, records: Column) -> DataFrame:
+    listed = F.posexplode(records).alias("pos", "record")
+    rows = pages.select("capture_id", "page_num", "fetched_at", listed)
+    return rows.withColumn("pos", F.col("pos") + 1)

@@ -147,3 +147,14 @@ def test_keys_of_other_endpoints_may_hold_anything(spark):
     landed = [page(name, 1, 1, body(name, [], data=data)) for name, data in further_keys.items()]
     heads = page_heads(table(spark, API_PAGES, landed))
     assert tuples(heads, "good", "records") == [(True, 1)] * 3
+
+
+def test_envelope_keys_that_an_endpoint_ignores_may_hold_anything(spark):
+    bodies = {
+        "tasks": '{"code":0,"success":1,"data":{"list":[{}]}}',
+        "search": '{"code":"OK","success":true,"data":{"kols":[{}]}}',
+        "heat": '{"code":7,"code":0,"success":true,"data":{"list":[]},"data":{"list":[{}]}}',
+    }
+    landed = [page(name, 1, 1, text) for name, text in bodies.items()]
+    heads = page_heads(table(spark, API_PAGES, landed))
+    assert tuples(heads, "code", "good", "records") == [(None, True, 1), *[(0, True, 1)] * 2]

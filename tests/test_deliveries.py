@@ -1,17 +1,29 @@
 """Delivered reports, read back from their files."""
 
 import json
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pytest
 
 from paperkite.filesystem import FileSystem
 from paperkite.jobs import exports
+from paperkite.plans.orders import archive_index
 from paperkite.queries import pages, promotions
 from paperkite.settings import CampaignBrief
 from paperkite.sources import layouts
 from tests.builders import START_MILLIS, detail, note_html, page, single_page, visit
-from tests.helpers import assert_same_rows, read_json, records, save, sql_result, tuples
+from tests.helpers import (
+    assert_same_rows,
+    read_csv,
+    read_json,
+    read_json_text,
+    records,
+    save,
+    sql_result,
+    tuples,
+)
+
+EXACT = Context(prec=1000)
 
 
 def expected_cells(texts):
@@ -22,7 +34,7 @@ def expected_cells(texts):
         for key, value in json.loads(text, parse_float=Decimal, parse_int=Decimal).items():
             position = positions.setdefault(key, len(positions) + 1)
             if isinstance(value, Decimal):
-                value = f"{value.normalize() + 0:f}"
+                value = f"{EXACT.plus(value.normalize(EXACT)):f}"
             elif isinstance(value, dict | list):
                 value = json.dumps(nested[key], ensure_ascii=False, separators=(",", ":"))
             if value not in (None, ""):
@@ -55,6 +67,35 @@ def test_awkward_keys_and_values_survive_in_any_sheets(spark, tmp_path, columns_
     assert_same_rows(tuples(cells), expected_cells(texts))
 
 
+@pytest.mark.parametrize("max_csv_bytes", ["1000000", "1"])
+def test_digits_repeated_keys_and_the_mark_survive(spark, tmp_path, configure, max_csv_bytes):
+    configure({"spark.paperkite.maxCsvBytes": max_csv_bytes})
+    texts = [
+        '{"a,b":12345678901234567.89,"a":1,"c":0.1000000000000000000000000000000000000001,"a":2}',
+        '{"a":"gone","a":null,"c":1e400,"budget":-1234567890123456789012345678901234567890.50}',
+    ]
+    landed = page("heat", 1, 1, '{"code":0,"success":true,"data":{"list":[%s]}}' % ",".join(texts))
+    path = save(tmp_path / "pages", layouts.API_PAGES, [landed])
+    report = exports.export_heat_report(spark, path, str(tmp_path / "out"))
+    header, (first, _) = read_csv(f"{report.folder}/report")
+    assert (header[:2], first[:2]) == (["a,b", "a"], ["12345678901234567.89", "2"])
+    assert_same_rows(tuples(exports.heat_report_cells(spark, report)), expected_cells(texts))
+    assert read_json_text(f"{report.folder}/records").splitlines() == [
+        f'{{"capture_id":1,"page_num":1,"pos":{pos},"record":{text}}}'
+        for pos, text in enumerate(texts, 1)
+    ]
+
+
+def test_archived_tasks_keep_digits_and_repeated_keys(spark, tmp_path):
+    task = '{"title":0,"x":1,"orderVos":[{"p":1,"p":1.000000000000000001}],"title":"新","x":null}'
+    landed = page("tasks", 1, 1, '{"code": 0, "success": 1, "data": {"list": [%s]}}' % task)
+    path = save(tmp_path / "pages", layouts.API_PAGES, [landed])
+    archive = exports.archive_tasks(spark, path, str(tmp_path / "archive"))
+    assert tuples(archive, "task") == [(task,)]
+    index = archive_index(archive).drop("capture_id", "page_num", "task_pos")
+    assert tuples(index) == [(None, "新", 1, ["orderVos", "title", "x"], ["x"])]
+
+
 def test_a_failed_rename_delivers_the_same_reports_as_csv(spark, data_root, monkeypatch):
     rename = FileSystem.rename
 

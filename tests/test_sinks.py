@@ -1,15 +1,18 @@
 """Written files read back, and what is left when a write stops midway."""
 
 import re
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from paperkite.filesystem import FileSystem
 from paperkite.sinks import store as store_module
-from paperkite.sinks import text_files, workbooks
+from paperkite.sinks import task_files, text_files, workbooks
+from paperkite.sinks.csv_sheets import write_csv
 from paperkite.sinks.delivery import deliver, time_stamp
 from paperkite.sinks.store import Store, last_commit_wins
 from tests.helpers import frame, local, read_csv, read_json_text, read_workbooks, tuples
@@ -20,16 +23,43 @@ AWKWARD = ["007", " pad ", 'a,"b"\\', "x\ny", "x\ry", "x\r\ny", "<&>", "\x01_x00
 
 def test_csv_keeps_texts_exactly(spark, tmp_path):
     rows = frame(spark, "`文` string, n int", [(text, None) for text in AWKWARD])
-    assert text_files.write_csv(rows, str(tmp_path / "out")) == len(AWKWARD)
+    assert write_csv(rows, str(tmp_path / "out")) == len(AWKWARD)
     assert read_csv(tmp_path / "out") == (["文", "n"], [[text, ""] for text in AWKWARD])
 
 
 def test_csv_without_rows_has_its_header(spark, tmp_path):
     nothing = spark.range(9).groupBy("id").count().where("count > 1").orderBy("id")
-    assert text_files.write_csv(nothing, str(tmp_path / "out")) == 0
+    assert write_csv(nothing, str(tmp_path / "out")) == 0
     assert read_csv(tmp_path / "out") == (["id", "count"], [])
 
 
+@pytest.mark.parametrize("scheme", ["file", "only-spark-knows"])
+@pytest.mark.parametrize("headers", [["a,b", "a,b"], [""], ['"x"\r\n', "文"]])
+def test_every_csv_file_has_the_mark_whatever_its_header(
+    spark, tmp_path, monkeypatch, configure, headers, scheme
+):
+    monkeypatch.setitem(task_files._ARROW_SCHEMES, "file", scheme)
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    numbers = spark.range(0, 20, 1, 4).where("id >= 5")
+    rows = numbers.select([F.nullif("id", F.lit(7))] * len(headers)).toDF(*headers)
+    assert write_csv(rows, str(tmp_path / "out")) == 15
+    expected = [[str(n) if n != 7 else ""] * len(headers) for n in range(5, 20)]
+    assert read_csv(tmp_path / "out") == (headers, expected)
+    assert len(list(tmp_path.glob("out/*.csv"))) == 3
+
+
+def test_csv_cells_of_other_types_and_a_folder_that_exists(spark, tmp_path):
+    schema = "a timestamp_ntz, b date, c array<string>, d double, e boolean"
+    values = datetime(2025, 3, 9, 2, 30, 0, 5), date(2025, 8, 2), ["中"], 0.5, True
+    rows = frame(spark, schema, [values])
+    write_csv(rows, str(tmp_path / "out"), bom=False)
+    (written,) = tmp_path.glob("out/*")
+    record = '2025-03-09 02:30:00,2025-08-02,"[""中""]",0.5,true'
+    assert written.read_text("utf-8") == f"a,b,c,d,e\n{record}\n"
+    with pytest.raises(FileExistsError):
+        write_csv(rows, str(tmp_path / "out"))
+
+
 def test_json_keeps_nulls_and_leaves_text_unescaped(spark, tmp_path):
     text_files.write_json(frame(spark, "a string, b int", [("中😀", None)]), str(tmp_path / "out"))
     assert read_json_text(tmp_path / "out") == '{"a":"中😀","b":null}\n'
@@ -52,13 +82,14 @@ def test_workbooks_keep_texts_exactly_and_continue_in_further_files(spark, tmp_p
 
 def test_a_long_workbook_survives_a_lost_task_and_a_repeated_one(tmp_path):
     cell = '<row><c t="inlineStr"><is><t>x</t></is></c></row>'
-    batch = pa.record_batch({"_file": ["t.xlsx"] * 60_000, "_xml": [cell] * 60_000})
+    batch = pa.record_batch({"_file": ["t.xlsx"] * 60_000, "_text": [cell] * 60_000})
     drafts, target = tmp_path / "drafts", tmp_path / "target"
     drafts.mkdir()
     target.mkdir()
 
     def task(batches):
-        return list(workbooks._write_partition(batches, cell, f"file:{drafts}", f"file:{target}"))
+        fill = partial(workbooks._fill, cell)
+        return list(task_files.write_partition(batches, fill, f"file:{drafts}", f"file:{target}"))
 
     def dying():
         yield batch
@@ -105,7 +136,7 @@ def test_stamped_workbooks_carry_date_and_time(spark, tmp_path):
 
 
 def test_csv_stands_in_when_workbooks_cannot_be_written(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(workbooks._ARROW_SCHEMES, "file", "unsupported")
+    monkeypatch.setitem(task_files._ARROW_SCHEMES, "file", "unsupported")
     with deliver(spark, str(tmp_path)) as delivery:
         delivery.workbooks("ids", spark.range(3), {"id": "号"}, [-F.col("id")])
     assert delivery.report.figures == {"ids": 3}
@@ -113,6 +144,24 @@ def test_csv_stands_in_when_workbooks_cannot_be_written(spark, tmp_path, monkeyp
     assert not list(tmp_path.rglob("_work-*"))
 
 
+def test_tasks_name_the_csv_files_that_stand_in(spark, tmp_path, monkeypatch):
+    def recording(files, source, target):
+        renamed.append(target)
+        rename(files, source, target)
+
+    renamed, rename = [], FileSystem.rename
+    monkeypatch.setattr(FileSystem, "rename", recording)
+    monkeypatch.setattr(workbooks, "_PACKAGE", None)
+    rows = spark.range(120).withColumn("key", F.col("id") % 40)
+    with deliver(spark, str(tmp_path)) as delivery:
+        delivery.workbooks("t", rows, {"id": "号,"}, ["id"], per=["key"], stamp="x", max_rows=2)
+    assert renamed == [delivery.report.folder]
+    written = {x.name: x.read_text("utf-8") for x in local(delivery.report.folder).glob("t/*")}
+    assert len(written) == 80
+    assert written["t-7-0001_x.csv"] == '\ufeff"号,"\n7\n47\n'
+    assert written["t-7-0002_x.csv"] == '\ufeff"号,"\n87\n'
+
+
 def test_a_commit_that_fails_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit({"a": spark.range(1)}, label="first")
