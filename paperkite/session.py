@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import ParamSpec
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,13 +79,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Without that setting it lies in the session's warehouse. On a single machine the environment
-    variable ``PAPERKITE_LOCAL_FOLDER`` may name another.
+    Without that setting it lies in the session's warehouse. On a cluster that is refused if it is
+    on a local file system, as it is by default. On a single machine the environment variable
+    ``PAPERKITE_LOCAL_FOLDER`` may name another.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder and _is_one_machine(spark):
         folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
-    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/paperkite").rstrip("/")
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/paperkite"
+        if urlsplit(folder).scheme in ("", "file") and not _is_one_machine(spark):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -66,6 +66,14 @@ def test_a_cluster_never_gets_a_local_folder(monkeypatch, master, folder):
     assert session.shared_folder(spark) == folder
 
 
+@pytest.mark.parametrize("warehouse", ["file:/home/me/spark-warehouse", "/spark-warehouse"])
+def test_a_cluster_refuses_a_warehouse_on_one_machine(warehouse):
+    context = SimpleNamespace(master="spark://master:7077", getCheckpointDir=lambda: None)
+    spark = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_folder(spark)
+
+
 def test_only_the_result_outlives_a_function_that_keeps_only_its_result(spark):
     steps = []
 
