@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paperkite.functions.times import hours_between, time_literal
+from paperkite.operators.columns import concat_batches
 from paperkite.plans.claims import CHECK_HOURS, claims
+from paperkite.session import materialize
 from paperkite.settings import Site
 from paperkite.sinks.store import Store, last_commit_wins
 from paperkite.sources.layouts import SUBMISSIONS, WEB_CAPTURES
@@ -16,6 +18,7 @@ from paperkite.streaming.sinks import Pace, into_folder, into_store, run
 
 # Any link that is left out then has less than a thousandth of all claims.
 _MAX_HOT_LINKS = 1_000
+_LATE_HOT_LINK = "url string, salts int, last_unsplit_slot bigint"
 
 
 def _arriving_notes(spark: SparkSession, web_captures: str, site: Site, pace: Pace) -> DataFrame:
@@ -94,19 +97,29 @@ def check_claims(
     """Append to the table 'checks' each pair of a submission and a visit in the hours after it.
 
     Either side may arrive first. The join key holds a time slot beside the link, which keeps a
-    claim from meeting the visits of other weeks. Links that had ``hot_claims`` claims when the
-    stream first started are also split over ``salts`` keys; only their visits are kept that often.
+    claim from meeting the visits of other weeks. Whenever the stream starts, links that have
+    ``hot_claims`` claims by then are also split over ``salts`` keys, from the slot after that of
+    their latest visit so far. Only their visits are kept that often.
     """
 
     def slot(time: str) -> Column:
         return F.floor(hours_between(time_literal("1970-01-01"), F.col(time)) / hours)
 
-    hot = _hot_links(spark, submissions, location, hot_claims, salts)
-    shares = F.coalesce(*(F.when(F.col("url").isin(urls), n) for n, urls in hot), F.lit(1))
-    claimed = claims(read_arrivals(spark, submissions, SUBMISSIONS, pace.files_per_batch))
-    claimed = claimed.withColumns(
-        {"slot": slot("submitted_at"), "salt": F.pmod(F.hash("submission_id"), shares)}
+    counts = claims(read_parquet(spark, submissions, SUBMISSIONS)).groupBy("url").count()
+    busiest = counts.where(F.col("count") >= hot_claims).orderBy(F.desc("count"), "url")
+    hot = _hot_links(
+        Store(spark, location),
+        busiest.limit(_MAX_HOT_LINKS).select("url", F.lit(salts).alias("salts")),
+        read_parquet(spark, web_captures, WEB_CAPTURES).withColumn("slot", slot("fetched_at")),
+    )
+    splits = (
+        F.when(F.col("url").isin(urls) & F.coalesce(F.col("slot") > last, F.lit(True)), count)
+        for count, last, urls in hot
     )
+    shares = F.coalesce(*splits, F.lit(1))
+    claimed = claims(read_arrivals(spark, submissions, SUBMISSIONS, pace.files_per_batch))
+    claimed = claimed.withColumn("slot", slot("submitted_at"))
+    claimed = claimed.withColumn("salt", F.pmod(F.hash("submission_id"), shares))
     visits = (
         _arriving_notes(spark, web_captures, site, pace)
         .selectExpr("fetch_id", "url", "fetched_at", "status", "likes AS captured_likes")
@@ -131,16 +144,22 @@ def check_claims(
     return _append(checks, location, "checks", pace)
 
 
-def _hot_links(
-    spark: SparkSession, submissions: str, location: str, hot_claims: int, salts: int
-) -> list[Row]:
-    """The number of salts and the most claimed links. The state rests on them, so they are kept."""
-    store = Store(spark, location)
+def _hot_links(store: Store, hot_now: DataFrame, arrived_visits: DataFrame) -> list[Row]:
+    """Numbers of salts, each with the last slot that is not split, if any, and the links.
+
+    The stream's state rests on these, so they are stored and only ever added to.
+    """
+
+    def stored() -> DataFrame:
+        return concat_batches(store.read("hot_links"), store.read("late_hot_links", _LATE_HOT_LINK))
+
     if not store.has("hot_links"):
-        counts = claims(read_parquet(spark, submissions, SUBMISSIONS)).groupBy("url").count()
-        hot = counts.where(F.col("count") >= hot_claims).orderBy(F.desc("count"), "url")
-        store.commit({"hot_links": hot.limit(_MAX_HOT_LINKS).withColumn("salts", F.lit(salts))})
-    return store.read("hot_links").groupBy("salts").agg(F.collect_list("url")).collect()
+        store.commit({"hot_links": hot_now})
+    elif not (late := materialize(hot_now.join(stored(), "url", "left_anti"))).isEmpty():
+        own = arrived_visits.join(F.broadcast(late), "url", "left_semi")
+        last_slots = own.groupBy("url").agg(F.max("slot").alias("last_unsplit_slot"))
+        store.commit({"late_hot_links": late.join(last_slots, "url", "left")})
+    return stored().groupBy("salts", "last_unsplit_slot").agg(F.collect_list("url")).collect()
 
 
 def _append(rows: DataFrame, location: str, name: str, pace: Pace) -> DataFrame:

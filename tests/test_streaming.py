@@ -2,17 +2,19 @@
 
 import os
 import random
+from itertools import product
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paperkite.queries import streams
 from paperkite.sinks.store import Store
 from paperkite.sources.layouts import API_PAGES, SHEET_FILES, SUBMISSIONS, WEB_CAPTURES
 from paperkite.streaming import captures, submissions, visits
 from paperkite.streaming.sinks import Pace
-from tests.builders import body, page
+from tests.builders import at, body, note_link, page, visit
 from tests.helpers import assert_same_rows, records, save, sql_result, stored, tuples
 
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -121,6 +123,29 @@ def test_claim_checks_salt_only_hot_links_and_keep_state_on_disk(spark, replay,
     assert 0 < len(hot) < len({row["url"] for row in result})
 
 
+def test_a_link_that_turns_hot_is_split_from_its_next_free_slot(spark, tmp_path):
+    link, folders = note_link("n"), [tmp_path / "submissions", tmp_path / "visits"]
+    claim_hours, visit_hours = [], []
+    arrivals = [([0, 400], [5]), ([1] * 9 + [401] * 9, [6]), ([2], [405])]
+    for part, (claimed, visited) in enumerate(arrivals):
+        claims = [
+            {"submission_id": number, "note_url": link, "submission_time": str(at(hours))}
+            for number, hours in enumerate(claimed, len(claim_hours))
+        ]
+        seen = [visit(link, "", hours) | {"fetch_id": hours} for hours in visited]
+        save(folders[0] / f"{part}.parquet", SUBMISSIONS, claims)
+        save(folders[1] / f"{part}.parquet", WEB_CAPTURES, seen)
+        claim_hours, visit_hours = claim_hours + claimed, visit_hours + visited
+        places = map(str, [*folders, tmp_path / "store"])
+        checks = visits.check_claims(spark, *places, hot_claims=5, salts=4)
+    pairs = product(enumerate(claim_hours), visit_hours)
+    in_time = [(number, seen) for (number, hours), seen in pairs if 0 <= seen - hours <= 72]
+    assert tuples(checks, "submission_id", "fetch_id") == in_time
+    state = spark.read.load(f"{tmp_path}/store/progress/checks", "statestore", joinSide="left")
+    salts = state.groupBy("value.slot").agg(F.count_distinct("value.salt"))
+    assert [count > 1 for _, count in tuples(salts)] == [False, True]
+
+
 @pytest.mark.parametrize("stored_before_crash", [False, True])
 @pytest.mark.parametrize(
     "job, layout, name",
