@@ -15,7 +15,7 @@ from dataclasses import asdict, is_dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from paperkite.jobs import exports, learning, merges, pages, payouts, reports, sheets
+from paperkite.jobs import audits, exports, learning, merges, pages, payouts, reports, sheets
 from paperkite.queries.catalog import run_query
 from paperkite.session import start_session
 from paperkite.streaming import captures, submissions, visits
@@ -26,6 +26,8 @@ JOBS = (
     payouts.settle_uploaded_sheets,
     payouts.resettle_payouts,
     payouts.write_transfer_list,
+    audits.verify_post_ownership,
+    audits.measure_promotion_lift,
     sheets.normalize_followers,
     sheets.report_kpis,
     sheets.write_cost_ledger,

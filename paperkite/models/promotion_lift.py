@@ -17,7 +17,7 @@ from paperkite.settings import LOCAL_TIME_ZONE
 from paperkite.sources.web_pages import latest_notes
 
 # The two-sided 95% quantile of the normal distribution.
-_Z_95 = 1.96
+Z_95 = 1.96
 # From this age on, a note's likes hardly change.
 _SETTLED_DAYS = 15
 
@@ -96,8 +96,8 @@ def lift(observed: DataFrame) -> DataFrame:
             size.alias("matched_notes"),
             matched("controls").alias("control_notes"),
             F.exp(effect).alias("lift"),
-            F.exp(effect - _Z_95 * error).alias("lift_low"),
-            F.exp(effect + _Z_95 * error).alias("lift_high"),
+            F.exp(effect - Z_95 * error).alias("lift_low"),
+            F.exp(effect + Z_95 * error).alias("lift_high"),
             matched("likes").alias("likes"),
             extra_likes.alias("extra_likes"),
             ratio(extra_likes, size).alias("extra_likes_per_note"),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperkite.plans import claims
+from paperkite.plans import claims, ownership
 from paperkite.queries.data_folder import DataFolder
-from paperkite.sources.layouts import SUBMISSIONS
+from paperkite.sources.layouts import CAMPAIGNS, SUBMISSIONS, WEB_CAPTURES
 
 
 def claimed_vs_captured_likes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +22,12 @@ def paid_notes_taken_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_link_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links claimed more than once, and the bonus paid on the repeats."""
     return claims.duplicate_claims(DataFolder(spark, data_dir).posts())
+
+
+def verify_post_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each rewarded post is by the payee's own account, and from its campaign's dates."""
+    data = DataFolder(spark, data_dir)
+    campaigns, captures = data.table(CAMPAIGNS), data.table(WEB_CAPTURES)
+    return ownership.post_ownership(
+        data.post_amounts(), data.payees(), campaigns, captures, data.creators()
+    )

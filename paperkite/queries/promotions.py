@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperkite.jobs import exports
 from paperkite.jobs.merges import merge_promotions
-from paperkite.models import promotion_lift
+from paperkite.models import promotion_lift, watched_lift
 from paperkite.operators.records import field_profile
 from paperkite.plans import costs, promotions
 from paperkite.queries.data_folder import DataFolder
 from paperkite.session import scratch_folder
-from paperkite.sources.layouts import API_PAGES, COST_SHEET
+from paperkite.sources.layouts import API_PAGES, COST_SHEET, WATCH_CAPTURES
+from paperkite.sources.web_pages import note_pages
 
 REPORT_DAYS = {"first_day": "2025-11-03", "last_day": "2025-12-18"}
 
@@ -67,3 +68,10 @@ def estimate_promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     observed = promotion_lift.observed_notes(data.notes(), data.promotions(), data.creators())
     return promotion_lift.lift(observed)
+
+
+def watched_promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much faster watched notes gain likes once they are promoted, per follower tier."""
+    data = DataFolder(spark, data_dir)
+    visits = note_pages(data.table(WATCH_CAPTURES))
+    return watched_lift.lift(watched_lift.watched_notes(visits, data.promotions(), data.creators()))

@@ -1,7 +1,8 @@
 """What the queries return, stated again in DuckDB SQL so that tests can compare the two.
 
 Each file is one SELECT over the input tables. It may use the result of another file by naming it
-in a leading "-- uses:" comment.
+in a leading "-- uses:" comment, and have those files read one table in place of another by a
+"-- reads:" comment.
 """
 
 import re
@@ -9,6 +10,7 @@ from graphlib import TopologicalSorter
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_READS = re.compile(r"^-- reads: (\w+) as (\w+)$", re.MULTILINE)
 
 
 def names() -> list[str]:
@@ -29,4 +31,5 @@ def statement(name: str) -> str:
         order.add(current, *used)
         pending.extend(other for other in used if other not in texts)
     parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in order.static_order())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    swaps = "".join(f"{alias} AS (FROM {table}),\n" for table, alias in _READS.findall(texts[name]))
+    return f"WITH {swaps}{parts}\nSELECT * FROM {name}"

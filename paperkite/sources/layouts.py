@@ -1,7 +1,7 @@
 """The columns of every input table, and the headers they have in spreadsheets."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, replace, replace
 
 
 @dataclass(frozen=True)
@@ -171,6 +171,8 @@ WEB_CAPTURES = Layout(
     },
     row_id="fetch_id",
 )
+# Scheduled visits to newly published notes.
+WATCH_CAPTURES = replace(WEB_CAPTURES, name="watch_captures")
 
 # The table that each kind of uploaded sheet fills. Rosters have no fixed headers.
 UPLOAD_KINDS = {"submissions": SUBMISSIONS, "accounts": PAYEE_REGISTRATIONS, "costs": COST_SHEET}
