@@ -1,17 +1,18 @@
-"""HTML as a tree of block elements, whose leaves are the blocks of text.
+"""HTML as an outline of block elements, whose leaves are filled by the blocks of text.
 
-Inline markup is dissolved, and what is never shown is dropped. Each element gets a *signature*,
-by which it is matched with those of other pages, and the *role* that its markup declares.
+Inline markup is dissolved, and what is never shown is dropped. A run of like siblings, such as an
+article's paragraphs, is folded into one node.
 """
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
-TEXT, LINKS = "#text", "#links"
-PLAIN, MAIN, FURNITURE = 0, 1, 2
+from paperkite.llm.markup_roles import FURNITURE, MAIN, NAMED, name_and_role
+from paperkite.llm.tree_matching import Slot, absorb
 
-# An element is [signature, role, children]; a leaf is [TEXT or LINKS, PLAIN, text].
-Node = list
+# The tags of leaves: blocks of prose, and blocks that are mostly links.
+TEXT, LINKS = "#text", "#links"
 
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -23,6 +24,7 @@ _UNSHOWN = frozenset(
     template textarea title video""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CODE = ("code", "pre")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -35,31 +37,16 @@ _ENDED_BY = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar social sponsor
-    sponsored subscribe toolbar widget""".split()
-)
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-_DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NUMBERS = re.compile(r"\d+")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
-
-# Deeper blocks become siblings. Their text is kept, and recursion over a tree stays safe.
-_MAX_DEPTH = 100
 _LINK_SHARE = 0.8
 
 
-def parse_page(html: str) -> Node:
-    """The tree of a page. Broken or cut markup is read as far as it goes."""
+def parse_page(html: str) -> tuple[Slot, list[str]]:
+    """A page's outline and its blocks of text, whose places fill the leaves.
+
+    Broken or cut markup is read as far as it goes, at any depth.
+    """
     builder = _TreeBuilder()
     # The parser raises on unknown marked sections and on endless numbers, where browsers do not.
     builder.feed(_ENDLESS_NUMBER.sub("&#0", html.replace("<![", "<! [")))
@@ -71,26 +58,29 @@ def parse_page(html: str) -> Node:
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._open: list[tuple[str, Node]] = [("", ["", PLAIN, []])]
+        self._open, self._open_tags, self._open_mains = [Slot("")], Counter(), 0
+        self._texts: list[str] = []
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
-        # The element being skipped, and how many of its kind are open.
-        self._skipped, self._skip_depth = "", 0
+        # The element being skipped, how many of its kind are open, and if only its name says so.
+        self._skipped, self._skip_depth, self._skipped_by_name = "", 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._skip_depth:
+        # An inline element with blocks in it may be a frame, which no name is enough to drop.
+        if self._skip_depth and not (self._skipped_by_name and tag in _BLOCKS):
             self._skip_depth += tag == self._skipped
         elif tag in _VOID:
             self._add_void(tag)
         elif tag in _BLOCKS:
+            self._skip_depth = 0
             self._open_block(tag, dict(attrs))
-        elif tag in _UNSHOWN or (attrs and tag != "html" and _is_furniture(dict(attrs))):
-            self._skipped, self._skip_depth = tag, 1
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+        elif tag in _UNSHOWN:
+            self._skipped, self._skip_depth, self._skipped_by_name = tag, 1, False
+        else:
+            self._open_inline(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        is_open = tag in _BLOCKS and any(name == tag for name, _ in reversed(self._open))
+        is_open = tag in _BLOCKS and self._open_tags[tag]
         if self._skip_depth:
             self._skip_depth -= tag == self._skipped
             if not is_open or self._skipped in _UNSHOWN:
@@ -104,6 +94,8 @@ class _TreeBuilder(HTMLParser):
             self._end_text()
         elif tag == "a":
             self._in_link = False
+        elif tag == "code":
+            self._open_tags[tag] = 0
 
     def handle_data(self, data: str) -> None:
         if not self._skip_depth:
@@ -111,11 +103,11 @@ class _TreeBuilder(HTMLParser):
             if self._in_link:
                 self._linked += len(" ".join(data.split()))
 
-    def finish(self) -> Node:
+    def finish(self) -> tuple[Slot, list[str]]:
         while len(self._open) > 1:
             self._close_block()
         self._end_text()
-        return self._open[0][1]
+        return self._open[0], self._texts
 
     def _add_void(self, tag: str) -> None:
         if tag == "br":
@@ -123,56 +115,49 @@ class _TreeBuilder(HTMLParser):
         elif tag == "hr":
             self._end_text()
 
+    def _open_inline(self, tag: str, attrs: dict) -> None:
+        is_link = tag == "a" and attrs.pop("href", False) is not False
+        if attrs:
+            _, role = name_and_role(tag, attrs, in_main=True)
+            # In a listing, classes such as "comment" only colour the code.
+            if role >= (FURNITURE if any(map(self._open_tags.get, _CODE)) else NAMED):
+                self._skipped, self._skip_depth, self._skipped_by_name = tag, 1, role == NAMED
+                return
+        if tag == "a":
+            self._in_link = is_link
+        elif tag == "code":
+            self._open_tags[tag] = 1
+
     def _open_block(self, tag: str, attrs: dict) -> None:
         self._end_text()
-        while self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ()):
-            self._close_block()
-        if len(self._open) > _MAX_DEPTH:
+        while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._close_block()
-        name = (attrs.get("class") or attrs.get("id") or "").split()[:1]
-        signature = _NUMBERS.sub("", ".".join(name))
-        self._open.append((tag, [f"{tag}.{signature}", self._role(tag, attrs), []]))
-
-    def _role(self, tag: str, attrs: dict) -> int:
-        if tag == "body":
-            return PLAIN
-        if tag == "main" or attrs.get("role") == "main":
-            return MAIN
-        if tag in _FURNITURE_TAGS or (attrs and _is_furniture(attrs)):
-            return FURNITURE
-        if tag == "header" or (attrs and _names(attrs) in ({"header"}, {"site", "header"})):
-            # An article's own header holds its headline.
-            return PLAIN if any(node[1] == MAIN for _, node in self._open) else FURNITURE
-        return MAIN if tag == "article" else PLAIN
+        slot = Slot(tag, *name_and_role(tag, attrs, self._open_mains > 0))
+        self._open.append(slot)
+        self._open_tags[tag] += 1
+        self._open_mains += slot.role == MAIN
 
     def _close_block(self) -> str:
         self._end_text()
         self._in_link = False
-        tag, node = self._open.pop()
-        if node[2]:
-            self._open[-1][1][2].append(node)
-        return tag
+        slot = self._open.pop()
+        self._open_tags[slot.tag] -= 1
+        self._open_mains -= slot.role == MAIN
+        if slot.children:
+            self._attach(slot)
+        return slot.tag
 
     def _end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 kind = LINKS if self._linked >= _LINK_SHARE * len(text) else TEXT
-                self._open[-1][1][2].append([kind, PLAIN, text])
+                self._attach(Slot(kind, fills=[len(self._texts)]))
+                self._texts.append(text)
             self._pieces, self._linked = [], 0
 
-
-def _names(attrs: dict) -> set[str]:
-    """The words of an element's classes and id."""
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
-    telling = (name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
-    return {part.lower() for name in telling for part in _NAME_PART.findall(name)}
-
-
-def _is_furniture(attrs: dict) -> bool:
-    return bool(
-        "hidden" in attrs
-        or attrs.get("aria-hidden") == "true"
-        or attrs.get("role") in _FURNITURE_ROLES
-        or _HIDING_STYLE.search(attrs.get("style") or "")
-        or _names(attrs) & _FURNITURE_NAMES
-    )
+    def _attach(self, slot: Slot) -> None:
+        siblings = self._open[-1].children
+        if siblings and siblings[-1].family(strict=True) == slot.family(strict=True):
+            absorb(siblings[-1], slot, strict=True)
+        else:
+            siblings.append(slot)

@@ -115,6 +115,17 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     return [sorted_distinct(shingles[start:end]) for start, end in zip(starts, ends)]
 
 
+def lowest_hashes(sets: list[np.ndarray], draws: int) -> np.ndarray:
+    """A row of MinHashes for each set. Rows agree in about the share of the sets' Jaccard."""
+    sizes = np.array([len(members) for members in sets])
+    members, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[sizes > 0]
+    lowest = np.zeros((len(sets), draws), np.uint64)
+    for draw in range(draws):
+        shuffled = combine_hashes(members, np.uint64(draw))
+        lowest[sizes > 0, draw] = np.minimum.reduceat(shuffled * _ODD_MULTIPLIER, starts)
+    return lowest.view(np.int64)
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in rising order."""
     ordered = np.sort(values)

@@ -1,9 +1,8 @@
 """The main text of web pages, by inducing each site's template from its own pages.
 
-The trees of a host's pages are aligned by simple tree matching (Yang, 1991) with a *wrapper* that
-grows to take in whatever does not match (Zhai and Liu, 2005). Runs of like siblings, such as an
-article's paragraphs, share one slot. A slot whose texts come back page after page is template. The
-varying slots are the content, less those that the markup itself calls furniture, since adverts and
+The outlines of a host's pages are aligned by ``tree_matching`` with a *wrapper* that grows to take
+in whatever does not match (Zhai and Liu, 2005). A slot whose texts come back page after page is
+template. ``page_content`` then finds the article among the varying slots, since adverts and
 comments vary too.
 
 A host's distinct outlines are aligned in cohorts, and the cohorts' wrappers with one another until
@@ -12,11 +11,9 @@ of the crawl is spread over all tasks, and still has one template.
 """
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache, reduce
-from itertools import chain, count, groupby
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -26,46 +23,57 @@ from pyspark.sql import functions as F
 
 from paperkite.llm.batches import Batches, lists, map_batches, map_partitions
 from paperkite.llm.documents import whole_text
-from paperkite.llm.page_tree import FURNITURE, LINKS, MAIN, PLAIN, TEXT, Node, parse_page
+from paperkite.llm.page_content import CONTENT, TEMPLATE, Evidence, Layout
+from paperkite.llm.page_tree import parse_page
+from paperkite.llm.tree_matching import Slot, absorb, prune
 from paperkite.llm.url_filter import url_host
-from paperkite.llm.words import Words, shingle_sets
+from paperkite.llm.words import lowest_hashes, shingle_sets, spaced_words
 from paperkite.operators.joins import broadcast_if_few, lookup, spread
 from paperkite.session import keeping_only_result, materialize, with_defaults
 
-COHORT_PAGES = 64
-
-# A slot is template if this share of its texts, by length, is on other pages too.
-_CONSTANT_SHARE = 0.8
-# Unrelated pages needed for that verdict; more where the markup vouches for the slot.
-_WITNESSES, _WITNESSES_IN_MAIN = 2, 5
+# A slot's texts recur if this share of them, by length, is on other pages too.
+RECURRING_SHARE = 0.8
 # Shorter phrases recur by chance on a large host, whose later pages would all pass for versions.
-_PHRASE_WORDS = 5
-# Beyond this many pairs of children, the same matching is found with arrays.
-_MAX_CHILD_PAIRS = 10_000
-_KEPT_ROWS = 32
-
-# What becomes of a block. Undeclared content is the text only of a page without declared content.
-_TEMPLATE, _DROPPED, _UNDECLARED, _DECLARED = range(4)
+PHRASE_WORDS = 5
+_PHRASE_DRAWS = 15
 
 _DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 _PARSED = (
     "page_id long, url string, host long, outline string, leaves array<int>, texts array<string>,"
     " distinct_places array<int>"
 )
+_OUTLINE = "host long, layout long, page_id long, outline string"
+_FACTS = "facts array<struct<slot: long, furniture: boolean, needed: int>>"
 _ALIGNED = (
-    "host long, cohort long, page_id long, outline string,"
-    " members array<struct<layout: long, leaves: array<int>>>,"
-    " slots array<struct<slot: long, furniture: boolean, needed: int, fate: int>>"
+    "host long, cohort long, page_id long, outline string, slots array<long>,"
+    " members array<struct<layout: long, leaves: array<int>>>"
 )
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
+@dataclass(frozen=True)
+class WrapperSettings:
+    """Bounds on the work of one task.
+
+    It aligns about ``cohort_size`` outlines or wrappers, and hands on the ``wrapper_slots`` that
+    most of them fill. Blocks in the other slots are still judged over the whole host, together
+    with those that have the same path of tags and names.
+    """
+
+    cohort_size: int = 64
+    wrapper_slots: int = 2_000
+
+    def __post_init__(self) -> None:
+        if self.cohort_size < 2 or self.wrapper_slots < 0:
+            raise ValueError(f"impossible settings: {self}")
+
+
+def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSettings()) -> DataFrame:
     """For every row: ``page_id``, ``url``, the main ``text`` of its ``html``, and block counts.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a blank line. ``n_blocks`` counts all blocks of the page and ``n_template_blocks``
-    those found constant. Pages of any length are read whole. A page that is alone on its host has
-    no template and is judged by its markup. Null or empty HTML gives an empty text, and pages
+    those found constant. Pages of any length and depth are read whole. A page that is alone on its
+    host has no template, so all its slots vary. Null or empty HTML gives an empty text, and pages
     without a host form one site. Repeated rows and copies of a page keep their text. Null ids pass
     through, other columns are ignored, and an empty table gives no rows.
     """
@@ -82,15 +90,12 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     }
     with with_defaults(pages.sparkSession, _DENSE_FILES):
         parsed = materialize(map_batches(pages, _parse, _PARSED).withColumns(keys))
-    judged = _with_layout(parsed, _fates(parsed, max(cohort_pages, 2)), "fates")
-    declared, undeclared, template = (
-        _texts_where(F.col("fates"), F.lit(fate)) for fate in (_DECLARED, _UNDECLARED, _TEMPLATE)
-    )
-    kept = F.when(F.array_contains("fates", _DECLARED), declared).otherwise(undeclared)
+    judged = _with_layout(parsed, _fates(parsed, settings), "fates")
+    content, template = (_texts_where(F.col("fates"), F.lit(fate)) for fate in (CONTENT, TEMPLATE))
     return judged.select(
         "page_id",
         "url",
-        F.array_join(kept, "\n\n").alias("text"),
+        F.array_join(content, "\n\n").alias("text"),
         F.size("texts").cast("long").alias("n_blocks"),
         F.size(template).cast("long").alias("n_template_blocks"),
     )
@@ -100,14 +105,15 @@ def _parse(batch: pa.RecordBatch) -> dict:
     """Each page's outline, and for each of its blocks the text and the number of its leaf."""
     parsed = {"outline": [], "leaves": [], "texts": [], "distinct_places": []}
     for html in batch["html"].to_pylist():
-        outline = _outline(parse_page(html), 0, count())
-        slots = enumerate(_text_slots(outline))
-        blocks = sorted((place, leaf, text) for leaf, x in slots for _, place, text in x.blocks)
-        parsed["outline"].append(json.dumps(_shape(outline)))
-        parsed["leaves"].append([leaf for _, leaf, _ in blocks])
-        parsed["texts"].append([text for _, _, text in blocks])
-        places = {(leaf, text): place for place, leaf, text in blocks}
-        parsed["distinct_places"].append(list(places.values()))
+        outline, texts = parse_page(html)
+        leaves = [0] * len(texts)
+        for number, leaf in enumerate(outline.leaves()):
+            for place in leaf.fills:
+                leaves[place] = number
+        parsed["outline"].append(json.dumps(outline.shape(), separators=(",", ":")))
+        parsed["leaves"].append(leaves)
+        parsed["texts"].append(texts)
+        parsed["distinct_places"].append(list(dict(zip(zip(leaves, texts), count())).values()))
     return {name: batch[name] for name in ("page_id", "url", "host")} | parsed
 
 
@@ -129,14 +135,40 @@ def _counted(rows: DataFrame) -> DataFrame:
 def _with_layout(pages: DataFrame, layouts: DataFrame, column: str) -> DataFrame:
     """Give each block of a page the value that its layout has in ``column`` for its leaf."""
     (size,) = layouts.agg(F.sum(F.size(column) + 1)).first()
-    joined = lookup(pages, broadcast_if_few(layouts, size or 0), "layout")
+    joined = lookup(pages, broadcast_if_few(layouts.select("layout", column), size or 0), "layout")
     return joined.withColumn(column, _picked(column, F.col("leaves")))
 
 
 @keeping_only_result
-def _fates(parsed: DataFrame, cohort_size: int) -> DataFrame:
+def _fates(parsed: DataFrame, settings: WrapperSettings) -> DataFrame:
     """For each ``layout``, the ``fates`` of its leaves, as all pages of its host decide them."""
-    layouts = _host_slots(parsed, cohort_size)
+    layouts = _host_slots(parsed, settings)
+    sightings = materialize(_sightings(parsed, layouts))
+    evidence = _counted(_evidence(sightings))
+    unmarked = sightings.where("not furniture")
+    seen = lookup(unmarked, evidence.drop("length"), "slot")
+    suspects = seen.where("recurring and pages >= needed").select("page")
+    if not suspects.isEmpty():
+        versions = _counted(_versions(parsed, layouts, unmarked, suspects))
+        unrelated = _evidence(sightings.join(versions, "page", "anti")).drop("length")
+        evidence = evidence.select("slot", "length").join(unrelated, "slot", "left")
+    leaves = layouts.select("layout", F.posexplode("slots.slot").alias("leaf", "slot"))
+    in_order = F.sort_array(F.collect_list(F.struct("leaf", *Evidence._fields)))
+    by_layout = lookup(leaves, evidence, "slot").groupBy("layout").agg(in_order.alias("seen"))
+
+    def judge(batch: pa.RecordBatch) -> dict:
+        fates = [
+            Layout(json.loads(outline)).fates([Evidence(*list(x.values())[1:]) for x in seen])
+            for outline, seen in zip(batch["outline"].to_pylist(), batch["seen"].to_pylist())
+        ]
+        return {"layout": batch["layout"], "fates": fates}
+
+    rows = spread(layouts.select("layout", "outline"), "layout").join(by_layout, "layout")
+    return map_batches(rows, judge, "layout long, fates array<int>")
+
+
+def _sightings(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A row for each distinct ``text`` hash in each slot of each distinct ``page``."""
     places = F.col("distinct_places")
     blocks = F.transform(
         _picked("texts", places),
@@ -152,36 +184,47 @@ def _fates(parsed: DataFrame, cohort_size: int) -> DataFrame:
     )
     pairs = F.arrays_zip("slots", "blocks")
     placed = _with_layout(numbered, layouts, "slots").select("page", "content", F.inline(pairs))
-    sightings = materialize(placed.select("page", "content", "slots.*", "blocks.*"))
-    constant = _counted(_constant_slots(sightings))
-    unmarked = sightings.where(~F.col("furniture"))
-    suspects = lookup(unmarked, constant, "slot", "inner").select("page")
-    if not suspects.isEmpty():
-        versions = _counted(_versions(parsed, layouts, unmarked, suspects))
-        constant = _constant_slots(sightings.join(versions, "page", "anti"))
-    leaves = layouts.select("layout", F.posexplode("slots").alias("leaf", "of"))
-    judged = lookup(leaves.select("layout", "leaf", "of.*"), constant, "slot")
-    fate = F.when(F.col("constant"), _TEMPLATE).otherwise(F.col("fate")).alias("fate")
-    in_order = F.sort_array(F.collect_list(F.struct("leaf", fate)))
-    return judged.groupBy("layout").agg(in_order["fate"].alias("fates"))
+    return placed.select("page", "content", "slots.*", "blocks.*")
 
 
-@keeping_only_result
-def _host_slots(parsed: DataFrame, cohort_size: int) -> DataFrame:
-    """For each ``layout``, the ``slots`` of its host's wrapper that its leaves are aligned with."""
-    outlines = materialize(
-        parsed.groupBy("host", "layout", "outline").agg(F.min("page_id").alias("page_id"))
+def _evidence(sightings: DataFrame) -> DataFrame:
+    """What these pages show of each ``slot``, as the fields of ``Evidence``."""
+    length = F.col("length") * F.col("count")
+    repeated = F.sum(F.when(F.col("count") > 1, length).otherwise(0))
+    texts = (
+        sightings.groupBy("slot", "text", "length")
+        .count()
+        .groupBy("slot")
+        .agg(
+            (repeated >= RECURRING_SHARE * F.sum(length)).alias("recurring"),
+            F.sum(length).alias("length"),
+        )
     )
+    pages = sightings.groupBy("slot").agg(F.count_distinct("page").alias("pages"))
+    return texts.join(pages, "slot").withColumn("length", F.col("length") / F.col("pages"))
+
+
+@keeping_only_result
+def _host_slots(parsed: DataFrame, settings: WrapperSettings) -> DataFrame:
+    """Each ``layout`` and ``outline``, with the ``slots`` that its leaves are aligned with."""
+    distinct = parsed.groupBy("host", "layout", "outline").agg(F.min("page_id").alias("page_id"))
+    outlines = pages = materialize(map_batches(distinct, _describe, f"{_OUTLINE}, {_FACTS}"))
+
+    def align_cohorts(batches: Batches) -> Iterator[list[dict]]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (host, cohort), members in groupby(rows, itemgetter("host", "cohort")):
+            yield [{"host": host, "cohort": cohort} | _align(host, members, settings.wrapper_slots)]
+
     levels, unfinished = [], True
     while unfinished:
-        cohorts = F.ceil(F.count("*") / cohort_size).alias("cohorts")
+        cohorts = F.ceil(F.count("*") / settings.cohort_size).alias("cohorts")
         large_hosts = outlines.groupBy("host").agg(cohorts).where("cohorts > 1")
         unfinished = large_hosts.count()
-        sized = lookup(outlines, broadcast_if_few(large_hosts, unfinished), "host")
+        sized = lookup(outlines.drop("facts"), broadcast_if_few(large_hosts, unfinished), "host")
         salt = F.pmod("layout", F.coalesce("cohorts", F.lit(1)))
         dealt = spread(sized.withColumn("cohort", salt), "host", "cohort")
         ordered = dealt.sortWithinPartitions("host", "cohort", "page_id", "outline")
-        aligned = materialize(map_partitions(ordered, _align_cohorts, _ALIGNED))
+        aligned = materialize(map_partitions(ordered, align_cohorts, _ALIGNED))
         levels.append(aligned.withColumn("layout", F.xxhash64("host", "cohort")))
         outlines = levels[-1].select("host", "layout", "outline", "page_id")
 
@@ -192,40 +235,54 @@ def _host_slots(parsed: DataFrame, cohort_size: int) -> DataFrame:
 
         return wrappers.select(F.inline(F.transform("members", own)))
 
+    def aligned_or_by_path(facts: Column, slot: Column) -> Column:
+        return facts.withField("slot", F.coalesce(slot, F.xxhash64("host", facts["slot"])))
+
     layouts = handed_down(levels.pop())
     for level in reversed(levels):
         layouts = handed_down(level.select("layout", "members").join(layouts, "layout"))
-    return layouts
+    slots = F.zip_with("facts", "slots", aligned_or_by_path).alias("slots")
+    return pages.join(layouts, "layout").select("layout", "outline", slots)
+
+
+def _describe(batch: pa.RecordBatch) -> dict:
+    """Add what each outline's own markup says of its leaves, with their paths for slots."""
 
+    def facts(layout: Layout) -> list[tuple]:
+        leaves = zip(layout.paths(), layout.leaves)
+        return [(path, layout.is_furniture(x), layout.witnesses_needed(x)) for path, x in leaves]
 
-def _align_cohorts(batches: Batches) -> Iterator[list[dict]]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (host, cohort), members in groupby(rows, itemgetter("host", "cohort")):
-        yield [{"host": host, "cohort": cohort} | _align(host, members)]
+    layouts = (Layout(json.loads(outline)) for outline in batch["outline"].to_pylist())
+    return dict(zip(batch.column_names, batch.columns), facts=list(map(facts, layouts)))
 
 
-def _align(host: int, rows: Iterable[dict]) -> dict:
-    """The wrapper of some outlines, its slots, and which of them each outline's leaves went to."""
+def _align(host: int, rows: Iterable[dict], most_slots: int) -> dict:
+    """The wrapper of some outlines, and which of its slots, if any, each one's leaves went to."""
     wrapper, members, page_ids = Slot(""), [], []
     for member, row in enumerate(rows):
         places = count()
-        _absorb(wrapper, _unfilled(json.loads(row["outline"]), member, places))
-        members.append({"layout": row["layout"], "leaves": [0] * next(places)})
+        absorb(wrapper, Slot.of(json.loads(row["outline"]), ((member, place) for place in places)))
+        members.append({"layout": row["layout"], "leaves": [None] * next(places)})
         page_ids.append(row["page_id"])
-    # Slots are numbered on from their host's hash, which is halved to leave room for them.
-    slots, first_slot = [], host // 2
-    for number, leaf in enumerate(_leaves(wrapper)):
-        slots.append((first_slot + number, leaf.furniture, leaf.witnesses_needed, leaf.fate))
-        for member, place, _ in leaf.slot.blocks:
+    prune(wrapper, most_slots)
+    leaves = wrapper.leaves()
+    for number, leaf in enumerate(leaves):
+        for member, place in leaf.fills:
             members[member]["leaves"][place] = number
-    outline = json.dumps(_shape(wrapper))
+    # Slots are numbered on from their host's hash, which is halved to leave room for them.
+    slots = [host // 2 + number for number in range(len(leaves))]
+    outline = json.dumps(wrapper.shape(), separators=(",", ":"))
     return {"page_id": page_ids[0], "outline": outline, "members": members, "slots": slots}
 
 
 def _versions(
     parsed: DataFrame, layouts: DataFrame, unmarked: DataFrame, suspects: DataFrame
 ) -> DataFrame:
-    """Each suspect ``page`` that repeats an earlier one, by the rule of ``_unrelated_pages``."""
+    """Each suspect ``page`` that repeats earlier ones, and would make their text look constant.
+
+    A page's article is taken from that of its slots which holds the most distinct text on the
+    site. It is a version if earlier pages have most of the MinHashes of its phrases there.
+    """
     texts = unmarked.select("slot", "text", "length").distinct()
     sizes = _counted(texts.groupBy("slot").agg(F.sum("length").alias("size")))
     bodies = _counted(
@@ -237,301 +294,20 @@ def _versions(
     pages = _with_layout(lookup(parsed, bodies, "content", "inner"), layouts, "slots")
     body = _texts_where(F.col("slots.slot"), F.col("body"))
 
-    def cut(batch: pa.RecordBatch) -> dict:
-        sets = _phrases(batch["text"].to_pylist())
-        sizes = np.array(list(map(len, sets)))
-        phrases = lists(np.concatenate(sets).view(np.int64), sizes)
-        return {"page": batch["page"], "body": batch["body"], "size": sizes, "phrases": phrases}
+    def draw(batch: pa.RecordBatch) -> dict:
+        phrases = shingle_sets(spaced_words(batch["text"]), PHRASE_WORDS)
+        lengths = np.full(len(phrases), _PHRASE_DRAWS)
+        drawn = lists(lowest_hashes(phrases, _PHRASE_DRAWS).ravel(), lengths)
+        return {"page": batch["page"], "body": batch["body"], "phrases": drawn}
 
     articles = pages.select("page", "body", F.array_join(body, " ").alias("text"))
     originals = (
-        map_batches(articles, cut, "page long, body long, size int, phrases array<long>")
-        .select("page", "body", "size", F.explode("phrases").alias("phrase"))
+        map_batches(articles, draw, "page long, body long, phrases array<long>")
+        .select("page", "body", F.explode("phrases").alias("phrase"))
         .groupBy(F.xxhash64("body", "phrase"))
-        .agg(F.min("page").alias("page"), F.min_by("size", "page").alias("size"))
-        .groupBy("page", "size")
+        .agg(F.min("page").alias("page"))
+        .groupBy("page")
         .count()
-        .where("2 * count > size")
+        .where(2 * F.col("count") > _PHRASE_DRAWS)
     )
     return suspects.distinct().join(originals, "page", "anti")
-
-
-def _constant_slots(sightings: DataFrame) -> DataFrame:
-    """Each ``slot`` that is ``constant`` on these pages, by the rule of ``_is_constant``."""
-    sightings = sightings.where(F.col("needed").isNotNull())
-    length = F.col("length") * F.col("count")
-    recurring = F.sum(F.when(F.col("count") > 1, length))
-    constant = (
-        sightings.groupBy("slot", "text", "length")
-        .count()
-        .groupBy("slot")
-        .agg((recurring >= _CONSTANT_SHARE * F.sum(length)).alias("constant"))
-        .where("constant")
-    )
-    witnesses = sightings.groupBy("slot", "needed").agg(F.count_distinct("page").alias("pages"))
-    return constant.join(witnesses.where("pages >= needed"), "slot", "semi")
-
-
-@dataclass(eq=False)
-class Slot:
-    """A node of a wrapper, or of one page's outline before it is aligned with the wrapper.
-
-    A leaf has the ``blocks`` that fill it, each a page, a place in that page and a text.
-    """
-
-    signature: str
-    role: int = PLAIN
-    children: list["Slot"] = field(default_factory=list)
-    blocks: list[tuple[int, int, str]] = field(default_factory=list)
-
-    def resembles(self, other: "Slot") -> bool:
-        return self.signature == other.signature and self.role == other.role
-
-
-@dataclass(frozen=True)
-class Matching:
-    """How many nodes of two trees match, and which children do, with their own matchings."""
-
-    size: int
-    pairs: tuple[tuple[int, int, "Matching"], ...] = ()
-
-
-_NO_MATCH = Matching(0)
-
-
-def match_trees(one: Slot, other: Slot) -> Matching:
-    """The largest matching of like nodes that keeps parents and the order of siblings."""
-    if not one.resembles(other):
-        return _NO_MATCH
-    if len(one.children) * len(other.children) > _MAX_CHILD_PAIRS:
-        return _match_wide(one, other)
-    above = [Matching(1)] * (len(other.children) + 1)
-    for i, child in enumerate(one.children):
-        row = [above[0]]
-        for j, other_child in enumerate(other.children):
-            best = row[j] if row[j].size > above[j + 1].size else above[j + 1]
-            below = match_trees(child, other_child)
-            if above[j].size + below.size > best.size:
-                best = Matching(above[j].size + below.size, (*above[j].pairs, (i, j, below)))
-            row.append(best)
-        above = row
-    return above[-1]
-
-
-def _match_wide(one: Slot, other: Slot) -> Matching:
-    """What ``match_trees`` finds, ties included, holding only a few rows of its table."""
-    own, own_kinds = _kinds(one.children)
-    others, other_kinds = _kinds(other.children)
-    alike = defaultdict(list)
-    for kind, child in enumerate(others):
-        alike[child.signature, child.role].append(kind)
-
-    @lru_cache(_KEPT_ROWS)
-    def gains(kind: int) -> np.ndarray:
-        child, sizes = own[kind], np.zeros(len(others), np.int32)
-        for partner in alike[child.signature, child.role]:
-            sizes[partner] = match_trees(child, others[partner]).size
-        return sizes[other_kinds]
-
-    def advance(above: np.ndarray, i: int) -> np.ndarray:
-        row = above.copy()
-        np.maximum(above[1:], above[:-1] + gains(own_kinds[i]), out=row[1:])
-        return np.maximum.accumulate(row, out=row)
-
-    steps = [i for i, child in enumerate(one.children) if (child.signature, child.role) in alike]
-    pairs, j = [], len(other.children)
-    for i, above in _rows_backwards(advance, np.zeros(j + 1, np.int32), steps):
-        row = advance(above, i)
-        if row[j] > above[j]:
-            j = int(row.searchsorted(row[j])) - 1
-            pairs.append((i, j, match_trees(one.children[i], other.children[j])))
-    return Matching(1 + sum(below.size for *_, below in pairs), tuple(reversed(pairs)))
-
-
-def _kinds(children: list[Slot]) -> tuple[list[Slot], np.ndarray]:
-    """One child of each shape, and for every child the number of its shape."""
-    numbers: dict[tuple, int] = {}
-    kinds = [numbers.setdefault(_shape(child), len(numbers)) for child in children]
-    return list(dict(zip(kinds, children)).values()), np.array(kinds)
-
-
-def _rows_backwards(
-    advance: Callable[[np.ndarray, int], np.ndarray], row: np.ndarray, steps: list[int]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each step with the row before it, last first. Rows between the kept ones are made again."""
-    if len(steps) <= 1:
-        yield from ((step, row) for step in steps)
-        return
-    size = -(-len(steps) // _KEPT_ROWS)
-    parts, kept = [steps[start : start + size] for start in range(0, len(steps), size)], [row]
-    for part in parts[:-1]:
-        kept.append(reduce(advance, part, kept[-1]))
-    for part in reversed(parts):
-        yield from _rows_backwards(advance, kept.pop(), part)
-
-
-def _absorb(wrapper: Slot, outline: Slot, matching: Matching = _NO_MATCH) -> None:
-    """Move an outline's blocks into the matching slots, and insert what has no match."""
-    if not matching.size:
-        matching = match_trees(wrapper, outline)
-    wrapper.blocks += outline.blocks
-    partners = {j: (i, below) for i, j, below in matching.pairs}
-    inserted, after = defaultdict(list), -1
-    for j, child in enumerate(outline.children):
-        if j in partners:
-            after, below = partners[j]
-            _absorb(wrapper.children[after], child, below)
-        else:
-            inserted[after].append(child)
-    if inserted:
-        grown = ([child, *inserted[i]] for i, child in enumerate(wrapper.children))
-        wrapper.children = [*inserted[-1], *chain.from_iterable(grown)]
-
-
-def _outline(node: Node, page: int, places: Iterator[int]) -> Slot:
-    """A page's tree with each run of like siblings folded into one slot."""
-    signature, role, content = node
-    if isinstance(content, str):
-        return Slot(signature, role, blocks=[(page, next(places), content)])
-    slot = Slot(signature, role)
-    for child in (_outline(child, page, places) for child in content):
-        if slot.children and slot.children[-1].resembles(child):
-            _absorb(slot.children[-1], child)
-        else:
-            slot.children.append(child)
-    return slot
-
-
-def _shape(slot: Slot) -> tuple:
-    """A tree without its blocks."""
-    return slot.signature, slot.role, tuple(map(_shape, slot.children))
-
-
-def _unfilled(shape: list, member: int, places: Iterator[int]) -> Slot:
-    """The tree of a shape, with an empty block in each leaf that shows where the leaf goes."""
-    signature, role, children = shape
-    if signature in (TEXT, LINKS):
-        return Slot(signature, role, blocks=[(member, next(places), "")])
-    return Slot(signature, role, [_unfilled(child, member, places) for child in children])
-
-
-def _text_slots(outline: Slot) -> Iterator[Slot]:
-    return (slot for slot in _descendants(outline) if slot.blocks)
-
-
-def induce_wrapper(trees: list[Node]) -> Slot:
-    """The common tree of some pages, whose leaves hold every block of every page."""
-    wrapper = Slot("")
-    for page, tree in enumerate(trees):
-        _absorb(wrapper, _outline(tree, page, count()))
-    return wrapper
-
-
-@dataclass(frozen=True)
-class _Leaf:
-    """A slot of text, with what the elements around it declare."""
-
-    slot: Slot
-    furniture: bool
-    in_main: bool
-    headline: bool
-
-    @property
-    def witnesses_needed(self) -> int | None:
-        """None for an article's headline, which is never template."""
-        if self.in_main:
-            return None if self.headline else _WITNESSES_IN_MAIN
-        return _WITNESSES
-
-    @property
-    def fate(self) -> int:
-        """What becomes of the blocks unless the slot is constant."""
-        if self.furniture or not (self.in_main or self.headline or self.slot.signature == TEXT):
-            return _DROPPED
-        return _DECLARED if self.in_main else _UNDECLARED
-
-
-def _leaves(slot: Slot, furniture: bool = False, in_main: bool = False) -> Iterator[_Leaf]:
-    furniture = furniture or (slot.role == FURNITURE and not _frames_main(slot))
-    in_main = in_main or slot.role == MAIN
-    for child in slot.children:
-        if child.signature in (TEXT, LINKS):
-            yield _Leaf(child, furniture, in_main, slot.signature.startswith("h1."))
-        else:
-            yield from _leaves(child, furniture, in_main)
-
-
-def _frames_main(slot: Slot) -> bool:
-    """Some sites put a whole page in a form, or name a frame after a sidebar that it also holds."""
-    mains = [child for child in _descendants(slot) if child.role == MAIN]
-    return any(slot.signature.startswith("form.") or x.signature.startswith("main.") for x in mains)
-
-
-def _descendants(slot: Slot) -> Iterator[Slot]:
-    for child in slot.children:
-        yield child
-        yield from _descendants(child)
-
-
-def _phrases(texts: list[str]) -> list[np.ndarray]:
-    return shingle_sets(Words.of([text.encode() for text in texts]), _PHRASE_WORDS)
-
-
-def _unrelated_pages(leaves: list[_Leaf]) -> set[int]:
-    """One page of each article, so that copies and versions do not make their text look constant.
-
-    Only pages that fill a seemingly constant slot outside the furniture can do that. A page's
-    article is in that of its slots which holds the most distinct text on the site, and it is a
-    version if earlier such pages have half of its phrases there.
-    """
-    contents, bodies = defaultdict(list), {}
-    for leaf in sorted(leaves, key=lambda x: sum(map(len, {text for *_, text in x.slot.blocks}))):
-        for page, place, text in leaf.slot.blocks:
-            contents[page].append((place, leaf.slot, text))
-            if not leaf.furniture:
-                bodies[page] = leaf.slot
-    pages = set({tuple(contents[page]): page for page in sorted(contents, reverse=True)}.values())
-    doubtful = [leaf for leaf in leaves if not leaf.furniture and _is_constant(leaf, pages)]
-    seen = defaultdict(set)
-    for page in sorted(pages & {page for leaf in doubtful for page, *_ in leaf.slot.blocks}):
-        body = bodies[page]
-        article = " ".join(text for _, slot, text in contents[page] if slot is body)
-        phrases = set(_phrases([article])[0].tolist())
-        if 2 * len(phrases & seen[body]) >= len(phrases):
-            pages.remove(page)
-        seen[body] |= phrases
-    return pages
-
-
-def _is_constant(leaf: _Leaf, witnesses: set[int]) -> bool:
-    sightings = {(page, text) for page, _, text in leaf.slot.blocks if page in witnesses}
-    needed = leaf.witnesses_needed
-    if needed is None or len({page for page, _ in sightings}) < needed:
-        return False
-    pages_with = Counter(text for _, text in sightings)
-    recurring = sum(len(text) for _, text in sightings if pages_with[text] > 1)
-    return recurring >= _CONSTANT_SHARE * sum(len(text) for _, text in sightings)
-
-
-def main_texts(trees: list[Node]) -> list[dict]:
-    """The ``text`` and block counts of each page of a site that is held in memory."""
-    leaves = list(_leaves(induce_wrapper(trees)))
-    witnesses = _unrelated_pages(leaves)
-    blocks, constant = Counter(), Counter()
-    declared, undeclared = defaultdict(list), defaultdict(list)
-    for leaf in leaves:
-        pages = [page for page, *_ in leaf.slot.blocks]
-        blocks.update(pages)
-        if _is_constant(leaf, witnesses):
-            constant.update(pages)
-        elif leaf.fate != _DROPPED:
-            for page, place, text in leaf.slot.blocks:
-                (declared if leaf.in_main else undeclared)[page].append((place, text))
-    return [
-        {
-            "text": "\n\n".join(text for _, text in sorted(declared[page] or undeclared[page])),
-            "n_blocks": blocks[page],
-            "n_template_blocks": constant[page],
-        }
-        for page in range(len(trees))
-    ]

@@ -8,15 +8,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paperkite.llm import queries, wrappers
+from paperkite.llm import queries, tree_matching
 from paperkite.llm.page_tree import parse_page
-from paperkite.llm.wrappers import Slot, extract_main_text, main_texts, match_trees
+from paperkite.llm.tree_matching import Slot, absorb, match_trees
+from paperkite.llm.wrappers import WrapperSettings, extract_main_text
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpora import stored, text_of
+from tests.llm.one_site import main_texts
 
 
 def texts_of(*pages):
-    return [result["text"] for result in main_texts([parse_page(page) for page in pages])]
+    return [text for text, *_ in main_texts(pages)]
 
 
 def article(number):
@@ -52,13 +54,17 @@ def test_wide_nodes_are_matched_like_narrow_ones(seed, monkeypatch):
 
     def children(count, depth):
         return [
-            Slot(chance.choice("abcd"), children=children(chance.randint(0, depth), depth - 1))
+            Slot(
+                chance.choice("abcd"),
+                chance.choice(["", "", "x", "x-y"]),
+                children=children(chance.randint(0, depth), depth - 1),
+            )
             for _ in range(count)
         ]
 
-    one, other = (Slot("r", children=[Slot(str(n)), *children(n, 2)]) for n in (130, 110))
+    one, other = (Slot("r", children=[Slot(str(n)), *children(n, 3)]) for n in (130, 110))
     wide = match_trees(one, other)
-    monkeypatch.setattr(wrappers, "_MAX_CHILD_PAIRS", 1 << 30)
+    monkeypatch.setattr(tree_matching, "_MAX_CHILD_PAIRS", 1 << 30)
     assert wide == match_trees(one, other)
 
 
@@ -98,6 +104,9 @@ def test_copies_versions_and_shared_paragraphs_keep_their_text():
         ("<ul><li><a href=/>Home</a><li><a href=/b>About</a></ul><p>a", "a"),
         ("<![odd[ x ]]><p>a</div></p></p>b<p", "a\n\nb"),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<pre><span class='token comment'># a</span> b</pre><p><i class=share>x</i>", "# a b"),
+        ("<x-app class=widget><h1>t</h1><article>a</article></x-app><form>Log in", "t\n\na"),
+        (f"<article></article><div class=comments><p>{text_of(1, 99)}</div><p class=menu>m", ""),
     ],
 )
 def test_single_pages_are_judged_by_their_markup(page, expected):
@@ -124,7 +133,8 @@ def test_a_large_host_is_split_and_odd_rows_pass(spark):
     expected += [(200, ""), (None, ""), *[(201, "same")] * 300]
     expected += [(202, "\n\n".join(long_text)), (203, "\N{REPLACEMENT CHARACTER}")]
     pages = frame(spark, "page_id long, url string, html string, host int, text int", rows)
-    assert_same_rows(tuples(extract_main_text(pages, 25), "page_id", "text"), expected)
+    found = extract_main_text(pages, WrapperSettings(cohort_size=25))
+    assert_same_rows(tuples(found, "page_id", "text"), expected)
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
@@ -154,10 +164,67 @@ def test_cohorts_share_one_template_and_versions_across_them_keep_their_text(spa
     notices = [f"<div class={name}>Made in {name}</div>" for name in "jklmnopq"]
     pages = [marked_page(n, notices[n % 8]) for n in range(40)]
     pages += [unmarked_page(n, blocks) for n, blocks in enumerate(articles[40:])]
-    whole = main_texts([parse_page(page) for page in pages])
-    assert [result["text"] for result in whole] == ["\n\n".join(blocks) for blocks in articles]
-    found = extract_main_text(site_of(spark, pages), 3).drop("url")
-    assert_same_rows(tuples(found), [(n, *result.values()) for n, result in enumerate(whole)])
+    whole = main_texts(pages)
+    assert [text for text, *_ in whole] == ["\n\n".join(blocks) for blocks in articles]
+    found = extract_main_text(site_of(spark, pages), WrapperSettings(cohort_size=3)).drop("url")
+    assert_same_rows(tuples(found), [(n, *result) for n, result in enumerate(whole)])
+
+
+def slug(number):
+    return "".join(random.Random(number).choices("abcdefghijklmnopqrstuvwxyz", k=9))
+
+
+# Common layouts in which names and articles mislead. The story's blocks are the text of each.
+LAYOUTS = [
+    "<div class=content-sidebar-wrap><article>{story}</article><div class=sidebar>{other}</div>",
+    "<article class='post comments-open'>{story}</article><div id=comments><p>{long}</div>",
+    "<div class='widget Blog'>{story}</div><div class='widget Label'><p>{other}</div>",
+    "<div class='widget Blog'><h3>{title}</h3><div class=post-body>{body}</div></div>",
+    "<article><h1>{title}</h1><section id=related-work>{body}</section>"
+    "<div class=related-posts>{other}</div></article>",
+    "<article><h1><span class=hljs-comment>{title}</span></h1>{body}</article>",
+    "<div class=story>{story}</div><article><h2>Read next</h2><p>{other}</article>",
+    "<div id=page-{slug}><div class=a>Our site</div><div class=b>{story}</div>Imprint</div>",
+    "<div class={slug}-cookie><div class=a>Our site</div><div id={slug}>{story}</div><p>End</div>",
+    "<form><div class=a>Our site</div><div><h2>{title}</h2>{body}</div></form>",
+    "<div>" * 5_000 + "<nav><ul><li>{other}</ul></nav><article>{title}{body}</article>",
+]
+
+
+def laid_out(layout, number):
+    title, *paragraphs = article(number)
+    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    parts = {"other": text_of(-number, 12), "long": text_of(-number, 900), "slug": slug(number)}
+    return layout.format(title=title, body=body, story=f"<h1>{title}</h1>{body}", **parts)
+
+
+def test_names_never_hide_the_main_varying_text(spark):
+    sites = [(site, number) for site in range(len(LAYOUTS)) for number in range(8)]
+    rows = [(n, f"https://{site}.example/", laid_out(LAYOUTS[site], n)) for site, n in sites]
+    found = extract_main_text(frame(spark, "page_id long, url string, html string", rows))
+    expected = [(n, url, "\n\n".join(article(n))) for n, url, _ in rows]
+    assert_same_rows(tuples(found, "page_id", "url", "text"), expected)
+
+
+def test_text_at_every_level_of_very_deep_pages_is_aligned():
+    articles = [[f"line {page} {level}" for level in range(3_000)] for page in range(2)]
+    pages = ["<div>".join([*own, "<p>Imprint"]) for own in articles]
+    assert [text.split("\n\n") for text in texts_of(*pages)] == articles
+
+
+def test_a_name_for_every_page_does_not_widen_the_wrapper():
+    wrapper = Slot("")
+    for number in range(500):
+        absorb(wrapper, parse_page(laid_out(LAYOUTS[8], number))[0])
+    assert len(wrapper.leaves()) == 4
+
+
+@pytest.mark.parametrize("wrapper_slots", [2_000, 1])
+def test_a_large_host_with_a_name_for_every_page_has_one_template(spark, wrapper_slots):
+    pages = site_of(spark, [laid_out(LAYOUTS[7], number) for number in range(2_000)])
+    found = extract_main_text(pages, WrapperSettings(wrapper_slots=wrapper_slots))
+    expected = [(number, "\n\n".join(article(number)), 2) for number in range(2_000)]
+    assert tuples(found, "page_id", "text", "n_template_blocks") == expected
 
 
 def test_query_returns_the_blocks_of_each_article(spark, data_dir):
