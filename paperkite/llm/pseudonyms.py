@@ -1,10 +1,11 @@
 """Format-preserving pseudonyms for personal data, made of Spark SQL functions only.
 
-A value that passes its format's validation is read as a row of symbols, each with its own radix.
-A keyed Feistel network permutes that row, and the result is written back in the original layout,
-with check digits computed anew. Being a permutation, this gives equal values equal pseudonyms in
-every document and different values different ones, so records stay linked without a lookup table.
-A date or number gets the same pseudonym however it is spaced or spelt.
+Candidates are found by look-ahead, so they may overlap, and all are validated before any is chosen.
+A look-alike can therefore never hide a real value. A chosen value is read as a row of symbols, each
+with its own radix. A keyed Feistel network permutes that row, and the result is written back in the
+original layout, with check digits computed anew. Being a permutation, this gives equal values equal
+pseudonyms in every document and different values different ones, so records stay linked without a
+lookup table. A date or number gets the same pseudonym however it is spaced or spelt.
 
 Whoever holds the key can undo it, and small domains such as dates are open to frequency analysis:
 these are pseudonyms, not anonymisation.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.functions.evaluation import using
+from paperkite.llm import text_spans
 
 ROUNDS = 10
 
@@ -28,7 +30,7 @@ ROUNDS = 10
 Permutation = Callable[[Column, Column], Column]
 
 _MONTH = (
-    "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?"
+    "(?i:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?"
     "|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
 )
 # Tried in this order, so a date with slashes is read month first where it can be.
@@ -48,8 +50,8 @@ _DATE_FORMATS = (
 )
 _DATE_FIELDS = {
     "yyyy": r"\d{4}",
-    "MMMM": "(?:May|[A-Z][a-z]{3,})",
-    "MMM": "[A-Z][a-z]{2}",
+    "MMMM": "(?i:May|[a-z]{4,})",
+    "MMM": "(?i:[a-z]{3})",
     "MM": r"\d\d",
     "M": r"\d\d?",
     "dd": r"\d\d",
@@ -58,6 +60,13 @@ _DATE_FIELDS = {
 # The days of the years 1900 to 2099 number exactly 17 times 4297.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 _UNISSUED_AREA = 666
+# How the numbers of payment card networks begin.
+_ISSUED_CARD = "(?=[3-6]|2[2-7])"
+# The runs of characters within which those of an address are permuted.
+_ALPHABETS = ("09", "az", "AZ", "ая", "АЯ", "αω", "一龥")
+_LETTER = "A-Za-zÀ-ɏΆ-ώЀ-ӿ"
+# More than the longest value of any format and what is looked at behind it.
+_REACH_BYTES = 1280
 # The countries of the ISO 13616 registry, by the length of their account numbers.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -181,8 +190,9 @@ def _iban(text: Column, permute: Permutation) -> Column:
 
 
 def _phone(text: Column, permute: Permutation) -> Column:
-    """Keeps the country code or trunk zero. A number has 8 to 15 digits."""
-    code = F.regexp_extract(text, r"^(\+\d{1,3}(?!\d)|\+[17]|\+\d\d|\(?0)?", 0)
+    """Keeps the country code, trunk zero or Chinese mobile prefix. A number has 8 to 15 digits."""
+    mobile = r"(?:\+86[ -]?)?1[3-9](?=(?:[ -]?\d){9}$)"
+    code = F.regexp_extract(text, rf"^({mobile}|\+\d{{1,3}}(?!\d)|\+[17]|\+\d\d|\(?0)?", 0)
     rest = F.substr(text, F.length(code) + 1)
     other = F.concat(code, _in_layout(rest, _permute_digits(_digits(rest), permute)))
     return F.when(F.size(_digits(text)).between(8, 15), other)
@@ -221,7 +231,9 @@ def _date(text: Column, permute: Permutation) -> Column:
 
         def written(row: Column) -> Column:
             day = F.date_add(first_day, row[0] * per_block + row[1])
-            return F.call_function("date_format", day, read["layout"])
+            spelt = F.call_function("date_format", day, read["layout"])
+            in_case = (F.when(text == case(text), case(spelt)) for case in (F.lower, F.upper))
+            return F.coalesce(*in_case, spelt)
 
         return F.when(read.isNotNull(), using(permute(symbols, F.lit(list(_DAY_RADICES))), written))
 
@@ -235,72 +247,91 @@ def _date_shape(layout: str) -> str:
 
 
 def _email(text: Column, permute: Permutation) -> Column:
-    """Permutes the letters and digits before the @, keeping case, signs and the domain.
+    """Permutes the letters and digits before the @, keeping script, case, signs and the domain.
 
     Accented letters count as signs.
     """
     name, domain = F.substring_index(text, "@", 1), F.substring_index(text, "@", -1)
 
-    def by_class(character: Column, digit, lower, upper, sign) -> Column:
-        return (
-            F.when(character.between("0", "9"), digit)
-            .when(character.between("a", "z"), lower)
-            .when(character.between("A", "Z"), upper)
-            .otherwise(sign)
-        )
+    def by_alphabet(code: Column, value: Callable[[int, int], int], sign: Column) -> Column:
+        runs = [tuple(map(ord, alphabet)) for alphabet in _ALPHABETS]
+        return F.coalesce(*(F.when(code.between(*run), value(*run)) for run in runs), sign)
 
-    def origin(character: Column) -> Column:
-        return by_class(character, ord("0"), ord("a"), ord("A"), F.ascii(character))
+    def origin(code: Column) -> Column:
+        return by_alphabet(code, lambda first, _: first, code)
 
-    def written(character: Column, symbol: Column) -> Column:
-        other = F.char(origin(character) + symbol)
-        return by_class(character, other, other, other, character)
+    def radix(code: Column) -> Column:
+        return by_alphabet(code, lambda first, last: last - first + 1, F.lit(1))
 
-    def replaced(characters: Column) -> Column:
-        symbols = F.transform(characters, lambda x: F.ascii(x) - origin(x))
-        radices = F.transform(characters, lambda x: by_class(x, 10, 26, 26, 1))
-        others = using(radices, lambda row: permute(symbols, row))
-        spelt = F.zip_with(characters, others, written)
-        return F.concat(F.array_join(spelt, ""), F.lit("@"), domain)
+    def replaced(codes: Column) -> Column:
+        symbols = F.transform(codes, lambda code: code - origin(code))
+        others = using(F.transform(codes, radix), lambda radices: permute(symbols, radices))
+        units = F.zip_with(codes, others, lambda code, x: F.format_string("%04x", origin(code) + x))
+        return F.concat(F.decode(F.unhex(F.array_join(units, "")), "UTF-16BE"), F.lit("@"), domain)
 
-    return using(F.regexp_extract_all(name, F.lit("."), 0), replaced)
+    return using(F.transform(F.regexp_extract_all(name, F.lit("."), 0), F.ascii), replaced)
 
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of value: how it looks, and its pseudonym, which is null if it fails validation."""
+    """One way to write a kind of value, and what up to two characters before it must not be."""
 
-    name: str
+    kind: str
     pattern: str
-    pseudonym: Callable[[Column, Permutation], Column]
+    not_after: str = "(?!)"
+
+
+# How each kind of value gets its pseudonym, which is null if it fails validation.
+PSEUDONYMS: dict[str, Callable[[Column, Permutation], Column]] = {
+    "email": _email,
+    "iban": _iban,
+    "card": _card,
+    "ip_address": _ip_address,
+    "ssn": _social_security_number,
+    "date": _date,
+    "phone": _phone,
+}
 
+_CARD = r"\d{13,19}(?!\.\d)|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_LONG_CARD = r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}"
+_DIALLED_DIGIT = r"(?:(?:[ .-]|[ .-]?\(|\) ?)?\d)"
 
-# Where two formats match at one place, the earlier one is taken.
+# Of two valid values that overlap, that of the earlier format is taken, then the longer, then the
+# later. A long card number is the likelier reading only for UnionPay; others have a code behind.
 FORMATS = (
-    Format("email", r"[\wÀ-ɏ.%+-]{1,64}+@(?:[A-Za-zÀ-ɏ0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", _iban_pattern(), _iban),
-    Format("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
     Format(
-        "card",
-        r"(?<!\d\.)\d{13,19}(?!\.\d)|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
-        _card,
+        "email",
+        rf"(?:[\w{_LETTER}.%+-]{{1,64}}+|[一-龥]{{1,4}}+)"
+        rf"@(?:[{_LETTER}0-9-]{{1,63}}\.){{1,8}}(?:[A-Za-z]{{2,24}}|[а-я]{{2,8}})",
     ),
-    Format("ssn", r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-\d)", _social_security_number),
+    Format("iban", _iban_pattern()),
+    Format("card", f"(?=62){_LONG_CARD}", r"\+"),
+    Format("card", f"{_ISSUED_CARD}(?:{_CARD})", r"\+|\d\."),
+    Format("card", f"{_ISSUED_CARD}{_LONG_CARD}", r"\+"),
+    Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", r"\d\."),
+    Format("ssn", r"\d{3}-\d\d-\d{4}(?!-\d)", r"\d-"),
     Format(
         "date",
-        r"(?:19|20)\d\d[-/]\d\d[-/]\d\d|(?<!\d[./])\d\d?[./]\d\d?[./](?:19|20)\d\d"
-        rf"|(?=[A-Z]){_MONTH} \d\d?, (?:19|20)\d\d|\d\d? {_MONTH} (?:19|20)\d\d",
-        _date,
+        r"(?:19|20)\d\d[-/]\d\d[-/]\d\d"
+        rf"|(?=[A-Za-z]{{3,9}}+ \d){_MONTH} \d\d?, (?:19|20)\d\d|\d\d? {_MONTH} (?:19|20)\d\d",
     ),
+    Format("date", r"\d\d?[./]\d\d?[./](?:19|20)\d\d", r"\d[./]"),
     Format(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+\d{8,15}|\+\d(?:(?:[ .-]|[ .-]?\(|\) ?)?\d){7,14}(?<=\d\d)"
-        r"|0\d{2,4}[ -]\d{3,4}[ -]\d{4}|0\d(?:[ .]\d\d){4}",
-        _phone,
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+1 \d{3} \d{3} \d{4}"
+        r"|\+\d{8,15}",
     ),
+    Format("phone", r"(?:\+86[ -]?)?1[3-9]\d(?:\d{8}(?!\.\d)|[ -]\d{4}[ -]\d{4})", r"\d\."),
+    Format("phone", rf"\+\d{_DIALLED_DIGIT}{{7,14}}(?<=\d\d)"),
+    # A short number, where the format before it would run on into the next value.
+    Format("phone", rf"\+\d{_DIALLED_DIGIT}{{7,10}}(?<=\d\d)(?= \d)"),
+    Format("phone", r"0\d{2,4}[ -]\d{3,4}[ -]\d{4}|0\d(?:[ .]\d\d){4}"),
+    Format("card", rf"(?!{_ISSUED_CARD}|(?:0[ -]?){{13}})(?:{_CARD})", r"\+|\d\."),
 )
 
+# A value stands apart from other letters and digits, except that a time may follow a date.
+STARTS_APART, ENDS_APART = r"(?<!\w)", r"(?:(?!\w)|(?=T\d\d:))"
+
 
 def pseudonymize(
     docs: DataFrame, key: str, column: str = "text", formats: Sequence[Format] = FORMATS
@@ -315,35 +346,59 @@ def pseudonymize(
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    anything = "|".join(kind.pattern for kind in formats)
-    # A value stands apart from other letters and digits, except that a time may follow a date.
-    candidate = rf"(?<!\w)(?:{anything})(?:(?!\w)|(?=T\d\d:))"
-    text = F.col(column)
-
-    def judged(found: Column) -> Column:
-        unchanged = F.struct(F.lit(None).cast("string").alias("kind"), found.alias("value"))
-        return F.coalesce(*(_replace(found, kind, key) for kind in formats), unchanged)
-
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(candidate), 0))
-    values = F.col("pseudonyms")
-    rewritten = _weave(F.split(text, candidate), values["value"])
-    return docs.withColumn(
-        "pseudonyms", F.transform(F.coalesce(found, F.array()), judged)
-    ).withColumns(
-        {
-            column: F.when(F.size(values) > 0, rewritten).otherwise(text),
-            "pseudonyms": F.filter(values, lambda value: value["kind"].isNotNull()),
-        }
+    text, spans = F.make_valid_utf8(column), F.col("pseudonyms")
+    searched = F.when(F.col(column).rlike("[0-9@]"), text).otherwise("")
+    candidates = using(searched, lambda whole: _valid_values(whole, formats, key))
+    chosen = text_spans.without_overlaps(
+        candidates, lambda span: [span["rank"], span["start"] - span["end"], -span["start"]]
     )
+    replaced = F.when(F.size(spans) > 0, text_spans.rewritten(text, spans))
+    listed = F.transform(spans, lambda span: span.dropFields("start", "end", "rank"))
+    return docs.withColumn("pseudonyms", chosen).withColumns(
+        {column: F.coalesce(replaced, column), "pseudonyms": listed}
+    )
+
 
+def _valid_values(text: Column, formats: Sequence[Format], key: str) -> Column:
+    """Every span that some format reads as a valid value, with its ``rank``, kind and pseudonym."""
+    anything = "|".join(form.pattern for form in formats)
+    starts = text_spans.places_of(text, f"{STARTS_APART}(?=(?:{anything}){ENDS_APART})")
+
+    def surroundings(data: Column) -> Column:
+        def around(start: Column) -> Column:
+            before = text_spans.text_at(data, F.greatest(start - 2, F.lit(0)), start)
+            ahead = text_spans.text_at(data, start, start + _REACH_BYTES)
+            return F.struct(start.alias("start"), before.alias("before"), ahead.alias("ahead"))
+
+        return F.transform(starts, around)
+
+    def readings(place: Column) -> Column:
+        def reading(rank: int, form: Format) -> Column:
+            found = F.regexp_extract(place["ahead"], rf"\A(?:{form.pattern}){ENDS_APART}", 0)
+            allowed = ~place["before"].rlike(rf"(?:{form.not_after})\z")
+            return F.struct(
+                place["start"].alias("start"),
+                F.lit(rank).alias("rank"),
+                F.lit(form.kind).alias("kind"),
+                F.when(allowed, found).alias("value"),
+            )
+
+        each = F.array(*(reading(*ranked) for ranked in enumerate(formats)))
+        return F.filter(each, lambda found: found["value"] != "")
+
+    def replaced(found: Column) -> Column:
+        by_kind = (
+            F.when(found["kind"] == kind, _pseudonym(kind, found["value"], key))
+            for kind in dict.fromkeys(form.kind for form in formats)
+        )
+        end = found["start"] + F.octet_length(found["value"])
+        return found.withField("end", end).withField("value", F.coalesce(*by_kind))
 
-def _replace(found: Column, kind: Format, key: str) -> Column:
-    """The kind and pseudonym of a value, or null. Each format has a key of its own."""
-    own_key = hmac.new(key.encode(), kind.name.encode(), hashlib.sha256).hexdigest()
+    found = F.flatten(F.transform(using(text.cast("binary"), surroundings), readings))
+    return F.filter(F.transform(found, replaced), lambda span: span["value"].isNotNull())
 
-    def described(value: Column) -> Column:
-        pair = F.struct(F.lit(kind.name).alias("kind"), value.alias("value"))
-        return F.when(value.isNotNull(), pair)
 
-    pseudonym = kind.pseudonym(found, partial(feistel, key=own_key))
-    return F.when(found.rlike(f"^(?:{kind.pattern})$"), using(pseudonym, described))
+def _pseudonym(kind: str, value: Column, key: str) -> Column:
+    """Each kind of value has a key of its own."""
+    own_key = hmac.new(key.encode(), kind.encode(), hashlib.sha256).hexdigest()
+    return PSEUDONYMS[kind](value, partial(feistel, key=own_key))

@@ -4,7 +4,6 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 NAME.parquet. Where an operator's output is bulky, its query returns counts and digests of it.
 """
 
-import logging
 import os
 from pathlib import Path
 
@@ -28,15 +27,11 @@ from paperkite.llm import (
 )
 from paperkite.session import materialize
 
-logger = logging.getLogger(__name__)
-
 PSEUDONYM_KEY_SETTING = "spark.paperkite.pseudonymSecret"
+PSEUDONYM_KEY_VARIABLE = "PAPERKITE_PSEUDONYM_SECRET"
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Public, so it protects nothing: it lets the query run where no key has been set.
-_TRIAL_KEY = "paperkite trial key"
-
 # Phrases that are counted wherever they stand, even inside a longer statement.
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -138,11 +133,8 @@ def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key in ``spark.paperkite.pseudonymSecret``, or with a warning the public trial key."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        logger.warning("%s is unset; using a public key", PSEUDONYM_KEY_SETTING)
-    return key or _TRIAL_KEY
+    """The key in ``spark.paperkite.pseudonymSecret`` or ``PAPERKITE_PSEUDONYM_SECRET``, or ''."""
+    return spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE, "")
 
 
 def vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
@@ -237,7 +229,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with personal data replaced, and how many values of which kinds were."""
+    """Each document's text with personal data replaced, and how many values of which kinds were.
+
+    It refuses to run without a ``pseudonym_key``.
+    """
     docs = table(spark, data_dir, "documents")
     return pseudonyms.pseudonymize(docs, pseudonym_key(spark)).select(
         "doc_id",

@@ -2,6 +2,7 @@
 
 import hashlib
 import ipaddress
+import random
 import re
 from datetime import date, datetime, timedelta
 from itertools import product
@@ -13,16 +14,26 @@ from paperkite.llm import queries
 from paperkite.llm.pseudonyms import ROUNDS, feistel, pseudonymize
 from tests.helpers import evaluate, physical_plan, records
 from tests.llm.corpora import documents, odd_rows, stored, text_of
+from tests.llm.plain_pseudonyms import iban_holds, luhn_holds, pseudonymized
 
 KEY = "a key for tests"
 VALID = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
+    "card": [
+        *("4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"),
+        *("6212345678901234569", "6212 3456 7890 1234 569"),
+    ],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ssn": ["123-45-6789", "899-01-0001"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "+12025550143"],
+    "phone": [
+        *("+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "+12025550143"),
+        *("(202) 555 0143", "13800138000", "+86 138 0013 8000"),
+    ],
     "ip_address": ["192.0.2.1", "255.255.255.255"],
-    "email": ["Jo.Doe+7@mail.example.com", "x@example.org"],
-    "date": ["1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984", "29 Feb 1984"],
+    "email": ["Jo.Doe+7@mail.example.com", "x@example.org", "иван@example.com", "张三@example.cn"],
+    "date": [
+        *("1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984", "29 Feb 1984"),
+        *("5 march 1984", "5 MAR 1984"),
+    ],
 }
 LOOK_ALIKES = [
     *("4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-45-6789", "123-00-6789"),
@@ -31,11 +42,6 @@ LOOK_ALIKES = [
 ]
 
 
-def luhn_holds(text):
-    digits = [int(digit) for digit in reversed(re.findall(r"\d", text))]
-    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
-
-
 def replaced(spark, texts, key=KEY):
     rows = records(pseudonymize(documents(spark, list(enumerate(texts))), key))
     return {texts[row["doc_id"]]: row for row in rows}
@@ -78,6 +84,7 @@ def test_what_follows_a_value_does_not_hide_it(spark):
         ("BE68539007547034", "4111 1111 1111 1111"),
         ("+44 20 7946 0958", "1984-02-29"),
         ("+49 (30) 1234 5678", "4111 1111 1111 1111"),
+        ("+34 912 345 678", "4111 1111 1111 1111"),
     ]
     found = replaced(spark, [text for pair in neighbours for text in (*pair, " ".join(pair))])
     for value, following in neighbours:
@@ -86,6 +93,34 @@ def test_what_follows_a_value_does_not_hide_it(spark):
         assert found[f"{value} {following}"]["text"] == f"{other} {other_following}"
 
 
+def test_a_card_is_found_after_any_group_of_digits_and_before_any_code(spark, results):
+    def around(card):
+        before = [f"PIN {group:04d} {card}" for group in range(10_000)]
+        return "\n".join(before + [f"{card} {code:03d}" for code in range(1_000)])
+
+    card = "4111 1111 1111 1111"
+    (found,) = replaced(spark, [around(card)]).values()
+    assert found["text"].splitlines() == around(results[card]["text"]).splitlines()
+
+
+def test_results_equal_those_of_plain_python_on_random_texts(spark):
+    def piece():
+        digits = "".join(chance.choices("0123456789", k=chance.choice([1, 2, 3, 4, 4, 4, 4, 16])))
+        return chance.choice([digits, digits, chance.choice(values)]) + chance.choice(gaps)
+
+    chance, gaps = random.Random(8), [*"     --./\n", ", ", "", "是", " é ", " +", "😀"]
+    values = [*(text for texts in VALID.values() for text in texts), *LOOK_ALIKES]
+    texts = ["".join(piece() for _ in range(chance.randint(1, 40))) for _ in range(600)]
+    for text, row in replaced(spark, texts).items():
+        assert row["text"] == pseudonymized(text, KEY)
+
+
+def test_the_query_refuses_to_run_without_a_key(spark, data_root, monkeypatch):
+    monkeypatch.delenv(queries.PSEUDONYM_KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="need a key"):
+        queries.pseudonymized_documents(spark, str(data_root / "sf0.001"))
+
+
 def test_addresses_with_accents_are_replaced(spark):
     shapes = {"josé@example.org": "...é@example.org", "paweł@büro.example": "....ł@büro.example"}
     for text, row in replaced(spark, list(shapes)).items():
@@ -98,6 +133,7 @@ def test_look_alikes_stay(results):
 
 def test_pseudonyms_keep_layouts_and_pass_validation(results):
     def shape(text):
+        text = re.sub("[一-龥]", "文", re.sub("[а-я]", "я", text))
         return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text)))
 
     others = {kind: [results[text]["text"] for text in texts] for kind, texts in VALID.items()}
@@ -105,9 +141,7 @@ def test_pseudonyms_keep_layouts_and_pass_validation(results):
         assert list(map(shape, others[kind])) == list(map(shape, VALID[kind]))
     assert all(map(luhn_holds, others["card"]))
     assert all(map(ipaddress.ip_address, others["ip_address"]))
-    for iban in others["iban"]:
-        moved = (iban[4:] + iban[:4]).replace(" ", "")
-        assert int("".join(str(int(character, 36)) for character in moved)) % 97 == 1
+    assert all(map(iban_holds, others["iban"]))
 
 
 def test_spellings_of_one_value_stay_linked(results):
@@ -116,6 +150,8 @@ def test_spellings_of_one_value_stay_linked(results):
 
     assert digits("4111111111111111") == digits("4111 1111 1111 1111")
     assert digits("+1 (202) 555-0143") == digits("+12025550143") == "1" + digits("202-555-0143")
+    assert digits("6212345678901234569") == digits("6212 3456 7890 1234 569")
+    assert digits("+86 138 0013 8000") == "86" + digits("13800138000")
     layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%d %b %Y"]
     days = {datetime.strptime(results[x]["text"], y) for x, y in zip(VALID["date"], layouts)}
     assert len(days) == 1
@@ -139,7 +175,8 @@ def test_odd_rows_pass_and_long_texts_are_read_to_the_end(spark, results):
     assert pseudonymize(documents(spark, []), KEY).isEmpty()
 
 
-def test_query_leaves_no_personal_data_and_needs_neither_python_nor_a_shuffle(spark, data_dir):
+def test_query_leaves_no_personal_data_without_python_or_a_shuffle(spark, data_dir, configure):
+    configure({queries.PSEUDONYM_KEY_SETTING: KEY})
     result = queries.pseudonymized_documents(spark, data_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result))
     texts = dict(stored(data_dir, "documents", "doc_id", "text"))
@@ -152,3 +189,4 @@ def test_query_leaves_no_personal_data_and_needs_neither_python_nor_a_shuffle(sp
         assert row["n_replaced"] == len(values)
         assert not any(value in row["text"] for value in values)
         assert values or row["text"] == text
+        assert row["text"] == (text and pseudonymized(text, KEY))
