@@ -1,75 +1,139 @@
 """Exact top-k dot products over sparse, non-negative vectors with a block-max inverted index.
 
 After Ding and Suel, "Faster top-k document retrieval using block-max indexes" (2011). Examples are
-numbered so that similar ones lie together, and cut into blocks. Each term's posting list records
-its greatest weight in every block. That bounds what a block can score, so blocks are opened best
-bound first, and the search ends when no unopened block can reach the k-th result.
+numbered so that similar ones lie together, and cut into blocks. A query reads its short posting
+lists whole. Its long ones, which hold most of the postings, record their greatest weight in every
+block. That bounds what a block can score, so the best block is opened first, and after it only
+those whose bound reaches the k-th score so far. Queries are searched many at a time.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 
 from paperkite.llm.batches import ranges, run_starts
 
-# Covers rounding in a bound, which sums the same terms as the scores that it bounds.
-_SLACK = 1e-12
+# Scores are rounded, so that equal vectors tie whatever the order in which their terms were added.
+_DECIMALS = 12
+_SLACK = 1e-11
+_SCORES_AT_ONCE = 1 << 20
+# Long lists are held unpacked. This bounds their number times that of the examples.
+_UNPACKED_WEIGHTS = 1 << 21
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """``count`` vectors, as the rising ``rows``, the ``terms`` and the values of their entries."""
+
+    count: int
+    rows: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "SparseRows":
+        return SparseRows(self.count, self.rows[kept], self.terms[kept], self.values[kept])
 
 
 class BlockMaxIndex:
-    """An index of the examples 0 to ``size`` - 1, given as parallel arrays of their weights."""
-
-    def __init__(
-        self,
-        examples: np.ndarray,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        size: int,
-        block_size: int = 64,
-    ) -> None:
-        by_weight = np.argsort(weights, kind="stable")
-        top_term, top_weight = np.full(size, -1), np.zeros(size)
-        top_term[examples[by_weight]] = terms[by_weight]
-        top_weight[examples[by_weight]] = weights[by_weight]
-        self._examples = np.lexsort((-top_weight, top_term))
-        places = np.argsort(self._examples)[examples]
-        order = np.lexsort((places, terms))
-        self._places, self._weights = places[order], weights[order]
-        self._block_count = size // block_size + 1
-        # A run is the part of one term's posting list that lies in one block.
-        runs = terms[order].astype(np.int64) * self._block_count + self._places // block_size
-        self._run_starts = np.flatnonzero(run_starts(runs))
-        self._run_lengths = np.diff(self._run_starts, append=len(runs))
-        self._run_terms, self._run_blocks = np.divmod(runs[self._run_starts], self._block_count)
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
-
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best k examples that share a term with a query, and their scores.
-
-        They come best first, and of equal ones the example with the lower number does.
+    """An index of some examples. A list is long if at least ``long_share`` of them are on it."""
+
+    def __init__(self, examples: SparseRows, block_size: int = 256, long_share: float = 0.02):
+        self._block_size, self._block_count = block_size, examples.count // block_size + 1
+        self._width = block_size * self._block_count
+        holders = np.bincount(examples.terms)
+        longest = np.argsort(-holders, kind="stable")[: _UNPACKED_WEIGHTS // self._width]
+        self._long_terms = longest[holders[longest] >= long_share * examples.count]
+        # The last entry stands for all terms beyond those of the examples.
+        self._long_numbers = np.full(len(holders) + 1, -1, np.int32)
+        self._long_numbers[self._long_terms] = np.arange(len(self._long_terms))
+        self._starts = np.cumsum([0, *holders, 0], dtype=np.int32)
+        self._examples = _by_weightiest(examples.where(self._long_numbers[examples.terms] >= 0))
+        by_term = np.argsort(examples.terms, kind="stable")
+        self._places = np.argsort(self._examples).astype(np.int32)[examples.rows[by_term]]
+        self._weights = examples.values[by_term]
+        self.blocks_opened = 0
+
+    def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, a row of the best k examples that share a term with it, and of scores.
+
+        They come best first, and of equal ones the example with the lower number does. Where there
+        are fewer, the row is filled up with example -1 and score 0.
         """
-        firsts, ends = np.searchsorted(self._run_terms, [terms, terms + 1])
-        runs, factors = ranges(firsts, ends - firsts), np.repeat(weights, ends - firsts)
-        blocks = self._run_blocks[runs]
-        bounds = np.bincount(blocks, factors * self._run_maxima[runs], self._block_count)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, best_scores = np.empty(0, np.intp), np.empty(0)
-        step = 2
-        while len(waiting):
-            opened = np.zeros(self._block_count, bool)
-            opened[waiting[:step]] = True
-            examples, scores = self._score(runs[opened[blocks]], factors[opened[blocks]])
-            examples, scores = np.append(best, examples), np.append(best_scores, scores)
-            top = np.lexsort((examples, -scores))[:k]
-            best, best_scores = examples[top], scores[top]
-            waiting, step = waiting[step:], 4 * step
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] + _SLACK >= best_scores[-1]]
-        return best, best_scores
-
-    def _score(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = self._run_lengths[runs]
-        postings = ranges(self._run_starts[runs], lengths)
-        places, slots = np.unique(self._places[postings], return_inverse=True)
-        scores = np.bincount(slots, self._weights[postings] * np.repeat(factors, lengths))
-        return self._examples[places], scores
+        found, scores = np.full((queries.count, k), -1), np.zeros((queries.count, k))
+        step = _SCORES_AT_ONCE // max(self._width, len(self._long_terms)) + 1
+        terms = np.minimum(queries.terms, len(self._long_numbers) - 1)
+        for first in range(0, queries.count, step):
+            own = slice(*np.searchsorted(queries.rows, [first, first + step]))
+            count = min(step, queries.count - first)
+            some = SparseRows(count, queries.rows[own] - first, terms[own], queries.values[own])
+            rows, examples, values = self._contenders(some, k)
+            order = np.lexsort((examples, -values, rows))
+            ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            best, places = order[ranks < k], (first + rows[ranks < k], ranks[ranks < k])
+            found[places], scores[places] = examples[best], values[best]
+        return found, scores
+
+    @cached_property
+    def _long_lists(self) -> np.ndarray:
+        """The weights on the long lists, by block, term and place in the block."""
+        lists = np.zeros((self._block_count, len(self._long_terms), self._block_size))
+        for number, term in enumerate(self._long_terms):
+            own = slice(self._starts[term], self._starts[term + 1])
+            blocks, places = np.divmod(self._places[own], self._block_size)
+            lists[blocks, number, places] = self._weights[own]
+        return lists
+
+    @cached_property
+    def _block_maxima(self) -> np.ndarray:
+        return self._long_lists.max(axis=2).T
+
+    def _contenders(self, queries: SparseRows, k: int) -> tuple[np.ndarray, ...]:
+        """The rising query, the example and the score of all that reach a query's k-th score."""
+        numbers = self._long_numbers[queries.terms]
+        on_long, asked = numbers >= 0, np.zeros((queries.count, len(self._long_terms)))
+        asked[queries.rows[on_long], numbers[on_long]] = queries.values[on_long]
+        scores = self._short_scores(queries.where(~on_long))
+        bounds = scores.max(axis=2) + asked @ self._block_maxima
+        leading, first_blocks = np.zeros((queries.count, k)), bounds.argmax(axis=1)
+
+        def open_block(block: int, rows: np.ndarray) -> None:
+            if len(rows):
+                whole = scores[rows, block] + asked[rows] @ self._long_lists[block]
+                scores[rows, block] = whole
+                leading[rows] = np.partition(np.hstack([leading[rows], whole]), -k)[:, -k:]
+                bounds[rows, block] = -1
+                self.blocks_opened += len(rows)
+
+        def floors() -> np.ndarray:
+            return np.maximum(leading[:, 0] - _SLACK, _SLACK)
+
+        for block in np.unique(first_blocks):
+            open_block(block, np.flatnonzero(first_blocks == block))
+        for block in np.argsort(-bounds.sum(axis=0)):
+            open_block(block, np.flatnonzero(bounds[:, block] >= floors()))
+        scores = scores.reshape(queries.count, -1)
+        rows, places = np.divmod(np.flatnonzero(scores >= floors()[:, None]), self._width)
+        return rows, self._examples[places], scores[rows, places].round(_DECIMALS)
+
+    def _short_scores(self, queries: SparseRows) -> np.ndarray:
+        """What the short lists add, by query, block and place in the block."""
+        scores = np.zeros((queries.count, self._width))
+        starts = self._starts[queries.terms]
+        lengths = self._starts[queries.terms + 1] - starts
+        firsts = np.flatnonzero(run_starts(queries.rows)).tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(starts)]):
+            postings = ranges(starts[first:end], lengths[first:end])
+            products = np.repeat(queries.values[first:end], lengths[first:end])
+            products *= self._weights[postings]
+            scores[queries.rows[first]] = np.bincount(self._places[postings], products, self._width)
+        return scores.reshape(queries.count, self._block_count, self._block_size)
+
+
+def _by_weightiest(examples: SparseRows) -> np.ndarray:
+    """The examples in the order of their weightiest terms, and of those weights."""
+    by_weight = np.argsort(examples.values, kind="stable")
+    top_term, top_weight = np.full(examples.count, -1), np.zeros(examples.count)
+    top_term[examples.rows[by_weight]] = examples.terms[by_weight]
+    top_weight[examples.rows[by_weight]] = examples.values[by_weight]
+    return np.lexsort((-top_weight, top_term))

@@ -1,59 +1,61 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-A few words make a text toxic, and over the whole vocabulary they would drown in its topic. So
-vectors hold the terms that the labels tie to toxicity beyond chance: words, and their first letters
-as crude stems. One more term, the empty stem, counts every word. Without it a cosine could not tell
-one stray word from a tirade. Terms are weighted by TF-IDF with frequencies from the entire corpus.
-Each document's exact nearest examples by cosine come from a block-max index, and vote by closeness.
-A logistic curve, fitted to the votes that examples get from one another, makes that a probability.
+A text's TF-IDF vector has two fields, with frequencies from the entire corpus. One is over the
+whole vocabulary of the examples. A few words make a text toxic, though, and there they would drown
+in its topic. So the other field holds the ``telling_terms`` again, and one that counts every word;
+without that a cosine could not tell a stray word from a tirade. Each field has a fixed share of the
+vector's length.
+
+Every text with words is searched in a block-max index, and its exact nearest examples by cosine
+vote by closeness. A logistic curve, fitted to the votes that examples get from one another, makes
+that a probability.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.llm.batches import Batches, lists, map_batches, map_partitions
-from paperkite.llm.block_max import BlockMaxIndex
-from paperkite.llm.documents import TEXT_KEY_SCHEMA, keyed_texts, texts_of, without_rows
-from paperkite.llm.words import combine_hashes, count_pairs, plain_texts, shingle_sets, spaced_words
-from paperkite.operators.joins import spread
+from paperkite.llm.batches import lists, map_batches, sum_arrays
+from paperkite.llm.block_max import BlockMaxIndex, SparseRows
+from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts, texts_of, without_rows
+from paperkite.llm.telling_terms import Bags, telling_terms
+from paperkite.llm.words import lowest_hashes, shingle_sets, sorted_distinct, spaced_words
 from paperkite.session import keeping_only_result, materialize
 
 REJECT_FROM = 0.3
+# The part of a cosine that the whole vocabulary decides.
+WORDING_SHARE = 0.25
 
-_STEM_LENGTHS = (4, 6)
 _COPY_SHINGLE_WORDS, _COPY_MIN_HASHES = 5, 4
-# A kept term multiplies the odds of toxicity by at least this much.
-_MIN_ODDS_RATIO = 4
 # The weight of "no opinion" in a vote, so that a few faint neighbours count for little.
 _ABSTENTION = 0.5
 _VOTE_BINS = 1000
 
 _SCORED = (
-    f"{TEXT_KEY_SCHEMA}, score double, terms array<string>,"
+    f"{TEXT_KEY_SCHEMA}, n_words long, score double, terms array<string>,"
     " evidence array<struct<doc_id: long, toxic: boolean, cosine: double>>"
 )
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` and ``max_terms`` bound the model, which goes to every executor.
+    """``max_examples`` and ``max_postings`` bound the model, which goes to every executor.
 
-    Where more documents are labelled, those whose ids hash lowest are the examples. Should their
-    vectors hold more than ``max_postings`` weights, the same order decides which are indexed.
+    Where more documents are labelled, those whose ids hash lowest are the examples. All of them
+    choose the telling terms and fit the curve. Should their distinct words add up to more than
+    ``max_postings``, the same order decides which are indexed, each with all its words.
     """
 
     neighbours: int = 10
     evidence: int = 3
     max_examples: int = 20_000
-    max_terms: int = 20_000
-    max_postings: int = 4_000_000
+    max_postings: int = 1_500_000
 
 
 @keeping_only_result
@@ -86,11 +88,8 @@ def labelled_examples(
 
 
 def _min_hashes(batch: pa.RecordBatch) -> dict:
-    def lowest(shingles: np.ndarray, draw: int) -> int:
-        return int(combine_hashes(shingles, np.uint64(draw)).view(np.int64).min(initial=2**63 - 1))
-
     sets = shingle_sets(spaced_words(batch["text"]), _COPY_SHINGLE_WORDS)
-    hashes = [[lowest(shingles, draw) for draw in range(_COPY_MIN_HASHES)] for shingles in sets]
+    hashes = list(lowest_hashes(sets, _COPY_MIN_HASHES))
     return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "hashes": hashes}
 
 
@@ -98,30 +97,32 @@ def _min_hashes(batch: pa.RecordBatch) -> dict:
 def score_toxicity(
     docs: DataFrame, examples: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``checksum``, a ``score`` from 0 to 1 and the reasons for it.
+    """For every row: its key, ``n_words``, a ``score`` from 0 to 1 and the reasons for it.
 
     ``examples`` come from ``labelled_examples``. ``terms`` are the telling terms of the text,
     weightiest first, and ``evidence`` its nearest examples, ties to the smaller id. The score
-    depends on the whole text and nothing else of the row. A null or empty text scores like any
-    without telling terms, and without examples everything scores 0. Null ids and repeated rows
-    are scored, other columns are ignored, and an empty table gives no rows.
+    depends on the whole text, however long, and nothing else of the row. A null or wordless text
+    has no neighbours, and scores like one whose neighbours are all clean. Without examples
+    everything scores 0. Null ids and repeated rows are scored, other columns are ignored, and an
+    empty table gives no rows.
     """
-    vocabulary = _vocabulary(examples, settings.max_terms)
-    terms = vocabulary["term"].combine_chunks()
-    counted = materialize(_term_counts(keyed_texts(docs), terms))
-    frequencies = np.zeros(len(terms) + 1)
-    for term, count in counted.select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = count
-    idf = np.log((1 + counted.count()) / (1 + frequencies)) + 1
-    known = materialize(_term_counts(examples, terms))
-    robust = np.append(vocabulary["robust"].to_numpy(), True)
-    model = _calibrated(_Model.of(known, idf, settings), known, robust)
-    spellings = terms.to_pylist()
-
-    def score(batch: pa.RecordBatch) -> list[dict]:
-        return [row | model.judge(row, spellings) for row in batch.to_pylist()]
+    texts = keyed_texts(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(_Model.of(texts, examples, settings))
+    intercept, slope = _calibration(shared, examples)
+
+    def score(batch: pa.RecordBatch) -> dict:
+        model, bags = shared.value, Bags.of(batch["text"])
+        vectors = model.vocabulary.weighted(model.vocabulary.counts(bags))
+        neighbours, cosines = model.index.nearest(vectors, settings.neighbours)
+        return {
+            **{name: batch[name] for name in TEXT_KEY},
+            "n_words": bags.lengths,
+            "score": _logistic(intercept + slope * model.votes(neighbours, cosines)),
+            "terms": model.vocabulary.spelt(vectors),
+            "evidence": model.evidence(neighbours, cosines),
+        }
 
-    return map_batches(spread(counted), score, _SCORED)
+    return map_batches(texts, score, _SCORED)
 
 
 def drop_toxic(
@@ -130,213 +131,148 @@ def drop_toxic(
     reject_from: float = REJECT_FROM,
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> DataFrame:
-    """The rows that score below ``reject_from``, with all their columns."""
-    scores = score_toxicity(docs, examples, settings)
+    """The rows that score below ``reject_from`` or have no words, with all their columns."""
+    scores = score_toxicity(docs, examples, settings).where("n_words > 0")
     return without_rows(docs, scores.where(F.col("score") >= reject_from))
 
 
-def _word_forms(words: pa.Array) -> list[pa.Array]:
-    """The words themselves, and each of their stems, which is null for a word no longer."""
-    lengths = pc.utf8_length(words)
-
-    def stems(length: int) -> pa.Array:
-        starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-        return pc.if_else(pc.greater(lengths, length), starred, None)
-
-    return [pc.if_else(pc.greater(lengths, 0), words, None), *map(stems, _STEM_LENGTHS)]
-
-
-def _split(texts: pa.Array) -> pa.ListArray:
-    """The words of each text, or a single empty one."""
-    plain = pa.array(plain_texts(texts), pa.binary()).view(pa.string())
-    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
-
-
-def _count_terms(pieces: pa.ListArray, terms: pa.Array | None) -> tuple[pa.Array, tuple]:
-    """The terms, by default all that occur, and the rows, terms and counts of their occurrences."""
-    words = pieces.flatten().dictionary_encode()
-    forms, indices = _word_forms(words.dictionary), words.indices.to_numpy()
-    if terms is None:
-        terms = pa.concat_arrays(forms).drop_null().unique()
-    numbers = np.array([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms])
-    telling = (numbers >= 0).any(axis=0)[indices]
-    found = numbers[:, indices[telling]]
-    rows = np.broadcast_to(pieces.value_parent_indices().to_numpy()[telling], found.shape)
-    return terms, count_pairs(rows[found >= 0], found[found >= 0])
-
-
-def _term_counts(texts: DataFrame, terms: pa.Array) -> DataFrame:
-    """The rows with ``text`` replaced by the numbers of its ``terms`` and their ``counts``.
-
-    The empty stem is numbered after the given terms, and comes last in every row.
-    """
-    others = texts.drop("text")
-    kept = others.columns
-
-    def count(batch: pa.RecordBatch) -> dict:
-        pieces = _split(batch["text"])
-        _, (rows, found, counts) = _count_terms(pieces, terms)
-        lengths = np.bincount(rows, minlength=batch.num_rows)
-        ends = np.cumsum(lengths)
-        found = np.insert(found, ends, len(terms))
-        counts = np.insert(counts, ends, pieces.value_lengths().to_numpy())
-        vector = {"terms": lists(found, lengths + 1), "counts": lists(counts, lengths + 1)}
-        return {name: batch[name] for name in kept} | vector
-
-    schema = f"{others.schema.toNullable().toDDL()}, terms array<int>, counts array<int>"
-    return map_batches(texts, count, schema)
-
-
-def _has_telling_term() -> Column:
-    return F.size("terms") > 1
-
-
-def _vocabulary(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The telling terms of all examples, then those of the toxic ones that these leave unexplained.
-
-    The commonest kind of abuse sets a level of chance at which that of a smaller language is lost.
-    """
-    first = _telling_terms(examples, max_terms)
-    counted = _term_counts(examples.where("toxic"), first["term"].combine_chunks())
-    explained = counted.where(_has_telling_term()).select("doc_id")
-    rest = examples.join(F.broadcast(materialize(explained)), "doc_id", "anti")
-    second = _telling_terms(rest, max_terms - first.num_rows)
-    return pa.concat_tables([first, second.cast(first.schema)])
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """Each ``term`` that is too often toxic for chance, given how many terms had the chance.
-
-    It is ``robust`` if it would have been chosen with one toxic example less.
-    """
-
-    def tally(batch: pa.RecordBatch) -> dict:
-        terms, (rows, found, _) = _count_terms(_split(batch["text"]), None)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        return {
-            "term": terms,
-            "holders": np.bincount(found, minlength=len(terms)),
-            "toxic": np.bincount(found[toxic], minlength=len(terms)),
-        }
-
-    holders, toxic = F.col("holders"), F.col("toxic")
-    tallies = materialize(
-        map_batches(examples, tally, "term string, holders long, toxic long")
-        .groupBy("term")
-        .agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
-        .withColumn("magnitude", F.floor(F.log2(holders)).cast("int"))
-    )
-    by_magnitude = tallies.groupBy("magnitude").agg(F.count("*"), F.sum(holders), F.sum(toxic))
-    totals = np.zeros((64, 3))
-    for magnitude, *sums in by_magnitude.collect():
-        totals[magnitude] = sums
-    # Chance is the toxic share of the examples or, if toxic ones are longer, of their terms.
-    (example_share,) = examples.agg(F.avg(toxic.cast("int"))).first()
-    share = max(example_share or 0, totals[:, 2].sum() / max(totals[:, 1].sum(), 1))
-    share = min(max(share, 1e-9), 1 - 1e-9)
-    rivals = np.cumsum(totals[::-1, 0])[::-1]
-    needed = F.lit(np.log(rivals + 1).tolist())[F.col("magnitude")]
-
-    def is_telling(toxic: Column, holders: Column) -> Column:
-        strong = toxic * (1 - share) > _MIN_ODDS_RATIO * share * (holders - toxic)
-        return strong & (_surprise(toxic, holders, share) >= needed)
-
-    return (
-        tallies.where(is_telling(toxic, holders))
-        .orderBy(_surprise(toxic, holders, share).desc(), "term")
-        .limit(max_terms)
-        .select("term", is_telling(toxic - 1, holders - 1).alias("robust"))
-        .toArrow()
-    )
-
-
-def _surprise(toxic: Column, holders: Column, share: float) -> Column:
-    """The log-likelihood ratio. Chance reaches it with a probability below e to its negative."""
-
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    return part(toxic, holders * share) + part(holders - toxic, holders * (1 - share))
+@dataclass(frozen=True)
+class _Vocabulary:
+    """Numbers the ``telling`` terms, then the term for every word, then the sorted word hashes."""
+
+    telling: pa.Array
+    words: np.ndarray
+    idf: np.ndarray | None = None
+
+    @property
+    def size(self) -> int:
+        return len(self.telling) + 1 + len(self.words)
+
+    def counts(self, bags: Bags) -> SparseRows:
+        hashes, any_word, lengths = bags.hashes(), len(self.telling), bags.lengths
+        by_hash, places = np.argsort(hashes), np.empty(len(hashes), int)
+        places[by_hash] = np.searchsorted(self.words, hashes[by_hash])
+        known = places < len(self.words)
+        known[known] = self.words[places[known]] == hashes[known]
+        own, telling = bags.counts.where(known[bags.counts.terms]), bags.term_counts(self.telling)
+        worded = np.flatnonzero(lengths)
+        rows = np.r_[telling.rows, worded, own.rows]
+        terms = np.r_[telling.terms, any_word + np.r_[np.zeros_like(worded), 1 + places[own.terms]]]
+        values = np.r_[telling.values, lengths[worded], own.values]
+        return SparseRows(own.count, rows, terms, values).where(np.argsort(rows, kind="stable"))
+
+    def weighted(self, counts: SparseRows) -> SparseRows:
+        """Unit vectors. Where a text has only one of the fields, that is the whole vector."""
+        weights = (1 + np.log(counts.values)) * self.idf[counts.terms]
+        fields = 2 * counts.rows + (counts.terms > len(self.telling))
+        squares = np.bincount(fields, weights**2, 2 * counts.count).reshape(-1, 2)
+        shares = (squares > 0) * [1 - WORDING_SHARE, WORDING_SHARE]
+        scales = shares / np.where(squares > 0, squares * shares.sum(axis=1, keepdims=True), 1)
+        weights *= np.sqrt(scales).ravel()[fields]
+        return replace(counts, values=weights)
+
+    def spelt(self, vectors: SparseRows) -> pa.ListArray:
+        own = vectors.where(vectors.terms < len(self.telling))
+        terms = own.terms[np.lexsort((-own.values, own.rows))]
+        return lists(self.telling.take(terms), np.bincount(own.rows, minlength=own.count))
 
 
 @dataclass(frozen=True)
 class _Model:
-    """The indexed examples, numbered in the order of their ids, and the calibration curve."""
+    """The indexed examples, in the order of their ids, and the terms that rest on one example."""
 
     settings: ToxicitySettings
-    idf: np.ndarray
+    vocabulary: _Vocabulary
+    frail_terms: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     index: BlockMaxIndex
-    intercept: float = -math.inf
-    slope: float = 0.0
 
     @classmethod
-    def of(cls, examples: DataFrame, idf: np.ndarray, settings: ToxicitySettings) -> "_Model":
-        sample = examples.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
-        sizes = np.cumsum([size for (size,) in sample.select(F.size("terms")).collect()])
-        fitting = int(np.searchsorted(sizes, settings.max_postings, "right"))
-        table = sample.limit(fitting).toArrow().sort_by("doc_id")
-        # Examples without a telling term all have the same vector, and ties go to the smaller id.
-        # So none but the first of them can be among the nearest.
-        plain = pc.list_value_length(table["terms"]).to_numpy() == 1
-        table = table.filter(pa.array(~plain | (np.cumsum(plain) <= settings.neighbours)))
-        rows = pc.list_parent_indices(table["terms"]).to_numpy()
-        terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-        weights = (1 + np.log(counts)) * idf[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        index = BlockMaxIndex(rows, terms, weights, table.num_rows)
-        return cls(settings, idf, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), index)
-
-    def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / (np.linalg.norm(weights) or 1)
-
-    def vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> float:
-        return float(cosines[self.toxic[neighbours]].sum() / (cosines.sum() + _ABSTENTION))
-
-    def probability(self, vote: float) -> float:
-        return (1 + math.tanh((self.intercept + self.slope * vote) / 2)) / 2
-
-    def judge(self, row: dict, spellings: list[str]) -> dict:
-        if len(row["terms"]) == 1:
-            return {"score": self.probability(0), "terms": [], "evidence": []}
-        terms = np.array(row["terms"])
-        weights = self.weights(terms, np.array(row["counts"]))
-        neighbours, cosines = self.index.nearest(terms, weights, self.settings.neighbours)
-        shown = neighbours[: self.settings.evidence]
-        return {
-            "score": self.probability(self.vote(neighbours, cosines)),
-            "terms": [spellings[term] for term in terms[np.argsort(-weights[:-1], kind="stable")]],
-            "evidence": list(zip(self.ids[shown].tolist(), self.toxic[shown].tolist(), cosines)),
-        }
-
-    def vote_of_others(self, example: dict, robust: np.ndarray) -> float:
-        """The vote on an example as if it had had no part in choosing terms or in the index."""
-        terms, counts = np.array(example["terms"], int), np.array(example["counts"])
-        if example["toxic"]:
-            terms, counts = terms[robust[terms]], counts[robust[terms]]
-        if len(terms) == 1:
-            return 0.0
-        k = self.settings.neighbours
-        neighbours, cosines = self.index.nearest(terms, self.weights(terms, counts), k + 1)
-        others = self.ids[neighbours] != example["doc_id"]
-        return self.vote(neighbours[others][:k], cosines[others][:k])
-
-
-def _calibrated(model: _Model, examples: DataFrame, robust: np.ndarray) -> _Model:
-    """The model with Platt's curve through its examples' leave-one-out votes."""
-
-    def votes(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            bins = [round(_VOTE_BINS * model.vote_of_others(x, robust)) for x in batch.to_pylist()]
-            yield {"bin": bins, "toxic": batch["toxic"]}
-
-    voted = map_partitions(examples, votes, "bin int, toxic boolean")
+    def of(cls, corpus: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> "_Model":
+        telling, indexed = telling_terms(examples), _indexed(examples, settings)
+        hashes = map_batches(indexed, lambda x: {"word": Bags.of(x["text"]).hashes()}, "word long")
+        words = sorted_distinct(hashes.distinct().toArrow()["word"].to_numpy())
+        vocabulary = _with_idf(_Vocabulary(telling["term"].combine_chunks(), words), corpus)
+
+        def count(batch: pa.RecordBatch) -> dict:
+            counts = vocabulary.counts(Bags.of(batch["text"]))
+            sizes = np.bincount(counts.rows, minlength=counts.count)
+            vectors = {"terms": lists(counts.terms, sizes), "counts": lists(counts.values, sizes)}
+            return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "size": sizes, **vectors}
+
+        schema = "doc_id long, toxic boolean, size int, terms array<int>, counts array<int>"
+        table = map_batches(indexed, count, schema).toArrow().sort_by("doc_id")
+        ids, toxic, sizes = (table[name].to_numpy() for name in ("doc_id", "toxic", "size"))
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        entries = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+        index = BlockMaxIndex(vocabulary.weighted(SparseRows(len(ids), rows, *entries)))
+        frail_terms = np.flatnonzero(~telling["robust"].to_numpy())
+        return cls(settings, vocabulary, frail_terms, ids, toxic, index)
+
+    def votes(self, neighbours: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        toxic = np.append(self.toxic, False)[neighbours]
+        return (cosines * toxic).sum(axis=1) / (cosines.sum(axis=1) + _ABSTENTION)
+
+    def evidence(self, neighbours: np.ndarray, cosines: np.ndarray) -> pa.ListArray:
+        shown = (neighbours >= 0) & (np.arange(neighbours.shape[1]) < self.settings.evidence)
+        facts = self.ids[neighbours[shown]], self.toxic[neighbours[shown]], cosines[shown]
+        listed = pa.StructArray.from_arrays(facts, ["doc_id", "toxic", "cosine"])
+        return lists(listed, shown.sum(axis=1))
+
+    def votes_of_others(self, examples: pa.RecordBatch) -> np.ndarray:
+        """The vote on each example as if it had had no part in choosing terms or in the index."""
+        counts = self.vocabulary.counts(Bags.of(examples["text"]))
+        toxic, k = examples["toxic"].to_numpy(zero_copy_only=False), self.settings.neighbours
+        counts = counts.where(~(toxic[counts.rows] & np.isin(counts.terms, self.frail_terms)))
+        neighbours, cosines = self.index.nearest(self.vocabulary.weighted(counts), k + 1)
+        others = np.append(self.ids, 0)[neighbours] != examples["doc_id"].to_numpy()[:, None]
+        return self.votes(neighbours, cosines * (others & (np.cumsum(others, axis=1) <= k)))
+
+
+def _indexed(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The first examples whose postings fit together. One that is too long is passed over."""
+
+    def measure(batch: pa.RecordBatch) -> dict:
+        rows = Bags.of(batch["text"]).counts.rows
+        return {"doc_id": batch["doc_id"], "size": np.bincount(rows, minlength=batch.num_rows)}
+
+    sizes = map_batches(examples, measure, "doc_id long, size long")
+    chosen, room = [], settings.max_postings
+    for doc_id, size in sizes.orderBy(F.xxhash64("doc_id")).take(settings.max_examples):
+        if size <= room:
+            chosen.append(doc_id)
+            room -= size
+    ids = examples.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())}))
+    return examples.join(F.broadcast(ids), "doc_id", "semi")
+
+
+def _with_idf(vocabulary: _Vocabulary, corpus: DataFrame) -> _Vocabulary:
+    def count(holders: np.ndarray, batch: pa.RecordBatch) -> None:
+        np.add.at(holders, vocabulary.counts(Bags.of(batch["text"])).terms, np.uint32(1))
+        holders[-1] += batch.num_rows
+
+    totals = sum_arrays(corpus.select("text"), count, (vocabulary.size + 1,), np.uint32)
+    holders = totals.astype(np.float64)
+    return replace(vocabulary, idf=np.log((1 + holders[-1]) / (1 + holders[:-1])) + 1)
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
+def _calibration(model: Broadcast, examples: DataFrame) -> tuple[float, float]:
+    """The intercept and slope of Platt's curve through the examples' leave-one-out votes."""
+
+    def vote(batch: pa.RecordBatch) -> dict:
+        bins = np.rint(_VOTE_BINS * model.value.votes_of_others(batch))
+        return {"bin": bins, "toxic": batch["toxic"]}
+
+    voted = map_batches(examples, vote, "bin int, toxic boolean")
     cases = np.array(voted.groupBy("bin", "toxic").count().collect(), float).reshape(-1, 3)
     bins, toxic, counts = cases[np.lexsort(cases.T)].T
     if not toxic.any():
-        return model
+        return -math.inf, 0.0
     positives, negatives = counts @ toxic, counts @ (1 - toxic)
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design = np.c_[np.ones_like(bins), bins / _VOTE_BINS]
@@ -344,6 +280,5 @@ def _calibrated(model: _Model, examples: DataFrame, robust: np.ndarray) -> _Mode
     step = np.linalg.pinv(design.T * counts / 4 @ design)
     curve = np.zeros(2)
     for _ in range(5000):
-        fitted = (1 + np.tanh(design @ curve / 2)) / 2
-        curve += step @ (design.T @ (counts * (targets - fitted)))
-    return replace(model, intercept=float(curve[0]), slope=max(float(curve[1]), 0.0))
+        curve += step @ (design.T @ (counts * (targets - _logistic(design @ curve))))
+    return float(curve[0]), max(float(curve[1]), 0.0)

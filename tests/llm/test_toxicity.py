@@ -2,13 +2,21 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from paperkite.llm import queries
-from paperkite.llm.block_max import BlockMaxIndex
-from paperkite.llm.toxicity import ToxicitySettings, drop_toxic, labelled_examples, score_toxicity
+from paperkite.llm.block_max import BlockMaxIndex, SparseRows
+from paperkite.llm.telling_terms import telling_terms
+from paperkite.llm.toxicity import (
+    WORDING_SHARE,
+    ToxicitySettings,
+    drop_toxic,
+    labelled_examples,
+    score_toxicity,
+)
 from tests.helpers import frame, records, tuples
 from tests.llm.corpora import documents, odd_rows, prose, stored, text_of
 
@@ -30,18 +38,80 @@ def labels_of(spark, rows):
     return frame(spark, "doc_id long, toxic int", [(doc_id, toxic) for doc_id, _, toxic in rows])
 
 
+def sparse(dense):
+    return SparseRows(len(dense), *np.nonzero(dense), dense[dense > 0])
+
+
+@pytest.mark.parametrize("long_share", [0, 0.1, 1])
 @pytest.mark.parametrize("block_size", [1, 7, 64])
-def test_block_max_search_is_exact_with_ties_to_the_lower_number(block_size):
+def test_block_max_search_is_exact_with_ties_to_the_lower_number(block_size, long_share):
     chance = np.random.default_rng(block_size)
     dense = chance.integers(1, 4, (500, 30)) * (chance.random((500, 30)) < 0.1) / 4
-    rows, terms = np.nonzero(dense)
-    index = BlockMaxIndex(rows, terms, dense[rows, terms], len(dense), block_size)
-    for query in dense[:100]:
+    index = BlockMaxIndex(sparse(dense), block_size, long_share)
+    for query, found, found_scores in zip(dense, *index.nearest(sparse(dense[:100]), 5)):
         scores = dense @ query
         expected = [row for row in np.argsort(-scores, kind="stable")[:5] if scores[row] > 0]
-        found, found_scores = index.nearest(np.flatnonzero(query), query[query > 0], 5)
-        assert found.tolist() == expected
-        assert found_scores.tolist() == scores[expected].tolist()
+        assert found[found >= 0].tolist() == expected
+        assert found_scores[found >= 0].tolist() == scores[expected].tolist()
+    assert block_size == 64 or index.blocks_opened < 0.5 * 100 * 500 / block_size
+
+
+def test_neighbours_and_scores_equal_a_dense_computation(spark):
+    corpus = made_up_corpus(240) + [(300 + n, text_of(300 + n, 9 * n), 1) for n in range(1, 12)]
+    rows = [row[:2] for row in corpus] + [(400, None), (401, "unheard of"), (402, corpus[-1][1])]
+    docs = documents(spark, rows)
+    examples = labelled_examples(docs, labels_of(spark, corpus[60:]))
+    labels, chosen = dict(tuples(examples, "doc_id", "toxic")), telling_terms(examples).to_pydict()
+    ids, texts = np.array([n for n, _ in rows]), [(text or "").split() for _, text in rows]
+    known, toxic = np.isin(ids, list(labels)), np.array(list(labels.values()))
+    words = sorted({word for n, text in zip(ids, texts) if n in labels for word in text})
+
+    def weights(terms_of, terms):
+        bags = [Counter(term for word in text for term in terms_of(word)) for text in texts]
+        counts = np.array([[bag[term] for term in terms] for bag in bags])
+        idf = np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
+        return (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+
+    def forms(word):
+        return ["", word, *(f"{word[:n]}*" for n in (4, 6) if len(word) > n)]
+
+    def unit(matrix):
+        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+
+    def vectors(telling):
+        wording = WORDING_SHARE**0.5 * unit(weights(lambda word: [word], words))
+        return unit(np.c_[(1 - WORDING_SHARE) ** 0.5 * unit(telling), wording])
+
+    def nearest(cosines):
+        best = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :10]
+        close = np.take_along_axis(cosines, best, axis=1)
+        return best, close, (close * toxic[best]).sum(axis=1) / (close.sum(axis=1) + 0.5)
+
+    telling = weights(forms, [*chosen["term"], ""])
+    indexed = vectors(telling)[known]
+    best, close, votes = nearest(vectors(telling) @ indexed.T)
+    telling[np.flatnonzero(known)[toxic]] *= [*chosen["robust"], True]
+    *_, left_out = nearest(vectors(telling)[known] @ indexed.T * (1 - np.eye(len(toxic))))
+    targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    design, curve = np.c_[np.ones(len(toxic)), left_out.round(3)], np.zeros(2)
+    for _ in range(50):
+        fitted = 1 / (1 + np.exp(-design @ curve))
+        curvature = design.T * fitted * (1 - fitted) @ design
+        curve += np.linalg.solve(curvature, design.T @ (targets - fitted))
+    found = sorted(records(score_toxicity(docs, examples)), key=lambda row: row["doc_id"])
+    expected = 1 / (1 + np.exp(-curve[0] - curve[1] * votes))
+    assert [row["score"] for row in found] == pytest.approx(expected, abs=1e-6)
+    for row, text, places, cosines in zip(found, texts, best, close):
+        shown = slice(3 if text else 0)
+        assert [x["doc_id"] for x in row["evidence"]] == ids[known][places[shown]].tolist()
+        assert [x["cosine"] for x in row["evidence"]] == pytest.approx(cosines[shown], abs=1e-9)
+
+
+def test_wordless_texts_are_kept_however_common_toxicity_is(spark):
+    corpus = [(n, text_of(n, 40), int(n % 5 < 3)) for n in range(100)]
+    docs = documents(spark, [row[:2] for row in corpus] + [(200, None), (201, ""), (202, "?!")])
+    kept = drop_toxic(docs, labelled_examples(docs, labels_of(spark, corpus)))
+    assert tuples(kept, "doc_id") == [(200,), (201,), (202,)]
 
 
 def test_unlabelled_texts_are_judged_by_their_neighbours(spark):
@@ -88,7 +158,7 @@ def test_examples_without_telling_terms_are_neighbours_too(spark):
     scores = score_toxicity(docs, labelled_examples(docs, labels_of(spark, corpus)))
     (stray,) = records(scores.where("doc_id = 1000"))
     assert stray["terms"] == ["zut"]
-    assert [x["doc_id"] for x in stray["evidence"]] == [1, 2, 3]
+    assert [x["toxic"] for x in stray["evidence"]] == [False] * 3
     assert stray["score"] < 0.3
 
 
@@ -117,8 +187,10 @@ def test_query_is_accurate_and_calibrated_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = records(queries.toxicity_scores(spark, folder))
     labels = dict(stored(folder, "labels", "doc_id", "toxic"))
-    assert len(scored) == len(stored(folder, "documents", "doc_id"))
+    worded = {n: any(map(str.isalnum, x)) for n, x in stored(folder, "documents", "doc_id", "text")}
+    assert len(scored) == len(worded)
     assert all(x["held_out"] == (zlib.crc32(b"%d" % x["doc_id"]) % 4 == 2) for x in scored)
+    assert all(row["evidence"].count("cosine") == 3 for row in scored if worded[row["doc_id"]])
     held_out = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
     truth = np.array([labels[row["doc_id"]] for row in held_out])
     scores, predicted = (np.array([x[name] for x in held_out]) for name in ("score", "predicted"))
