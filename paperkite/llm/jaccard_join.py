@@ -8,66 +8,65 @@ overlaps are summed per pair, so no task needs two whole documents.
 
 Candidates come from filters that lose no link: sets that are similar enough share one of their
 first shingles, have room for the overlap behind it, and have segments of nearly the same lengths.
-Documents with equal sets are joined once. Shingles are compared by hashes of at least 56 bits.
+Where even the first shingles are common to a crowd, as in templated text, its sets meet on the
+``fragment_signatures`` instead. Documents with equal sets are joined once. Shingles are compared
+by hashes of at least 56 bits.
 """
 
-import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperkite.functions.numbers import total
-from paperkite.llm import documents
-from paperkite.llm.batches import lists, map_batches, ranges, run_starts, sum_arrays
+from paperkite.llm import fragment_signatures, linking
+from paperkite.llm.batches import (
+    Batches,
+    lists,
+    map_batches,
+    map_partitions,
+    no_rows,
+    ranges,
+    run_starts,
+    sum_arrays,
+)
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
+from paperkite.llm.linking import PAIR, DistinctSets, Postings, Similarity
 from paperkite.llm.words import shingle_sets, spaced_words
-from paperkite.operators.components import connected_components
-from paperkite.operators.joins import broadcast_if_few, lookup
+from paperkite.operators.joins import lookup, spread
 from paperkite.session import keeping_only_result, materialize
 
 # The order is cut into this many cells, whose sizes outline a set. A fragment is a run of cells.
 _CELLS = 256
 _CLASSES = 255
 _CLASS_SHIFT = np.uint64(56)
-
-_POOL = ("gram", "component", "size", "position")
-# With more sets than this in the average pool, merging groups first is cheaper than all pairs.
-_CROWDED_POOL = 16
+_POSTINGS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
-class JoinSettings:
-    """Which documents are linked, and how the work is cut up.
+class JoinSettings(Similarity):
+    """Which documents are linked, and how the work is cut up, which changes no result.
 
     ``fragments`` divides 256. ``counters`` sizes the sketch of shingle frequencies, which is
-    broadcast at one byte each; more of them spare work on a larger corpus. Neither changes results.
+    broadcast at one byte each; more of them spare work on a larger corpus. Sets that would meet
+    more than ``crowd_size`` groups on one shingle meet on signatures. Each of ``signature_bits``
+    nearly doubles their number, and makes them more telling.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
     fragments: int = 8
     counters: int = 1 << 22
+    crowd_size: int = 256
+    signature_bits: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or _CELLS % self.fragments:
+        super().__post_init__()
+        if _CELLS % self.fragments or self.signature_bits < 1:
             raise ValueError(f"impossible settings: {self}")
 
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as a fraction, so that borderline pairs are decided in whole numbers."""
-        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
-
-    def reached(self, overlap, size, other_size):
-        """Whether an overlap links sets of these sizes. Takes numbers, arrays or columns."""
-        shared, whole = self.ratio
-        return whole * overlap >= shared * (size + other_size - overlap)
-
     def prefix_length(self, size: int) -> int:
         """How many of a set's first shingles include one of every set that it is linked with."""
         shared, whole = self.ratio
@@ -88,25 +87,11 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     each other, a few of their pairs are tried first. In the end all that remain are tried.
     """
     join = _Join(docs, settings)
-
-    def edges(pairs: DataFrame) -> DataFrame:
-        return join.links(pairs).select("node", "other_node")
-
-    links, pairs_before = edges(join.central_pairs()), math.inf
-    while True:
-        meetings = join.meetings(connected_components(links))
-        count, pair_count = meetings.counts()
-        if not _CROWDED_POOL * count < pair_count < pairs_before / 2:
-            break
-        links, pairs_before = links.union(edges(meetings.first_pairs())), pair_count
-    components = connected_components(links.union(edges(meetings.all_pairs())))
-    first_ids = (
-        components.join(join.sets, "node").groupBy("component").agg(F.min("doc_id").alias("first"))
-    )
-    named = lookup(components, first_ids, "component").select("node", "first")
-    return lookup(join.members(), named, "node").select(
-        *TEXT_KEY, "n_shingles", F.coalesce("first", "set_id").alias("component_id")
-    )
+    groups = linking.grouped(join.links(join.prefixes.central_pairs()))
+    crowd = join.crowd(groups)
+    if crowd is not None:
+        groups = join.signatures(crowd).components(groups, join.links)
+    return join.sets.named_groups(join.prefixes.components(groups, join.links, crowd))
 
 
 def similar_pairs(
@@ -119,8 +104,13 @@ def similar_pairs(
     ``set_id`` for every row. Odd rows are treated as in ``near_duplicate_groups``.
     """
     join = _Join(docs, settings)
-    no_groups = docs.sparkSession.createDataFrame([], "node long, component long")
-    links = _with_both(join.links(join.meetings(no_groups).all_pairs()), join.sets, "doc_id")
+    groups = no_rows(docs.sparkSession, "node long, component long")
+    crowd, within = join.crowd(groups), groups.toDF(*PAIR)
+    if crowd is not None:
+        within = join.signatures(crowd).meetings(groups).all_pairs()
+        groups = crowd.withColumn("component", F.lit(-1))
+    candidates = within.union(join.prefixes.meetings(groups).all_pairs())
+    links = linking.with_both(join.links(candidates), join.sets.firsts, "doc_id")
     union = F.col("size") + F.col("other_size") - F.col("overlap")
     pairs = links.select(
         F.least("doc_id", "other_doc_id").alias("set_id"),
@@ -128,18 +118,12 @@ def similar_pairs(
         "overlap",
         (F.col("overlap") / union).alias("jaccard"),
     )
-    return pairs, join.members().select("doc_id", "n_shingles", "set_id")
+    return pairs, join.sets.members().select("doc_id", "n_shingles", "set_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns."""
-    groups = near_duplicate_groups(docs, settings)
-    stays = F.every(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    counted = groups.groupBy(*TEXT_KEY).agg(F.count("*").alias("rows"), stays.alias("stays"))
-    surplus = materialize(counted.where("rows > 1 or not stays"))
-    single = documents.without_rows(docs, surplus)
-    repeated = surplus.where("stays")
-    return single if repeated.isEmpty() else single.union(documents.one_row_each(docs, repeated))
+    return linking.first_of_each_group(docs, near_duplicate_groups(docs, settings))
 
 
 @dataclass(frozen=True)
@@ -190,121 +174,50 @@ def _counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
     return (hashes % np.uint64(counters)).view(np.int64)
 
 
-@dataclass(frozen=True)
-class _Meetings:
-    """Candidate pairs in short: postings, each with a pool of ``pooled`` ones that it meets.
+class _Join:
+    """The tables that all steps of one join share."""
 
-    A pool is alike in all that the filters look at, so a posting list that is mostly one group
-    takes few comparisons.
-    """
+    def __init__(self, docs: DataFrame, settings: JoinSettings) -> None:
+        texts = keyed_texts(docs)
+        self._settings, self._order = settings, _GlobalOrder.of(texts, settings)
+        self.sets = DistinctSets(texts, _profiles(texts, self._order, settings))
 
-    rows: DataFrame
-    pooled: DataFrame
+        def prefixes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            firsts = (np.frombuffer(prefix, np.int64) for prefix in batch["prefix"].to_pylist())
+            return zip(batch["size"].to_pylist(), firsts)
 
-    def counts(self) -> tuple[int, int]:
-        """The number of meetings, and of the pairs that they stand for."""
-        return tuple(self.rows.agg(F.count("*"), total("other_sets")).first())
+        shared = _shared_postings(self.sets.nodes().select("node", "size", "prefix"), prefixes)
+        self.prefixes = Postings(materialize(shared), settings)
 
-    def first_pairs(self) -> DataFrame:
-        """One pair for each set and each group that it meets."""
-        partner = F.min_by("other_first", F.struct("other_position", "other_first"))
-        tried = self.rows.groupBy("node", "other_component").agg(partner.alias("other_node"))
-        return tried.drop("other_component")
+    def crowd(self, groups: DataFrame) -> DataFrame | None:
+        """The sets whose first shingles are too common to meet on, if there are any."""
+        crowd = self.prefixes.crowd(groups, self._settings.crowd_size)
+        return None if crowd.isEmpty() else crowd
 
-    def all_pairs(self) -> DataFrame:
-        pool = _other(self.pooled.select(*_POOL), "gram").columns
-        pairs = lookup(self.rows, _other(self.pooled, "gram"), pool, "inner")
-        return pairs.select("node", "other_node").distinct()
+    def signatures(self, nodes: DataFrame) -> Postings:
+        """Postings under which all linked pairs of some sets meet."""
+        settings = self._settings
 
+        def signed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for members in shingle_sets(spaced_words(batch["text"]), settings.shingle_words):
+                bits = settings.signature_bits
+                yield len(members), fragment_signatures.signatures(members, settings, bits)
 
-class _Join:
-    """The tables that all steps of one join share. A ``node`` is a distinct, non-empty set."""
-
-    def __init__(self, docs: DataFrame, settings: JoinSettings) -> None:
-        self._texts, self._settings = keyed_texts(docs), settings
-        self._order = _GlobalOrder.of(self._texts, settings)
-        self._profiles = materialize(
-            _profiles(self._texts, self._order, settings).withColumn(
-                "node", F.monotonically_increasing_id()
-            )
-        )
-        first = F.struct(F.isnull("doc_id").alias("nameless"), *TEXT_KEY, "node")
-        self.sets = materialize(
-            self._profiles.where("size > 0")
-            .groupBy("fingerprint")
-            .agg(F.min(first).alias("first"))
-            .select("fingerprint", "first.node", "first.doc_id", "first.checksum")
-        )
-        distinct = self._profiles.join(self.sets, "node", "semi")
-        self._postings = materialize(_shared_postings(distinct.select("node", "size", "prefix")))
-
-    def members(self) -> DataFrame:
-        """Every input row with its set's node, if any, and smallest id."""
-        sets = self.sets.select("fingerprint", "node", F.col("doc_id").alias("set_id"))
-        return lookup(self._profiles.drop("node"), sets, "fingerprint").select(
-            *TEXT_KEY,
-            "node",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("set_id", "doc_id").alias("set_id"),
-        )
-
-    def central_pairs(self) -> DataFrame:
-        """One likely link for each set: to the set that leads most of its posting lists.
-
-        A set leads a list if the shingle comes earliest in it, so it has the fewest rare ones.
-        """
-        leaders = self._postings.groupBy("gram").agg(
-            F.min(F.struct("position", "node", "size")).alias("leader")
-        )
-        led = lookup(self._postings, _other(leaders.select("gram", "leader.*"), "gram"), "gram")
-        votes = (
-            led.where((F.col("node") != F.col("other_node")) & self._has_room())
-            .groupBy("node", "other_node")
-            .count()
-        )
-        best = F.max(F.struct("count", "other_node"))["other_node"]
-        return votes.groupBy("node").agg(best.alias("other_node"))
-
-    def meetings(self, groups: DataFrame) -> _Meetings:
-        """All pairs that may be linked and do not yet share a ``component`` in ``groups``."""
-        postings = materialize(
-            lookup(self._postings, broadcast_if_few(groups, groups.count()), "node").withColumn(
-                "component", F.coalesce("component", "node")
-            )
-        )
-        size = F.col("size")
-        indexed = postings.where(self._settings.reached(size - F.col("position"), size, size))
-        pools = indexed.groupBy(*_POOL).agg(
-            F.min("node").alias("first"), F.count("*").alias("sets")
-        )
-        in_order = F.struct("other_size", "other_component") < F.struct("size", "component")
-        apart = F.col("component") != F.col("other_component")
-        met = lookup(postings, _other(pools, "gram"), "gram", "inner")
-        return _Meetings(materialize(met.where(in_order & apart & self._has_room())), indexed)
-
-    def _has_room(self) -> Column:
-        """Whether two sets can be linked if a posting's shingle is the first that they share."""
-        rest = F.expr("least(size - position, other_size - other_position)")
-        return self._settings.reached(rest, F.col("size"), F.col("other_size"))
+        shared = _shared_postings(spread(self.sets.texts_of(nodes), "node"), signed)
+        return Postings(materialize(shared.withColumn("position", F.lit(0))), settings)
 
     @keeping_only_result
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are linked, with both sizes and their ``overlap``."""
-        outlined = _with_both(pairs, self._profiles, "size", "outline")
+        outlined = linking.with_both(pairs, self.sets.profiles, "size", "outline")
         pairs = materialize(_with_close_outlines(outlined, self._settings))
-        pair_count = pairs.count()
-        if not pair_count:
+        if pairs.isEmpty():
             return pairs.withColumn("overlap", F.lit(0).cast("long"))
-        wanted = pairs.select(F.explode(F.array("node", "other_node")).alias("node"))
-        keys = self.sets.join(wanted.distinct(), "node", "semi").select("node", *TEXT_KEY)
-        texts = lookup(
-            self._texts, broadcast_if_few(keys, 2 * pair_count), TEXT_KEY, "inner", nulls_match=True
-        )
-        once_each = texts.select("node", "text").dropDuplicates(["node"])
-        segments = materialize(_segments(once_each, self._order, self._settings.fragments))
+        texts = self.sets.texts_of(linking.nodes_of(pairs))
+        segments = materialize(_segments(texts, self._order, self._settings.fragments))
         both = lookup(
             lookup(pairs, segments, "node", "inner"),
-            _other(segments, "fragment"),
+            linking.as_other(segments, "fragment"),
             ["other_node", "fragment"],
             "inner",
         )
@@ -315,16 +228,6 @@ class _Join:
         )
 
 
-def _other(rows: DataFrame, *kept: str) -> DataFrame:
-    """Columns renamed to describe the second set of a pair."""
-    return rows.toDF(*(name if name in kept else f"other_{name}" for name in rows.columns))
-
-
-def _with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    facts = nodes.select("node", *columns)
-    return lookup(lookup(pairs, facts, "node"), _other(facts), "other_node")
-
-
 def _profiles(texts: DataFrame, order: _GlobalOrder, settings: JoinSettings) -> DataFrame:
     """Each text's set in short: size, fingerprint, first shingles and cell sizes modulo 256."""
 
@@ -342,42 +245,57 @@ def _profiles(texts: DataFrame, order: _GlobalOrder, settings: JoinSettings) ->
     return map_batches(texts, describe, f"{TEXT_KEY_SCHEMA}, {facts}")
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """``gram``, ``node``, ``size`` and ``position`` of each shingle that is in several prefixes.
+def _shared_postings(
+    sets: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
+) -> DataFrame:
+    """``key``, ``node``, ``size`` and ``position`` of each key that several sets have.
 
-    A batch that holds a shingle twice knows it to be shared and sends only one holder to meet
-    those of other batches. The rest are salted, so a hot shingle gathers one row per batch.
+    ``keys_of`` gives each row's size and keys. A part that holds a key twice knows it to be shared
+    and sends only one holder to meet those of other parts. The rest are salted, so a hot key
+    gathers one row per part.
     """
 
-    def explode(batch: pa.RecordBatch) -> dict:
-        prefixes = [np.frombuffer(prefix, np.int64) for prefix in batch["prefix"].to_pylist()]
-        lengths = np.array([len(prefix) for prefix in prefixes])
-        grams = np.concatenate(prefixes)
-        by_gram = np.argsort(grams)
-        first, alone = np.empty((2, len(grams)), bool)
-        first[by_gram] = run_starts(grams[by_gram])
-        alone[by_gram] = first[by_gram] & np.roll(first[by_gram], -1)
+    def posted(part: list[tuple[int, int, np.ndarray]]) -> dict:
+        nodes, sizes, own_keys = zip(*part)
+        keys, lengths = np.concatenate(own_keys), np.array(list(map(len, own_keys)))
+        by_key = np.argsort(keys)
+        first, alone = np.empty((2, len(keys)), bool)
+        first[by_key] = run_starts(keys[by_key])
+        alone[by_key] = first[by_key] & np.roll(first[by_key], -1)
         return {
-            "gram": grams,
-            **{name: np.repeat(batch[name].to_numpy(), lengths) for name in ("node", "size")},
+            "key": keys,
+            "node": np.repeat(nodes, lengths),
+            "size": np.repeat(sizes, lengths),
             "position": ranges(np.zeros_like(lengths), lengths),
             "first": first,
             "alone": alone,
         }
 
-    schema = "gram long, node long, size long, position long, first boolean, alone boolean"
-    meeting = Window.partitionBy("gram", F.when(~F.col("first"), F.col("node")))
+    def explode(batches: Batches) -> Iterator[dict]:
+        part, count = [], 0
+        for batch in batches:
+            for node, (size, keys) in zip(batch["node"].to_pylist(), keys_of(batch)):
+                part.append((node, size, keys))
+                count += len(keys)
+                if count >= _POSTINGS_AT_ONCE:
+                    yield posted(part)
+                    part, count = [], 0
+        if part:
+            yield posted(part)
+
+    schema = "key long, node long, size long, position long, first boolean, alone boolean"
+    meeting = Window.partitionBy("key", F.when(~F.col("first"), F.col("node")))
     return (
-        map_batches(sets, explode, schema)
+        map_partitions(sets, explode, schema)
         .withColumn("holders", F.count("*").over(meeting))
         .where("holders > 1 or not alone")
-        .select("gram", "node", "size", "position")
+        .select("key", "node", "size", "position")
     )
 
 
 def _with_close_outlines(pairs: DataFrame, settings: JoinSettings) -> DataFrame:
     """The segment length filter: two sets differ by at least as much as their cells' sizes do."""
-    columns = ["node", "other_node", "size", "other_size"]
+    columns = [*PAIR, "size", "other_size"]
 
     def keep_close(batch: pa.RecordBatch) -> dict:
         one, other = (

@@ -151,8 +151,7 @@ class Postings:
     def meetings(self, groups: DataFrame) -> Meetings:
         """All pairs that may be linked and do not yet share a ``component`` in ``groups``."""
         postings = materialize(with_components(self.rows, groups))
-        size = F.col("size")
-        indexed = postings.where(self.similarity.reached(size - F.col("position"), size, size))
+        indexed = postings.where(self._is_indexed())
         pools = indexed.groupBy(*_POOL).agg(
             F.min("node").alias("first"), F.count("*").alias("sets")
         )
@@ -161,15 +160,30 @@ class Postings:
         met = lookup(postings, as_other(pools, "key"), "key", "inner")
         return Meetings(materialize(met.where(in_order & is_apart & self._has_room())), indexed)
 
-    def components(self, groups: DataFrame, confirm: Confirm) -> DataFrame:
+    def crowd(self, groups: DataFrame, most_groups: int) -> DataFrame:
+        """Each ``node`` of a small group that would meet more groups than this under one key."""
+        indexed = self.rows.where(self._is_indexed())
+        busy = materialize(indexed.groupBy("key").count().where(F.col("count") > most_groups))
+        if not (busy_keys := busy.count()):
+            return self.rows.select("node").limit(0)
+        posted = lookup(self.rows, broadcast_if_few(busy.select("key"), busy_keys), "key", "semi")
+        sizes = groups.groupBy("component").count().where(F.col("count") > most_groups)
+        small = materialize(lookup(with_components(posted, groups), sizes, "component", "anti"))
+        met = small.where(self._is_indexed()).groupBy("key").agg(F.count_distinct("component"))
+        crowded = met.toDF("key", "groups").where(F.col("groups") > most_groups)
+        return materialize(lookup(small, crowded, "key", "semi").select("node").distinct())
+
+    def components(
+        self, groups: DataFrame, confirm: Confirm, settled: DataFrame | None = None
+    ) -> DataFrame:
         """What becomes of the groups known so far once every link among the postings counts.
 
         While large groups face each other, a few of their pairs are tried first. In the end all
-        pairs that are still apart are tried.
+        pairs that are still apart are tried, but for those among the ``settled`` nodes.
         """
         pairs_before = math.inf
         while True:
-            meetings = self.meetings(groups)
+            meetings = self.meetings(groups if settled is None else _as_one(groups, settled))
             count, pair_count = meetings.counts()
             if not pair_count:
                 return groups
@@ -177,11 +191,23 @@ class Postings:
                 return merged(groups, confirm(meetings.all_pairs()))
             groups, pairs_before = merged(groups, confirm(meetings.first_pairs())), pair_count
 
+    def _is_indexed(self) -> Column:
+        """Whether a posting leaves room for a link with a set that is no smaller."""
+        size = F.col("size")
+        return self.similarity.reached(size - F.col("position"), size, size)
+
     def _has_room(self) -> Column:
         rest = F.expr("least(size - position, other_size - other_position)")
         return self.similarity.reached(rest, F.col("size"), F.col("other_size"))
 
 
+def _as_one(groups: DataFrame, settled: DataFrame) -> DataFrame:
+    """The groups, with all those taken for one that have nothing but settled nodes."""
+    unsettled = groups.join(settled, "node", "anti").select("component").distinct()
+    kept = lookup(groups, unsettled, "component", "semi")
+    return materialize(kept.union(settled.join(kept, "node", "anti").select("node", F.lit(-1))))
+
+
 def grouped(links: DataFrame) -> DataFrame:
     """A stored table of each linked ``node`` and its ``component``."""
     return materialize(connected_components(links.select(PAIR)))

@@ -1,14 +1,19 @@
 """The Jaccard join against comparing every pair of documents."""
 
+import random
+
+import numpy as np
 import pytest
 
 from paperkite.llm import jaccard_join, queries
+from paperkite.llm.fragment_signatures import signatures
 from paperkite.llm.jaccard_join import (
     JoinSettings,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
 )
+from paperkite.llm.linking import Postings
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.all_pairs import RESULT, all_links, edited_families, expected_groups, shingles
 from tests.llm.corpora import documents, odd_rows, stored, text_of
@@ -22,29 +27,74 @@ def test_groups_are_those_of_all_pairs(spark, size, percent, fragments):
     assert_same_rows(tuples(found, *RESULT), expected_groups(rows, size, percent))
 
 
-def test_hot_groups_of_near_copies_do_not_cost_all_their_pairs(spark, monkeypatch):
+@pytest.fixture
+def tried(monkeypatch):
+    """How many candidate pairs each step of a join has put forward."""
+
     def counting_links(join, pairs):
-        tried.append(pairs.count())
+        counts.append(pairs.count())
         return links(join, pairs)
 
-    def two_stars(join):
-        nodes = [node for (node,) in tuples(join.sets, "node")]
+    counts, links = [], jaccard_join._Join.links
+    monkeypatch.setattr(jaccard_join._Join, "links", counting_links)
+    return counts
+
+
+@pytest.mark.parametrize("percent, bits", [(90, 8), (80, 3), (50, 1), (100, 8)])
+def test_sets_right_at_the_threshold_share_a_signature(percent, bits):
+    chance, settings = np.random.default_rng(percent), JoinSettings(threshold=percent / 100)
+    for size in chance.integers(1, 1500, 300):
+        union = chance.integers(1 << 64, size=size, dtype=np.uint64)
+        unshared = size * (100 - percent) // 100
+        own = chance.choice([0, unshared // 2, chance.integers(unshared + 1)])
+        one, other = union[own:], union[: size - unshared + own]
+        assert np.isin(signatures(one, settings, bits), signatures(other, settings, bits)).any()
+
+
+def templated(count):
+    """Thirty fixed phrases, each followed by one of two words, and those choices as bits."""
+    chance = random.Random(count)
+    choices = [chance.getrandbits(30) for _ in range(count)]
+    phrases = [" ".join(f"p{n}w{word}" for word in range(8)) for n in range(30)]
+    texts = [" ".join(f"{x} s{n}v{own >> n & 1}" for n, x in enumerate(phrases)) for own in choices]
+    return [f"{text} the end" for text in texts], np.array(choices)
+
+
+def test_templated_texts_meet_in_few_of_their_pairs(spark, tried):
+    texts, choices = templated(1_000)
+    # Each choice is in three of 270 shingles, so up to four may differ.
+    linked, groups = np.bitwise_count(choices[:, None] ^ choices) <= 4, np.arange(1_000)
+    for _ in range(10):
+        groups = np.where(linked, groups, 1_000).min(axis=1)
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))), JoinSettings(3, 0.9))
+    assert tuples(found, "doc_id", "component_id") == list(enumerate(groups))
+    assert len(set(groups)) < 1_000 and sum(tried) < 0.05 * 1_000 * 999 / 2
+
+
+def test_links_into_and_within_a_crowd_are_all_found(spark):
+    rows, settings = edited_families(), JoinSettings(3, 0.8, crowd_size=2, signature_bits=4)
+    found = near_duplicate_groups(documents(spark, rows), settings)
+    assert_same_rows(tuples(found, *RESULT), expected_groups(rows, 3, 80))
+
+
+def test_hot_groups_of_near_copies_do_not_cost_all_their_pairs(spark, monkeypatch, tried):
+    def two_stars(postings):
+        nodes = [node for (node,) in tuples(postings.rows.select("node").distinct())]
         pairs = [(node, nodes[place % 2]) for place, node in enumerate(nodes[2:])]
         return frame(spark, "node long, other_node long", pairs)
 
-    links = jaccard_join._Join.links
-    monkeypatch.setattr(jaccard_join._Join, "links", counting_links)
     docs = documents(spark, [(n, f"{text_of('hot', 100)} {n}") for n in range(600)])
-    for first_guess in (jaccard_join._Join.central_pairs, two_stars):
-        monkeypatch.setattr(jaccard_join._Join, "central_pairs", first_guess)
-        tried = []
+    for first_guess in (Postings.central_pairs, two_stars):
+        monkeypatch.setattr(Postings, "central_pairs", first_guess)
+        tried.clear()
         assert set(tuples(near_duplicate_groups(docs), "component_id")) == {(0,)}
         assert sum(tried) < 2 * 600
 
 
-def test_pairs_hold_every_link_between_different_sets(spark):
-    rows = edited_families()
-    pairs, members = similar_pairs(documents(spark, rows), JoinSettings(3, 0.8))
+@pytest.mark.parametrize("crowd_size", [256, 8])
+def test_pairs_hold_every_link_between_different_sets(spark, crowd_size):
+    rows, settings = edited_families(), JoinSettings(3, 0.8, crowd_size=crowd_size)
+    pairs, members = similar_pairs(documents(spark, rows), settings)
     set_ids = {shingles(text, 3): doc_id for doc_id, text in reversed(rows)}
     ids = list(set_ids.values())
     links = all_links(list(set_ids), 80)
