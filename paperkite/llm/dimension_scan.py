@@ -17,6 +17,8 @@ from paperkite.llm.batches import run_starts
 _SLACK = 1e-5
 _PAIRS_AT_ONCE = 1 << 17
 _FIRST_STEP = 32
+_CENTROID_ITERATIONS = 8
+_SEED = 2023
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,25 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means from distinct rows, so that a much repeated vector gets one centroid."""
+    points = np.unique(unit_rows(sample).astype(np.float32), axis=0)
+    centroids = np.random.default_rng(_SEED).choice(points, min(count, len(points)), replace=False)
+    for _ in range(_CENTROID_ITERATIONS):
+        sums = np.zeros_like(centroids)
+        for part in np.array_split(points, len(points) * count // _PAIRS_AT_ONCE + 1):
+            np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
+        moved = sums.any(axis=1)
+        centroids[moved] = unit_rows(sums[moved])
+    return centroids
+
+
+def gaps_to(centroids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each vector, by how much its cosine with each centroid is below that with the nearest."""
+    cosines = (unit_rows(vectors) @ centroids.T).astype(np.float32)
+    return cosines.max(axis=1, keepdims=True) - cosines
+
+
 class Vectors:
     """Vectors with their ids: as given, for exact scores, and in rotated column blocks."""
 
@@ -71,36 +92,44 @@ class Vectors:
 
 
 class Shard:
-    """Some inverted lists, or parts of them, held by one task."""
+    """Rows that lie near one another, held by one task in lists around centroids of their own."""
 
     def __init__(
-        self, ids: np.ndarray, lists: np.ndarray, vectors: np.ndarray, layout: ColumnBlocks, k: int
+        self, ids: np.ndarray, vectors: np.ndarray, layout: ColumnBlocks, k: int, list_rows: int
     ) -> None:
-        kept = _without_surplus_copies(ids, vectors, k + 1)
-        kept = kept[np.lexsort((ids[kept], lists[kept]))]
-        self._lists, self._layout, self._k = lists[kept], layout, k
-        self._stored = Vectors(ids[kept], vectors[kept], layout)
-
-    def search(self, ids: np.ndarray, vectors: np.ndarray, probes: list[np.ndarray]) -> dict:
-        """Each query's best k here, from the lists that it probes, given nearest first."""
+        kept = without_surplus_copies(ids, vectors, k + 1)
+        self._centroids = fit_centroids(vectors[kept], len(kept) // list_rows + 1)
+        lists = gaps_to(self._centroids, vectors[kept]).argmin(axis=1)
+        order = np.lexsort((ids[kept], lists))
+        self._lists, self._layout, self._k = lists[order], layout, k
+        self._stored = Vectors(ids[kept[order]], vectors[kept[order]], layout)
+        self.pairs_probed = self.components_read = 0
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+        """Each query's best k in the lists within reach: its place, the id, the score and the gap.
+
+        A query that has found fewer there goes on to the other lists.
+        """
         scan = _Scan(Vectors(ids, vectors, self._layout), self._stored, self._layout, self._k)
-        askers = np.repeat(np.arange(len(ids)), [len(lists) for lists in probes])
-        asked, nearest = np.concatenate(probes), run_starts(askers)
+        gaps = gaps_to(self._centroids, vectors)
+
+        def probe(wanted: np.ndarray) -> None:
+            for number in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.searchsorted(self._lists, [number, number + 1])
+                scan.visit(np.flatnonzero(wanted[:, number]), *rows)
+
         # A query's nearest list goes first, since it tightens the test for all the others.
-        for turn in (nearest, ~nearest):
-            order = np.argsort(asked[turn], kind="stable")
-            numbers, firsts = np.unique(asked[turn][order], return_index=True)
-            for number, queries in zip(numbers, np.split(askers[turn][order], firsts[1:])):
-                scan.visit(queries, *np.searchsorted(self._lists, [number, number + 1]))
-        rows, ranks = np.nonzero(scan.best >= 0)
-        return {
-            "query_id": ids[rows],
-            "vec_id": self._stored.ids[scan.best[rows, ranks]],
-            "score": scan.scores[rows, ranks],
-        }
-
-
-def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, limit: int) -> np.ndarray:
+        probe(gaps == 0)
+        probe((gaps > 0) & (gaps <= reach))
+        probe((gaps > reach) & (scan.best[:, -1:] < 0))
+        self.pairs_probed += scan.pairs_probed
+        self.components_read += scan.components_read
+        queries, ranks = np.nonzero(scan.best >= 0)
+        found, scores = scan.best[queries, ranks], scan.scores[queries, ranks]
+        return queries, self._stored.ids[found], scores, gaps[queries, self._lists[found]]
+
+
+def without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, limit: int) -> np.ndarray:
     """Of equal vectors only those with the smallest ids can be results; these are their rows."""
     whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
     _, kinds = np.unique(whole_rows, return_inverse=True)
@@ -121,6 +150,7 @@ class _Scan:
         self._queries, self._stored, self._shares = queries, stored, layout.allowed_shares
         self.best = np.full((len(queries.ids), k), -1)
         self.scores = np.full(self.best.shape, -np.inf)
+        self.pairs_probed = self.components_read = 0
 
     def visit(self, queries: np.ndarray, start: int, end: int) -> None:
         """Compare some queries with a range of rows, in small steps while no test can bite."""
@@ -136,11 +166,14 @@ class _Scan:
         partial = -2 * asking.blocks[0][queries] @ stored.blocks[0][start:end].T
         partial += asking.first_energies[queries, None]
         partial += stored.first_energies[start:end]
+        self.pairs_probed += partial.size
+        self.components_read += partial.size * stored.blocks[0].shape[1]
         places, rows = np.nonzero(partial <= limits[:, None] * self._shares[0] + _SLACK)
         partial, rows = partial[places, rows], rows + start
         for own, other, share in zip(asking.blocks[1:], stored.blocks[1:], self._shares[1:]):
             gaps = own.take(queries[places], axis=0) - other.take(rows, axis=0)
             partial += np.einsum("ij,ij->i", gaps, gaps)
+            self.components_read += gaps.size
             alive = partial <= limits[places] * share + _SLACK
             places, rows, partial = places[alive], rows[alive], partial[alive]
         others = asking.ids[queries[places]] != stored.ids[rows]

@@ -1,55 +1,69 @@
-"""Approximate nearest neighbours by cosine, over an inverted file that Spark deals into shards.
+"""Approximate nearest neighbours by cosine, over an inverted file with centroids on two levels.
 
-Centroids are fitted on a bounded sample, and every row is filed under its nearest. The lists are
-laid end to end and cut into shards of equal size, so small lists share a shard and a hot list
-spans many. A query travels only to the shards of the lists that it probes, where an adaptive
-dimension scan searches them. Neither the rows nor the queries are broadcast. How many lists to
-probe is measured: a sample of the queries is searched by brute force first.
+The upper level cuts the rows into *cells* of near ones. A cell that is too large for one task is
+cut again by centroids of its own, so there are as many as the table needs. What remains are the
+shards. The lower level cuts each shard into lists, which ``dimension_scan`` searches.
+
+A query's *gap* to a centroid is how much less its cosine is than that with the nearest of that
+centroid's siblings. It goes wherever no gap on the way exceeds the index's *reach*: to one shard
+from the middle of a cluster, and to many where the data has no shape. The reach is measured on a
+sample of the rows, so it does not depend on the queries.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.llm.batches import Batches, lists, map_batches, map_partitions, ranges, run_starts
-from paperkite.llm.dimension_scan import ColumnBlocks, Shard, unit_rows
-from paperkite.operators.joins import spread
+from paperkite.llm.batches import Batches, map_partitions, run_starts
+from paperkite.llm.dimension_scan import (
+    ColumnBlocks,
+    Shard,
+    fit_centroids,
+    gaps_to,
+    without_surplus_copies,
+)
+from paperkite.llm.words import combine_hashes
+from paperkite.operators.joins import broadcast_if_few, fits_broadcast, lookup, spread
 from paperkite.operators.selection import first_per_group
-from paperkite.session import keeping_only_result, materialize, shuffle_partitions
+from paperkite.session import keeping_only_result, materialize
+
+# Made from the rows that a cell holds, it says what becomes of the rows that visit the cell.
+_Host = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], dict]]
 
-_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _SEED = 2023
-_CENTROID_ITERATIONS = 8
-_SAMPLES_PER_LIST = 16
+_SAMPLES_PER_CENTROID = 32
 _ROWS_AT_ONCE = 512
-# Shards shrink until every task has one, but in a smaller one than this few tests would bite.
-_MIN_SHARD_ROWS = 512
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """How well to search, and the bounds on what is held in one place.
 
-    Enough lists are probed to hold ``target_recall`` of the true neighbours of up to
-    ``tuning_queries`` queries. Each test after ``block_columns`` more dimensions loses a true
-    neighbour with a probability of at most ``significance``. Centroids are fitted on rows with
-    ``sample_values`` components in all, and a task holds about ``shard_values`` at a time.
+    The reach holds ``target_recall`` of the true neighbours of ``tuning_rows`` rows. Each test
+    after ``block_columns`` more dimensions loses a true neighbour with a probability of at most
+    ``significance``. A shard has up to ``shard_rows`` rows, in lists of about ``list_rows``. A
+    cell's centroids are fitted on about ``sample_values`` components at most, and one task serves
+    about ``task_visits`` of its visitors.
     """
 
     k: int = 5
     target_recall: float = 0.98
     significance: float = 0.002
-    block_columns: int = 32
-    tuning_queries: int = 256
+    block_columns: int = 16
+    tuning_rows: int = 256
+    shard_rows: int = 4096
+    list_rows: int = 64
     sample_values: int = 1 << 21
-    shard_values: int = 1 << 19
+    task_visits: int = 1 << 16
 
 
 @keeping_only_result
@@ -59,214 +73,240 @@ def nearest_neighbours(
     """Each query's k nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the exact
-    cosine in double precision, and ties go to the smaller id. A query never finds its own id, and
-    has fewer results only if there are fewer candidates. A repeated id counts once, with its best
-    score. Rows with a null id take no part, nor do vectors that are null, zero, not of the
-    commonest length, or hold null or non-finite components. An empty table gives no rows.
+    cosine in double precision, and ties go to the smaller id. A query's candidates are the vectors
+    of its own length, but for its own id, and it has fewer results only if there are fewer of them.
+    A repeated id counts once, with its best score. Rows with a null id take no part, nor do vectors
+    that are null, zero, or hold null or non-finite components. An empty table gives no rows.
     """
-    vectors = _usable(vectors)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return vectors.sparkSession.createDataFrame([], _NEIGHBOURS)
-    fits = F.size("embedding") == commonest.length
-    index = _InvertedFile.of(vectors.where(fits), *commonest, settings)
-    queries = materialize(_usable(queries).where(fits).distinct())
-    return index.search(queries, index.probes_needed(queries))
+    return VectorIndex(vectors, settings).search(queries)
+
+
+class VectorIndex:
+    """An index of all usable rows, kept in the shared folder, for any number of searches."""
+
+    def __init__(self, vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> None:
+        self._settings, self._levels = settings, []
+        rows, settled = _usable(vectors), []
+        cells = rows.groupBy("cell").count().withColumn("inseparable", F.lit(False))
+        while not (large := materialize(cells.where(f"count > {settings.shard_rows}"))).isEmpty():
+            centroids = materialize(_centroids(rows, large, settings))
+            cut = broadcast_if_few(centroids.select("cell").distinct(), large.count())
+            settled.append(lookup(rows, cut, "cell", "anti"))
+            rows = materialize(self._descend(centroids, rows, _filing(settings.k)))
+            self._levels.append(centroids)
+            parents = centroids.join(large, "cell").selectExpr("vec_id AS cell", "count AS before")
+            counted = rows.groupBy("cell").count().join(parents, "cell")
+            cells = counted.selectExpr("cell", "count", "count > 0.9 * before AS inseparable")
+        self.rows = reduce(DataFrame.union, settled, rows)
+
+    @cached_property
+    def reach(self) -> float:
+        """The gap within which the target share of a sample's true neighbours lie."""
+        order = F.xxhash64("vec_id", "embedding", F.lit(_SEED))
+        sample = materialize(self.rows.orderBy(order).limit(self._settings.tuning_rows))
+        gaps = sorted(gap for (gap,) in self._nearest(sample, math.inf).select("gap").collect())
+        # Few rows prove little, so the quantile is raised by two standard errors.
+        share = self._settings.target_recall
+        place = math.ceil(share * len(gaps) + 2 * math.sqrt(share * (1 - share) * len(gaps)))
+        return gaps[min(place, len(gaps) - 1)] if gaps else 0.0
+
+    def visits(self, queries: DataFrame, reach: float) -> DataFrame:
+        """Each query once for every ``cell`` that it is searched in, with the ``gap`` to it."""
+        visits = _usable(queries).distinct()
+        for centroids in self._levels:
+            cut = broadcast_if_few(centroids.select("cell").distinct(), centroids.count())
+            deeper = self._descend(centroids, visits, _routing(reach))
+            visits = materialize(lookup(visits, cut, "cell", "anti").union(deeper))
+        return visits
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """What ``nearest_neighbours`` returns."""
+        queries = materialize(_usable(queries))
+        found = materialize(self._nearest(queries, self.reach))
+        served = found.where(F.col("rank") == self._settings.k).selectExpr("query_id AS vec_id")
+        wanting = materialize(queries.join(served, "vec_id", "anti"))
+        if not wanting.isEmpty():
+            kept = found.join(served.toDF("query_id"), "query_id", "semi")
+            found = kept.unionByName(self._nearest(wanting, math.inf))
+        return found.select("query_id", "rank", "vec_id", "score")
+
+    def _nearest(self, queries: DataFrame, reach: float) -> DataFrame:
+        visits, host = self.visits(queries, reach), _searching(reach, self._settings)
+        schema = "query_id long, vec_id long, score double, gap float"
+        found = self._meet(self.rows, visits, host, schema)
+        best = found.groupBy("query_id", "vec_id").agg(
+            F.max("score").alias("score"), F.min("gap").alias("gap")
+        )
+        order = [-F.col("score"), "vec_id"]
+        return first_per_group(best, ["query_id"], order, self._settings.k, "rank")
+
+    def _descend(self, centroids: DataFrame, rows: DataFrame, host: _Host) -> DataFrame:
+        """Move the rows of the cells that were cut one level down. Few centroids go to the rows."""
+        spark, schema = rows.sparkSession, ", ".join(map(" ".join, rows.dtypes))
+        (components,) = centroids.agg(F.sum(F.size("embedding"))).first()
+        if not fits_broadcast(spark, components or 0):
+            return self._meet(centroids, rows, host, schema)
+        shared = spark.sparkContext.broadcast(centroids.toArrow().sort_by("vec_id"))
+        return map_partitions(rows, lambda own: _visit_copies(own, shared.value, host), schema)
+
+    def _meet(self, held: DataFrame, visitors: DataFrame, host: _Host, schema: str) -> DataFrame:
+        """Stream each cell's visitors past its rows. A much visited cell goes to several tasks."""
+        copies = F.ceil(F.count("*") / self._settings.task_visits).alias("copies")
+        demand = materialize(visitors.groupBy("cell").agg(copies))
+        demand, count = broadcast_if_few(demand, demand.count()), F.col("copies")
+        hosts = lookup(held, demand, "cell", "inner").withColumns(
+            {"copy": F.explode(F.sequence(F.lit(0), count - 1)), "visiting": F.lit(False)}
+        )
+        guests = lookup(visitors, demand, "cell", "inner").withColumns(
+            {"copy": F.pmod(F.xxhash64("vec_id", "embedding"), count), "visiting": F.lit(True)}
+        )
+        both = hosts.unionByName(guests).withColumn("site", F.xxhash64("cell", "copy"))
+        ordered = spread(both, "site").sortWithinPartitions("site", "visiting", "vec_id")
+        return map_partitions(ordered, lambda batches: _visit_sites(batches, host), schema)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part. Those of each length begin in one ``cell``."""
     vector = F.col("embedding")
     if rows.schema["embedding"].dataType.simpleString() != "array<float>":
         vector = vector.cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    return rows.where(usable).select(F.col("vec_id").cast("long"), vector.alias("embedding"))
-
-
-def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(rows.num_rows, -1)
-
-
-def _sample(rows: DataFrame, count: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(count)
-
-
-def _fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """Spherical k-means from distinct rows, so that a much repeated vector gets one centroid."""
-    points = np.unique(unit_rows(sample).astype(np.float32), axis=0)
-    count = max(1, min(count, len(points) // _SAMPLES_PER_LIST))
-    centroids = np.random.default_rng(_SEED).choice(points, count, replace=False)
-    for _ in range(_CENTROID_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest_lists(points, centroids, 1)[:, 0], points)
-        moved = sums.any(axis=1)
-        centroids[moved] = unit_rows(sums[moved])
-    return centroids
-
-
-def _nearest_lists(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, its ``count`` nearest centroids in order."""
-    nearest = []
-    for start in range(0, len(vectors), _ROWS_AT_ONCE):
-        cosines = unit_rows(vectors[start : start + _ROWS_AT_ONCE]).astype(np.float32) @ centroids.T
-        best = cosines.argmax(axis=1)[:, None] if count == 1 else np.argsort(-cosines, axis=1)
-        nearest.append(best[:, :count].astype(np.int32))
-    return np.vstack(nearest)
-
-
-@dataclass(frozen=True)
-class _Directory:
-    """Which list a vector belongs to, and which shards hold a list."""
-
-    centroids: np.ndarray
-    sizes: np.ndarray
-    shard_rows: int
-
-    @property
-    def starts(self) -> np.ndarray:
-        return np.cumsum(self.sizes) - self.sizes
-
-    def place(self, batch: pa.RecordBatch) -> dict:
-        """Stored rows with their shards. A row's hash picks its place within its list."""
-        numbers = batch["list"].to_numpy()
-        places = self.starts[numbers] + batch["hash"].to_numpy() % self.sizes[numbers]
-        return {
-            "shard": places // self.shard_rows,
-            "vec_id": batch["vec_id"],
-            "embedding": batch["embedding"],
-            "lists": lists(numbers, np.ones_like(numbers)),
-        }
-
-    def route(self, batch: pa.RecordBatch, probes: int) -> dict:
-        """Each query once for every shard that it needs, with its lists there, nearest first."""
-        numbers = _nearest_lists(_matrix(batch), self.centroids, probes).ravel()
-        starts, sizes = self.starts[numbers], self.sizes[numbers]
-        first = starts // self.shard_rows
-        spanned = ((starts + sizes - 1) // self.shard_rows - first + 1) * (sizes > 0)
-        shards, probe = ranges(first, spanned), np.repeat(np.arange(len(numbers)), spanned)
-        order = np.lexsort((shards, probe // probes))
-        shards, probe = shards[order], probe[order]
-        begins = np.flatnonzero(run_starts(shards) | run_starts(probe // probes))
-        queries = batch.take(probe[begins] // probes)
-        return {
-            "shard": shards[begins],
-            "vec_id": queries["vec_id"],
-            "embedding": queries["embedding"],
-            "lists": lists(numbers[probe], np.diff(begins, append=len(probe))),
-        }
-
-
-@dataclass(frozen=True)
-class _InvertedFile:
-    """All rows with their ``list``. Any ``fewest_probes`` lists hold more than k ids."""
-
-    rows: DataFrame
-    directory: _Directory
-    fewest_probes: int
-    settings: SearchSettings
-
-    @classmethod
-    def of(
-        cls, vectors: DataFrame, dimensions: int, count: int, settings: SearchSettings
-    ) -> "_InvertedFile":
-        list_count = math.isqrt(count)
-        sampled = min(4 * _SAMPLES_PER_LIST * list_count, settings.sample_values // dimensions + 1)
-        thinned = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, count // (4 * sampled)))) == 0
-        sample = _sample(vectors.where(thinned).union(vectors.limit(1)), sampled).toArrow()
-        centroids = _fit_centroids(_matrix(sample), list_count)
-
-        def file(batch: pa.RecordBatch) -> dict:
-            numbers = _nearest_lists(_matrix(batch), centroids, 1)[:, 0]
-            return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "list": numbers}
-
-        schema = f"{vectors.schema.toNullable().toDDL()}, list int"
-        filed = map_batches(vectors, file, schema)
-        rows = materialize(filed.withColumn("hash", F.xxhash64(F.monotonically_increasing_id())))
-        sizes, id_counts = np.zeros((2, len(centroids)), np.int64)
-        counted = rows.groupBy("list").agg(F.count("*"), F.count_distinct("vec_id"))
-        for number, size, id_count in counted.collect():
-            sizes[number], id_counts[number] = size, id_count
-        even_share = max(count // shuffle_partitions(rows.sparkSession), _MIN_SHARD_ROWS)
-        shard_rows = min(settings.shard_values // dimensions + 1, even_share)
-        fewest_probes = int(np.searchsorted(np.cumsum(np.sort(id_counts)), settings.k + 1)) + 1
-        return cls(rows, _Directory(centroids, sizes, shard_rows), fewest_probes, settings)
-
-    def probes_needed(self, queries: DataFrame) -> int:
-        """How many lists hold the target share of a sample's true neighbours."""
-        centroids, settings = self.directory.centroids, self.settings
-        asked = _sample(queries, settings.tuning_queries).toArrow()
-        if not asked.num_rows:
-            return len(centroids)
-        ranks = np.argsort(_nearest_lists(_matrix(asked), centroids, len(centroids)), axis=1)
-        truth = _true_neighbours(self.rows, asked, settings.k).select("query", "list").collect()
-        depths = sorted(ranks[query, number] + 1 for query, number in truth)
-        # Few queries prove little, so the quantile is raised by two standard errors.
-        share = settings.target_recall
-        place = math.ceil(share * len(depths) + 2 * math.sqrt(share * (1 - share) * len(depths)))
-        measured = depths[place] if place < len(depths) else len(centroids)
-        return int(min(max(measured, self.fewest_probes), len(centroids)))
-
-    def search(self, queries: DataFrame, probes: int) -> DataFrame:
-        directory, settings = self.directory, self.settings
-        dimensions = directory.centroids.shape[1]
-        layout = ColumnBlocks.of(dimensions, settings.block_columns, settings.significance, _SEED)
-
-        def dealt(rows: DataFrame, function, is_query: bool) -> DataFrame:
-            kind = rows.schema["embedding"].dataType.simpleString()
-            schema = f"shard long, vec_id long, embedding {kind}, lists array<int>"
-            return map_batches(rows, function, schema).withColumn("is_query", F.lit(is_query))
-
-        both = dealt(self.rows, directory.place, False).union(
-            dealt(queries, lambda batch: directory.route(batch, probes), True)
-        )
-        found = map_partitions(
-            spread(both, "shard").sortWithinPartitions("shard", "is_query", "vec_id"),
-            lambda batches: _search_shards(batches, layout, settings.k),
-            "query_id long, vec_id long, score double",
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            found.groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(nearest_first))
-            .where(F.col("rank") <= settings.k)
-            .select("query_id", "rank", "vec_id", "score")
-        )
-
-
-def _true_neighbours(rows: DataFrame, asked: pa.Table, k: int) -> DataFrame:
-    """Brute force for a bounded number of queries: each ``query`` by place, with its k rows."""
-    ids, directions = asked["vec_id"].to_numpy(), unit_rows(_matrix(asked))
+    return rows.where(usable).select(
+        F.size(vector).cast("long").alias("cell"),
+        F.col("vec_id").cast("long"),
+        vector.alias("embedding"),
+        F.lit(0).cast("float").alias("gap"),
+    )
 
-    def best_of(batch: pa.RecordBatch) -> dict:
-        cosines = directions @ unit_rows(_matrix(batch)).T
-        cosines[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
-        best = np.argpartition(-cosines, min(k, batch.num_rows) - 1)[:, :k]
-        queries, best = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
-        return {"query": queries, "score": cosines[queries, best], "list": batch["list"].take(best)}
 
-    found = map_batches(rows, best_of, "query int, score double, list int").where("score > -2")
-    return first_per_group(found, ["query"], [-F.col("score"), "list"], k)
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["embedding"].flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _search_shards(batches: Batches, layout: ColumnBlocks, k: int) -> Iterator[dict]:
-    """Hold one shard's rows at a time, and stream past them the queries that follow."""
+def _runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
+    """The values of some sorted keys, each with its rows in batches."""
 
-    def parts() -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
-            shards, asks = (batch[name].to_numpy(False) for name in ("shard", "is_query"))
-            begins = np.flatnonzero(run_starts(shards) | run_starts(asks))
+            columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+            begins = np.flatnonzero(np.any([run_starts(column) for column in columns], axis=0))
             for begin, length in zip(begins, np.diff(begins, append=batch.num_rows)):
-                yield (shards[begin], asks[begin]), batch.slice(begin, length)
-
-    held: dict[int, Shard] = {}
-    for (number, is_query), group in groupby(parts(), key=lambda part: part[0]):
-        if not is_query:
-            rows = pa.Table.from_batches([batch for _, batch in group])
-            numbers = pc.list_flatten(rows["lists"]).to_numpy()
-            held = {number: Shard(rows["vec_id"].to_numpy(), numbers, _matrix(rows), layout, k)}
-        elif number in held:
-            for _, batch in group:
-                probes = list(batch["lists"].to_numpy(zero_copy_only=False))
-                yield held[number].search(batch["vec_id"].to_numpy(), _matrix(batch), probes)
+                yield tuple(column[begin] for column in columns), batch.slice(begin, length)
+
+    return ((key, map(itemgetter(1), own)) for key, own in groupby(parts(), itemgetter(0)))
+
+
+def _served(serve: Callable[[pa.RecordBatch], dict], batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            yield serve(batch.slice(start, _ROWS_AT_ONCE))
+
+
+def _visit_sites(batches: Batches, host: _Host) -> Iterator[dict]:
+    serving = {}
+    for (site, visiting), own in _runs(batches, "site", "visiting"):
+        if not visiting:
+            serving = {site: host(pa.concat_batches(list(own)))}
+        elif site in serving:
+            yield from _served(serving[site], own)
+
+
+def _visit_copies(batches: Batches, held: pa.Table, host: _Host) -> Iterator[dict]:
+    for (cell,), own in _runs((batch.sort_by("cell") for batch in batches), "cell"):
+        rows = held.filter(pc.equal(held["cell"], cell))
+        if rows.num_rows:
+            yield from _served(host(pa.concat_batches(rows.to_batches())), own)
+
+
+def _centroids(rows: DataFrame, large: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The centroids of each large cell, as rows whose ``vec_id`` names the cell that they begin."""
+
+    def fit(batches: Batches) -> Iterator[dict]:
+        for (cell, parts, inseparable), own in _runs(batches, "cell", "parts", "inseparable"):
+            sample = _matrix(pa.concat_batches(list(own)))
+            # Rows that centroids have failed to part are dealt out among equal ones.
+            fitted = fit_centroids(sample, 1 if inseparable else parts)
+            centroids = fitted.repeat(parts, axis=0) if inseparable else fitted
+            count = len(centroids)
+            yield {"cell": [cell] * count, "vec_id": np.arange(count), "embedding": [*centroids]}
+
+    affordable = F.lit(settings.sample_values) / F.size("embedding") / _SAMPLES_PER_CENTROID
+    needed = 2 * F.col("count") / settings.shard_rows
+    parts = F.greatest(F.ceil(F.least(needed, affordable)), F.lit(2))
+    draw = F.pmod(F.xxhash64("cell", "vec_id", "embedding"), F.col("count"))
+    sample = (
+        lookup(rows, broadcast_if_few(large, large.count()), "cell", "inner")
+        .where(draw < _SAMPLES_PER_CENTROID * parts)
+        .select("cell", parts.alias("parts"), "inseparable", "embedding")
+        .distinct()
+    )
+    by_cell = sample.repartition("cell").sortWithinPartitions("cell")
+    fitted = map_partitions(by_cell, fit, "cell long, vec_id long, embedding array<float>")
+    named = {"vec_id": F.xxhash64("cell", "vec_id"), "gap": F.lit(0).cast("float")}
+    return fitted.withColumns(named)
+
+
+def _filing(k: int) -> _Host:
+    """Sends each row to its nearest centroid. Lots are drawn among equally near ones."""
+
+    def host(centroids: pa.RecordBatch):
+        def file(rows: pa.RecordBatch) -> dict:
+            kept = without_surplus_copies(rows["vec_id"].to_numpy(), _matrix(rows), k + 1)
+            rows = rows.take(kept)
+            ids, cells = (x["vec_id"].to_numpy().view(np.uint64) for x in (rows, centroids))
+            lots = combine_hashes(ids[:, None] ^ cells, kept.view(np.uint64)[:, None])
+            nearest = gaps_to(_matrix(centroids), _matrix(rows)) == 0
+            chosen = centroids["vec_id"].take(((lots | 1) * nearest).argmax(axis=1))
+            return {"cell": chosen, **{name: rows[name] for name in ("vec_id", "embedding", "gap")}}
+
+        return file
+
+    return host
+
+
+def _routing(reach: float) -> _Host:
+    """Sends each query to every centroid within reach."""
+
+    def host(centroids: pa.RecordBatch):
+        def route(queries: pa.RecordBatch) -> dict:
+            gaps = gaps_to(_matrix(centroids), _matrix(queries))
+            rows, cells = np.nonzero(gaps <= reach)
+            return {
+                "cell": centroids["vec_id"].take(cells),
+                **{name: queries[name].take(rows) for name in ("vec_id", "embedding")},
+                "gap": np.maximum(gaps[rows, cells], queries["gap"].to_numpy()[rows]),
+            }
+
+        return route
+
+    return host
+
+
+def _searching(reach: float, settings: SearchSettings) -> _Host:
+    """Finds each query's nearest rows in a shard."""
+    layouts: dict[int, ColumnBlocks] = {}
+
+    def host(rows: pa.RecordBatch):
+        vectors = _matrix(rows)
+        if (length := vectors.shape[1]) not in layouts:
+            layouts.clear()
+            width, significance = settings.block_columns, settings.significance
+            layouts[length] = ColumnBlocks.of(length, width, significance, _SEED)
+        ids = rows["vec_id"].to_numpy()
+        shard = Shard(ids, vectors, layouts[length], settings.k, settings.list_rows)
+
+        def search(queries: pa.RecordBatch) -> dict:
+            askers, found, scores, gaps = shard.search(
+                queries["vec_id"].to_numpy(), _matrix(queries), reach
+            )
+            return {
+                "query_id": queries["vec_id"].take(askers),
+                "vec_id": found,
+                "score": scores,
+                "gap": np.maximum(gaps, queries["gap"].to_numpy()[askers]),
+            }
+
+        return search
+
+    return host

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from paperkite.llm import queries
-from paperkite.llm.dimension_scan import ColumnBlocks
-from paperkite.llm.vector_search import SearchSettings, nearest_neighbours
+from paperkite.llm.dimension_scan import ColumnBlocks, Shard
+from paperkite.llm.vector_search import SearchSettings, VectorIndex, nearest_neighbours
 from tests.helpers import frame, tuples
 from tests.llm.corpora import stored
 
@@ -35,11 +35,48 @@ def test_recall_holds_for_queries_beyond_the_tuning_sample(spark, spread):
     centres = chance.standard_normal((20, 48))[chance.integers(0, 20, 4000)]
     rows = list(enumerate((centres + spread * chance.standard_normal(centres.shape)).tolist()))
     vectors = frame(spark, SCHEMA, rows)
-    settings = SearchSettings(block_columns=16, tuning_queries=100, shard_values=48 * 300)
+    settings = SearchSettings(block_columns=16, tuning_rows=100, shard_rows=300)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), settings)
     assert recall(tuples(found), rows, 10) >= 0.95
 
 
+def clustered(count, clusters, dimensions):
+    chance = np.random.default_rng(count)
+    centres = chance.standard_normal((clusters, dimensions))[chance.integers(0, clusters, count)]
+    return centres + 0.4 * chance.standard_normal(centres.shape)
+
+
+def test_queries_on_clusters_visit_few_shards_however_many_they_are(spark, as_if_large):
+    rows = list(enumerate(clustered(12_000, 60, 32).tolist()))
+    vectors = frame(spark, SCHEMA, rows)
+    # So small a sample allows 24 centroids at a time, and the cells are cut more than once.
+    settings = SearchSettings(shard_rows=250, sample_values=32 * 32 * 24, task_visits=2_000)
+    index, asked = VectorIndex(vectors, settings), vectors.where("vec_id % 40 = 0")
+    shards = index.rows.groupBy("cell").count()
+    assert sum(size for _, size in tuples(shards) if size <= 250) == len(rows)
+    assert index.visits(asked, index.reach).count() < 0.1 * asked.count() * shards.count()
+    found = tuples(index.search(asked))
+    assert recall(found, rows, 40) >= 0.95
+    assert tuples(index.search(asked.where("vec_id < 400"))) == found[:50]
+
+
+def test_most_components_of_distant_rows_are_never_read():
+    vectors, ids = clustered(4_000, 40, 64), np.arange(4_000)
+    shard = Shard(ids, vectors, ColumnBlocks.of(64, 16, 0.002, seed=1), k=5, list_rows=64)
+    shard.search(ids[:100], vectors[:100], reach=math.inf)
+    assert shard.pairs_probed == 100 * 4_000
+    assert shard.components_read < 0.3 * 64 * shard.pairs_probed
+
+
+def test_each_length_is_searched_among_its_own_and_parallel_vectors_span_shards(spark):
+    rows = [(n, [2.0**n, 0.0]) for n in range(300)] + [(300, [1.0] * 3), (301, [-2.0] * 3)]
+    vectors = frame(spark, SCHEMA, rows)
+    index = VectorIndex(vectors, SearchSettings(k=2, shard_rows=100))
+    assert max(tuples(index.rows.groupBy("cell").count(), "count")) <= (100,)
+    found = tuples(index.search(vectors.where("vec_id IN (1, 300)")))
+    assert found == [(1, 1, 0, 1.0), (1, 2, 2, 1.0), (300, 1, 301, pytest.approx(-1))]
+
+
 def test_a_partial_distance_exceeds_its_allowed_share_as_rarely_as_stated():
     layout = ColumnBlocks.of(64, 16, significance=0.01, seed=1)
     gaps = layout.split(np.random.default_rng(2).standard_normal((50_000, 64)))
@@ -52,7 +89,7 @@ def test_a_hot_vector_spans_shards_and_ties_go_to_smaller_ids(spark):
     others = np.random.default_rng(3).standard_normal((600, 8)).tolist()
     rows = [(n, [0.1] * 8 if n % 2 else others[n]) for n in range(600)]
     vectors = frame(spark, SCHEMA, rows)
-    small_shards = SearchSettings(shard_values=400)
+    small_shards = SearchSettings(shard_rows=50)
     found = nearest_neighbours(vectors, vectors.where("vec_id = 5"), small_shards)
     assert tuples(found, "rank", "vec_id") == list(enumerate([1, 3, 7, 9, 11], 1))
 
