@@ -1,21 +1,25 @@
 """License statements in texts, found by ordered signature rules.
 
 A text is reduced to its words with single spaces between them, so that case, punctuation and line
-breaks do not matter. Each rule is a pattern over such text, gated by keywords: it runs only if the
-text has one of them, and most texts have none. Where detections overlap, one that lies inside
-another gives way to it unless its priority is higher, and partial overlaps go by priority, length
-and the order of the rules.
+breaks do not matter. Typeset words are *folded* as well, so neither do curly quotes, no-break
+spaces, ligatures or Chinese text right beside them. Each rule is a pattern over such text, gated by
+keywords: it runs only if the text has one of them, and most texts have none. Where detections
+overlap, one that lies inside another gives way to it unless its priority is higher, and partial
+overlaps go by priority, length and the order of the rules.
 """
 
 import re
-from bisect import bisect_left
+import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache
 from importlib.resources import files
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,12 @@ from paperkite.llm.words import ASCII_WORD_BYTES
 _SCANNED = """doc_id long, n_words long, detections array<struct<
     rule: string, label: string, priority: int, start: long, end: long, suppressed_by: string>>"""
 
+# The UTF-8 of any character but those of ASCII and the small letters of Latin-1.
+_TYPESET = re.compile(rb"[\xc2\xc4-\xf4]|\xc3[\x80-\x9e\xb7]")
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}"
+_FOLDED_WORD = rf"(?V1)[{_UNSPACED}]|[[\p{{L}}\p{{N}}\p{{M}}]--[{_UNSPACED}]]+"
+_REMEMBERED_WORDS = 1 << 16
+
 # The kinds of rule, by how surely a match means that the text itself is under the license.
 PRIORITIES = {
     "denial": 100,
@@ -42,7 +52,8 @@ PRIORITIES = {
 class Rule:
     """A signature of a license. Every match must hold one of the keywords as a whole word.
 
-    A rule without a label detects nothing itself and only suppresses what it covers.
+    A rule without a label detects nothing itself and only suppresses what it covers. One that is
+    not ``folded`` sees the words as they are counted, with only A-Z lower-cased.
     """
 
     name: str
@@ -50,6 +61,7 @@ class Rule:
     priority: int
     keywords: tuple[str, ...]
     pattern: str
+    folded: bool = True
 
 
 def read_rules(text: str) -> tuple[Rule, ...]:
@@ -114,16 +126,25 @@ class _Detection:
     end: int
     suppressed_by: str | None = None
 
-    def described(self) -> tuple:
-        rule = self.rule
-        return rule.name, rule.label, rule.priority, self.start, self.end, self.suppressed_by
+    def described(self, edges: Sequence[int]) -> tuple:
+        """With the range of the counted words that the folded ones lie in."""
+        rule, start, end = self.rule, bisect_right(edges, self.start), bisect_left(edges, self.end)
+        return rule.name, rule.label, rule.priority, start - 1, end, self.suppressed_by
+
+
+def fold(word: bytes) -> tuple[bytes, ...]:
+    """The plain words in a typeset one. Each character of a script without spaces is a word."""
+    # Symbols go first, or a trade mark sign would turn into letters.
+    text = regex.sub(r"\p{Cf}", "", regex.sub(r"[\p{S}\u200b]", " ", word.decode()))
+    text = unicodedata.normalize("NFKC", text).lower()
+    return tuple(part.encode() for part in regex.findall(_FOLDED_WORD, text))
 
 
 class Scanner:
     """Rules made ready for scanning. A pattern is compiled when its keyword first turns up."""
 
     def __init__(self, rules: Sequence[Rule]) -> None:
-        self._rules = rules
+        self._rules, self._fold = rules, lru_cache(_REMEMBERED_WORDS)(fold)
         self._patterns: dict[int, re.Pattern] = {}
         self._gated: dict[bytes, list[int]] = defaultdict(list)
         for order, rule in enumerate(rules):
@@ -132,16 +153,26 @@ class Scanner:
         self._keywords = frozenset(self._gated)
 
     def scan(self, text: bytes) -> dict:
-        words = text.translate(ASCII_WORD_BYTES).split()
+        words = folded = text.translate(ASCII_WORD_BYTES).split()
+        # Where each counted word begins among the folded ones, and where the last ends.
+        edges: Sequence[int] = range(len(words) + 1)
         present = self._keywords.intersection(words)
+        if not text.isascii() and _TYPESET.search(text):
+            parts = [(word,) if word.isascii() else self._fold(word) for word in words]
+            folded = list(chain.from_iterable(parts))
+            edges = list(accumulate(map(len, parts), initial=0))
+            present |= self._keywords.intersection(folded)
         opened = {order for word in present for order in self._gated[word]}
-        found = list(self._detect(words, opened)) if opened else []
+        literal = {order for order in opened if not self._rules[order].folded}
+        found = list(self._detect(folded, opened - literal))
+        for detection in self._detect(words, literal):
+            found.append(replace(detection, start=edges[detection.start], end=edges[detection.end]))
         found.sort(key=lambda x: (x.start, -x.end, -x.rule.priority, x.order))
         _suppress(found)
-        return {"n_words": len(words), "detections": [x.described() for x in found]}
+        return {"n_words": len(words), "detections": [x.described(edges) for x in found]}
 
     def _detect(self, words: list[bytes], opened: set[int]) -> Iterator[_Detection]:
-        spaced = b" " + b" ".join(words) + b" "
+        spaced = b" " + b" ".join(words) + b" " if opened else b""
         spaces: list[int] = []
         for order in opened:
             rule = self._rules[order]

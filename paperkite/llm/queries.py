@@ -171,8 +171,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and where the base phrases stand in it."""
     priority = licenses.PRIORITIES["notice"]
     base_rules = [
-        licenses.Rule("base", label, priority, (max(phrase.split(), key=len),), phrase)
-        for phrase, label in BASE_PHRASES.items()
+        licenses.Rule("base", label, priority, (max(words.split(), key=len),), words, folded=False)
+        for words, label in BASE_PHRASES.items()
     ]
     docs = table(spark, data_dir, "documents")
     base = F.filter("detections", lambda detection: detection["rule"] == "base")

@@ -1,6 +1,7 @@
 """License rules on known statements, the prefilter against running every rule, and the SQL."""
 
 import re
+import unicodedata
 
 import pytest
 from hypothesis import given, settings
@@ -8,9 +9,8 @@ from hypothesis import strategies as st
 
 from paperkite.llm import queries
 from paperkite.llm.licenses import RULES, Rule, Scanner, scan_licenses
-from paperkite.llm.words import ASCII_WORD_BYTES
 from tests.helpers import assert_same_rows, records, run_sql, tuples
-from tests.llm.corpora import documents, odd_rows, text_of
+from tests.llm.corpora import documents, odd_rows, stored, text_of
 
 BSD = """Redistribution and use in source and binary forms, with or without
 modification, are permitted"""
@@ -36,10 +36,39 @@ STATEMENTS = {
     "Creative Commons Attribution 4.0 International": ["cc-by"],
     "Dual: Mozilla Public License 2.0 or the ISC license": ["isc", "mpl-2"],
     "Tous droits réservés.": ["all-rights-reserved"],
+    "TOUS DROITS RÉSERVÉS": ["all-rights-reserved"],
+    "©2024本站版权所有": ["all-rights-reserved"],
+    "Licensed under the “MIT License”.": ["mit"],
+    "本项目采用MIT License。": ["mit"],
+    "ＭＩＴ Li\N{SOFT HYPHEN}cense™—or the ISC license": ["isc", "mit"],
+    "CC\N{NO-BREAK SPACE}BY\N{NON-BREAKING HYPHEN}SA 4.0": ["cc-by-sa"],
     "This is not released under the MIT License.": [],
     "It is GPL-compatible, and not in the public domain.": [],
     "Er kam mit dem Zug vom MIT.": [],
 }
+PATTERNS = [re.compile(f" (?:{rule.pattern})(?= )") for rule in RULES]
+
+
+def all_matches(text):
+    """Every rule that matches, with the words it covers, found without any keyword."""
+    plain = unicodedata.normalize("NFKC", re.sub("[™\N{SOFT HYPHEN}]", "", text)).lower()
+    spaced = " ".join(["", *re.findall(r"[一-龥]|[^\W_一-龥]+", plain), ""])
+    return [
+        (rule, set(range(*(spaced.count(" ", 0, edge) for edge in match.span()))))
+        for rule, pattern in zip(RULES, PATTERNS)
+        for match in pattern.finditer(spaced)
+    ]
+
+
+def naive_verdict(text):
+    """The labels and the score, holding every match against every other."""
+    ranked, winners = sorted(all_matches(text), key=lambda x: (-x[0].priority, -len(x[1]))), []
+    for place, (rule, words) in enumerate(ranked):
+        contained = any(words <= other for _, other in ranked[:place])
+        if not contained and not any(words & other for _, other in winners):
+            winners.append((rule, words))
+    labelled = [rule for rule, _ in winners if rule.label]
+    return sorted({x.label for x in labelled}), max([0, *(x.priority for x in labelled)]) / 100
 
 
 def standing(scanner, text):
@@ -55,8 +84,7 @@ def test_known_statements(text):
 def test_the_prefilter_holds_back_no_match():
     assert len(RULES) > 250
     for text in STATEMENTS:
-        spaced = b" %s " % b" ".join(text.encode().translate(ASCII_WORD_BYTES).split())
-        ungated = {x.name for x in RULES if re.search(f" (?:{x.pattern}) ".encode(), spaced)}
+        ungated = {rule.name for rule, _ in all_matches(text)}
         assert {name for name, *_ in Scanner(RULES).scan(text.encode())["detections"]} == ungated
 
 
@@ -103,6 +131,23 @@ def test_base_phrases_count_even_where_a_longer_statement_wins(spark, tmp_path):
     ]
 
 
+def test_folding_changes_neither_word_places_nor_base_phrases(spark, tmp_path):
+    text = "— 本站：under the “MIT License” … cc by nc"
+    docs = documents(spark, [(1, text)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.license_findings(spark, str(tmp_path)).drop("score")
+    assert tuples(found) == [(1, 9, 1, 6, 6, "cc-by-nc", "cc-by-nc,mit")]
+    (first, *_) = records(scan_licenses(docs))[0]["detections"]
+    assert (first["label"], first["start"], first["end"]) == ("mit", 3, 5)
+
+
+def test_labels_and_scores_equal_a_naive_scan(spark, data_root):
+    rows = stored(data_root / "sf0.01", "documents", "doc_id", "text")
+    rows += enumerate((f"{a} {b}" for a in STATEMENTS for b in STATEMENTS), 1_000_000)
+    found = tuples(scan_licenses(documents(spark, rows)), "doc_id", "labels", "score")
+    assert_same_rows(found, [(doc_id, *naive_verdict(text or "")) for doc_id, text in rows])
+
+
 def test_query_matches_its_sql(spark, data_dir):
     expected = run_sql(data_dir, queries.BASE_PHRASE_PLACES_SQL)
     found = queries.license_findings(spark, data_dir)
