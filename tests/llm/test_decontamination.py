@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 
 import hypothesis
@@ -12,13 +13,12 @@ from hypothesis import strategies as st
 from paperkite.llm import queries
 from paperkite.llm.decontamination import (
     LeakSettings,
-    common_subsequence,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
-    longest_run,
 )
 from paperkite.llm.latent_space import randomized_svd
+from paperkite.llm.leak_checks import Item, LeakRules, common_subsequence, longest_run
 from tests.helpers import frame, records, tuples
 from tests.llm.corpora import documents, odd_rows, prose, stored, text_of
 
@@ -147,6 +147,39 @@ def test_verbatim_items_and_excerpts_are_found_whatever_their_cosine(spark):
     assert min(tuples(leaks, "cosine")) < (0.99,)
 
 
+def test_short_items_are_matched_whole_and_ordinary_ones_only_reported(spark):
+    items = ["who painted the blue rider".split(), ["w1", "w2"], ["zanzibar", "quokka"]]
+    rows = [(1, hidden(items[0], 1)), (2, hidden(items[0][::-1], 2)), (3, hidden(items[0][1:], 3))]
+    rows += [(4, "Zanzibar, quokka!"), (5, "w1 w2"), *((n, text_of(n, 200)) for n in range(6, 600))]
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    leaks = find_leaks(docs, benchmark).where("item_id != 1 or doc_id = 5")
+    assert tuples(leaks, "doc_id", "kind") == [(1, "short"), (4, "short"), (5, "phrase")]
+    assert tuples(docs.subtract(drop_contaminated(docs, benchmark)), "doc_id") == [(1,), (4,)]
+
+
+def test_paraphrase_recall_against_checking_every_region_is_the_same_in_any_shards(spark):
+    def reworded(words):
+        own = [f"other{n}" if chance.random() < 0.35 else word for n, word in enumerate(words)]
+        return [f"aside{n}" if n % 12 == 11 else word for n, word in enumerate(own)]
+
+    chance = random.Random(5)
+    texts = [hidden(reworded(ITEMS[n % 30]) * (n < 150), n).split() for n in range(300)]
+    holders, expected = Counter(word for text in texts for word in set(text)), set()
+    for item_id, words in enumerate(ITEMS):
+        item = Item(words, np.log([301 / (1 + holders[word]) for word in words]) + 0.25, [])
+        for doc_id, text in enumerate(texts):
+            regions = (text[start : start + 96 + len(words)] for start in range(0, len(text), 32))
+            if any(item.check(region, LeakRules()) for region in regions):
+                expected.add((doc_id, item_id))
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    whole, sharded = (
+        tuples(find_leaks(docs, benchmark_of(spark), settings), "doc_id", "item_id", "common_share")
+        for settings in (LeakSettings(), LeakSettings(group_bytes=1500))
+    )
+    assert whole == sharded
+    assert len({row[:2] for row in whole} & expected) >= 0.9 * len(expected) > 60
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark_of(spark)).isEmpty()
     for items in ([], [[]]):
