@@ -38,6 +38,7 @@ from paperkite.session import (
 CELL_STRETCHES = 10_000
 
 _FINDING = f"{TEXT_KEY_SCHEMA}, start int, end int, head long, window long"
+_CUT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 
 
 def remove_repeats(
@@ -47,12 +48,23 @@ def remove_repeats(
 
     The table is indexed in ``batches`` parts, which changes no result. Repeats never cross
     documents, may overlap or lie in one document, and are judged on the input, so no occurrence
-    survives. The result is that of ``cut_spans``. To deduplicate a growing corpus, keep a
-    ``SuffixIndex`` and call ``repeated_spans`` and ``cut_spans`` yourself.
+    survives. The result is that of ``cut_spans``. For a growing corpus, see ``add_and_cut``.
     """
     return cut_spans(docs, _spans_of_table(docs, min_bytes, batches, cell_stretches))
 
 
+def add_and_cut(index: SuffixIndex, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Index a batch, and cut from it what it repeats of itself or of the ``earlier`` batches.
+
+    The result is that of ``cut_spans`` for the batch. Of the earlier documents, only those in which
+    the merge scan found one of its heads are looked at again.
+    """
+    index.add(batch)
+    corpus = batch.select("doc_id", "text").union(earlier.select("doc_id", "text"))
+    spans = keeping_only_result(repeated_spans)
+    return cut_spans(batch, spans(corpus, index.latest_matches(), index.shape.window_bytes))
+
+
 @keeping_only_result
 def _spans_of_table(docs: DataFrame, min_bytes: int, batches: int, cell_size: int) -> DataFrame:
     return repeated_spans(docs, _matches_of_table(docs, min_bytes, batches), min_bytes, cell_size)
@@ -79,7 +91,8 @@ def repeated_spans(
     content = ["head", "digest"]
     # Any occurrence can stand for a stretch; these aggregates all take theirs from the same row.
     place = [F.first(name).alias(name) for name in (*TEXT_KEY, "start", "length")]
-    stretches = materialize(matches.groupBy(content).agg((F.count("*") == 1).alias("once"), *place))
+    once = F.expr("count(*) = 1 AND max(surplus) = 0").alias("once")
+    stretches = materialize(matches.groupBy(content).agg(once, *place))
     copied = lookup(matches, stretches.where("not once").select(content), content, "semi")
     heads = (
         stretches.groupBy("head")
@@ -93,7 +106,7 @@ def repeated_spans(
             "divided": F.col("cells") > 1,
         }
     )
-    fetched = _with_bytes(keyed_texts(docs), wanted)
+    fetched = _with_bytes(keyed_texts(docs), materialize(wanted))
     by_cell = fetched.repartition("cell").sortWithinPartitions("cell")
 
     def compare(batches: Batches) -> Iterator[dict]:
@@ -106,7 +119,7 @@ def repeated_spans(
     across = lookup(passed_on, in_several_cells, ["head", "window"], "semi")
     span = [*TEXT_KEY, "start", "end"]
     return (
-        copied.withColumn("end", F.col("start") + F.col("length"))
+        copied.withColumn("end", F.expr("start + length + surplus"))
         .select(span)
         .union(findings.where("window is null").select(span))
         .union(across.select(span))
@@ -117,9 +130,10 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
 
     The ranges are maximal and in order, each a ``start`` and an exclusive ``end``. A cut may fall
-    inside a character, hence bytes. A null text counts as empty, and a text of any length whole.
-    Repeated rows are repeats of each other, and each gets its result. Null ids take part, other
-    columns are ignored, and an empty table gives no rows.
+    inside a character, hence bytes. A null text counts as empty, and a text of any length whole; a
+    run of one character repeats itself once it is longer than a window. Repeated rows are repeats
+    of each other, and each gets its result. Null ids take part, other columns are ignored, and an
+    empty table gives no rows. ``spans`` are read twice, so they should be a stored table.
     """
 
     def cut(batch: pa.RecordBatch) -> list[dict]:
@@ -135,11 +149,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     by_text = spans.groupBy(*TEXT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
     rows = lookup(keyed_texts(docs), by_text, TEXT_KEY, nulls_match=True)
-    return map_batches(
-        rows.select("doc_id", F.col("text").cast("binary").alias("data"), "spans"),
-        cut,
-        "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary",
-    )
+    data = F.col("text").cast("binary").alias("data")
+    return map_batches(rows.select("doc_id", data, "spans"), cut, _CUT)
 
 
 def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:

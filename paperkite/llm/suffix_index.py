@@ -3,7 +3,8 @@
 A *window* is a run of bytes as long as the shortest repeat of interest. Each window is anchored
 at the suffix whose first bytes, its *head*, hash lowest among those in the window. Equal windows
 choose equal heads, so it is enough to index the anchored suffixes, about one in eighty. An entry
-stands for the *stretch* of text made by all the windows anchored at its suffix.
+stands for the *stretch* of text made by all the windows anchored at its suffix. Periodic text
+gives the same stretch over and over; that is one entry, with the ``surplus`` bytes of the others.
 
 Each new batch gets a suffix array: its entries in the byte order of their heads, in shards. It is
 scanned in merged order with every existing level, where suffixes with equal heads come to lie side
@@ -13,7 +14,7 @@ that. Levels are bucketed alike, so neither the scan nor a merge shuffles them.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -28,9 +29,10 @@ from paperkite.filesystem import FileSystem
 from paperkite.llm.batches import map_batches, run_starts
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
 from paperkite.llm.words import combine_hashes, eight_byte_runs
+from paperkite.operators.joins import lookup, probably_listed
 from paperkite.session import DROP_SHUFFLE_FILES, with_defaults
 
-_STRETCH = f"{TEXT_KEY_SCHEMA}, start int, length int, digest long"
+_STRETCH = f"{TEXT_KEY_SCHEMA}, start int, length int, surplus int, digest long"
 _ENTRY = f"shard int, head binary, {_STRETCH}, paired boolean"
 _MATCH = f"head long, {_STRETCH}"
 
@@ -118,8 +120,18 @@ class SuffixIndex:
 
     def matches(self) -> DataFrame:
         """Each stretch whose head is also that of another, once, with a hash for the ``head``."""
-        paths = [f"{self._path(number + 1)}/matches" for number in range(self.batch_count)]
-        return self._spark.read.schema(_MATCH).parquet(*paths)
+        return self._matches_of(range(1, self.batch_count + 1))
+
+    def latest_matches(self) -> DataFrame:
+        """The ``matches`` whose head the latest batch has. Few of the others are shuffled."""
+        latest = self.batch_count
+        own, earlier = self._matches_of([latest]), self._matches_of(range(1, latest))
+        heads = own.select("head")
+        return own.union(lookup(probably_listed(earlier, heads), heads.distinct(), "head", "semi"))
+
+    def _matches_of(self, batches: Iterable[int]) -> DataFrame:
+        paths = [f"{self._path(number)}/matches" for number in batches]
+        return self._spark.read.schema(_MATCH).parquet(*paths).fillna({"surplus": 0})
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{_BATCH_PREFIX}{number:06d}"
@@ -171,7 +183,7 @@ def _merge_scan(entries: DataFrame, newest: int) -> DataFrame:
     return (
         entries.withColumn("found", found)
         .where("found")
-        .select(F.xxhash64(head).alias("head"), *TEXT_KEY, "start", "length", "digest")
+        .select(F.xxhash64(head).alias("head"), *TEXT_KEY, "start", "length", "surplus", "digest")
     )
 
 
@@ -185,7 +197,7 @@ def _entries(texts: DataFrame, shape: IndexShape) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> dict:
         data, lengths = joined_bytes(batch["text"])
-        rows, anchors, starts, ends = _stretches(data, lengths, shape)
+        rows, anchors, starts, ends, surplus = _stretches(data, lengths, shape)
         heads = [data[anchor : anchor + shape.head_bytes] for anchor in anchors.tolist()]
         spans = zip(starts.tolist(), ends.tolist())
         digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans]
@@ -199,15 +211,16 @@ def _entries(texts: DataFrame, shape: IndexShape) -> DataFrame:
             **{name: batch[name].take(rows) for name in TEXT_KEY},
             "start": starts - (np.cumsum(lengths) - lengths)[rows],
             "length": ends - starts,
+            "surplus": surplus,
             "digest": np.array(digests, np.uint64).view(np.int64),
-            "paired": counts[kinds] > 1,
+            "paired": (counts[kinds] > 1) | (surplus > 0),
         }
 
     return map_batches(texts.where(F.octet_length("text") >= shape.window_bytes), describe, _ENTRY)
 
 
 def _stretches(data: bytes, lengths: np.ndarray, shape: IndexShape) -> tuple[np.ndarray, ...]:
-    """The text, anchor, start and end of each stretch in texts that are at least a window long."""
+    """The text, anchor, start, end and surplus of each stretch, in texts of a window or more."""
     head_hashes = window_hashes(data, shape.head_bytes)
     # With the place in the low bits, a minimum names its place, and ties go to the leftmost.
     low_bits = np.uint64(32)
@@ -223,7 +236,21 @@ def _stretches(data: bytes, lengths: np.ndarray, shape: IndexShape) -> tuple[np.
     last = np.minimum(np.r_[starts[1:], len(lowest)] - 1, last_windows[rows])
     inside = starts <= last
     anchors = lowest[starts[inside]].astype(np.uint32).astype(np.int64)
-    return rows[inside], anchors, starts[inside], last[inside] + shape.window_bytes
+    rows, starts, ends = rows[inside], starts[inside], last[inside] + shape.window_bytes
+    fresh = ~_like_the_one_before(head_hashes, rows, starts, ends - starts, shape.head_bytes)
+    surplus = ends[np.roll(fresh, -1)] - ends[fresh]
+    return rows[fresh], anchors[fresh], starts[fresh], ends[fresh], surplus
+
+
+def _like_the_one_before(
+    hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
+    """Which stretches repeat the last one of their text, given hashes of runs of ``width``."""
+    alike = np.flatnonzero(~run_starts(rows) & ~run_starts(lengths))
+    for offset in range(0, lengths.max(), width):
+        place = np.minimum(offset, lengths[alike] - width)
+        alike = alike[hashes[starts[alike] + place] == hashes[starts[alike - 1] + place]]
+    return np.bincount(alike, minlength=len(rows)) > 0
 
 
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -52,6 +52,7 @@ def patchwork(width):
 
     texts = ["|".join(piece() for _ in range(chance.randint(1, 5))) for _ in range(60)]
     texts += ["a" * width, "b" * (width + 1), "cd" * width, f"x{'efg' * width}y"]
+    texts += [f"{'h' * 3 * width}|{'h' * width}", f"{source[:9] * width}{source[: 2 * width]}"]
     return list(enumerate(texts))
 
 
@@ -88,6 +89,14 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_index_object(spark,
         SuffixIndex(spark, location, IndexShape(61, 16, buckets=2))
 
 
+def test_ten_megabytes_of_one_character_are_one_entry_and_one_span(spark, tmp_path):
+    docs = documents(spark, [(1, "=" * 10_000_000)])
+    index = SuffixIndex(spark, str(tmp_path), IndexShape(buckets=2))
+    index.add(docs)
+    assert index.matches().count() == 1
+    assert tuples(repeated_spans(docs, index.matches(), 200), "start", "end") == [(0, 10_000_000)]
+
+
 def test_an_empty_table_has_no_cuts(spark):
     assert remove_repeats(documents(spark, []), batches=2).isEmpty()
 
