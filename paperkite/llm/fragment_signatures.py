@@ -7,6 +7,10 @@ those. Each shingle has a code of ``bits`` bits, and each non-zero mask picks th
 whose codes have odd parity under it. Fewer than ``bits`` codes are all even under some mask, so
 the sets are equal in that fragment. After Pagh, "Locality-sensitive hashing without false
 negatives" (2016).
+
+Each signature comes with the *parity* of its part, in which every shingle flips one of 64 bits. In
+that part the two sets' parities differ in fewer than ``bits`` places, and those of a chance
+collision seldom do.
 """
 
 import numpy as np
@@ -16,7 +20,7 @@ from paperkite.llm.words import combine_hashes
 
 
 def signatures(members: np.ndarray, similarity: Similarity, bits: int) -> np.ndarray:
-    """A set's signatures, for itself and for the smaller sets that it may be linked with."""
+    """A row of signatures, also for meeting smaller sets, and a row of their parities."""
     shared, whole = similarity.ratio
     # A linked pair differs in no more shingles than its smaller set allows.
     most = len(members) * (whole - shared) // shared
@@ -26,7 +30,7 @@ def signatures(members: np.ndarray, similarity: Similarity, bits: int) -> np.nda
         if bits * parts > least:
             found.append(_signatures_in(members, parts, bits))
         if bits * parts > most:
-            return np.concatenate(found).view(np.int64)
+            return np.hstack(found).view(np.int64)
         parts += 1 + parts // 8
 
 
@@ -35,9 +39,12 @@ def _signatures_in(members: np.ndarray, parts: int, bits: int) -> np.ndarray:
     part, code = np.divmod(values % np.uint64(parts * codes), np.uint64(codes))
     sums = np.zeros((parts, codes + 1), np.uint64)
     np.add.at(sums, (part, code + np.uint64(1)), values)
+    parities = np.zeros(parts, np.uint64)
+    np.bitwise_xor.at(parities, part, np.uint64(1) << (values >> np.uint64(58)))
     # The Walsh-Hadamard transform gives, for every mask, the even codes' sum less the odd ones'.
     for _ in range(bits):
         even, odd = sums[:, ::2], sums[:, 1::2]
         sums = np.hstack([even + odd, even - odd])
     contents = (sums[:, :1] - sums[:, 1:]).ravel()
-    return combine_hashes(contents, np.arange(len(contents), dtype=np.uint64) + (parts << 32))
+    keys = combine_hashes(contents, np.arange(len(contents), dtype=np.uint64) + (parts << 32))
+    return np.array([keys, parities.repeat(codes)])

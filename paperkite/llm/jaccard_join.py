@@ -13,29 +13,19 @@ Where even the first shingles are common to a crowd, as in templated text, its s
 by hashes of at least 56 bits.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperkite.llm import fragment_signatures, linking
-from paperkite.llm.batches import (
-    Batches,
-    lists,
-    map_batches,
-    map_partitions,
-    no_rows,
-    ranges,
-    run_starts,
-    sum_arrays,
-)
+from paperkite.llm.batches import lists, map_batches, no_rows, sum_arrays
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
-from paperkite.llm.linking import PAIR, DistinctSets, Postings, Similarity
+from paperkite.llm.linking import PAIR, DistinctSets, Keys, Postings, Similarity
 from paperkite.llm.words import shingle_sets, spaced_words
 from paperkite.operators.joins import lookup, spread
 from paperkite.session import keeping_only_result, materialize
@@ -44,7 +34,6 @@ from paperkite.session import keeping_only_result, materialize
 _CELLS = 256
 _CLASSES = 255
 _CLASS_SHIFT = np.uint64(56)
-_POSTINGS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -54,7 +43,7 @@ class JoinSettings(Similarity):
     ``fragments`` divides 256. ``counters`` sizes the sketch of shingle frequencies, which is
     broadcast at one byte each; more of them spare work on a larger corpus. Sets that would meet
     more than ``crowd_size`` groups on one shingle meet on signatures. Each of ``signature_bits``
-    nearly doubles their number, and makes them more telling.
+    nearly doubles their number, and lets them cover larger fragments.
     """
 
     fragments: int = 8
@@ -88,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     """
     join = _Join(docs, settings)
     groups = linking.grouped(join.links(join.prefixes.central_pairs()))
-    crowd = join.crowd(groups)
+    crowd = join.prefixes.crowd(groups, settings.crowd_size)
     if crowd is not None:
         groups = join.signatures(crowd).components(groups, join.links)
     return join.sets.named_groups(join.prefixes.components(groups, join.links, crowd))
@@ -105,7 +94,7 @@ def similar_pairs(
     """
     join = _Join(docs, settings)
     groups = no_rows(docs.sparkSession, "node long, component long")
-    crowd, within = join.crowd(groups), groups.toDF(*PAIR)
+    crowd, within = join.prefixes.crowd(groups, settings.crowd_size), groups.toDF(*PAIR)
     if crowd is not None:
         within = join.signatures(crowd).meetings(groups).all_pairs()
         groups = crowd.withColumn("component", F.lit(-1))
@@ -182,29 +171,25 @@ class _Join:
         self._settings, self._order = settings, _GlobalOrder.of(texts, settings)
         self.sets = DistinctSets(texts, _profiles(texts, self._order, settings))
 
-        def prefixes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            firsts = (np.frombuffer(prefix, np.int64) for prefix in batch["prefix"].to_pylist())
-            return zip(batch["size"].to_pylist(), firsts)
+        def prefixes(batch: pa.RecordBatch) -> Keys:
+            for size, prefix in zip(batch["size"].to_pylist(), batch["prefix"].to_pylist()):
+                keys = np.frombuffer(prefix, np.int64)
+                yield size, keys, np.arange(len(keys))
 
-        shared = _shared_postings(self.sets.nodes().select("node", "size", "prefix"), prefixes)
-        self.prefixes = Postings(materialize(shared), settings)
-
-    def crowd(self, groups: DataFrame) -> DataFrame | None:
-        """The sets whose first shingles are too common to meet on, if there are any."""
-        crowd = self.prefixes.crowd(groups, self._settings.crowd_size)
-        return None if crowd.isEmpty() else crowd
+        nodes = self.sets.nodes().select("node", "size", "prefix")
+        self.prefixes = Postings(materialize(linking.shared_postings(nodes, prefixes)), settings)
 
     def signatures(self, nodes: DataFrame) -> Postings:
         """Postings under which all linked pairs of some sets meet."""
-        settings = self._settings
+        settings, bits = self._settings, self._settings.signature_bits
 
-        def signed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        def signed(batch: pa.RecordBatch) -> Keys:
             for members in shingle_sets(spaced_words(batch["text"]), settings.shingle_words):
-                bits = settings.signature_bits
-                yield len(members), fragment_signatures.signatures(members, settings, bits)
+                yield len(members), *fragment_signatures.signatures(members, settings, bits)
 
-        shared = _shared_postings(spread(self.sets.texts_of(nodes), "node"), signed)
-        return Postings(materialize(shared.withColumn("position", F.lit(0))), settings)
+        texts = spread(self.sets.texts_of(nodes), "node")
+        shared = linking.shared_postings(texts, signed, "parity")
+        return Postings(materialize(shared), settings, leeway=bits)
 
     @keeping_only_result
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -245,54 +230,6 @@ def _profiles(texts: DataFrame, order: _GlobalOrder, settings: JoinSettings) ->
     return map_batches(texts, describe, f"{TEXT_KEY_SCHEMA}, {facts}")
 
 
-def _shared_postings(
-    sets: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
-) -> DataFrame:
-    """``key``, ``node``, ``size`` and ``position`` of each key that several sets have.
-
-    ``keys_of`` gives each row's size and keys. A part that holds a key twice knows it to be shared
-    and sends only one holder to meet those of other parts. The rest are salted, so a hot key
-    gathers one row per part.
-    """
-
-    def posted(part: list[tuple[int, int, np.ndarray]]) -> dict:
-        nodes, sizes, own_keys = zip(*part)
-        keys, lengths = np.concatenate(own_keys), np.array(list(map(len, own_keys)))
-        by_key = np.argsort(keys)
-        first, alone = np.empty((2, len(keys)), bool)
-        first[by_key] = run_starts(keys[by_key])
-        alone[by_key] = first[by_key] & np.roll(first[by_key], -1)
-        return {
-            "key": keys,
-            "node": np.repeat(nodes, lengths),
-            "size": np.repeat(sizes, lengths),
-            "position": ranges(np.zeros_like(lengths), lengths),
-            "first": first,
-            "alone": alone,
-        }
-
-    def explode(batches: Batches) -> Iterator[dict]:
-        part, count = [], 0
-        for batch in batches:
-            for node, (size, keys) in zip(batch["node"].to_pylist(), keys_of(batch)):
-                part.append((node, size, keys))
-                count += len(keys)
-                if count >= _POSTINGS_AT_ONCE:
-                    yield posted(part)
-                    part, count = [], 0
-        if part:
-            yield posted(part)
-
-    schema = "key long, node long, size long, position long, first boolean, alone boolean"
-    meeting = Window.partitionBy("key", F.when(~F.col("first"), F.col("node")))
-    return (
-        map_partitions(sets, explode, schema)
-        .withColumn("holders", F.count("*").over(meeting))
-        .where("holders > 1 or not alone")
-        .select("key", "node", "size", "position")
-    )
-
-
 def _with_close_outlines(pairs: DataFrame, settings: JoinSettings) -> DataFrame:
     """The segment length filter: two sets differ by at least as much as their cells' sizes do."""
     columns = [*PAIR, "size", "other_size"]

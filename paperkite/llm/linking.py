@@ -6,16 +6,19 @@ without trying all such pairs, since a pair within one group can change nothing.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperkite.functions.numbers import total
 from paperkite.llm import documents
+from paperkite.llm.batches import Batches, map_partitions, run_starts
 from paperkite.llm.documents import TEXT_KEY
 from paperkite.operators.components import connected_components
 from paperkite.operators.joins import broadcast_if_few, lookup
@@ -25,10 +28,12 @@ PAIR = ["node", "other_node"]
 
 # Takes pairs, and returns those that are linked.
 Confirm = Callable[[DataFrame], DataFrame]
+# For each set of a batch: its size, its keys, and a number to go with each key.
+Keys = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
-_POOL = ("key", "component", "size", "position")
 # With more sets than this in the average pool, merging groups first is cheaper than all pairs.
 _CROWDED_POOL = 16
+_POSTINGS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -120,7 +125,7 @@ class Meetings:
         return tried.drop("other_component")
 
     def all_pairs(self) -> DataFrame:
-        pool = as_other(self.pooled.select(*_POOL), "key").columns
+        pool = as_other(self.pooled.drop("node"), "key").columns
         pairs = lookup(self.rows, as_other(self.pooled, "key"), pool, "inner")
         return pairs.select(PAIR).distinct()
 
@@ -130,10 +135,12 @@ class Postings:
     """Rows of ``key``, ``node``, ``size`` and ``position``.
 
     Linked sets meet under some key at which ``position`` shingles of each are not in the other.
+    With a ``leeway``, rows have a ``parity`` too, and there it differs in fewer bits than that.
     """
 
     rows: DataFrame
     similarity: Similarity
+    leeway: int | None = None
 
     def central_pairs(self) -> DataFrame:
         """One likely link for each set: to the set that leads most of its posting lists.
@@ -152,26 +159,29 @@ class Postings:
         """All pairs that may be linked and do not yet share a ``component`` in ``groups``."""
         postings = materialize(with_components(self.rows, groups))
         indexed = postings.where(self._is_indexed())
-        pools = indexed.groupBy(*_POOL).agg(
+        pools = indexed.groupBy(indexed.drop("node").columns).agg(
             F.min("node").alias("first"), F.count("*").alias("sets")
         )
         in_order = F.struct("other_size", "other_component") < F.struct("size", "component")
         is_apart = F.col("component") != F.col("other_component")
         met = lookup(postings, as_other(pools, "key"), "key", "inner")
+        if self.leeway:
+            met = met.where(F.expr("bit_count(parity ^ other_parity)") < self.leeway)
         return Meetings(materialize(met.where(in_order & is_apart & self._has_room())), indexed)
 
-    def crowd(self, groups: DataFrame, most_groups: int) -> DataFrame:
-        """Each ``node`` of a small group that would meet more groups than this under one key."""
+    def crowd(self, groups: DataFrame, most_groups: int) -> DataFrame | None:
+        """The nodes of small groups, if any, that would meet more groups than this on one key."""
         indexed = self.rows.where(self._is_indexed())
         busy = materialize(indexed.groupBy("key").count().where(F.col("count") > most_groups))
         if not (busy_keys := busy.count()):
-            return self.rows.select("node").limit(0)
+            return None
         posted = lookup(self.rows, broadcast_if_few(busy.select("key"), busy_keys), "key", "semi")
         sizes = groups.groupBy("component").count().where(F.col("count") > most_groups)
         small = materialize(lookup(with_components(posted, groups), sizes, "component", "anti"))
         met = small.where(self._is_indexed()).groupBy("key").agg(F.count_distinct("component"))
         crowded = met.toDF("key", "groups").where(F.col("groups") > most_groups)
-        return materialize(lookup(small, crowded, "key", "semi").select("node").distinct())
+        nodes = materialize(lookup(small, crowded, "key", "semi").select("node").distinct())
+        return None if nodes.isEmpty() else nodes
 
     def components(
         self, groups: DataFrame, confirm: Confirm, settled: DataFrame | None = None
@@ -208,6 +218,55 @@ def _as_one(groups: DataFrame, settled: DataFrame) -> DataFrame:
     return materialize(kept.union(settled.join(kept, "node", "anti").select("node", F.lit(-1))))
 
 
+def shared_postings(
+    sets: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], number: str = "position"
+) -> DataFrame:
+    """``key``, ``node``, ``size`` and ``position`` of each key that several sets have.
+
+    ``number`` names the column for the keys' numbers; if it is another, the position is 0. A part
+    that holds a key twice knows it to be shared and sends only one holder to meet those of other
+    parts. The rest are salted, so a hot key gathers one row per part.
+    """
+
+    def posted(part: list[tuple]) -> dict:
+        nodes, sizes, own_keys, numbers = zip(*part)
+        keys, lengths = np.concatenate(own_keys), np.array(list(map(len, own_keys)))
+        by_key = np.argsort(keys)
+        first, alone = np.empty((2, len(keys)), bool)
+        first[by_key] = run_starts(keys[by_key])
+        alone[by_key] = first[by_key] & np.roll(first[by_key], -1)
+        return {
+            "key": keys,
+            "node": np.repeat(nodes, lengths),
+            "size": np.repeat(sizes, lengths),
+            "number": np.concatenate(numbers),
+            "first": first,
+            "alone": alone,
+        }
+
+    def explode(batches: Batches) -> Iterator[dict]:
+        part, count = [], 0
+        for batch in batches:
+            for node, (size, keys, numbers) in zip(batch["node"].to_pylist(), keys_of(batch)):
+                part.append((node, size, keys, numbers))
+                count += len(keys)
+                if count >= _POSTINGS_AT_ONCE:
+                    yield posted(part)
+                    part, count = [], 0
+        if part:
+            yield posted(part)
+
+    schema = "key long, node long, size long, number long, first boolean, alone boolean"
+    meeting = Window.partitionBy("key", F.when(~F.col("first"), F.col("node")))
+    return (
+        map_partitions(sets, explode, schema)
+        .withColumn("holders", F.count("*").over(meeting))
+        .where("holders > 1 or not alone")
+        .withColumns({"position": F.lit(0), number: F.col("number")})
+        .drop("number", "first", "alone", "holders")
+    )
+
+
 def grouped(links: DataFrame) -> DataFrame:
     """A stored table of each linked ``node`` and its ``component``."""
     return materialize(connected_components(links.select(PAIR)))

@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from tests.llm.corpora import prose, text_of
 
 RESULT = ("doc_id", "n_shingles", "component_id")
@@ -57,3 +59,16 @@ def edited_families():
     texts += [f"{text_of('shared', 100)}\n{text_of(-n, n)}" for n in range(1, 40)]
     chance.shuffle(texts)
     return list(enumerate(texts))
+
+
+def templated(count, most_differences):
+    """Thirty fixed phrases, each followed by one of two words, and the groups by those choices."""
+    chance = random.Random(count)
+    choices = np.array([chance.getrandbits(30) for _ in range(count)])
+    phrases = [" ".join(f"p{n}w{word}" for word in range(8)) for n in range(30)]
+    texts = [" ".join(f"{x} s{n}v{own >> n & 1}" for n, x in enumerate(phrases)) for own in choices]
+    linked = np.bitwise_count(choices[:, None] ^ choices) <= most_differences
+    groups = np.arange(count)
+    for _ in range(12):
+        groups = np.where(linked, groups, count).min(axis=1)
+    return [f"{text} and so it ends" for text in texts], groups

@@ -1,7 +1,5 @@
 """The Jaccard join against comparing every pair of documents."""
 
-import random
-
 import numpy as np
 import pytest
 
@@ -15,7 +13,14 @@ from paperkite.llm.jaccard_join import (
 )
 from paperkite.llm.linking import Postings
 from tests.helpers import assert_same_rows, frame, tuples
-from tests.llm.all_pairs import RESULT, all_links, edited_families, expected_groups, shingles
+from tests.llm.all_pairs import (
+    RESULT,
+    all_links,
+    edited_families,
+    expected_groups,
+    shingles,
+    templated,
+)
 from tests.llm.corpora import documents, odd_rows, stored, text_of
 
 
@@ -47,25 +52,15 @@ def test_sets_right_at_the_threshold_share_a_signature(percent, bits):
         union = chance.integers(1 << 64, size=size, dtype=np.uint64)
         unshared = size * (100 - percent) // 100
         own = chance.choice([0, unshared // 2, chance.integers(unshared + 1)])
-        one, other = union[own:], union[: size - unshared + own]
-        assert np.isin(signatures(one, settings, bits), signatures(other, settings, bits)).any()
-
-
-def templated(count):
-    """Thirty fixed phrases, each followed by one of two words, and those choices as bits."""
-    chance = random.Random(count)
-    choices = [chance.getrandbits(30) for _ in range(count)]
-    phrases = [" ".join(f"p{n}w{word}" for word in range(8)) for n in range(30)]
-    texts = [" ".join(f"{x} s{n}v{own >> n & 1}" for n, x in enumerate(phrases)) for own in choices]
-    return [f"{text} the end" for text in texts], np.array(choices)
+        sets = union[own:], union[: size - unshared + own]
+        one, other = (dict(signatures(members, settings, bits).T.tolist()) for members in sets)
+        flips = [((one[key] ^ other[key]) % 2**64).bit_count() for key in one.keys() & other]
+        assert min(flips) < bits
 
 
 def test_templated_texts_meet_in_few_of_their_pairs(spark, tried):
-    texts, choices = templated(1_000)
     # Each choice is in three of 270 shingles, so up to four may differ.
-    linked, groups = np.bitwise_count(choices[:, None] ^ choices) <= 4, np.arange(1_000)
-    for _ in range(10):
-        groups = np.where(linked, groups, 1_000).min(axis=1)
+    texts, groups = templated(1_000, most_differences=4)
     found = near_duplicate_groups(documents(spark, list(enumerate(texts))), JoinSettings(3, 0.9))
     assert tuples(found, "doc_id", "component_id") == list(enumerate(groups))
     assert len(set(groups)) < 1_000 and sum(tried) < 0.05 * 1_000 * 999 / 2
