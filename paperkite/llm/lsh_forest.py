@@ -10,7 +10,8 @@ full shingle sets.
 There are enough trees for a linked pair to share a *root*, the shortest prefix allowed, in one of
 them. Going deeper could part such a pair. So where a crowded root still holds several groups after
 its neighbours have been linked, its sets are also compared by an exact filter on their rarest
-shingles. The chance of missing a link is thus the same in a crowd as anywhere else.
+shingles. Where even those are common, as in templated text, the sets get a *grove* instead: many
+more trees, with far deeper roots. The chance of missing a link is thus the same in any crowd.
 """
 
 import math
@@ -27,15 +28,17 @@ from pyspark.sql import functions as F
 from paperkite.llm import linking
 from paperkite.llm.batches import Batches, lists, map_batches, map_partitions, whole_groups
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
-from paperkite.llm.linking import PAIR, DistinctSets, Postings, Similarity
+from paperkite.llm.linking import PAIR, DistinctSets, Keys, Postings, Similarity
 from paperkite.llm.words import shingle_sets, spaced_words
-from paperkite.operators.joins import broadcast_if_few, lookup
+from paperkite.operators.joins import broadcast_if_few, lookup, spread
 from paperkite.session import keeping_only_result, materialize, shuffle_partitions
 
 _CANDIDATE = "node long, other_node long, agreement int, crowded boolean"
 _SEED = 2005
 # Two links from every set are enough to connect nearly all of a group of near copies.
 _FIRST_TRIES = 2
+_MAX_GROVE_DEPTH = 64
+_SETS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,14 @@ class ForestSettings(Similarity):
 
     Regions have ``min_depth`` to ``max_depth`` MinHashes in common, as few as leave no more than
     ``region_size`` sets. A pair right at the threshold is missed with a probability below ``miss``,
-    and a closer one far more rarely; the number of trees follows from that.
+    and a closer one far more rarely; the number of trees follows from that, and so does the depth
+    of the ``grove_trees``. Sets get those if they would meet half as many groups on one shingle.
     """
 
     min_depth: int = 5
     max_depth: int = 10
     region_size: int = 16
+    grove_trees: int = 512
     miss: float = 1e-6
 
     def __post_init__(self) -> None:
@@ -63,9 +68,16 @@ class ForestSettings(Similarity):
         parted = 1 - self.threshold**self.min_depth
         return math.ceil(math.log(self.miss / 2, parted)) if parted else 1
 
+    @property
+    def grove_depth(self) -> int:
+        """In a grove, the other half is allowed for sharing none of its roots either."""
+        needed = 1 - (self.miss / 2) ** (1 / self.grove_trees)
+        depths = range(_MAX_GROVE_DEPTH + 1)
+        return max(depth for depth in depths if self.threshold**depth >= needed)
+
     @property
     def least_agreement(self) -> int:
-        """The other half is allowed for signatures that agree in fewer places than this."""
+        """Elsewhere it is allowed for signatures that agree in fewer places than this."""
         if self.threshold == 1:
             return self.max_depth
         places = self.trees * self.max_depth
@@ -116,7 +128,11 @@ def near_duplicate_groups(
     )
     pairs = outside.select(PAIR).union(postings.central_pairs())
     groups = linking.merged(groups, confirm(linking.still_apart(pairs, groups)))
-    return sets.named_groups(postings.components(groups, confirm))
+    crowd = postings.crowd(groups, settings.grove_trees // 2)
+    if crowd is not None:
+        grove = Postings(_grove_roots(shingles.join(crowd, "node", "semi"), settings), settings)
+        groups = grove.components(groups, confirm)
+    return sets.named_groups(postings.components(groups, confirm, settled=crowd))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -135,7 +151,7 @@ def min_hashes(sets: list[np.ndarray], count: int) -> np.ndarray:
     for factor, row in zip(factors, least):
         np.minimum.reduceat(np.multiply(members, factor, out=shuffled), starts, out=row)
     signatures = np.zeros((len(sets), count), np.uint8)
-    signatures[sizes > 0] = (least * factors[0] >> 24).T
+    signatures[sizes > 0] = (least * factors[:1] >> 24).T
     return signatures
 
 
@@ -280,3 +296,21 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where(similarity.reached(rest, size, rest))
         .select("key", "node", "size", (size - rest).alias("position"))
     )
+
+
+@keeping_only_result
+def _grove_roots(sets: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Postings of the roots that several of these sets share in a grove."""
+    trees, depth = settings.grove_trees, settings.grove_depth
+
+    def roots(batch: pa.RecordBatch) -> Keys:
+        factors = np.random.default_rng(_SEED).integers(1 << 63, size=(trees, depth + 1))
+        members = [own.view(np.uint64) for own in batch["shingles"].to_numpy(zero_copy_only=False)]
+        for start in range(0, len(members), _SETS_AT_ONCE):
+            some = members[start : start + _SETS_AT_ONCE]
+            for own, signature in zip(some, min_hashes(some, trees * depth)):
+                paths = signature.reshape(trees, depth)
+                keys = factors[:, 0] + (factors[:, 1:] * paths).sum(axis=1)
+                yield len(own), keys, np.zeros_like(keys)
+
+    return linking.shared_postings(spread(sets.select("node", "shingles"), "node"), roots)

@@ -14,7 +14,7 @@ from paperkite.llm.lsh_forest import (
     region_pairs,
 )
 from tests.helpers import assert_same_rows, tuples
-from tests.llm.all_pairs import RESULT, edited_families, expected_groups
+from tests.llm.all_pairs import RESULT, edited_families, expected_groups, templated
 from tests.llm.corpora import documents, odd_rows, prose, stored, text_of
 
 
@@ -58,11 +58,28 @@ def test_without_a_crowd_the_trees_alone_find_every_link(spark, monkeypatch):
     assert_same_rows(tuples(found, *RESULT), expected_groups(rows, 5, 80))
 
 
-def test_hot_groups_and_shared_passages_do_not_cost_all_their_pairs(spark, monkeypatch):
+@pytest.fixture
+def confirmed(monkeypatch):
+    """How many pairs each step has compared on their full sets."""
+
     def counting(pairs, nodes, *columns):
-        confirmed.append(pairs.count() if "shingles" in columns else 0)
+        counts.append(pairs.count() if "shingles" in columns else 0)
         return with_both(pairs, nodes, *columns)
 
+    counts, with_both = [], linking.with_both
+    monkeypatch.setattr(linking, "with_both", counting)
+    return counts
+
+
+def test_templated_texts_are_parted_by_a_grove(spark, confirmed):
+    # Each choice is in five of 270 shingles, so up to four may differ.
+    texts, groups = templated(1_000, most_differences=4)
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))), ForestSettings(5, 0.85))
+    assert tuples(found, "doc_id", "component_id") == list(enumerate(groups))
+    assert len(set(groups)) < 1_000 and sum(confirmed) < 0.05 * 1_000 * 999 / 2
+
+
+def test_hot_groups_and_shared_passages_do_not_cost_all_their_pairs(spark, confirmed):
     def edited(number):
         words = prose("original", 150)
         for place in (10 + number % 40, 55 + number % 37, 100 + number % 41):
@@ -73,8 +90,6 @@ def test_hot_groups_and_shared_passages_do_not_cost_all_their_pairs(spark, monke
     texts = [text_of("original", 150), *map(edited, range(499))]
     texts += [f"{text_of('hot', 100)} {number}" for number in range(500)]
     texts += [f"{text_of('passage', 100)} own{n} {text_of(n, 15)}" for n in range(500)]
-    confirmed, with_both = [], linking.with_both
-    monkeypatch.setattr(linking, "with_both", counting)
     found = near_duplicate_groups(documents(spark, list(enumerate(texts))))
     expected = [0] * 500 + [500] * 500 + list(range(1000, 1500))
     assert tuples(found, "doc_id", "component_id") == list(enumerate(expected))
