@@ -19,6 +19,8 @@ Product = Callable[[np.ndarray], np.ndarray]
 _EPSILON = np.finfo(np.float64).eps
 # A residual is down to rounding within this many times the error of a single product.
 _ROUNDING_MARGIN = 8
+# Summing over the rows of the data adds about as much rounding as this many more dimensions.
+_ROW_NOISE = 64
 _SEED = 1996
 
 
@@ -66,7 +68,7 @@ def leading_eigenpairs(
         errors = np.linalg.norm(residuals, axis=0)
         largest = values.max(initial=max(ritz_values[0], 0))
         # Multiplying by the data twice errs by the geometric mean of the two eigenvalues.
-        rounding = _EPSILON * np.sqrt(size * largest) * np.sqrt(np.abs(ritz_values))
+        rounding = _EPSILON * np.sqrt((size + _ROW_NOISE) * largest) * np.sqrt(np.abs(ritz_values))
         vanishing = ritz_values + errors <= _EPSILON * largest
         converged = (errors <= _ROUNDING_MARGIN * rounding) & ~vanishing
         done = min(int(np.cumprod(converged).sum()), count - len(values))
