@@ -8,6 +8,7 @@ Only Spark SQL functions are used.
 
 import json
 import math
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -47,8 +48,9 @@ def judge_urls(
     host; of contradicting ones, the block. Rules without a host or a known verdict are ignored.
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without
-    ``://``, has an empty host and path. Every row is judged, repeated ones too. Columns with one of
-    the four names are replaced and the others kept. ``pages`` is read twice and must not change.
+    ``://``, has an empty host and path. Every row is judged, repeated ones and URLs of any length
+    too, and an empty table gives no rows. Columns with one of the four names are replaced and the
+    others kept. ``pages`` is read twice and must not change.
     """
     listed = _rule_keys(rules)
     # There is one shape for each number of labels and length of path, however many rules have it.
@@ -88,19 +90,19 @@ def _offered_keys(host: Column, path: Column, shapes: list[tuple[int, int]]) ->
     return F.array_distinct(F.transform(constant, key))
 
 
-def _cascades(offered: DataFrame, listed: DataFrame, per_pass: int) -> list[dict[str, Cascade]]:
-    """For each pass over the pages, a cascade by verdict. Rules that fit no page take no room."""
+def _cascades(offered: DataFrame, listed: DataFrame, per_pass: int) -> Iterator[dict[str, Cascade]]:
+    """A cascade by verdict for each pass, built as it begins. Unused rules take no room."""
     blocks = listed.groupBy("key").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
-    with short_lived_tables():
-        universe = materialize(offered.distinct().join(blocks, "key", "left"))
-        passes = math.ceil(universe.where(F.col("blocks").isNotNull()).count() / per_pass)
+    universe = materialize(offered.distinct().join(blocks, "key", "left"))
+    passes = math.ceil(universe.where(F.col("blocks").isNotNull()).count() / per_pass)
 
-        def cascade(number: int, verdict: str) -> Cascade:
-            in_pass = F.pmod(F.xxhash64("key"), F.lit(passes)) == number
-            wanted = in_pass & F.col("blocks").eqNullSafe(verdict == BLOCK)
+    def cascade(number: int, verdict: str) -> Cascade:
+        in_pass = F.pmod(F.xxhash64("key"), F.lit(passes)) == number
+        wanted = in_pass & F.col("blocks").eqNullSafe(verdict == BLOCK)
+        with short_lived_tables():
             return Cascade.of(universe.select("key", wanted.alias("listed")))
 
-        return [{v: cascade(number, v) for v in (ALLOW, BLOCK)} for number in range(passes)]
+    return ({v: cascade(number, v) for v in (ALLOW, BLOCK)} for number in range(passes))
 
 
 def _best_fit(offered: Column, cascades: dict[str, Cascade]) -> Column:

@@ -84,3 +84,10 @@ def test_query_matches_its_sql_without_joins_or_python(spark, data_dir):
     result = queries.url_verdicts(spark, data_dir)
     assert not re.search("Join|Exchange|Python|Arrow|html", physical_plan(result))
     assert_same_rows(records(result), run_sql(data_dir, queries.URL_VERDICTS_SQL).to_pylist())
+
+
+def test_a_very_long_url_is_judged_whole(spark):
+    host, path = "a." * 100_000 + "example.com", "/de/" + "x" * 1_000_000
+    rules = frame(spark, RULE_SCHEMA, queries.URL_RULES)
+    judged = judge_urls(pages_of(spark, [f"https://{host}{path}?q"]), rules)
+    assert tuples(judged, "host", "path", "verdict") == [(host, path, "block")]
