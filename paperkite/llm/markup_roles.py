@@ -10,7 +10,8 @@ import re
 PLAIN, MAIN = 0, 1
 # A class has a furniture word among others, as in "hljs-comment".
 HINTED = 2
-# A whole class or id names furniture, as "sidebar-left" does; or the element is a form.
+# A whole class or id names furniture, as "sidebar-left" does. Also a form, and a box with a word
+# for adverts or comments in a class, as in "google-ad".
 NAMED = 3
 # A whole class or id names text by others, adverts or comments, which varies as content does.
 FOREIGN = 4
@@ -18,6 +19,7 @@ FOREIGN = 4
 FURNITURE = 5
 
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_BOX_TAGS = ("div", "ol", "section", "ul")
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -51,6 +53,8 @@ def name_and_role(tag: str, attrs: dict, in_main: bool) -> tuple[str, int]:
         # An id is often a slug or the anchor of a heading, so it counts only as a whole.
         firm_ids = (role for role in map(_role_by_words, ids) if role != HINTED)
         role = max([PLAIN, *map(_role_by_words, classes), *firm_ids])
+        if role == HINTED and tag in _BOX_TAGS and any(map(_mentions_foreign_text, classes)):
+            role = NAMED
         # One "widget" may hold the post and the next a tag cloud, so their other names count too.
         name = "-".join(_words(" ".join((classes + ids)[: None if role == NAMED else 1])))
     if tag in ("html", "body"):
@@ -80,6 +84,10 @@ def _role_by_words(name: str) -> int:
     return FOREIGN if words & _FOREIGN_WORDS else NAMED
 
 
+def _mentions_foreign_text(name: str) -> bool:
+    return _role_by_words(name) != PLAIN and not _FOREIGN_WORDS.isdisjoint(_words(name))
+
+
 def _is_set_aside(attrs: dict) -> bool:
     return bool(
         "hidden" in attrs

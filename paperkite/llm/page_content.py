@@ -6,6 +6,7 @@ a slot less likely to be the anchor and keeps it out otherwise, but no name drop
 anything for being around it.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -96,15 +97,31 @@ class Layout:
         in_main = [self._in_main[leaf] for leaf in headlines]
         factor = _HEADLINE_FACTOR if in_main and all(in_main) else 1
         if declared and factor * declared_weight >= rival_weight:
-            beside = self._beside(max(declared, key=weights.get), self._in_main)
-            above = [] if any(in_main) else headlines[:1]
-            return above + [leaf for leaf in declared if not beside[leaf]]
+            own_headlines = [leaf for leaf in headlines if self._in_main[leaf]] or headlines
+            return own_headlines[:1] + self._declared_content(declared, weights)
         if any(in_main[:1]) or _TEASER_FACTOR * declared_weight > rival_weight:
             others += declared
         holder = self._parents[self._parents[rival]]
         beside = self._beside(rival, self._within(lambda node: node == holder))
         return headlines[:1] + [leaf for leaf in others if not beside[leaf]]
 
+    def _declared_content(self, declared: list[int], weights: dict[int, float]) -> list[int]:
+        """Outside the anchor's own article, links and much shorter articles lead elsewhere."""
+        articles = self._inherited(0, lambda above, n: above or n * (self._tags[n] == "article"))
+        anchor, sizes = max(declared, key=weights.get), Counter()
+        for leaf in declared:
+            sizes[articles[leaf]] += weights[leaf]
+        beside, own = self._beside(anchor, self._in_main), articles[anchor]
+        headed = {articles[leaf] for leaf in sorted(self._headlines.intersection(declared))[:1]}
+
+        def belongs(leaf: int) -> bool:
+            article = articles[leaf]
+            if not article:
+                return not own or self._tags[leaf] == TEXT
+            return article in headed or _TEASER_FACTOR * sizes[article] > sizes[own]
+
+        return [leaf for leaf in declared if belongs(leaf) and not beside[leaf]]
+
     def _beside(self, anchor: int, near_anchor: list[bool]) -> list[bool]:
         """Which nodes their markup sets apart from the anchor. Near it, a hint is not enough."""
         around = self._around([anchor])

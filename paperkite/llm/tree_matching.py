@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from paperkite.llm.markup_roles import HINTED, PLAIN
+from paperkite.llm.markup_roles import HINTED, NAMED, PLAIN
 
 # A tree in page order, as the depth, tag, name and role of each node.
 Shape = list[tuple[int, str, str, int]]
@@ -44,7 +44,7 @@ class Slot:
         """What all nodes have in common that this one can match."""
         if strict:
             return self.tag, self.role, self.name
-        return self.tag, PLAIN if self.role == HINTED else self.role
+        return self.tag, PLAIN if self.role in (HINTED, NAMED) else self.role
 
     def walk(self) -> Iterator[tuple[int, "Slot"]]:
         """Every node with its depth, in page order."""

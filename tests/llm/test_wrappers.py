@@ -187,6 +187,10 @@ LAYOUTS = [
     "<div id=page-{slug}><div class=a>Our site</div><div class=b>{story}</div>Imprint</div>",
     "<div class={slug}-cookie><div class=a>Our site</div><div id={slug}>{story}</div><p>End</div>",
     "<form><div class=a>Our site</div><div><h2>{title}</h2>{body}</div></form>",
+    "<main><article>{story}<div class=google-ad>{other}</div></article>"
+    "<article class=next><p>{other}</article><ul><li><a href=/>{other}</a></ul></main>",
+    "<main><div class='ad-free post'>{story}</div><div class=js-comments><p>{other}</div></main>",
+    "<div class=banner><h1>{title}</h1></div><article>{body}</article><div>{other}</div>",
     "<div>" * 5_000 + "<nav><ul><li>{other}</ul></nav><article>{title}{body}</article>",
 ]
 
