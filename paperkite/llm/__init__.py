@@ -1,6 +1,6 @@
 """Operators that turn a crawl into training data for language models.
 
-Each module holds one operator, a function from DataFrames to a DataFrame; ``batches`` and
-``words`` hold what they share, and ``queries`` applies each to a data folder. Nothing outside this
-subpackage imports it.
+An operator is a function from DataFrames to a DataFrame, and ``queries`` applies each to a data
+folder. What runs within a task has a module of its own beside the operator's. ``batches``,
+``documents``, ``linking`` and ``words`` are shared. Nothing outside this subpackage imports it.
 """

@@ -43,8 +43,14 @@ _DATE_FORMATS = (
     "d/M/yyyy",
     "dd.MM.yyyy",
     "d.M.yyyy",
+    "dd-MM-yyyy",
+    "MM-dd-yyyy",
+    "yyyy年MM月dd日",
+    "yyyy年M月d日",
     "MMMM d, yyyy",
     "MMM d, yyyy",
+    "MMMM d yyyy",
+    "MMM d yyyy",
     "d MMMM yyyy",
     "d MMM yyyy",
 )
@@ -292,8 +298,9 @@ PSEUDONYMS: dict[str, Callable[[Column, Permutation], Column]] = {
     "phone": _phone,
 }
 
-_CARD = r"\d{13,19}(?!\.\d)|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-_LONG_CARD = r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}"
+_GAP = r"[ \u00a0-]"
+_CARD = rf"\d{{13,19}}(?!\.\d)|\d{{4}}(?:(?:{_GAP}\d{{4}}){{3}}|{_GAP}\d{{6}}{_GAP}\d{{4,5}})"
+_LONG_CARD = rf"(?:\d{{4}}{_GAP}){{4}}\d{{1,3}}"
 _DIALLED_DIGIT = r"(?:(?:[ .-]|[ .-]?\(|\) ?)?\d)"
 
 # Of two valid values that overlap, that of the earlier format is taken, then the longer, then the
@@ -312,10 +319,11 @@ FORMATS = (
     Format("ssn", r"\d{3}-\d\d-\d{4}(?!-\d)", r"\d-"),
     Format(
         "date",
-        r"(?:19|20)\d\d[-/]\d\d[-/]\d\d"
-        rf"|(?=[A-Za-z]{{3,9}}+ \d){_MONTH} \d\d?, (?:19|20)\d\d|\d\d? {_MONTH} (?:19|20)\d\d",
+        r"(?:19|20)\d\d(?:[-/]\d\d[-/]\d\d|年\d\d?月\d\d?日)"
+        rf"|(?=[A-Za-z]{{3,9}}+ \d){_MONTH} \d\d?,? (?:19|20)\d\d|\d\d? {_MONTH} (?:19|20)\d\d",
     ),
     Format("date", r"\d\d?[./]\d\d?[./](?:19|20)\d\d", r"\d[./]"),
+    Format("date", r"\d\d-\d\d-(?:19|20)\d\d", r"\d-"),
     Format(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+1 \d{3} \d{3} \d{4}"
@@ -326,11 +334,11 @@ FORMATS = (
     # A short number, where the format before it would run on into the next value.
     Format("phone", rf"\+\d{_DIALLED_DIGIT}{{7,10}}(?<=\d\d)(?= \d)"),
     Format("phone", r"0\d{2,4}[ -]\d{3,4}[ -]\d{4}|0\d(?:[ .]\d\d){4}"),
-    Format("card", rf"(?!{_ISSUED_CARD}|(?:0[ -]?){{13}})(?:{_CARD})", r"\+|\d\."),
+    Format("card", rf"(?!{_ISSUED_CARD}|(?:0{_GAP}?){{13}})(?:{_CARD})", r"\+|\d\."),
 )
 
 # A value stands apart from other letters and digits, except that a time may follow a date.
-STARTS_APART, ENDS_APART = r"(?<!\w)", r"(?:(?!\w)|(?=T\d\d:))"
+STARTS_APART, ENDS_APART = r"(?<!\w)", r"(?:(?!\w)|(?=T\d\d:)|(?<=日))"
 
 
 def pseudonymize(

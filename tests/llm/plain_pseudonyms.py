@@ -11,7 +11,8 @@ ALPHABETS = [range(ord(a), ord(b) + 1) for a, b in ("09", "az", "AZ", "ая", "
 AREAS = [area for area in range(1, 900) if area != 666]
 DATE_LAYOUTS = [
     *("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%-m/%-d/%Y", "%-d/%-m/%Y", "%d.%m.%Y"),
-    *("%-d.%-m.%Y", "%B %-d, %Y", "%b %-d, %Y", "%-d %B %Y", "%-d %b %Y"),
+    *("%-d.%-m.%Y", "%d-%m-%Y", "%m-%d-%Y", "%Y年%m月%d日", "%Y年%-m月%-d日"),
+    *("%B %-d, %Y", "%b %-d, %Y", "%B %-d %Y", "%b %-d %Y", "%-d %B %Y", "%-d %b %Y"),
 ]
 FIRST_DAY = date(1900, 1, 1)
 
@@ -76,7 +77,7 @@ def ip_address(text, key):
 
 
 def day(text, key):
-    padded = not re.search(r"\b\d\b", text)
+    padded = not re.search(r"(?a)\b\d\b", text)
     for layout in (layout for layout in DATE_LAYOUTS if padded or "%-" in layout):
         try:
             read = datetime.strptime(text, layout.replace("%-", "%")).date()

@@ -20,7 +20,7 @@ KEY = "a key for tests"
 VALID = {
     "card": [
         *("4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"),
-        *("6212345678901234569", "6212 3456 7890 1234 569"),
+        *("6212345678901234569", "6212 3456 7890 1234 569", "5500\xa00000\xa00000\xa00004"),
     ],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ssn": ["123-45-6789", "899-01-0001"],
@@ -32,7 +32,7 @@ VALID = {
     "email": ["Jo.Doe+7@mail.example.com", "x@example.org", "иван@example.com", "张三@example.cn"],
     "date": [
         *("1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984", "29 Feb 1984"),
-        *("5 march 1984", "5 MAR 1984"),
+        *("5 march 1984", "5 MAR 1984", "March 5 1984", "29-02-1984", "1984年3月5日"),
     ],
 }
 LOOK_ALIKES = [
