@@ -4,7 +4,7 @@ The index names the stretches whose suffixes begin alike. A stretch that occurs
 repeated throughout, which settles the inside of copies without looking at any text. The others lie
 at the edge of a repeat or match by chance: their bytes are fetched and compared, window by window,
 with those of the stretches that have the same head. Equality is that of 64-bit hashes, and is only
-asked among stretches whose heads are equal.
+asked among stretches whose heads are equal. Texts without a match stay where they lie.
 """
 
 import math
@@ -26,7 +26,7 @@ from paperkite.llm.batches import (
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
 from paperkite.llm.suffix_index import IndexShape, SuffixIndex, joined_bytes, window_hashes
 from paperkite.llm.words import combine_hashes
-from paperkite.operators.joins import lookup
+from paperkite.operators.joins import MAYBE_LISTED, flag_listed, lookup, probably_listed
 from paperkite.session import (
     intermediate_folder,
     keeping_only_result,
@@ -148,9 +148,13 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return results
 
     by_text = spans.groupBy(*TEXT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    rows = lookup(keyed_texts(docs), by_text, TEXT_KEY, nulls_match=True)
-    data = F.col("text").cast("binary").alias("data")
-    return map_batches(rows.select("doc_id", data, "spans"), cut, _CUT)
+    flagged = flag_listed(keyed_texts(docs), spans.select(*TEXT_KEY))
+    texts = flagged.select(*TEXT_KEY, MAYBE_LISTED, F.col("text").cast("binary").alias("data"))
+    touched = lookup(texts.where(MAYBE_LISTED), by_text, TEXT_KEY, nulls_match=True)
+    untouched = texts.where(~F.col(MAYBE_LISTED))
+    return map_batches(touched.select("doc_id", "data", "spans"), cut, _CUT).union(
+        untouched.select("doc_id", F.length("data"), F.array(), "data")
+    )
 
 
 def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
@@ -168,7 +172,8 @@ def _with_bytes(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     facts = ("cell", "divided", "head", "once", "start", "length")
     key = F.struct(*TEXT_KEY).alias("key")
     by_text = stretches.groupBy(key).agg(F.collect_list(F.struct(*facts)).alias("wanted"))
-    distinct_texts = texts.groupBy(key).agg(F.first(F.col("text").cast("binary")).alias("data"))
+    matched = probably_listed(texts, stretches.select(*TEXT_KEY))
+    distinct_texts = matched.groupBy(key).agg(F.first(F.col("text").cast("binary")).alias("data"))
     return (
         distinct_texts.join(by_text, "key")
         .select("key.*", "data", F.inline("wanted"))

@@ -8,7 +8,8 @@ from itertools import groupby
 import pytest
 
 from paperkite.llm import queries
-from paperkite.llm.repeated_spans import cut_spans, remove_repeats, repeated_spans
+from paperkite.llm import repeated_spans as spans_module
+from paperkite.llm.repeated_spans import add_and_cut, cut_spans, remove_repeats, repeated_spans
 from paperkite.llm.suffix_index import IndexShape, SuffixIndex
 from tests.helpers import assert_same_rows, records, tuples, written_plans
 from tests.llm.corpora import documents, odd_rows, stored, text_of
@@ -89,6 +90,22 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_index_object(spark,
         SuffixIndex(spark, location, IndexShape(61, 16, buckets=2))
 
 
+def test_a_new_batch_moves_no_earlier_text_that_it_does_not_match(spark, tmp_path, monkeypatch):
+    def recording(rows, listed):
+        moved.extend(tuples(probably_listed(rows, listed), "doc_id"))
+        return probably_listed(rows, listed)
+
+    earlier = [(n, f"{text_of(n // 2, 100)} {text_of(1000 + n, 100)}") for n in range(200)]
+    batch = [(500, f"{text_of(500, 50)}{earlier[7][1][-333:-50]}!"), (501, text_of(501, 100))]
+    index = SuffixIndex(spark, str(tmp_path), IndexShape(buckets=2))
+    index.add(documents(spark, earlier))
+    moved, probably_listed = [], spans_module.probably_listed
+    monkeypatch.setattr(spans_module, "probably_listed", recording)
+    found = add_and_cut(index, documents(spark, batch), documents(spark, earlier))
+    assert_same_rows(found_cuts(found), expected_cuts(earlier + batch, 200)[-2:])
+    assert moved == [(7,), (500,)]
+
+
 def test_ten_megabytes_of_one_character_are_one_entry_and_one_span(spark, tmp_path):
     docs = documents(spark, [(1, "=" * 10_000_000)])
     index = SuffixIndex(spark, str(tmp_path), IndexShape(buckets=2))
