@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from paperkite.llm.batches import ranges, run_starts
+from paperkite.llm.words import Words
+
 # A short item that is too ordinary to prove anything. It is reported, and contaminates nothing.
 PHRASE = "phrase"
 
@@ -14,6 +17,9 @@ _ENDING_SHARE, _MIN_ENDING_WORDS = 0.2, 3
 _ANSWER_SHARE = 0.75
 # How unlikely, as a logarithm, a word of a passage is to stand right behind a given other one.
 _ORDER_SURPRISE = 3.5
+_MASK_BITS = 64
+_FILTER_PLACES_PER_WORD = 16
+_WORDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -86,6 +92,47 @@ class Item:
         return common_subsequence(answer, region) >= needed * len(answer)
 
 
+class WordScreen:
+    """Rules out, many at a time, regions that lack the words for any leak whatever their order.
+
+    A region's mask has a bit for each place in the item whose word it has. Places that lie 64 apart
+    share a bit, which can only let more regions through.
+    """
+
+    def __init__(self, items: Words, idf: np.ndarray, rules: LeakRules) -> None:
+        self._rules, owners = rules, items.rows
+        bits = ranges(np.zeros_like(items.lengths), items.lengths) % _MASK_BITS
+        self._shares = np.zeros((len(items.lengths), _MASK_BITS), np.float32)
+        np.add.at(self._shares, (owners, bits), idf / np.bincount(owners, idf)[owners])
+        keys = items.hashes.view(np.int64) ^ owners
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(run_starts(keys[order]))
+        self._keys = keys[order[firsts]]
+        self._masks = np.bitwise_or.reduceat(np.uint64(1) << bits[order].astype(np.uint64), firsts)
+        self._filter = np.zeros(1 << (_FILTER_PLACES_PER_WORD * len(firsts)).bit_length(), bool)
+        self._filter[self._keys & (len(self._filter) - 1)] = True
+
+    def passes(
+        self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """For each range of the word hashes, whether it may leak its item."""
+        step, masks = _WORDS_AT_ONCE // lengths.max(initial=1) + 1, np.zeros(len(items), "<u8")
+        for first in range(0, len(items), step):
+            own = slice(first, first + step)
+            keys = words.view(np.int64)[ranges(starts[own], lengths[own])]
+            keys ^= np.repeat(items[own], lengths[own])
+            hits = np.flatnonzero(self._filter[keys & (len(self._filter) - 1)])
+            found = np.minimum(np.searchsorted(self._keys, keys[hits]), len(self._keys) - 1)
+            regions = np.repeat(np.arange(len(lengths[own])), lengths[own])[hits]
+            bits = self._masks[found] * (self._keys[found] == keys[hits])
+            np.bitwise_or.at(masks[own], regions, bits)
+        present = np.unpackbits(masks.view(np.uint8), bitorder="little").reshape(-1, _MASK_BITS)
+        worded = (present * self._shares[items]).sum(axis=1) + 1e-4
+        for _ in range(self._rules.run_words - 1):
+            masks &= masks >> np.uint64(1) | masks << np.uint64(_MASK_BITS - 1)
+        return (worded >= self._rules.least_worded) | (masks != 0)
+
+
 def _measures(kind: str, share: float, run: int, answered: bool) -> dict:
     return {"kind": kind, "common_share": share, "longest_run": run, "answer_found": answered}
 

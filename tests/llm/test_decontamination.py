@@ -18,7 +18,8 @@ from paperkite.llm.decontamination import (
     flag_contaminated,
 )
 from paperkite.llm.latent_space import randomized_svd
-from paperkite.llm.leak_checks import Item, LeakRules, common_subsequence, longest_run
+from paperkite.llm.leak_checks import Item, LeakRules, WordScreen, common_subsequence, longest_run
+from paperkite.llm.words import Words
 from tests.helpers import frame, records, tuples
 from tests.llm.corpora import documents, odd_rows, prose, stored, text_of
 
@@ -53,6 +54,24 @@ def test_longest_run_equals_that_of_the_standard_library(first, second):
     assert longest_run(first, second) == matcher.find_longest_match().size
 
 
+def test_the_screen_rules_out_most_regions_and_none_that_leaks():
+    items, rules, chance = [*ITEMS[::6], prose("long", 300)], LeakRules(), random.Random(4)
+    words = Words.of([" ".join(item).encode() for item in items])
+    idf = np.log([int(word[1:]) + 1 for item in items for word in item])
+    screen, verdicts = WordScreen(words, idf, rules), Counter()
+    for seed in range(1500):
+        number = chance.randrange(len(items))
+        start = chance.randrange(len(items[number]))
+        piece = items[number][start : start + chance.randrange(20)]
+        region = Words.of([" ".join(prose(seed, 40) + piece).encode()])
+        own = words.rows == number
+        leaks = Item(words.hashes[own].tolist(), idf[own], []).check(region.hashes.tolist(), rules)
+        (passes,) = screen.passes(region.hashes, region.starts, region.lengths, np.array([number]))
+        verdicts[bool(leaks), passes] += 1
+    assert verdicts[True, False] == 0 < verdicts[True, True]
+    assert verdicts[False, False] > verdicts[False, True]
+
+
 def test_randomized_svd_recovers_a_matrix_of_low_rank(spark):
     chance = np.random.default_rng(0)
     dense = chance.standard_normal((600, 5)) @ chance.standard_normal((5, 40))
