@@ -1,11 +1,13 @@
 """Running array code over a table in pieces of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,6 +54,16 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size with its code, which the executors need not have."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. Unlike one made from an empty list, it starts no Python workers."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperkite.llm.batches import lists, map_batches, sum_arrays
+from paperkite.llm.batches import broadcast_model, lists, map_batches, sum_arrays
 from paperkite.llm.block_max import BlockMaxIndex, SparseRows
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts, texts_of, without_rows
 from paperkite.llm.telling_terms import Bags, telling_terms
@@ -107,7 +107,7 @@ def score_toxicity(
     empty table gives no rows.
     """
     texts = keyed_texts(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(_Model.of(texts, examples, settings))
+    shared = broadcast_model(docs.sparkSession, _fit(texts, examples, settings))
     intercept, slope = _calibration(shared, examples)
 
     def score(batch: pa.RecordBatch) -> dict:
@@ -188,28 +188,6 @@ class _Model:
     toxic: np.ndarray
     index: BlockMaxIndex
 
-    @classmethod
-    def of(cls, corpus: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> "_Model":
-        telling, indexed = telling_terms(examples), _indexed(examples, settings)
-        hashes = map_batches(indexed, lambda x: {"word": Bags.of(x["text"]).hashes()}, "word long")
-        words = sorted_distinct(hashes.distinct().toArrow()["word"].to_numpy())
-        vocabulary = _with_idf(_Vocabulary(telling["term"].combine_chunks(), words), corpus)
-
-        def count(batch: pa.RecordBatch) -> dict:
-            counts = vocabulary.counts(Bags.of(batch["text"]))
-            sizes = np.bincount(counts.rows, minlength=counts.count)
-            vectors = {"terms": lists(counts.terms, sizes), "counts": lists(counts.values, sizes)}
-            return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "size": sizes, **vectors}
-
-        schema = "doc_id long, toxic boolean, size int, terms array<int>, counts array<int>"
-        table = map_batches(indexed, count, schema).toArrow().sort_by("doc_id")
-        ids, toxic, sizes = (table[name].to_numpy() for name in ("doc_id", "toxic", "size"))
-        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-        entries = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-        index = BlockMaxIndex(vocabulary.weighted(SparseRows(len(ids), rows, *entries)))
-        frail_terms = np.flatnonzero(~telling["robust"].to_numpy())
-        return cls(settings, vocabulary, frail_terms, ids, toxic, index)
-
     def votes(self, neighbours: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         toxic = np.append(self.toxic, False)[neighbours]
         return (cosines * toxic).sum(axis=1) / (cosines.sum(axis=1) + _ABSTENTION)
@@ -230,6 +208,28 @@ class _Model:
         return self.votes(neighbours, cosines * (others & (np.cumsum(others, axis=1) <= k)))
 
 
+def _fit(corpus: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> _Model:
+    telling, indexed = telling_terms(examples), _indexed(examples, settings)
+    hashes = map_batches(indexed, lambda x: {"word": Bags.of(x["text"]).hashes()}, "word long")
+    words = sorted_distinct(hashes.distinct().toArrow()["word"].to_numpy())
+    vocabulary = _with_idf(_Vocabulary(telling["term"].combine_chunks(), words), corpus)
+
+    def count(batch: pa.RecordBatch) -> dict:
+        counts = vocabulary.counts(Bags.of(batch["text"]))
+        sizes = np.bincount(counts.rows, minlength=counts.count)
+        vectors = {"terms": lists(counts.terms, sizes), "counts": lists(counts.values, sizes)}
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "size": sizes, **vectors}
+
+    schema = "doc_id long, toxic boolean, size int, terms array<int>, counts array<int>"
+    table = map_batches(indexed, count, schema).toArrow().sort_by("doc_id")
+    ids, toxic, sizes = (table[name].to_numpy() for name in ("doc_id", "toxic", "size"))
+    rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    index = BlockMaxIndex(vocabulary.weighted(SparseRows(len(ids), rows, *entries)))
+    frail_terms = np.flatnonzero(~telling["robust"].to_numpy())
+    return _Model(settings, vocabulary, frail_terms, ids, toxic, index)
+
+
 def _indexed(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The first examples whose postings fit together. One that is too long is passed over."""
 
