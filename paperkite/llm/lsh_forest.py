@@ -17,6 +17,7 @@ more trees, with far deeper roots. The chance of missing a link is thus the same
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -107,32 +108,11 @@ def near_duplicate_groups(
     crowded = leaves.where("crowded").select("root", "node")
     involved = linking.nodes_of(candidates).union(crowded.select("node"))
     shingles = materialize(_shingles(sets.texts_of(involved), settings))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        both = linking.with_both(pairs.select(PAIR), shingles, "size", "shingles")
-        overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-        linked = settings.reached(overlap, F.col("size"), F.col("other_size"))
-        return materialize(both.where(linked).select(PAIR))
-
     likeliest = materialize(_likeliest(candidates))
-    groups = linking.grouped(confirm(likeliest))
+    groups = linking.grouped(_confirmed(shingles, settings, likeliest))
     untried = _unordered(candidates.where("not crowded")).join(likeliest, PAIR, "anti")
     undecided = materialize(_in_mixed_roots(crowded, groups))
-    if undecided.isEmpty():
-        groups = linking.merged(groups, confirm(linking.still_apart(untried, groups)))
-        return sets.named_groups(groups)
-    postings = Postings(_rarest_shingles(shingles.join(undecided, "node"), settings), settings)
-    # The postings answer for every pair of undecided sets, and rule out more of them unseen.
-    outside = linking.with_both(untried, undecided, "component").where(
-        "component is null or other_component is null"
-    )
-    pairs = outside.select(PAIR).union(postings.central_pairs())
-    groups = linking.merged(groups, confirm(linking.still_apart(pairs, groups)))
-    crowd = postings.crowd(groups, settings.grove_trees // 2)
-    if crowd is not None:
-        grove = Postings(_grove_roots(shingles.join(crowd, "node", "semi"), settings), settings)
-        groups = grove.components(groups, confirm)
-    return sets.named_groups(postings.components(groups, confirm, settled=crowd))
+    return sets.named_groups(_completed(groups, untried, undecided, shingles, settings))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -270,6 +250,38 @@ def _likeliest(candidates: DataFrame) -> DataFrame:
     return _unordered(ranked.where(F.col("rank") <= _FIRST_TRIES))
 
 
+def _confirmed(shingles: DataFrame, similarity: Similarity, pairs: DataFrame) -> DataFrame:
+    """A stored table of those pairs that their full sets link."""
+    both = linking.with_both(pairs.select(PAIR), shingles, "size", "shingles")
+    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    linked = similarity.reached(overlap, F.col("size"), F.col("other_size"))
+    return materialize(both.where(linked).select(PAIR))
+
+
+def _completed(
+    groups: DataFrame,
+    untried: DataFrame,
+    undecided: DataFrame,
+    shingles: DataFrame,
+    settings: ForestSettings,
+) -> DataFrame:
+    """The groups once the ``untried`` pairs count, and all pairs of ``undecided`` sets."""
+    confirm = partial(_confirmed, shingles, settings)
+    if undecided.isEmpty():
+        return linking.merged(groups, confirm(linking.still_apart(untried, groups)))
+    postings = Postings(_rarest_shingles(shingles.join(undecided, "node"), settings), settings)
+    # The postings answer for every pair of undecided sets, and rule out more of them unseen.
+    sides = linking.with_both(untried, undecided, "component")
+    outside = sides.where("component is null or other_component is null").select(PAIR)
+    pairs = linking.still_apart(outside.union(postings.central_pairs()), groups)
+    groups = linking.merged(groups, confirm(pairs))
+    crowd = postings.crowd(groups, settings.grove_trees // 2)
+    if crowd is not None:
+        grove = Postings(_grove_roots(shingles.join(crowd, "node", "semi"), settings), settings)
+        groups = grove.components(groups, confirm)
+    return postings.components(groups, confirm, settled=crowd)
+
+
 def _in_mixed_roots(leaves: DataFrame, groups: DataFrame) -> DataFrame:
     """Each ``node`` and ``component`` under a root that holds more than one group."""
     leaves = linking.with_components(leaves, groups)
