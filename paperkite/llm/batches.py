@@ -54,14 +54,19 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
-def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast an object of bounded size with its code, which the executors need not have."""
+class _WithCode:
+    """Unpickles as the object that it holds. A plain broadcast would only name its class."""
+
+    def __init__(self, held: object) -> None:
+        self._held = held
 
-    class WithCode:
-        def __reduce__(self) -> tuple:
-            return pickle.loads, (cloudpickle.dumps(model),)
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._held),)
 
-    return spark.sparkContext.broadcast(WithCode())
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size with its code, which the executors need not have."""
+    return spark.sparkContext.broadcast(_WithCode(model))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
