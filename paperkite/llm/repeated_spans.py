@@ -8,7 +8,8 @@ asked among stretches whose heads are equal. Texts without a match stay where th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paperkite.llm.batches import (
     Batches,
+    lists,
     map_batches,
     map_partitions,
     ranges,
@@ -35,9 +37,11 @@ from paperkite.session import (
 )
 
 # A head with more distinct stretches than this is compared in several cells.
-CELL_STRETCHES = 10_000
+CELL_STRETCHES = 500
 
-_FINDING = f"{TEXT_KEY_SCHEMA}, start int, end int, head long, window long"
+_SPAN = f"{TEXT_KEY_SCHEMA}, start int, end int"
+# Spans that are known to repeat have no cell. The others are windows for that cell to compare.
+_PARCEL = "cell long, spans array<struct<doc_id long, checksum int, start int, end int, hash long>>"
 _CUT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 
 
@@ -100,30 +104,14 @@ def repeated_spans(
         .where("kinds > 1 and open")
         .select("head", F.ceil(F.col("kinds") / cell_stretches).alias("cells"))
     )
-    wanted = lookup(stretches, heads, "head", "inner").withColumns(
-        {
-            "cell": F.xxhash64("head", F.pmod("digest", "cells")),
-            "divided": F.col("cells") > 1,
-        }
-    )
+    cell = F.xxhash64("head", F.pmod("digest", "cells"))
+    wanted = lookup(stretches, heads, "head", "inner").withColumn("cell", cell)
     fetched = _with_bytes(keyed_texts(docs), materialize(wanted))
-    by_cell = fetched.repartition("cell").sortWithinPartitions("cell")
-
-    def compare(batches: Batches) -> Iterator[dict]:
-        for cells in whole_groups(batches, "cell"):
-            yield from _compare_windows(cells, min_bytes)
-
-    findings = materialize(map_partitions(by_cell, compare, _FINDING))
-    passed_on = findings.where("window is not null")
-    in_several_cells = passed_on.groupBy("head", "window").count().where("count > 1").drop("count")
-    across = lookup(passed_on, in_several_cells, ["head", "window"], "semi")
-    span = [*TEXT_KEY, "start", "end"]
-    return (
-        copied.withColumn("end", F.expr("start + length + surplus"))
-        .select(span)
-        .union(findings.where("window is null").select(span))
-        .union(across.select(span))
-    )
+    parcels = materialize(_by_cell(fetched, partial(_compare_stretches, min_bytes), _PARCEL))
+    within = parcels.where("cell is null").select(F.inline("spans")).drop("hash")
+    across = _by_cell(parcels.where("cell is not null"), _compare_windows, _SPAN)
+    whole = copied.select(*TEXT_KEY, "start", F.expr("start + length + surplus AS end"))
+    return whole.union(within).union(across)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -169,7 +157,7 @@ def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
 
 def _with_bytes(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     """Stretches with their ``data``. Each text is joined once, to the list of its stretches."""
-    facts = ("cell", "divided", "head", "once", "start", "length")
+    facts = ("cell", "cells", "head", "once", "start", "length")
     key = F.struct(*TEXT_KEY).alias("key")
     by_text = stretches.groupBy(key).agg(F.collect_list(F.struct(*facts)).alias("wanted"))
     matched = probably_listed(texts, stretches.select(*TEXT_KEY))
@@ -181,33 +169,55 @@ def _with_bytes(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     )
 
 
-def _compare_windows(stretches: pa.RecordBatch, width: int) -> Iterator[dict]:
-    """The ranges that repeat within whole cells, then the windows that other cells must see.
+def _by_cell(
+    rows: DataFrame, compare: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+) -> DataFrame:
+    def run(batches: Batches) -> Iterator[dict]:
+        for cells in whole_groups(batches, "cell"):
+            yield from compare(cells)
+
+    return map_partitions(rows.repartition("cell").sortWithinPartitions("cell"), run, schema)
 
-    A cell of a divided head passes on each of its distinct windows once, however often it has it.
+
+def _first_and_repeated(keys: np.ndarray) -> np.ndarray:
+    """For each key: whether it is the one to stand for its equals, and whether it has any."""
+    order = np.argsort(keys)
+    distinct, answers = run_starts(keys[order]), np.empty((2, len(keys)), bool)
+    answers[:, order] = distinct, ~(distinct & np.roll(distinct, -1))
+    return answers
+
+
+def _compare_stretches(width: int, stretches: pa.RecordBatch) -> Iterator[dict]:
+    """A parcel of the ranges that repeat within whole cells, then parcels for other cells.
+
+    The cells of a divided head deal their distinct windows out among themselves by hash, so that
+    equal ones meet and each cell gets as many as it gave.
     """
     data, lengths = joined_bytes(stretches["data"])
     counts, offsets = lengths - width + 1, np.cumsum(lengths) - lengths
     places, rows = ranges(offsets, counts), np.repeat(np.arange(len(counts)), counts)
-    windows = window_hashes(data, width)[places]
-    keys = combine_hashes(windows, stretches["cell"].to_numpy().view(np.uint64)[rows])
-    order = np.argsort(keys)
-    distinct = run_starts(keys[order])
-    first, repeated = np.empty((2, len(keys)), bool)
-    first[order], repeated[order] = distinct, ~(distinct & np.roll(distinct, -1))
-    once, divided = (stretches[name].to_numpy(zero_copy_only=False) for name in ("once", "divided"))
-    shifts = stretches["start"].to_numpy() - offsets
-
-    def findings(begin: np.ndarray, last: np.ndarray, window) -> dict:
-        return {
-            **{name: stretches[name].take(rows[begin]) for name in (*TEXT_KEY, "head")},
-            "start": places[begin] + shifts[rows[begin]],
-            "end": places[last] + shifts[rows[last]] + width,
-            "window": window,
-        }
-
-    found = np.flatnonzero(repeated & once[rows])
+    heads, cells = (stretches[name].to_numpy().view(np.uint64)[rows] for name in ("head", "cells"))
+    hashes = combine_hashes(window_hashes(data, width)[places], heads)
+    first, repeated = _first_and_repeated(hashes)
+    starts = places + (stretches["start"].to_numpy() - offsets)[rows]
+
+    def spans(begin: np.ndarray, last: np.ndarray) -> pa.StructArray:
+        keys = [stretches[name].take(rows[begin]) for name in TEXT_KEY]
+        columns = [*keys, starts[begin], starts[last] + width, hashes[begin].view(np.int64)]
+        return pa.StructArray.from_arrays(columns, [*TEXT_KEY, "start", "end", "hash"])
+
+    found = np.flatnonzero(repeated & stretches["once"].to_numpy(zero_copy_only=False)[rows])
     begins = run_starts(places[found] - np.arange(len(found)))
-    yield findings(found[begins], found[np.roll(begins, -1)], pa.nulls(begins.sum()))
-    shown = np.flatnonzero(first & divided[rows])
-    yield findings(shown, shown, windows[shown].view(np.int64))
+    known = spans(found[begins], found[np.roll(begins, -1)])
+    yield {"cell": [None], "spans": lists(known, np.array([len(known)]))}
+    shown = np.flatnonzero(first & (cells > 1))
+    targets = combine_hashes(heads[shown], hashes[shown] % cells[shown]).view(np.int64)
+    shown, (targets, sizes) = shown[np.argsort(targets)], np.unique(targets, return_counts=True)
+    yield {"cell": targets, "spans": lists(spans(shown, shown), sizes)}
+
+
+def _compare_windows(parcels: pa.RecordBatch) -> Iterator[dict]:
+    """The windows that came from more than one cell."""
+    windows = pa.RecordBatch.from_struct_array(parcels["spans"].flatten())
+    _, repeated = _first_and_repeated(windows["hash"].to_numpy())
+    yield {name: windows[name].filter(repeated) for name in windows.column_names}
