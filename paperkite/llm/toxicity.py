@@ -108,6 +108,8 @@ def score_toxicity(
     """
     texts = keyed_texts(docs)
     shared = broadcast_model(docs.sparkSession, _fit(texts, examples, settings))
+    # Arrow would keep the room that the examples' vectors took for as long as the driver lives.
+    pa.default_memory_pool().release_unused()
     intercept, slope = _calibration(shared, examples)
 
     def score(batch: pa.RecordBatch) -> dict:
