@@ -33,7 +33,8 @@ _SCANNED = """doc_id long, n_words long, detections array<struct<
 # The UTF-8 of any character but those of ASCII and the small letters of Latin-1.
 _TYPESET = re.compile(rb"[\xc2\xc4-\xf4]|\xc3[\x80-\x9e\xb7]")
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}"
-_FOLDED_WORD = rf"(?V1)[{_UNSPACED}]|[[\p{{L}}\p{{N}}\p{{M}}]--[{_UNSPACED}]]+"
+_FOLDED_WORD = regex.compile(rf"(?V1)[{_UNSPACED}]|[[\p{{L}}\p{{N}}\p{{M}}]--[{_UNSPACED}]]+")
+_SYMBOL, _INVISIBLE = regex.compile(r"[\p{S}\u200b]"), regex.compile(r"\p{Cf}")
 _REMEMBERED_WORDS = 1 << 16
 
 # The kinds of rule, by how surely a match means that the text itself is under the license.
@@ -134,10 +135,12 @@ class _Detection:
 
 def fold(word: bytes) -> tuple[bytes, ...]:
     """The plain words in a typeset one. Each character of a script without spaces is a word."""
+    if not _TYPESET.search(word):
+        return (word,)
     # Symbols go first, or a trade mark sign would turn into letters.
-    text = regex.sub(r"\p{Cf}", "", regex.sub(r"[\p{S}\u200b]", " ", word.decode()))
+    text = _INVISIBLE.sub("", _SYMBOL.sub(" ", word.decode()))
     text = unicodedata.normalize("NFKC", text).lower()
-    return tuple(part.encode() for part in regex.findall(_FOLDED_WORD, text))
+    return tuple(map(str.encode, _FOLDED_WORD.findall(text)))
 
 
 class Scanner:
