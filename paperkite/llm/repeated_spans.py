@@ -1,6 +1,6 @@
 """Cutting out every passage that occurs more than once, given the matches of a suffix index.
 
-The index names the stretches whose suffixes begin alike. A stretch that occurs twice as a whole is
+The index names the stretches that have a long match. A stretch that occurs twice as a whole is
 repeated throughout, which settles the inside of copies without looking at any text. The others lie
 at the edge of a repeat or match by chance: their bytes are fetched and compared, window by window,
 with those of the stretches that have the same head. Equality is that of 64-bit hashes, and is only
@@ -61,7 +61,7 @@ def add_and_cut(index: SuffixIndex, batch: DataFrame, earlier: DataFrame) -> Dat
     """Index a batch, and cut from it what it repeats of itself or of the ``earlier`` batches.
 
     The result is that of ``cut_spans`` for the batch. Of the earlier documents, only those in which
-    the merge scan found one of its heads are looked at again.
+    the merge scan found a long match on one of its heads are looked at again.
     """
     index.add(batch)
     corpus = batch.select("doc_id", "text").union(earlier.select("doc_id", "text"))

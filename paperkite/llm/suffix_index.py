@@ -7,12 +7,18 @@ stands for the *stretch* of text made by all the windows anchored at its suffix.
 gives the same stretch over and over; that is one entry, with the ``surplus`` bytes of the others.
 
 Each new batch gets a suffix array: its entries in the byte order of their heads, in shards. It is
-scanned in merged order with every existing level, where suffixes with equal heads come to lie side
-by side, and then stored. Levels of equal size merge like the digits of a binary counter (Bentley
-and Saxe, 1980), so n batches leave at most log n + 1 levels and rewrite no entry more often than
-that. Levels are bucketed alike, so neither the scan nor a merge shuffles them.
+scanned in merged order with every existing level, and then stored. Levels of equal size merge like
+the digits of a binary counter (Bentley and Saxe, 1980), so n batches leave at most log n + 1 levels
+and rewrite no entry more often than that. Levels are bucketed alike, so neither the scan nor a
+merge shuffles them.
+
+The scan needs no text. An entry has a short hash, a *mark*, for each block of bytes ``after`` and
+``before`` its head. In the order of those marks, its longest common prefix is that with a
+neighbour, and likewise backwards. Marks can only overstate a length, so an entry whose two lengths
+do not add up to a window has no repeat.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -22,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paperkite.filesystem import FileSystem
@@ -33,11 +39,13 @@ from paperkite.operators.joins import lookup, probably_listed
 from paperkite.session import DROP_SHUFFLE_FILES, with_defaults
 
 _STRETCH = f"{TEXT_KEY_SCHEMA}, start int, length int, surplus int, digest long"
-_ENTRY = f"shard int, head binary, {_STRETCH}, paired boolean"
+_ENTRY = f"shard int, head binary, after int, before int, {_STRETCH}, paired boolean"
 _MATCH = f"head long, {_STRETCH}"
 
 _SHARDS_PER_BUCKET = 1024
 _WORD_BYTES = 8
+# The marks of one direction fill an int, the nearest block in the highest bits.
+_BLOCKS, _MARK_BITS = 8, 4
 _BATCH_PREFIX = "batch-"
 # Spark reads by bucket only for joins and aggregates, unless told otherwise; a merge needs it too.
 _SETTINGS = {**DROP_SHUFFLE_FILES, "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
@@ -58,9 +66,15 @@ class IndexShape:
         if not _WORD_BYTES <= self.head_bytes <= self.window_bytes:
             raise ValueError(f"a head has at least {_WORD_BYTES} bytes and fits in a window")
 
+    @property
+    def block_bytes(self) -> int:
+        """The step in which the scan measures common prefixes."""
+        return max(1, math.ceil((self.window_bytes - self.head_bytes) / _BLOCKS))
+
     @property
     def name(self) -> str:
-        return "-".join(f"{field}_{value}" for field, value in asdict(self).items())
+        facts = {**asdict(self), "block_bytes": self.block_bytes}
+        return "-".join(f"{field}_{value}" for field, value in facts.items())
 
 
 class SuffixIndex:
@@ -109,7 +123,7 @@ class SuffixIndex:
             self._write_level(entries, paths[number])
             with self._table(f"{spare}/all", paths) as name:
                 side_by_side = self._spark.table(name)
-                _merge_scan(side_by_side, number).write.parquet(f"{work}/matches")
+                _merge_scan(side_by_side, number, self.shape).write.parquet(f"{work}/matches")
                 if merged:
                     merging = side_by_side.where(F.col("level").isin(number, *merged))
                     self._write_level(merging.drop("level"), f"{work}/level")
@@ -119,7 +133,7 @@ class SuffixIndex:
             self._files.remove_own(f"{self._path(batch)}/level")
 
     def matches(self) -> DataFrame:
-        """Each stretch whose head is also that of another, once, with a hash for the ``head``."""
+        """Each stretch that may share a window with another, once, with its ``head`` hashed."""
         return self._matches_of(range(1, self.batch_count + 1))
 
     def latest_matches(self) -> DataFrame:
@@ -152,7 +166,8 @@ class SuffixIndex:
             f"""CREATE TABLE {name} ({_ENTRY}) USING parquet
                 OPTIONS (compression 'zstd', 'parquet.enable.dictionary' 'false')
                 {"PARTITIONED BY (level int)" if levels else ""}
-                CLUSTERED BY (shard) SORTED BY (shard, head) INTO {self.shape.buckets} BUCKETS
+                CLUSTERED BY (shard) SORTED BY (shard, head, after)
+                INTO {self.shape.buckets} BUCKETS
                 LOCATION {{path}}""",
             path=path,
         )
@@ -169,24 +184,46 @@ def _level_size(number: int) -> int:
     return number & -number
 
 
-def _merge_scan(entries: DataFrame, newest: int) -> DataFrame:
-    """The entries that have a match now and had none before, told by their neighbours alone."""
-    entries = entries.withColumn("is_new", F.col("level") == newest)
-    in_order = Window.partitionBy("shard").orderBy("head", "is_new")
-    head, paired = F.col("head"), F.col("paired")
-    like_previous = head.eqNullSafe(F.lag(head).over(in_order))
-    like_next = head.eqNullSafe(F.lead(head).over(in_order))
-    was_alone = ~paired & ~like_previous & F.lead("is_new").over(in_order)
-    found = F.when(F.col("is_new"), paired | like_previous | like_next).otherwise(
-        was_alone & like_next
+def _merge_scan(entries: DataFrame, newest: int, shape: IndexShape) -> DataFrame:
+    """The entries that have a long match now and had none before."""
+    head, in_order = F.col("head"), Window.partitionBy("shard").orderBy("head", "after")
+    like_a_neighbour = (head == F.lag(head).over(in_order)) | (head == F.lead(head).over(in_order))
+    sharing_a_head = (
+        entries.withColumn("shared", F.col("paired") | like_a_neighbour)
+        .where("shared")
+        .withColumn("is_new", F.col("level") == newest)
     )
+    among_all = _has_long_match(Window.partitionBy("shard", "head"), shape)
+    among_its_age = _has_long_match(Window.partitionBy("shard", "head", "is_new"), shape)
     return (
-        entries.withColumn("found", found)
-        .where("found")
+        sharing_a_head.withColumn("matched", among_all)
+        .withColumn("known", ~F.col("is_new") & among_its_age)
+        .where("matched and not known")
         .select(F.xxhash64(head).alias("head"), *TEXT_KEY, "start", "length", "surplus", "digest")
     )
 
 
+def _has_long_match(same_head: WindowSpec, shape: IndexShape) -> Column:
+    """Whether an entry may have a whole window in common with another one of its head.
+
+    A ``paired`` entry also stands for scattered ones, whose marks are not here, so it matches all.
+    """
+    common = shape.head_bytes + sum(
+        (_common_blocks(side, same_head) + 1) * shape.block_bytes - 1
+        for side in ("after", "before")
+    )
+    long_enough = F.coalesce(common >= shape.window_bytes, F.lit(False))
+    return F.bool_or("paired").over(same_head) | long_enough
+
+
+def _common_blocks(side: str, same_head: WindowSpec) -> Column:
+    """The longest prefix that an entry's marks share with another's, or null if it is alone."""
+    marks, in_order = F.col(side), same_head.orderBy(side)
+    unlike = [marks.bitwiseXOR(neighbour(marks).over(in_order)) for neighbour in (F.lag, F.lead)]
+    least = F.least(*(bits.cast("long").bitwiseAND(0xFFFFFFFF) for bits in unlike))
+    return sum((least < 1 << _MARK_BITS * block).cast("int") for block in range(_BLOCKS))
+
+
 def _entries(texts: DataFrame, shape: IndexShape) -> DataFrame:
     """The anchored suffixes of all texts.
 
@@ -197,10 +234,12 @@ def _entries(texts: DataFrame, shape: IndexShape) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> dict:
         data, lengths = joined_bytes(batch["text"])
-        rows, anchors, starts, ends, surplus = _stretches(data, lengths, shape)
+        head_hashes = window_hashes(data, shape.head_bytes)
+        rows, anchors, starts, ends, surplus = _stretches(head_hashes, lengths, shape)
         heads = [data[anchor : anchor + shape.head_bytes] for anchor in anchors.tolist()]
         spans = zip(starts.tolist(), ends.tolist())
-        digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans]
+        digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in spans], np.uint64)
+        room_after, room_before = ends - shape.head_bytes - anchors, anchors - starts
         hashes = np.array([xxhash.xxh3_64_intdigest(head) for head in heads], np.uint64)
         _, firsts, kinds, counts = np.unique(hashes, True, True, True)
         route = combine_hashes(hashes, anchors.astype(np.uint64))
@@ -208,20 +247,35 @@ def _entries(texts: DataFrame, shape: IndexShape) -> DataFrame:
         return {
             "shard": route % np.uint64(shards),
             "head": heads,
+            "after": _marks(head_hashes, anchors, shape.block_bytes, room_after, digests),
+            "before": _marks(head_hashes, anchors, -shape.block_bytes, room_before, digests),
             **{name: batch[name].take(rows) for name in TEXT_KEY},
             "start": starts - (np.cumsum(lengths) - lengths)[rows],
             "length": ends - starts,
             "surplus": surplus,
-            "digest": np.array(digests, np.uint64).view(np.int64),
+            "digest": digests.view(np.int64),
             "paired": (counts[kinds] > 1) | (surplus > 0),
         }
 
     return map_batches(texts.where(F.octet_length("text") >= shape.window_bytes), describe, _ENTRY)
 
 
-def _stretches(data: bytes, lengths: np.ndarray, shape: IndexShape) -> tuple[np.ndarray, ...]:
+def _marks(
+    head_hashes: np.ndarray, anchors: np.ndarray, step: int, room: np.ndarray, digests: np.ndarray
+) -> np.ndarray:
+    """The marks of one direction. Blocks beyond the stretch take theirs from its digest."""
+    marks = np.zeros(len(anchors), np.uint64)
+    for block in range(1, _BLOCKS + 1):
+        own = head_hashes.take(anchors + block * step, mode="clip")
+        hashes = np.where(block * abs(step) <= room, own, digests << np.uint64(block * _MARK_BITS))
+        marks = marks << np.uint64(_MARK_BITS) | hashes >> np.uint64(64 - _MARK_BITS)
+    return marks.astype(np.uint32).view(np.int32)
+
+
+def _stretches(
+    head_hashes: np.ndarray, lengths: np.ndarray, shape: IndexShape
+) -> tuple[np.ndarray, ...]:
     """The text, anchor, start, end and surplus of each stretch, in texts of a window or more."""
-    head_hashes = window_hashes(data, shape.head_bytes)
     # With the place in the low bits, a minimum names its place, and ties go to the leftmost.
     low_bits = np.uint64(32)
     lowest = head_hashes << low_bits | np.arange(len(head_hashes), dtype=np.uint64)

@@ -106,6 +106,42 @@ def test_a_new_batch_moves_no_earlier_text_that_it_does_not_match(spark, tmp_pat
     assert moved == [(7,), (500,)]
 
 
+def shared_passages(lengths):
+    """Two batches whose nth texts have a passage of the nth length in common, and no byte more."""
+    passages = [text_of(f"passage {n}", 100)[:length] for n, length in enumerate(lengths)]
+    return [
+        [
+            (n, f"{text_of(n, 60)}{edge}{passage}{edge}{text_of(f'end {n}', 60)}")
+            for n, passage in enumerate(passages, first_id)
+        ]
+        for first_id, edge in ((0, "<"), (10_000, ">"))
+    ]
+
+
+def test_the_scan_tells_long_matches_from_equal_heads(spark, tmp_path):
+    lengths = [90, 120, 200] * 100
+    index = SuffixIndex(spark, str(tmp_path), IndexShape(buckets=2))
+    for batch in shared_passages(lengths):
+        index.add(documents(spark, batch))
+    matched = Counter(lengths[n % 10_000] for (n,) in set(tuples(index.matches(), "doc_id")))
+    assert matched[200] == 200
+    assert matched[90] + matched[120] <= 4
+
+
+@pytest.mark.parametrize("width, head_bytes", [(200, 32), (61, 8), (16, 16)])
+def test_matches_around_the_window_length_across_levels(spark, tmp_path, width, head_bytes):
+    earlier, batch = shared_passages([width - 1, width, width + 1] * 80)
+    # This batch gives a long match to entries that so far only had an equal head.
+    copies = [(20_000 + n, text[150:-150]) for n, text in earlier[::2]]
+    index = SuffixIndex(spark, str(tmp_path), IndexShape(width, head_bytes, buckets=2))
+    for rows in (earlier, batch, copies):
+        index.add(documents(spark, rows))
+    rows = earlier + batch + copies
+    docs = documents(spark, rows)
+    found = cut_spans(docs, repeated_spans(docs, index.matches(), width))
+    assert_same_rows(found_cuts(found), expected_cuts(rows, width))
+
+
 def test_ten_megabytes_of_one_character_are_one_entry_and_one_span(spark, tmp_path):
     docs = documents(spark, [(1, "=" * 10_000_000)])
     index = SuffixIndex(spark, str(tmp_path), IndexShape(buckets=2))
