@@ -80,6 +80,36 @@ class Passages:
         return sums[self.first_blocks] + sums[self.first_blocks + 1]
 
 
+@dataclass(frozen=True)
+class LatentSpace:
+    """Each term's column, and each column's weighted vector."""
+
+    columns: np.ndarray
+    vectors: np.ndarray
+
+    def fold_in(self, passages: Passages) -> np.ndarray:
+        """The passages' TF-IDF vectors in this space."""
+        return passages.project(self.columns, self.vectors)
+
+    def packed(self, passages: Passages) -> np.ndarray:
+        """The same vectors, each rounded to a scale and one byte for every dimension."""
+        vectors = self.fold_in(passages)
+        scales = np.maximum(np.abs(vectors).max(axis=1, initial=0), 1e-20) / np.iinfo(np.int8).max
+        packed = np.empty(len(vectors), _packing(vectors.shape[1]))
+        packed["scale"], packed["steps"] = scales, np.rint(vectors / scales[:, None])
+        return packed
+
+
+def unpack(packed: bytes | np.ndarray, rank: int) -> np.ndarray:
+    """The vectors that ``LatentSpace.packed`` gave, as a matrix."""
+    rounded = np.frombuffer(packed, _packing(rank))
+    return rounded["steps"] * rounded["scale"][:, None]
+
+
+def _packing(rank: int) -> np.dtype:
+    return np.dtype([("scale", "<f4"), ("steps", np.int8, (rank,))])
+
+
 def randomized_svd(matrix: DataFrame, width: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``rank`` singular values of a sparse matrix, and its right singular vectors as columns.
 

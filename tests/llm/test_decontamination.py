@@ -10,14 +10,14 @@ import numpy as np
 import pytest
 from hypothesis import strategies as st
 
-from paperkite.llm import queries
+from paperkite.llm import latent_space, queries
 from paperkite.llm.decontamination import (
     LeakSettings,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
 )
-from paperkite.llm.latent_space import randomized_svd
+from paperkite.llm.latent_space import LatentSpace, Passages, randomized_svd, unpack
 from paperkite.llm.leak_checks import Item, LeakRules, WordScreen, common_subsequence, longest_run
 from paperkite.llm.words import Words
 from tests.helpers import frame, records, tuples
@@ -199,6 +199,35 @@ def test_paraphrase_recall_against_checking_every_region_is_the_same_in_any_shar
     assert len({row[:2] for row in whole} & expected) >= 0.9 * len(expected) > 60
 
 
+def test_each_passage_is_embedded_once_for_any_number_of_shards(spark, tmp_path, monkeypatch):
+    def recording(space, passages):
+        with log.open("a") as file:
+            file.write("." * len(passages.rows))
+        return packed(space, passages)
+
+    log, packed, found = tmp_path / "embedded", LatentSpace.packed, []
+    monkeypatch.setattr(LatentSpace, "packed", recording)
+    # Ten blocks of 16 words make nine passages.
+    rows = [(n, " ".join((item + prose(n, 160))[:160])) for n, item in enumerate(ITEMS)]
+    docs = documents(spark, [(-1, None), *rows, (-2, "")])
+    for group_bytes in (4 << 20, 2000):
+        log.write_text("")
+        leaks = find_leaks(docs, benchmark_of(spark), LeakSettings(group_bytes=group_bytes))
+        found.append(tuples(leaks, "doc_id", "item_id", "kind"))
+        assert len(log.read_text()) == 9 * len(rows)
+    assert found[0] == found[1] == [(n, n, "copy") for n in range(len(rows))]
+
+
+def test_packing_hardly_turns_a_vector():
+    chance = np.random.default_rng(1)
+    vectors = chance.standard_normal((500, 128), np.float32)
+    space = LatentSpace(chance.integers(500, size=latent_space.TERMS), vectors)
+    passages = Passages.of(Words.of([text_of(1, 2000).encode()]), 16)
+    exact = space.fold_in(passages)
+    errors = unpack(space.packed(passages).tobytes(), 128) - exact
+    assert (np.linalg.norm(errors, axis=1) < 0.015 * np.linalg.norm(exact, axis=1)).all()
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark_of(spark)).isEmpty()
     for items in ([], [[]]):
