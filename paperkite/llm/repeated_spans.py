@@ -38,6 +38,8 @@ from paperkite.session import (
 
 # A head with more distinct stretches than this is compared in several cells.
 CELL_STRETCHES = 500
+# A stretch has many windows, so those of a divided head meet in this many times as many cells.
+_WINDOW_CELLS = np.uint64(16)
 
 _SPAN = f"{TEXT_KEY_SCHEMA}, start int, end int"
 # Spans that are known to repeat have no cell. The others are windows for that cell to compare.
@@ -190,8 +192,8 @@ def _first_and_repeated(keys: np.ndarray) -> np.ndarray:
 def _compare_stretches(width: int, stretches: pa.RecordBatch) -> Iterator[dict]:
     """A parcel of the ranges that repeat within whole cells, then parcels for other cells.
 
-    The cells of a divided head deal their distinct windows out among themselves by hash, so that
-    equal ones meet and each cell gets as many as it gave.
+    The cells of a divided head deal their distinct windows out by hash, so that equal ones meet,
+    to so many cells that each gets a small part of what one gave.
     """
     data, lengths = joined_bytes(stretches["data"])
     counts, offsets = lengths - width + 1, np.cumsum(lengths) - lengths
@@ -211,7 +213,8 @@ def _compare_stretches(width: int, stretches: pa.RecordBatch) -> Iterator[dict]:
     known = spans(found[begins], found[np.roll(begins, -1)])
     yield {"cell": [None], "spans": lists(known, np.array([len(known)]))}
     shown = np.flatnonzero(first & (cells > 1))
-    targets = combine_hashes(heads[shown], hashes[shown] % cells[shown]).view(np.int64)
+    parts = hashes[shown] % (cells[shown] * _WINDOW_CELLS)
+    targets = combine_hashes(heads[shown], parts).view(np.int64)
     shown, (targets, sizes) = shown[np.argsort(targets)], np.unique(targets, return_counts=True)
     yield {"cell": targets, "spans": lists(spans(shown, shown), sizes)}
 
