@@ -1,5 +1,6 @@
 """Running streams into stored tables, so that a restart neither loses nor repeats rows."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -58,8 +59,32 @@ def into_folder(rows: DataFrame, location: str, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{location}/progress/{name}")
 
 
-def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
-    """Run streams side by side until all have ended. If one fails, the others are stopped."""
+def every(seconds: float, test: Callable[[], bool]) -> Callable[[], bool]:
+    """A costly test that is only made after a pause, counted from the end of the last one."""
+    due = time.monotonic() + seconds
+
+    def when_due() -> bool:
+        nonlocal due
+        if time.monotonic() < due:
+            return False
+        passed = test()
+        due = time.monotonic() + seconds
+        return passed
+
+    return when_due
+
+
+def run(
+    spark: SparkSession,
+    pace: Pace,
+    *writers: DataStreamWriter,
+    outdated: Callable[[], bool] = lambda: False,
+) -> bool:
+    """Run streams side by side until all have ended. If one fails, the others are stopped.
+
+    They are also stopped once their plan is ``outdated``, and only then is the result false. The
+    caller may then start new ones from the same checkpoints.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     running = []
     try:
@@ -68,6 +93,10 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
                 running.append(writer.trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            # A stream that has failed or been stopped during the test must not be started again.
+            if running and outdated() and all(query.isActive for query in running):
+                return False
+        return True
     finally:
         for query in running:
             query.stop()

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from paperkite.functions.times import hours_between, time_literal
 from paperkite.operators.columns import concat_batches
 from paperkite.plans.claims import CHECK_HOURS, claims
-from paperkite.session import materialize
+from paperkite.session import materialize, short_lived_tables
 from paperkite.settings import Site
 from paperkite.sinks.store import Store, last_commit_wins
 from paperkite.sources.layouts import SUBMISSIONS, WEB_CAPTURES
 from paperkite.sources.tables import read_arrivals, read_parquet
 from paperkite.sources.web_pages import VISIT_ORDER, note_pages
-from paperkite.streaming.sinks import Pace, into_folder, into_store, run
+from paperkite.streaming.sinks import Pace, every, into_folder, into_store, run
 
 # Any link that is left out then has less than a thousandth of all claims.
 _MAX_HOT_LINKS = 1_000
@@ -93,40 +93,59 @@ def check_claims(
     hot_claims: int = 10_000,
     site: Site = Site(),
     pace: Pace = Pace(),
+    recount_seconds: int = 3_600,
 ) -> DataFrame:
     """Append to the table 'checks' each pair of a submission and a visit in the hours after it.
 
     Either side may arrive first. The join key holds a time slot beside the link, which keeps a
-    claim from meeting the visits of other weeks. Whenever the stream starts, links that have
-    ``hot_claims`` claims by then are also split over ``salts`` keys, from the slot after that of
-    their latest visit so far. Only their visits are kept that often.
+    claim from meeting the visits of other weeks. Links with ``hot_claims`` claims are also split
+    over ``salts`` keys, from the slot after that of their latest visit so far. Only their visits
+    are kept that often. Claims are counted at the start and then every ``recount_seconds``. If a
+    link has turned hot, the stream stops and goes on from its checkpoint with that link split.
     """
+    store = Store(spark, location)
+
+    def hot_now() -> DataFrame:
+        counts = claims(read_parquet(spark, submissions, SUBMISSIONS)).groupBy("url").count()
+        busiest = counts.where(F.col("count") >= hot_claims).orderBy(F.desc("count"), "url")
+        return busiest.limit(_MAX_HOT_LINKS).select("url", F.lit(salts).alias("salts"))
+
+    def has_unsplit_links() -> bool:
+        return not hot_now().join(_split_links(store), "url", "left_anti").isEmpty()
+
+    while True:
+        arrived = read_parquet(spark, web_captures, WEB_CAPTURES)
+        checks = _paired(
+            claims(read_arrivals(spark, submissions, SUBMISSIONS, pace.files_per_batch)),
+            _arriving_notes(spark, web_captures, site, pace),
+            hours,
+            _hot_links(store, hot_now(), arrived.withColumn("slot", _slot("fetched_at", hours))),
+        )
+        writer = into_folder(checks, location, "checks")
+        if run(spark, pace, writer, outdated=every(recount_seconds, has_unsplit_links)):
+            return spark.read.schema(checks.schema).parquet(f"{location}/checks")
 
-    def slot(time: str) -> Column:
-        return F.floor(hours_between(time_literal("1970-01-01"), F.col(time)) / hours)
 
-    counts = claims(read_parquet(spark, submissions, SUBMISSIONS)).groupBy("url").count()
-    busiest = counts.where(F.col("count") >= hot_claims).orderBy(F.desc("count"), "url")
-    hot = _hot_links(
-        Store(spark, location),
-        busiest.limit(_MAX_HOT_LINKS).select("url", F.lit(salts).alias("salts")),
-        read_parquet(spark, web_captures, WEB_CAPTURES).withColumn("slot", slot("fetched_at")),
-    )
+def _slot(time: str, hours: int) -> Column:
+    return F.floor(hours_between(time_literal("1970-01-01"), F.col(time)) / hours)
+
+
+def _paired(claimed: DataFrame, notes: DataFrame, hours: int, hot: list[Row]) -> DataFrame:
+    """The join of arriving claims and note visits, with the ``hot`` links split."""
     splits = (
         F.when(F.col("url").isin(urls) & F.coalesce(F.col("slot") > last, F.lit(True)), count)
         for count, last, urls in hot
     )
     shares = F.coalesce(*splits, F.lit(1))
-    claimed = claims(read_arrivals(spark, submissions, SUBMISSIONS, pace.files_per_batch))
-    claimed = claimed.withColumn("slot", slot("submitted_at"))
+    claimed = claimed.withColumn("slot", _slot("submitted_at", hours))
     claimed = claimed.withColumn("salt", F.pmod(F.hash("submission_id"), shares))
+    own_slot = _slot("fetched_at", hours)
     visits = (
-        _arriving_notes(spark, web_captures, site, pace)
-        .selectExpr("fetch_id", "url", "fetched_at", "status", "likes AS captured_likes")
-        .withColumn("slot", F.explode(F.array(slot("fetched_at") - 1, slot("fetched_at"))))
+        notes.selectExpr("fetch_id", "url", "fetched_at", "status", "likes AS captured_likes")
+        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     )
-    checks = (
+    return (
         claimed.join(visits, ["url", "slot", "salt"])
         .where(hours_between(F.col("submitted_at"), F.col("fetched_at")).between(0, hours))
         .selectExpr(
@@ -141,7 +160,10 @@ def check_claims(
             "greatest(claimed_likes, captured_likes) - captured_likes AS shortfall",
         )
     )
-    return _append(checks, location, "checks", pace)
+
+
+def _split_links(store: Store) -> DataFrame:
+    return concat_batches(store.read("hot_links"), store.read("late_hot_links", _LATE_HOT_LINK))
 
 
 def _hot_links(store: Store, hot_now: DataFrame, arrived_visits: DataFrame) -> list[Row]:
@@ -149,17 +171,15 @@ def _hot_links(store: Store, hot_now: DataFrame, arrived_visits: DataFrame) -> l
 
     The stream's state rests on these, so they are stored and only ever added to.
     """
-
-    def stored() -> DataFrame:
-        return concat_batches(store.read("hot_links"), store.read("late_hot_links", _LATE_HOT_LINK))
-
-    if not store.has("hot_links"):
-        store.commit({"hot_links": hot_now})
-    elif not (late := materialize(hot_now.join(stored(), "url", "left_anti"))).isEmpty():
-        own = arrived_visits.join(F.broadcast(late), "url", "left_semi")
-        last_slots = own.groupBy("url").agg(F.max("slot").alias("last_unsplit_slot"))
-        store.commit({"late_hot_links": late.join(last_slots, "url", "left")})
-    return stored().groupBy("salts", "last_unsplit_slot").agg(F.collect_list("url")).collect()
+    with short_lived_tables():
+        if not store.has("hot_links"):
+            store.commit({"hot_links": hot_now})
+        elif not (late := materialize(hot_now.join(_split_links(store), "url", "anti"))).isEmpty():
+            own = arrived_visits.join(F.broadcast(late), "url", "left_semi")
+            last_slots = own.groupBy("url").agg(F.max("slot").alias("last_unsplit_slot"))
+            store.commit({"late_hot_links": late.join(last_slots, "url", "left")})
+    alike = _split_links(store).groupBy("salts", "last_unsplit_slot")
+    return alike.agg(F.collect_list("url")).collect()
 
 
 def _append(rows: DataFrame, location: str, name: str, pace: Pace) -> DataFrame:

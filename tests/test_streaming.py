@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from operator import itemgetter
 
@@ -146,6 +148,50 @@ def test_a_link_that_turns_hot_is_split_from_its_next_free_slot(spark, tmp_path)
     assert [count > 1 for _, count in tuples(salts)] == [False, True]
 
 
+def test_a_running_stream_splits_a_link_that_turns_hot(spark, tmp_path):
+    link, names = note_link("n"), [SUBMISSIONS.name, WEB_CAPTURES.name, "store"]
+    progress = tmp_path / "store/progress/checks"
+
+    def land(layout, part, rows):
+        draft = save(tmp_path / layout.name / "_draft", layout, rows)
+        os.rename(draft, tmp_path / layout.name / f"{part}.parquet")
+
+    def claim(number, hours):
+        return {"submission_id": number, "note_url": link, "submission_time": str(at(hours))}
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 300
+        while not (found := condition()):
+            assert not job.done(), job.result()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return found
+
+    land(SUBMISSIONS, 0, [claim(0, 0), claim(1, 400)])
+    land(WEB_CAPTURES, 0, [visit(link, "", 5) | {"fetch_id": 5}])
+    places = [str(tmp_path / name) for name in names]
+    options = {"hot_claims": 5, "salts": 4, "pace": Pace(interval="1 second"), "recount_seconds": 3}
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(visits.check_claims, spark, *places, **options)
+        try:
+            wait_for((progress / "commits/0").exists)
+            (first,) = (query.runId for query in spark.streams.active)
+            land(SUBMISSIONS, 1, [claim(number, 401) for number in range(2, 6)])
+            (second,) = wait_for(lambda: [x for x in spark.streams.active if x.runId != first])
+            land(SUBMISSIONS, 2, [claim(number, 402) for number in range(6, 20)])
+            land(WEB_CAPTURES, 1, [visit(link, "", 405) | {"fetch_id": 405}])
+            second.processAllAvailable()
+        finally:
+            while not job.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+    pairs = [(0, 5), *((number, 405) for number in range(1, 20))]
+    assert tuples(job.result(), "submission_id", "fetch_id") == pairs
+    state = spark.read.load(str(progress), "statestore", joinSide="left")
+    assert state.select("value.salt").distinct().count() > 1
+
+
 @pytest.mark.parametrize("stored_before_crash", [False, True])
 @pytest.mark.parametrize(
     "job, layout, name",
