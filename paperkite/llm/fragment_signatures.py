@@ -8,19 +8,31 @@ whose codes have odd parity under it. Fewer than ``bits`` codes are all even und
 the sets are equal in that fragment. After Pagh, "Locality-sensitive hashing without false
 negatives" (2016).
 
-Each signature comes with the *parity* of its part, in which every shingle flips one of 64 bits. In
-that part the two sets' parities differ in fewer than ``bits`` places, and those of a chance
-collision seldom do.
+Far sets also agree on some fragment by chance, but then differ in the parts next to it. With the
+parts in a ring, close sets have one from which on no run of parts holds more than its share of their
+differences. After Qin and Xiao, "Pigeonring: a principle for faster thresholded similarity search"
+(2018). So each signature comes with the *parities* of its part and the next ones. Every shingle
+flips one of a parity's 64 bits, hence two parities differ in no more bits than their parts do.
 """
 
+from functools import reduce
+from itertools import accumulate
+from operator import and_
+
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from paperkite.llm.linking import Similarity
 from paperkite.llm.words import combine_hashes
 
+_PARITIES = tuple(f"parity_{step}" for step in range(4))
+# What comes with each signature.
+RING = ("parts", *_PARITIES)
+
 
 def signatures(members: np.ndarray, similarity: Similarity, bits: int) -> np.ndarray:
-    """A row of signatures, also for meeting smaller sets, and a row of their parities."""
+    """A row of signatures, also for meeting smaller sets, and a row for each name in ``RING``."""
     shared, whole = similarity.ratio
     # A linked pair differs in no more shingles than its smaller set allows.
     most = len(members) * (whole - shared) // shared
@@ -34,6 +46,15 @@ def signatures(members: np.ndarray, similarity: Similarity, bits: int) -> np.nda
         parts += 1 + parts // 8
 
 
+def rings_are_close(similarity: Similarity) -> Column:
+    """A condition on two postings of a signature, which linked sets meet under at least one."""
+    shared, whole = similarity.ratio
+    most = F.expr(f"(size + other_size) * {whole - shared} DIV {whole + shared}")
+    flips = accumulate(F.expr(f"bit_count({name} ^ other_{name})") for name in _PARITIES)
+    runs = enumerate(flips, 1)
+    return reduce(and_, (F.col("parts") * differing <= length * most for length, differing in runs))
+
+
 def _signatures_in(members: np.ndarray, parts: int, bits: int) -> np.ndarray:
     values, codes = combine_hashes(members, np.uint64(parts)), (1 << bits) - 1
     part, code = np.divmod(values % np.uint64(parts * codes), np.uint64(codes))
@@ -47,4 +68,5 @@ def _signatures_in(members: np.ndarray, parts: int, bits: int) -> np.ndarray:
         sums = np.hstack([even + odd, even - odd])
     contents = (sums[:, :1] - sums[:, 1:]).ravel()
     keys = combine_hashes(contents, np.arange(len(contents), dtype=np.uint64) + (parts << 32))
-    return np.array([keys, parities.repeat(codes)])
+    ring = (np.roll(parities, -step).repeat(codes) for step in range(len(_PARITIES)))
+    return np.array([keys, np.full_like(keys, parts), *ring])

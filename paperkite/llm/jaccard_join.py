@@ -188,8 +188,8 @@ class _Join:
                 yield len(members), *fragment_signatures.signatures(members, settings, bits)
 
         texts = spread(self.sets.texts_of(nodes), "node")
-        shared = linking.shared_postings(texts, signed, "parity")
-        return Postings(materialize(shared), settings, leeway=bits)
+        shared = materialize(linking.shared_postings(texts, signed, fragment_signatures.RING))
+        return Postings(shared, settings, fragment_signatures.rings_are_close(settings))
 
     @keeping_only_result
     def links(self, pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ without trying all such pairs, since a pair within one group can change nothing.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -28,8 +28,8 @@ PAIR = ["node", "other_node"]
 
 # Takes pairs, and returns those that are linked.
 Confirm = Callable[[DataFrame], DataFrame]
-# For each set of a batch: its size, its keys, and a number to go with each key.
-Keys = Iterator[tuple[int, np.ndarray, np.ndarray]]
+# For each set of a batch: its size, its keys, and arrays of numbers to go with the keys.
+Keys = Iterator[tuple[int, *tuple[np.ndarray, ...]]]
 
 # With more sets than this in the average pool, merging groups first is cheaper than all pairs.
 _CROWDED_POOL = 16
@@ -135,12 +135,12 @@ class Postings:
     """Rows of ``key``, ``node``, ``size`` and ``position``.
 
     Linked sets meet under some key at which ``position`` shingles of each are not in the other.
-    With a ``leeway``, rows have a ``parity`` too, and there it differs in fewer bits than that.
+    There they also pass the ``sieve``, a condition on further columns and their ``other_`` ones.
     """
 
     rows: DataFrame
     similarity: Similarity
-    leeway: int | None = None
+    sieve: Column | None = None
 
     def central_pairs(self) -> DataFrame:
         """One likely link for each set: to the set that leads most of its posting lists.
@@ -165,8 +165,8 @@ class Postings:
         in_order = F.struct("other_size", "other_component") < F.struct("size", "component")
         is_apart = F.col("component") != F.col("other_component")
         met = lookup(postings, as_other(pools, "key"), "key", "inner")
-        if self.leeway:
-            met = met.where(F.expr("bit_count(parity ^ other_parity)") < self.leeway)
+        if self.sieve is not None:
+            met = met.where(self.sieve)
         return Meetings(materialize(met.where(in_order & is_apart & self._has_room())), indexed)
 
     def crowd(self, groups: DataFrame, most_groups: int) -> DataFrame | None:
@@ -219,17 +219,19 @@ def _as_one(groups: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def shared_postings(
-    sets: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], number: str = "position"
+    sets: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], Keys],
+    numbers: Sequence[str] = ("position",),
 ) -> DataFrame:
     """``key``, ``node``, ``size`` and ``position`` of each key that several sets have.
 
-    ``number`` names the column for the keys' numbers; if it is another, the position is 0. A part
+    ``numbers`` names the columns of the keys' numbers; unless among them, the position is 0. A part
     that holds a key twice knows it to be shared and sends only one holder to meet those of other
     parts. The rest are salted, so a hot key gathers one row per part.
     """
 
     def posted(part: list[tuple]) -> dict:
-        nodes, sizes, own_keys, numbers = zip(*part)
+        nodes, sizes, own_keys, *own_numbers = zip(*part)
         keys, lengths = np.concatenate(own_keys), np.array(list(map(len, own_keys)))
         by_key = np.argsort(keys)
         first, alone = np.empty((2, len(keys)), bool)
@@ -239,16 +241,16 @@ def shared_postings(
             "key": keys,
             "node": np.repeat(nodes, lengths),
             "size": np.repeat(sizes, lengths),
-            "number": np.concatenate(numbers),
             "first": first,
             "alone": alone,
+            **dict(zip(numbers, map(np.concatenate, own_numbers))),
         }
 
     def explode(batches: Batches) -> Iterator[dict]:
         part, count = [], 0
         for batch in batches:
-            for node, (size, keys, numbers) in zip(batch["node"].to_pylist(), keys_of(batch)):
-                part.append((node, size, keys, numbers))
+            for node, (size, keys, *rest) in zip(batch["node"].to_pylist(), keys_of(batch)):
+                part.append((node, size, keys, *rest))
                 count += len(keys)
                 if count >= _POSTINGS_AT_ONCE:
                     yield posted(part)
@@ -256,15 +258,15 @@ def shared_postings(
         if part:
             yield posted(part)
 
-    schema = "key long, node long, size long, number long, first boolean, alone boolean"
+    longs = ", ".join(f"{name} long" for name in ("key", "node", "size", *numbers))
     meeting = Window.partitionBy("key", F.when(~F.col("first"), F.col("node")))
-    return (
-        map_partitions(sets, explode, schema)
+    shared = (
+        map_partitions(sets, explode, f"{longs}, first boolean, alone boolean")
         .withColumn("holders", F.count("*").over(meeting))
         .where("holders > 1 or not alone")
-        .withColumns({"position": F.lit(0), number: F.col("number")})
-        .drop("number", "first", "alone", "holders")
+        .drop("first", "alone", "holders")
     )
+    return shared if "position" in numbers else shared.withColumn("position", F.lit(0))
 
 
 def grouped(links: DataFrame) -> DataFrame:

@@ -69,6 +69,6 @@ def templated(count, most_differences):
     texts = [" ".join(f"{x} s{n}v{own >> n & 1}" for n, x in enumerate(phrases)) for own in choices]
     linked = np.bitwise_count(choices[:, None] ^ choices) <= most_differences
     groups = np.arange(count)
-    for _ in range(12):
-        groups = np.where(linked, groups, count).min(axis=1)
+    while np.any((least := np.where(linked, groups, count).min(axis=1)) < groups):
+        groups = least
     return [f"{text} and so it ends" for text in texts], groups

@@ -53,15 +53,20 @@ def test_sets_right_at_the_threshold_share_a_signature(percent, bits):
         unshared = size * (100 - percent) // 100
         own = chance.choice([0, unshared // 2, chance.integers(unshared + 1)])
         sets = union[own:], union[: size - unshared + own]
-        one, other = (dict(signatures(members, settings, bits).T.tolist()) for members in sets)
-        flips = [((one[key] ^ other[key]) % 2**64).bit_count() for key in one.keys() & other]
-        assert min(flips) < bits
-
-
-def test_templated_texts_meet_in_few_of_their_pairs(spark, tried):
-    # Each choice is in three of 270 shingles, so up to four may differ.
-    texts, groups = templated(1_000, most_differences=4)
-    found = near_duplicate_groups(documents(spark, list(enumerate(texts))), JoinSettings(3, 0.9))
+        one, other = (signatures(members, settings, bits).view(np.uint64) for members in sets)
+        _, here, there = np.intersect1d(one[0], other[0], return_indices=True)
+        flips = np.bitwise_count(one[2:, here] ^ other[2:, there]).cumsum(axis=0)
+        shares = np.arange(1, len(flips) + 1)[:, None] * unshared
+        assert np.any((flips[0] < bits) & np.all(one[1, here] * flips <= shares, axis=0))
+
+
+# Each choice is in as many of some 270 shingles as a shingle has words.
+@pytest.mark.parametrize("size, threshold, most_differences", [(3, 0.9, 4), (5, 0.8, 6)])
+def test_templated_texts_meet_in_few_of_their_pairs(
+    spark, tried, size, threshold, most_differences
+):
+    (texts, groups), settings = templated(1_000, most_differences), JoinSettings(size, threshold)
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))), settings)
     assert tuples(found, "doc_id", "component_id") == list(enumerate(groups))
     assert len(set(groups)) < 1_000 and sum(tried) < 0.05 * 1_000 * 999 / 2
 
