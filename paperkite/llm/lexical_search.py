@@ -5,6 +5,10 @@ the terms that any query may use, bitmaps of their holders. Document frequencies
 those shards. The queries then visit all shards in blocks of bounded size, where ``presence_masks``
 finds each task's best documents, and those meet to give the ranking. A frequent term or a large
 group of copies therefore makes no task larger than another. Terms are compared by 64-bit hashes.
+
+Left to itself, every task would find and send k documents for each query. So the shards are
+searched in *waves* of growing size, and each wave starts from the k-th scores of those before it.
+In a large corpus nearly all tasks then give up most masks unsplit, and have nothing to send.
 """
 
 import math
@@ -29,6 +33,7 @@ _SHARD = (
     "ids array<long>, lengths array<long>, n_terms long, holders array<int>, terms array<long>,"
     " word_counts array<int>, places array<int>, words array<long>, counts array<int>"
 )
+_RANKED = "item_id long, rank int, doc_id long, score long"
 _HIT = "item_id long, doc_id long, score long"
 
 # Terms are indexed if their hash falls on a place that some query term has. More distinct query
@@ -44,7 +49,8 @@ class RankSettings:
 
     A shard ends on reaching ``shard_documents``, or ``shard_postings`` pairs of term and document.
     Queries go to the executors in blocks of about ``block_terms`` terms, and each block reads the
-    shards once. The bounds change no result.
+    shards once. The first wave takes ``wave_growth`` partitions of the corpus, and each further one
+    multiplies the number searched by as much. Neither the bounds nor the waves change a result.
     """
 
     k: int = 50
@@ -53,10 +59,20 @@ class RankSettings:
     shard_documents: int = 8192
     shard_postings: int = 1 << 20
     block_terms: int = 1 << 19
+    wave_growth: int = 128
 
     def __post_init__(self) -> None:
         if self.k < 1 or self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
             raise ValueError(f"impossible settings: {self}")
+        if self.wave_growth < 2:
+            raise ValueError("waves must at least double")
+
+    def waves(self, partitions: int) -> Iterator[tuple[int, int]]:
+        """The first and last partition of each wave."""
+        start, end = 0, self.wave_growth
+        while start < partitions:
+            yield start, end - 1
+            start, end = end, end * self.wave_growth
 
 
 @keeping_only_result
@@ -78,23 +94,24 @@ def rank_documents(
     """
     asked = materialize(_item_terms(items))
     shards = materialize(_shards(texts_of(docs), _term_filter(asked), settings))
-    totals = shards.agg(F.sum(F.size("lengths")), F.sum("n_terms")).first()
-    corpus = _Corpus(totals[0] or 0, totals[1] or 0, settings)
+    totals = shards.agg(F.sum(F.size("lengths")), F.sum("n_terms"), F.max("partition") + 1).first()
+    corpus = _Corpus(*(total or 0 for total in totals), settings)
     weighted = materialize(lookup(asked, _weights(shards, corpus.documents), "term", "inner"))
     blocks = math.ceil(weighted.count() / settings.block_terms)
-    hits = [
-        _search(shards, weighted.where(F.pmod(F.xxhash64("item_id"), blocks) == block), corpus)
+    rankings = [
+        _in_waves(shards, weighted.where(F.pmod(F.xxhash64("item_id"), blocks) == block), corpus)
         for block in range(blocks)
     ]
-    return _ranked(reduce(DataFrame.union, hits, no_rows(docs.sparkSession, _HIT)), settings.k)
+    return reduce(DataFrame.union, rankings, no_rows(docs.sparkSession, _RANKED))
 
 
 @dataclass(frozen=True)
 class _Corpus:
-    """How many documents have terms, and how many terms they have."""
+    """How many documents have terms, how many terms they have, and in how many partitions."""
 
     documents: int
     terms: int
+    partitions: int
     settings: RankSettings
 
     def impacts(self, lengths: list[int], counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -159,7 +176,7 @@ class _ShardBuilder:
 
 
 def _shards(texts: DataFrame, term_filter: np.ndarray, settings: RankSettings) -> DataFrame:
-    """One row for each shard of the documents that have terms."""
+    """One row for each shard of the documents that have terms, with its ``partition``."""
 
     def build(batches: Batches) -> Iterator[dict]:
         wanted, builder = np.unpackbits(term_filter).view(bool), _ShardBuilder()
@@ -175,7 +192,7 @@ def _shards(texts: DataFrame, term_filter: np.ndarray, settings: RankSettings) -
         if builder.documents:
             yield builder.row()
 
-    return map_partitions(texts, build, _SHARD)
+    return map_partitions(texts, build, _SHARD).withColumn("partition", F.spark_partition_id())
 
 
 def _weights(shards: DataFrame, documents: int) -> DataFrame:
@@ -189,17 +206,28 @@ def _weights(shards: DataFrame, documents: int) -> DataFrame:
     )
 
 
-def _search(shards: DataFrame, block: DataFrame, corpus: _Corpus) -> DataFrame:
-    """The best documents of each task for one block of items."""
+def _in_waves(shards: DataFrame, block: DataFrame, corpus: _Corpus) -> DataFrame:
+    """The rankings of one block of items. A later document may still tie with a k-th score."""
     listed = F.sort_array(F.collect_list(F.struct("term", "weight")))
     by_item = block.groupBy("item_id").agg(listed.alias("listed"))
-    table = by_item.select("item_id", "listed.term", "listed.weight").toArrow()
-    shared = shards.sparkSession.sparkContext.broadcast(table)
+    ranked, k = no_rows(shards.sparkSession, _RANKED), corpus.settings.k
+    for wave in corpus.settings.waves(corpus.partitions):
+        with_last = lookup(by_item, ranked.where(F.col("rank") == k), "item_id", nulls_match=True)
+        least = F.coalesce("score", F.lit(1)).alias("least")
+        items = with_last.select("item_id", "listed.term", "listed.weight", least)
+        hits = _search(shards.where(F.col("partition").between(*wave)), items.toArrow(), corpus)
+        ranked = materialize(_ranked(hits.union(ranked.drop("rank")), k))
+    return ranked
+
+
+def _search(shards: DataFrame, block: pa.Table, corpus: _Corpus) -> DataFrame:
+    """Each task's best documents for a block of items, of those that reach their ``least``."""
+    shared = shards.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Batches) -> Iterator[dict]:
         items = shared.value
         queries = list(zip(items["term"].to_numpy(), items["weight"].to_numpy()))
-        best = [Leaders(corpus.settings.k) for _ in queries]
+        best = [Leaders(corpus.settings.k, least) for least in items["least"].to_pylist()]
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = _opened(batch.slice(row, 1), corpus)

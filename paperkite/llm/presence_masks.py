@@ -59,9 +59,13 @@ class TermBitmaps:
 
 @dataclass
 class Leaders:
-    """A query's best k documents so far. Ties go to the smaller id, and to a missing one last."""
+    """A query's best k documents so far, of those that score at ``least`` so much.
+
+    Ties go to the smaller id, and to a missing one last.
+    """
 
     k: int
+    least: int = 1
     scores: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     nameless: np.ndarray = field(default_factory=lambda: np.empty(0, bool))
@@ -69,7 +73,7 @@ class Leaders:
     @property
     def floor(self) -> int:
         """The least score with which a document may still get in."""
-        return int(self.scores[-1]) if len(self.scores) == self.k else 1
+        return int(self.scores[-1]) if len(self.scores) == self.k else self.least
 
     def admit(self, scores: np.ndarray, ids: np.ndarray, nameless: np.ndarray) -> None:
         good = scores >= self.floor

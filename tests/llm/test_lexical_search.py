@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from paperkite.llm import queries
+from paperkite.llm import lexical_search, queries
 from paperkite.llm.lexical_search import RankSettings, rank_documents
 from paperkite.llm.presence_masks import Leaders, Shard, TermBitmaps
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
@@ -91,6 +91,24 @@ def test_rankings_are_those_of_scoring_everything(spark, settings):
     assert_same_rows(tuples(found), expected_rankings(rows, items, settings))
 
 
+def test_later_waves_send_few_hits_and_lose_no_tie(spark, monkeypatch):
+    def counting_search(*arguments):
+        hits = search(*arguments)
+        sent.append(hits.where("item_id < 10").count())
+        return hits
+
+    sent, search = [], lexical_search._search
+    monkeypatch.setattr(lexical_search, "_search", counting_search)
+    rows = [(n, text_of(n, 40)) for n in range(1_600)] + [(2_000, "unique")]
+    rows += [(n, "tied everywhere") for n in range(3_000, 3_064)]
+    items = [(n, text_of(f"item {n}", 12)) for n in range(10)] + [(10, "unique"), (None, "tied")]
+    settings = RankSettings(k=8, wave_growth=4)
+    found = rank_documents(documents(spark, rows).repartition(16), items_of(spark, items), settings)
+    assert_same_rows(tuples(found), expected_rankings(rows, items, settings))
+    # Three times the documents so far hold about three times k that beat the k-th of those.
+    assert len(sent) == 2 and sent[1] < 4 * settings.k * 10
+
+
 @pytest.mark.parametrize(
     "rows, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])]
 )
