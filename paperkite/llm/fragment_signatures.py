@@ -9,7 +9,7 @@ the sets are equal in that fragment. After Pagh, "Locality-sensitive hashing wit
 negatives" (2016).
 
 Far sets also agree on some fragment by chance, but then differ in the parts next to it. With the
-parts in a ring, close sets have one from which on no run of parts holds more than its share of their
+parts in a ring, close sets have a part at which no run begins with more than its share of their
 differences. After Qin and Xiao, "Pigeonring: a principle for faster thresholded similarity search"
 (2018). So each signature comes with the *parities* of its part and the next ones. Every shingle
 flips one of a parity's 64 bits, hence two parities differ in no more bits than their parts do.

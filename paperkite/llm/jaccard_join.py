@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperkite.functions.numbers import total
 from paperkite.llm import fragment_signatures, linking
 from paperkite.llm.batches import lists, map_batches, no_rows, sum_arrays
 from paperkite.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts
@@ -35,19 +36,24 @@ _CELLS = 256
 _CLASSES = 255
 _CLASS_SHIFT = np.uint64(56)
 
+# With some twenty shingles to a counter, one that a dozen texts share still stands out.
+_BYTES_PER_COUNTER = 128
+# Every task holds four bytes for each counter.
+_FEWEST_COUNTERS, _MOST_COUNTERS = 1 << 22, 1 << 24
+
 
 @dataclass(frozen=True)
 class JoinSettings(Similarity):
     """Which documents are linked, and how the work is cut up, which changes no result.
 
     ``fragments`` divides 256. ``counters`` sizes the sketch of shingle frequencies, which is
-    broadcast at one byte each; more of them spare work on a larger corpus. Sets that would meet
+    broadcast at one byte each; by default their number follows the corpus. Sets that would meet
     more than ``crowd_size`` groups on one shingle meet on signatures. Each of ``signature_bits``
     nearly doubles their number, and lets them cover larger fragments.
     """
 
     fragments: int = 8
-    counters: int = 1 << 22
+    counters: int | None = None
     crowd_size: int = 256
     signature_bits: int = 8
 
@@ -62,6 +68,11 @@ class JoinSettings(Similarity):
         return min(size, size * (whole - shared) // whole + 1)
 
 
+def counters_for(text_bytes: int) -> int:
+    """The size of the frequency sketch for so much text: in proportion, within fixed bounds."""
+    return min(max(text_bytes // _BYTES_PER_COUNTER, _FEWEST_COUNTERS), _MOST_COUNTERS)
+
+
 @keeping_only_result
 def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """For every row: ``doc_id``, ``checksum``, ``n_shingles`` and ``component_id``.
@@ -132,7 +143,8 @@ class _GlobalOrder:
             sets = shingle_sets(spaced_words(batch["text"]), settings.shingle_words)
             np.add.at(counters, _counter_of(np.concatenate(sets), len(counters)), np.uint32(1))
 
-        counts = sum_arrays(texts.select("text"), count, (settings.counters,), np.uint32)
+        size = settings.counters or counters_for(*texts.agg(total(F.octet_length("text"))).first())
+        counts = sum_arrays(texts.select("text"), count, (size,), np.uint32)
         levels, counters_at = np.unique(counts, return_counts=True)
         weights = levels.astype(np.float64) * counters_at
         weights /= max(weights.sum(), 1)

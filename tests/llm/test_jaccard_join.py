@@ -32,6 +32,11 @@ def test_groups_are_those_of_all_pairs(spark, size, percent, fragments):
     assert_same_rows(tuples(found, *RESULT), expected_groups(rows, size, percent))
 
 
+def test_the_sketch_grows_with_the_corpus_up_to_its_bound():
+    sizes = [jaccard_join.counters_for(text_bytes) for text_bytes in (0, 1 << 30, 10**14)]
+    assert sizes == [1 << 22, 1 << 23, 1 << 24]
+
+
 @pytest.fixture
 def tried(monkeypatch):
     """How many candidate pairs each step of a join has put forward."""
