@@ -22,6 +22,7 @@ from paperkite.llm.leak_checks import Item, LeakRules, WordScreen, common_subseq
 from paperkite.llm.words import Words
 from tests.helpers import frame, records, tuples
 from tests.llm.corpora import documents, odd_rows, prose, stored, text_of
+from tests.llm.dense_space import fitted_values, one_word_each
 
 ITEMS = [prose(f"item {number}", 15 + 2 * number) for number in range(30)]
 
@@ -82,6 +83,13 @@ def test_randomized_svd_recovers_a_matrix_of_low_rank(spark):
     assert dense @ vectors @ vectors.T == pytest.approx(dense, abs=1e-2)
 
 
+def test_the_space_is_fitted_on_every_document(spark, monkeypatch):
+    items, texts, expected = one_word_each(1500)
+    fitted = fitted_values(monkeypatch)
+    find_leaks(documents(spark, list(enumerate(texts))), benchmark_of(spark, items))
+    assert fitted == pytest.approx(expected, rel=1e-3)
+
+
 @pytest.mark.parametrize("group_bytes", [4 << 20, 4000])
 def test_copies_are_found_at_any_offset_and_clean_texts_are_left(spark, group_bytes):
     chance = random.Random(2)
