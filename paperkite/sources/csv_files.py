@@ -3,6 +3,8 @@
 import csv
 import io
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 # Tried in this order; the first that decodes the whole file is taken.
 ENCODINGS = ("utf-8", "gbk", "gb18030")
@@ -20,15 +22,27 @@ OVERLONG_RECORD = "a record is longer than the header"
 _LONE_CR = re.compile(r"\r(?!\n)")
 _CR_STAND_IN, _END_MARK = chr(0xD800), chr(0xD801)
 
+_PIECE_BYTES = 1 << 18
+
 
 def fitting_encodings(content: bytes) -> list[str]:
     """The supported encodings that decode all of some bytes."""
     return [encoding for encoding in ENCODINGS if _fits(content, encoding)]
 
 
+def _pieces(content: bytes) -> Iterator[bytes]:
+    """Some whole lines at a time. A line feed is part of no other character in any encoding."""
+    start = 0
+    while start < len(content):
+        end = content.find(b"\n", start + _PIECE_BYTES) + 1 or len(content)
+        yield content[start:end]
+        start = end
+
+
 def _fits(content: bytes, encoding: str) -> bool:
     try:
-        content.decode(encoding)
+        for piece in _pieces(content):
+            piece.decode(encoding)
     except UnicodeDecodeError:
         return False
     return True
@@ -39,10 +53,11 @@ def decode_as(content: bytes, encoding: str) -> str:
     return content.decode("utf-8" if encoding == LOSSY_ENCODING else encoding, errors="replace")
 
 
-def decode_text(content: bytes) -> tuple[str, str]:
-    """The encoding of a file and its text, without a byte order mark."""
+def decode_text(content: bytes) -> tuple[str, Iterator[str]]:
+    """The encoding of a file, and its text in pieces of whole lines without a byte order mark."""
     encoding = next((name for name in ENCODINGS if _fits(content, name)), LOSSY_ENCODING)
-    return encoding, decode_as(content, encoding).removeprefix(BYTE_ORDER_MARK)
+    texts = (decode_as(piece, encoding) for piece in _pieces(content))
+    return encoding, chain([next(texts, "").removeprefix(BYTE_ORDER_MARK)], texts)
 
 
 def read_records(text: str) -> tuple[list[tuple[int, list[str]]], bool]:
@@ -51,25 +66,50 @@ def read_records(text: str) -> tuple[list[tuple[int, list[str]]], bool]:
     A quote opens a field only at the field's start; anywhere else it is content, as is whatever
     follows the closing quote. Empty lines are skipped.
     """
-    guarded, lone_crs = _LONE_CR.subn(_CR_STAND_IN, text)
-    marked = f"{guarded}\n{_END_MARK}"
-    csv.field_size_limit(max(len(marked), csv.field_size_limit()))
-    reader = csv.reader(io.StringIO(marked))
-    *records, (_, last) = ((reader.line_num, fields) for fields in reader if fields)
-    if lone_crs:
-        for _, fields in records:
-            fields[:] = (field.replace(_CR_STAND_IN, "\r") for field in fields)
+    *records, (_, last) = _marked_records([text])
     return records, last != [_END_MARK]
 
 
-def split_records(text: str) -> tuple[list[str], list[tuple[int, list[str]]]]:
-    """The header and the numbered data records. Raises ValueError for an unreadable file."""
-    records, unclosed = read_records(text)
-    if unclosed:
+def split_records(text: str | Iterable[str]) -> tuple[list[str], Iterator[tuple[int, list[str]]]]:
+    """The header and the numbered data records of a text, which may come in pieces of whole lines.
+
+    Records are read as they are asked for. An unreadable file raises ValueError, at the latest
+    when they run out.
+    """
+    records = _checked_records([text] if isinstance(text, str) else text)
+    return next(records), enumerate(records, start=1)
+
+
+def _marked_records(pieces: Iterable[str]) -> Iterator[tuple[int, list[str]]]:
+    """Each record with the number of its last line, and then the one that has the end mark."""
+    has_lone_crs = False
+
+    def lines() -> Iterator[str]:
+        nonlocal has_lone_crs
+        length = 0
+        for piece in chain(pieces, [f"\n{_END_MARK}"]):
+            guarded, lone_crs = _LONE_CR.subn(_CR_STAND_IN, piece)
+            has_lone_crs, length = has_lone_crs or lone_crs > 0, length + len(piece)
+            csv.field_size_limit(max(length, csv.field_size_limit()))
+            yield from io.StringIO(guarded)
+
+    reader = csv.reader(lines())
+    for fields in filter(None, reader):
+        if has_lone_crs:
+            fields = [field.replace(_CR_STAND_IN, "\r") for field in fields]
+        yield reader.line_num, fields
+
+
+def _checked_records(pieces: Iterable[str]) -> Iterator[list[str]]:
+    records = (fields for _, fields in _marked_records(pieces))
+    header = last = next(records)
+    overlong = False
+    for fields in records:
+        yield last
+        last, overlong = fields, overlong or len(fields) > len(header)
+    if last != [_END_MARK]:
         raise ValueError(UNCLOSED_QUOTE)
-    if not records:
+    if last is header:
         raise ValueError(NO_HEADER)
-    header, *data = (fields for _, fields in records)
-    if any(len(fields) > len(header) for fields in data):
+    if overlong:
         raise ValueError(OVERLONG_RECORD)
-    return header, list(enumerate(data, start=1))

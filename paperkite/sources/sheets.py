@@ -5,8 +5,11 @@ of a file's records, each with the facts about the whole file. Every file has a
 unreadable one, so headers can be checked and rows picked without joining anything back.
 """
 
+import pickle
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,21 +130,36 @@ def first_present_header(candidates: Sequence[str]) -> Column:
 def _chunks(
     file_name: str, content: bytes, only: Sequence[str] | None, with_times: bool
 ) -> Iterator[dict]:
-    encoding = None
+    """A file's chunks. Its facts are known only at its end, and until then they wait compressed.
+
+    As Python objects, all its records would take some twenty times the size of their text.
+    """
+    encoding, header, waiting, latest, record_count = None, [], [], [], 0
     try:
         if file_name.lower().endswith(CSV_SUFFIXES):
             encoding, text = csv_files.decode_text(content)
             header, records = csv_files.split_records(text)
         else:
-            header, records = workbook_files.split_records(content, only, with_times)
+            records = workbook_files.read_records(content, only, with_times)
+        for number, cells in records:
+            if number == 0:
+                header = cells
+                continue
+            record_count += 1
+            if any(cells):
+                if len(latest) == _CHUNK_RECORDS:
+                    waiting.append(zlib.compress(pickle.dumps(latest), 1))
+                    latest = []
+                latest.append((number, cells))
     except ValueError as error:
         yield {"chunk_num": 0, "read_error": str(error), "encoding": encoding}
         return
-    filled = filled_records(records)
-    counts = {"record_count": len(records), "data_rows": len(filled)}
+    data_rows = len(waiting) * _CHUNK_RECORDS + len(latest)
+    counts = {"record_count": record_count, "data_rows": data_rows}
     facts = {"encoding": encoding, "headers": number_repeats(header), **counts}
-    for chunk_num, start in enumerate(range(0, len(filled) or 1, _CHUNK_RECORDS)):
-        yield {**facts, "chunk_num": chunk_num, "records": filled[start : start + _CHUNK_RECORDS]}
+    earlier = (pickle.loads(zlib.decompress(packed)) for packed in waiting)
+    for chunk_num, some in enumerate(chain(earlier, [latest])):
+        yield {**facts, "chunk_num": chunk_num, "records": filled_records(some)}
 
 
 def filled_records(records: Iterable[tuple[int, list]]) -> list[tuple[int, list]]:

@@ -6,6 +6,7 @@ All names, cards and payments are made up for the tests.
 import codecs
 import io
 import random
+import tracemalloc
 from datetime import date, datetime
 from zipfile import ZipFile
 
@@ -41,6 +42,23 @@ def test_the_csv_grammar(text):
     assert outcome == CSV_CASES[text]
 
 
+def test_a_csv_file_is_decoded_in_less_memory_than_twice_its_size():
+    lines = (f'{n},"安\r\n{n}",,{",".join(map(str, range(n, n + 9)))}\n' for n in range(100_000))
+    content, count = (",".join("abcdefghijkl") + "\n" + "".join(lines)).encode("gbk"), 0
+    tracemalloc.start()
+    try:
+        for chunk in sheets._chunks("long.csv", content, None, False):
+            assert (chunk["encoding"], chunk["data_rows"]) == ("gbk", 100_000)
+            for number, cells in chunk["records"]:
+                assert (number, cells[:3]) == (count + 1, [str(count), f"安\r\n{count}", None])
+                count += 1
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == 100_000
+    assert peak < 2 * len(content)
+
+
 def test_random_csv_files_read_the_same_whole_and_in_parallel(spark, tmp_path, configure):
     chance = random.Random(6)
     pieces = [*(x.encode() for x in 'ab,"\n\n\r'), b"\r\n", b'""', b',"x\ny"', "安".encode()]
