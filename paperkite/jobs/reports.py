@@ -93,28 +93,32 @@ def deliver_campaign_reports(
         ),
     )
     with deliver(spark, output) as delivery:
-        manifests = [spark.createDataFrame([], _MANIFEST)]
+        manifests = [spark.createDataFrame([], _MANIFEST).limit(0)]
         for sheet in reports:
             layout = {"per": ["campaign_id"], "stamp": stamp, "max_rows": max_rows}
-            delivery.workbooks(sheet.name, sheet.rows, sheet.shown, sheet.order, **layout)
-            if not sheet.rows.isEmpty():
-                manifests.append(_checked_manifest(sheet, delivery.path(sheet.name)))
+            suffix = delivery.workbooks(sheet.name, sheet.rows, sheet.shown, sheet.order, **layout)
+            if suffix:
+                chunks = _read_back(spark, delivery.path(sheet.name), suffix)
+                manifests.append(_checked_manifest(sheet, chunks))
         delivery.table("manifest", concat_batches(*manifests))
     return delivery.report
 
 
-def _checked_manifest(sheet: _Sheet, folder: str) -> DataFrame:
+def _read_back(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """A report's chunks. Workbooks take one pass; CSV files are sorted by size first."""
+    if suffix in sheets.WORKBOOK_SUFFIXES:
+        return sheets.decode_sheets(sheets.file_contents(spark, folder))
+    return decode_files(spark, folder)
+
+
+def _checked_manifest(sheet: _Sheet, chunks: DataFrame) -> DataFrame:
     """One row for each file of a report. Raises unless every campaign's rows are all there."""
     texts = [name for name, kind in sheet.rows.dtypes if kind == "string" and name in sheet.headers]
     amount = F.col(sheet.amount) if sheet.amount else F.lit(None)
     name = rf"\A{sheet.name}-(.+)-([0-9]+)_"
     manifest = materialize(
-        sheets.sheet_rows(decode_files(sheet.rows.sparkSession, folder), ["file_name"], sheet.shown)
-        .groupBy(
-            F.regexp_extract("file_name", name, 1).cast("bigint").alias("campaign_id"),
-            F.regexp_extract("file_name", name, 2).cast("int").alias("file_num"),
-            "file_name",
-        )
+        sheets.sheet_rows(chunks, ["file_name"], sheet.shown)
+        .groupBy("file_name")
         .agg(
             F.lit(sheet.name).alias("report"),
             F.count("*").alias("data_rows"),
@@ -123,6 +127,8 @@ def _checked_manifest(sheet: _Sheet, folder: str) -> DataFrame:
             F.max_by(sheet.entry, "row_num").alias("last_entry"),
             money(F.sum(amount.cast("double"))).alias("amount_total"),
         )
+        .withColumn("campaign_id", F.regexp_extract("file_name", name, 1).cast("bigint"))
+        .withColumn("file_num", F.regexp_extract("file_name", name, 2).cast("int"))
     )
     found = manifest.groupBy("campaign_id").agg(F.sum("data_rows").alias("found"))
     counts = sheet.rows.groupBy("campaign_id").count().join(found, "campaign_id", "full")

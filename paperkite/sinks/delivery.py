@@ -76,15 +76,15 @@ class Delivery:
         per: Sequence[str] = (),
         stamp: str | None = None,
         max_rows: int = MAX_DATA_ROWS,
-    ) -> None:
-        """Write workbooks under display headers, and nothing without rows.
+    ) -> str | None:
+        """Write workbooks under display headers, and nothing without rows. Returns their suffix.
 
         If any step of that fails, CSV files with the same names and rows take their place.
         """
         rows = materialize(rows)
         self.report.figures[name] = 0
         if rows.isEmpty():
-            return
+            return None
         ending = f"_{stamp}" if stamp else ""
         layout = {"per": per, "max_rows": max_rows}
         try:
@@ -97,6 +97,8 @@ class Delivery:
             logger.warning("cannot write %s as workbooks, writing CSV instead: %s", name, error)
             placed = place_in_files(rows, name, order, ending=f"{ending}.csv", **layout)
             self.report.figures[name] = write_placed_csv(placed, self.path(name), headers)
+            return ".csv"
+        return ".xlsx"
 
 
 def time_stamp() -> str:

@@ -28,6 +28,8 @@ Filler = Callable[[pa.NativeFile, Iterator[pa.Array]], int]
 # The row below a file's header.
 FIRST_ROW = 2
 
+_BUFFER_BYTES = 1 << 16
+
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -78,12 +80,13 @@ def write_partition(
     """The work of one task, whose rows of each ``_file`` lie together."""
     system, draft_folder = _arrow_location(drafts)
     _, target_folder = _arrow_location(target)
+    count = 0
     for file_name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
         draft = f"{draft_folder}/{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as stream:
-            count = fill(stream, map(itemgetter(1), pieces))
+        with system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+            count += fill(stream, map(itemgetter(1), pieces))
         system.move(draft, f"{target_folder}/{file_name}")
-        yield pa.record_batch({"rows": [count]})
+    yield pa.record_batch({"rows": [count]})
 
 
 def tasks_can_reach(folder: str) -> bool:

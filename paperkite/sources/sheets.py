@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from paperkite.operators.joins import spread
 from paperkite.operators.ordering import with_position
+from paperkite.session import shuffle_partitions
 from paperkite.sources import csv_files, workbook_files
 
 CSV_SUFFIXES = (".csv",)
@@ -40,9 +41,13 @@ def file_suffix(file_name: Column | str) -> Column:
 
 
 def file_contents(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """A file, folder or glob as rows of path, file_name, length and file_bytes."""
+    """A file, folder or glob as rows of path, file_name, length and file_bytes.
+
+    Spark would start a task for every few files, however small, and each would write its own piece
+    of every partition of the next shuffle. So the tasks are only as many as those partitions.
+    """
     found = spark.read.format("binaryFile").load(path, pathGlobFilter=names)
-    return found.select(
+    return found.coalesce(shuffle_partitions(spark)).select(
         F.col("_metadata.file_path").alias("path"),
         F.substring_index(found.path, "/", -1).alias("file_name"),
         "length",
@@ -76,9 +81,14 @@ def decode_sheets(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.drop_columns("file_bytes")
-            for index, (name, content) in enumerate(zip(batch["file_name"], batch["file_bytes"])):
-                for chunk in _chunks(name.as_py(), content.as_py(), only, with_times):
-                    yield labels.take([index]).append_column("chunk", pa.array([chunk], arrow_type))
+            named = enumerate(zip(batch["file_name"].to_pylist(), batch["file_bytes"]))
+            found = (
+                (index, chunk)
+                for index, (name, content) in named
+                for chunk in _chunks(name, content.as_py(), only, with_times)
+            )
+            for indices, chunks in _bundles(found):
+                yield labels.take(indices).append_column("chunk", pa.array(chunks, arrow_type))
 
     return (
         spread(files.where(file_suffix("file_name").isin(*suffixes)), *passed.names)
@@ -127,6 +137,20 @@ def first_present_header(candidates: Sequence[str]) -> Column:
     return F.get(F.array_intersect(F.lit(list(candidates)), "headers"), 0)
 
 
+def _bundles(found: Iterable[tuple[int, dict]]) -> Iterator[tuple[list[int], list[dict]]]:
+    """Files and their chunks, about a chunk's worth at a time, so small files travel together."""
+    indices, chunks, size = [], [], 0
+    for index, chunk in found:
+        indices.append(index)
+        chunks.append(chunk)
+        size += 1 + len(chunk.get("records", ()))
+        if size >= _CHUNK_RECORDS:
+            yield indices, chunks
+            indices, chunks, size = [], [], 0
+    if chunks:
+        yield indices, chunks
+
+
 def _chunks(
     file_name: str, content: bytes, only: Sequence[str] | None, with_times: bool
 ) -> Iterator[dict]:

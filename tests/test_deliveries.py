@@ -10,7 +10,7 @@ from paperkite.jobs import exports
 from paperkite.plans.orders import archive_index
 from paperkite.queries import pages, promotions
 from paperkite.settings import CampaignBrief
-from paperkite.sources import layouts
+from paperkite.sources import layouts, sheets
 from tests.builders import START_MILLIS, detail, note_html, page, single_page, visit
 from tests.helpers import (
     assert_same_rows,
@@ -112,6 +112,18 @@ def test_a_failed_rename_delivers_the_same_reports_as_csv(spark, data_root, monk
     assert_same_rows(records(found), expected)
 
 
+def test_each_folder_of_report_workbooks_is_listed_once(spark, data_root, monkeypatch):
+    file_contents, listed = sheets.file_contents, []
+
+    def recording(spark, path):
+        listed.append(path.rpartition("/")[2])
+        return file_contents(spark, path)
+
+    monkeypatch.setattr(sheets, "file_contents", recording)
+    pages.deliver_campaign_reports(spark, str(data_root / "sf0.001"))
+    assert listed == ["notes", "audit", "costs"]
+
+
 def test_recruits_meet_the_date_and_price_limits_inclusively(spark, tmp_path):
     cases = {"a": (0, 100.0), "b": (0, 0.0), "c": (-1, 1.0), "d": (0, 100.5), "e": (0, None)}
     visits, details = [], []

@@ -82,6 +82,20 @@ def test_random_csv_files_read_the_same_whole_and_in_parallel(spark, tmp_path, c
     assert read() == whole
 
 
+def test_many_small_files_take_no_more_tasks_than_a_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+    for number in range(1500):
+        (tmp_path / f"{number:04d}.csv").write_text(f"a\n{number}")
+    files = sheets.file_contents(spark, str(tmp_path))
+    rows = sheets.sheet_rows(sheets.decode_sheets(files), ["file_name"], {"a": "a"})
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert tuples(rows) == [(f"{number:04d}.csv", 1, str(number)) for number in range(1500)]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) == 3
+
+
 def test_a_folder_of_large_files_is_ingested_and_bad_ones_reported(spark, tmp_path, configure):
     configure({MAX_CSV_BYTES_SETTING: "0"})
     write_workbooks(spark.range(2), str(tmp_path / "in"), "book", {"id": "n"}, ["id"])
