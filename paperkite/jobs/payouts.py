@@ -85,12 +85,13 @@ def workbook_manifest(spark: SparkSession, folder: str) -> DataFrame:
     headers = {column: PAYOUT_HEADERS[column] for column in needed}
     chunks = sheets.decode_sheets(sheets.file_contents(spark, folder), only=list(headers.values()))
     name = r"\Apayouts-(.+)-([0-9]+)\.xlsx\z"
+    place = {
+        "campaign_id": F.regexp_extract("file_name", name, 1).cast("bigint"),
+        "file_num": F.regexp_extract("file_name", name, 2).cast("int"),
+    }
     return (
-        sheets.sheet_rows(chunks, ["file_name"], headers)
-        .groupBy(
-            F.regexp_extract("file_name", name, 1).cast("bigint").alias("campaign_id"),
-            F.regexp_extract("file_name", name, 2).cast("int").alias("file_num"),
-        )
+        sheets.sheet_rows(chunks.where("data_rows > 0").withColumns(place), list(place), headers)
+        .groupBy(*place)
         .agg(
             F.count("*").alias("data_rows"),
             F.sum(F.col("base_reward").cast("bigint")).alias("base_total"),

@@ -4,7 +4,6 @@ Spark numbers the rows, assigns them to workbooks and renders each as XML. The P
 streams that text into zip files, straight onto the target file system.
 """
 
-import io
 import itertools
 import re
 import zipfile
@@ -12,6 +11,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from xml.sax.saxutils import escape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ MAX_DATA_ROWS = 1_048_575
 
 # A large sheet may outgrow the 2 GB of a plain zip entry. Small ones do without the extension,
 # which older programs cannot read.
-_ZIP64_FROM_CHARACTERS = 32 * 2**20
+_ZIP64_FROM_BYTES = 32 * 2**20
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEET_SPACE = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -70,9 +70,10 @@ _TIME_CELL = ('" s="2"><v>', "</v></c>")
 _BOOLEAN_CELL = ('" t="b"><v>', "</v></c>")
 
 # Characters that XML cannot carry, and underscores that would read as the escape for one.
-_NEEDS_ESCAPE = re.compile(
-    r"[_\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))"
-)
+_CONTROLS = bytes(code for code in range(0x20) if code not in b"\t\n")
+_OTHER_BYTES = bytes(range(256)).translate(None, _CONTROLS)
+_NON_CHARACTER = re.compile(rb"\xef\xbf[\xbe\xbf]")
+_FALSE_ESCAPE = re.compile(rb"_(?=x[0-9A-Fa-f]{4})")
 
 
 def write_workbooks(
@@ -145,20 +146,35 @@ def _cell(value: Column, kind: T.DataType, letters: str) -> Column:
 
 
 def _fill(header_xml: str, stream: pa.NativeFile, pieces: Iterator[pa.Array]) -> int:
-    rows = (row for piece in pieces for row in piece.to_pylist())
-    first_rows, characters, count = [], 0, 0
-    while characters < _ZIP64_FROM_CHARACTERS and (row := next(rows, None)):
-        first_rows.append(row)
-        characters += len(row)
-    is_long = characters >= _ZIP64_FROM_CHARACTERS
+    blocks = ((len(piece), _escaped(_joined(piece))) for piece in pieces)
+    first_blocks, size, count = [], 0, 0
+    while size < _ZIP64_FROM_BYTES and (block := next(blocks, None)):
+        first_blocks.append(block)
+        size += len(block[1])
+    is_long = size >= _ZIP64_FROM_BYTES
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for part, content in _PACKAGE.items():
             archive.writestr(part, content)
-        entry = archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_long)
-        with io.TextIOWrapper(entry, "utf-8") as sheet:
-            sheet.write(f'<worksheet xmlns="{_SHEET_SPACE}"><sheetData>{header_xml}')
-            for row in itertools.chain(first_rows, rows):
-                sheet.write(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", row))
-                count += 1
-            sheet.write("</sheetData></worksheet>")
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_long) as sheet:
+            sheet.write(f'<worksheet xmlns="{_SHEET_SPACE}"><sheetData>{header_xml}'.encode())
+            for rows, xml in itertools.chain(first_blocks, blocks):
+                sheet.write(xml)
+                count += rows
+            sheet.write(b"</sheetData></worksheet>")
     return count
+
+
+def _joined(texts: pa.Array) -> bytes:
+    """Texts one after the other in UTF-8, which is how Arrow holds them."""
+    _, offsets, content = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    return content[starts[texts.offset] : starts[texts.offset + len(texts)]].to_pybytes()
+
+
+def _escaped(xml: bytes) -> bytes:
+    """UTF-8 with each character that needs it spelt as _xHHHH_."""
+    for pattern in (_FALSE_ESCAPE, _NON_CHARACTER):
+        xml = pattern.sub(lambda match: b"_x%04X_" % ord(match[0].decode()), xml)
+    for code in set(xml.translate(None, _OTHER_BYTES)):
+        xml = xml.replace(bytes([code]), b"_x%04X_" % code)
+    return xml
