@@ -107,6 +107,42 @@ def test_neighbours_and_scores_equal_a_dense_computation(spark):
         assert [x["cosine"] for x in row["evidence"]] == pytest.approx(cosines[shown], abs=1e-9)
 
 
+def test_scores_are_the_same_however_the_examples_are_sharded(spark, as_if_large):
+    strays = [(300 + n, f"{text_of(n, 40 * n)} {INSULTS[n % 4]}", 0) for n in range(1, 9)]
+    unmarked = [(320 + n, text_of(320 + n, 30 * n), 1) for n in range(1, 12)]
+    corpus = made_up_corpus(240) + strays + unmarked
+    docs = documents(spark, [row[:2] for row in corpus] + odd_rows())
+    examples = labelled_examples(docs, labels_of(spark, [*corpus[60:], (9000, None, 0)]))
+
+    def scored(**settings):
+        rows = records(score_toxicity(docs, examples, ToxicitySettings(evidence=10, **settings)))
+        return sorted(rows, key=lambda row: (str(row["doc_id"]), row["checksum"]))
+
+    def shown(row):
+        return [x["doc_id"] for x in row["evidence"]]
+
+    whole, sharded = scored(), scored(max_postings=1500)
+    thorough = scored(max_postings=1500, nearest_evidence=True)
+    for expected, *found in zip(whole, sharded, thorough, strict=True):
+        assert [row["score"] for row in found] == pytest.approx([expected["score"]] * 2, abs=1e-9)
+        assert shown(found[1]) == shown(expected)
+        if any(x["toxic"] for x in expected["evidence"] + found[0]["evidence"]):
+            assert shown(found[0]) == shown(expected)
+
+
+def test_words_that_share_a_term_all_count(spark):
+    corpus = made_up_corpus(100)
+    docs = documents(spark, [row[:2] for row in corpus])
+    examples = labelled_examples(docs, labels_of(spark, corpus))
+    scored = records(score_toxicity(docs, examples, ToxicitySettings(max_words=64)))
+    assert len(scored) == len(corpus)
+    for row in scored:
+        assert row["n_words"] == len(corpus[row["doc_id"]][1].split())
+        assert row["evidence"][0]["doc_id"] == row["doc_id"]
+        assert row["evidence"][0]["cosine"] == pytest.approx(1, abs=1e-9)
+        assert (row["score"] >= 0.3) == corpus[row["doc_id"]][2]
+
+
 def test_wordless_texts_are_kept_however_common_toxicity_is(spark):
     corpus = [(n, text_of(n, 40), int(n % 5 < 3)) for n in range(100)]
     docs = documents(spark, [row[:2] for row in corpus] + [(200, None), (201, ""), (202, "?!")])
